@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SPELLED_OUT = 32
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .-]*")
 
 
@@ -53,9 +54,12 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
-def number_array(values: Sequence[float] | np.ndarray, element: str = "double") -> str:
+def number_array(values: Sequence[float] | np.ndarray, kind: str = "double") -> str:
     """A flat array constant of any length, which Spark folds into a single value before it generates code."""
-    return f"from_json('{json.dumps(np.ravel(values).tolist())}', 'array<{element}>')"
+    values = np.ravel(values).tolist()
+    if len(values) <= _MAX_SPELLED_OUT:
+        return f"CAST({array(map(literal, values))} AS array<{kind}>)"
+    return f"from_json('{json.dumps(values)}', 'array<{kind}>')"
 
 
 def element(values: str, index: str) -> str:

@@ -10,6 +10,8 @@ from fractions import Fraction
 import numpy as np
 
 NEAR_TIE = 1 - 1e-12
+# Up to this many rows, different purities are also different floats.
+_FLOAT_EXACT_ROWS = 1_000
 
 
 def purity(counts: np.ndarray) -> np.ndarray:
@@ -17,6 +19,14 @@ def purity(counts: np.ndarray) -> np.ndarray:
     return np.square(counts, dtype=float).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
 
 
+def split_purity(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The summed purity of both sides, as a single quotient: splits that tie exactly then also tie as floats."""
+    (left_rows, left_squares), (right_rows, right_squares) = (
+        (side.sum(axis=0, dtype=float), np.einsum("cn,cn->n", side, side, dtype=float)) for side in (lefts, rights)
+    )
+    return (left_squares * right_rows + right_squares * left_rows) / np.maximum(left_rows * right_rows, 1)
+
+
 def exact_purity(*sides: np.ndarray) -> Fraction:
     """The summed purity of non-empty sets, without rounding, for settling ties."""
     numerator, denominator = 0, 1
@@ -26,9 +36,9 @@ def exact_purity(*sides: np.ndarray) -> Fraction:
     return Fraction(numerator, denominator)
 
 
-def best_cut(lefts: np.ndarray, total: np.ndarray, allowed: np.ndarray) -> tuple[int, Fraction] | None:
+def best_cut(lefts: np.ndarray, total: np.ndarray, allowed: np.ndarray | bool = True) -> tuple[int, Fraction] | None:
     """The first of the ``allowed`` left sides with the greatest purity, if that beats not splitting."""
-    scores = (purity(lefts) + purity(total[:, None] - lefts)) * allowed
+    scores = split_purity(lefts, total[:, None] - lefts) * allowed
     if not scores.any():
         return None
     contenders = np.flatnonzero(scores >= scores.max() * NEAR_TIE).tolist()
@@ -60,31 +70,66 @@ def midpoint(below: float, above: float) -> float:
     return middle if below <= middle < above else float(below)
 
 
-def can_split(counts: np.ndarray, depth: int, max_depth: float, min_leaf: int) -> bool:
-    """Whether a node is shallow, large and mixed enough to look for a split."""
-    return depth < max_depth and counts.sum() >= 2 * min_leaf and np.count_nonzero(counts) > 1
+def can_split(counts: np.ndarray, depth: int, max_depth: float, min_leaf: int) -> np.ndarray:
+    """Whether each node is shallow, large and mixed enough to look for a split."""
+    return (depth < max_depth) & (counts.sum(axis=0) >= 2 * min_leaf) & (np.count_nonzero(counts, axis=0) > 1)
 
 
 def grow(
     points: np.ndarray, labels: np.ndarray, trains: np.ndarray, classes: int, path: str, max_depth: float, min_leaf: int
-) -> Iterator[tuple[str, int | None, float | None, np.ndarray, np.ndarray]]:
-    """Yield ``(path, feature, threshold, counts, held_out_counts)`` for a node and all nodes below it."""
-    values, class_numbers = np.ascontiguousarray(points.T), np.arange(classes)[:, None, None]
-    training, features = np.flatnonzero(trains), np.arange(len(values))[:, None]
-    pending = [(path, training[np.argsort(values[:, training], axis=1)], np.flatnonzero(~trains))]
-    while pending:
-        path, ordered, held_out = pending.pop()
-        counts, feature, threshold, cut = np.bincount(labels[ordered[0]], minlength=classes), None, None, None
-        if can_split(counts, len(path), max_depth, min_leaf):
-            ascending, allowed = values[features, ordered], np.zeros(ordered.shape, bool)
-            last = ordered.shape[1] - min_leaf
-            allowed[:, min_leaf - 1 : last] = ascending[:, min_leaf - 1 : last] < ascending[:, min_leaf : last + 1]
-            lefts = (labels[ordered] == class_numbers).cumsum(axis=2)
-            cut = best_cut(lefts.reshape(classes, -1), counts, allowed.ravel())
-        if cut is not None:
-            feature, place = divmod(cut[0], ordered.shape[1])
-            threshold = midpoint(*ascending[feature, place : place + 2])
-            left, held_left = values[feature][ordered] <= threshold, values[feature][held_out] <= threshold
-            pending.append((path + "1", ordered[~left].reshape(len(values), -1), held_out[~held_left]))
-            pending.append((path + "0", ordered[left].reshape(len(values), -1), held_out[held_left]))
-        yield path, feature, threshold, counts, np.bincount(labels[held_out], minlength=classes)
+) -> Iterator[tuple[str, int | None, float | None, list[int], list[int]]]:
+    """Yield ``(path, feature, threshold, counts, held_out_counts)`` for a node and all nodes below it.
+
+    The rows are sorted once per feature, and all nodes of a level are split together. A row whose node has
+    become a leaf is in node -1.
+    """
+    values, node_of, paths = np.ascontiguousarray(points.T), np.zeros(len(points), int), [path]
+    rows, training = np.arange(len(points)), np.flatnonzero(trains)
+    orders = [training[np.argsort(column[training])] for column in values]
+    kinds = ~trains * classes + labels
+    while paths:
+        tallies = np.bincount(node_of[rows] * 2 * classes + kinds[rows], minlength=len(paths) * 2 * classes)
+        counts, held_out = tallies.reshape(len(paths), 2, classes).transpose(1, 2, 0)
+        is_open = np.append(can_split(counts, len(paths[0]), max_depth, min_leaf), False)
+        orders = [order[is_open[node_of[order]]] for order in orders]
+        orders = [order[np.argsort(node_of[order].astype(np.min_scalar_type(len(paths))), kind="stable")] for order in orders]
+        splits = _level_splits(values, labels, orders, counts * is_open[:-1], min_leaf) if is_open.any() else {}
+        for node, (path, *figures) in enumerate(zip(paths, counts.T.tolist(), held_out.T.tolist())):
+            yield path, *splits.get(node, (None, None)), *figures
+
+        number = np.full(len(paths), -1)
+        number[list(splits)] = range(len(splits))
+        node_of[rows] = number[node_of[rows]]
+        rows, paths = rows[node_of[rows] >= 0], [paths[node] + side for node in splits for side in "01"]
+        if splits:
+            features, thresholds = (np.array(part)[node_of[rows]] for part in zip(*splits.values()))
+            node_of[rows] = 2 * node_of[rows] + (values[features, rows] > thresholds)
+
+
+def _level_splits(
+    values: np.ndarray, labels: np.ndarray, orders: list[np.ndarray], counts: np.ndarray, min_leaf: int
+) -> dict[int, tuple[int, float]]:
+    """The feature and threshold of each node worth splitting, from each feature's rows by node and value."""
+    sizes = counts.sum(axis=0)
+    nodes = np.repeat(np.arange(len(sizes)), sizes)
+    totals, earlier = (np.repeat(part, sizes, axis=1) for part in (counts, counts.cumsum(axis=1) - counts))
+    left_rows = np.arange(1, len(nodes) + 1) - earlier.sum(axis=0)
+    balanced = (left_rows >= min_leaf) & (sizes[nodes] - left_rows >= min_leaf)
+    best, contenders = purity(counts), []
+    for feature, order in enumerate(orders):
+        ascending = values[feature][order]
+        lefts = (labels[order] == np.arange(len(counts))[:, None]).cumsum(axis=1) - earlier
+        scores = split_purity(lefts, totals - lefts) * (balanced & np.append(ascending[:-1] < ascending[1:], False))
+        np.maximum.at(best, nodes, scores)
+        at = np.flatnonzero(scores >= best[nodes] * NEAR_TIE)
+        contenders.append((nodes[at], scores[at], np.full(len(at), feature), ascending[at], ascending[at + 1], lefts[:, at]))
+
+    nodes, scores, features, below, above, lefts = (np.concatenate(part, axis=-1) for part in zip(*contenders))
+    winning = np.flatnonzero((scores == best[nodes]) & (best > purity(counts))[nodes] & (sizes <= _FLOAT_EXACT_ROWS)[nodes])
+    chosen = winning[np.unique(nodes[winning], return_index=True)[1]].tolist()
+    for node in np.flatnonzero(sizes > _FLOAT_EXACT_ROWS):
+        own = np.flatnonzero(nodes == node)
+        if cut := best_cut(lefts[:, own], counts[:, node]):
+            chosen.append(own[cut[0]])
+    found = zip(*(part[chosen].tolist() for part in (nodes, features, below, above)))
+    return {node: (feature, midpoint(low, high)) for node, feature, low, high in found}

@@ -1,12 +1,15 @@
 """Dataclass-style ``pyspark.ml`` stages. They compose in a ``Pipeline``, and fitted ones save and load."""
 
+import json
 from dataclasses import fields
 
 import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from tabmine.sources.folders import write_text
+
 
 class Learner(Estimator):
     """An estimator whose settings are dataclass fields; vary them with ``dataclasses.replace``."""
@@ -53,7 +56,10 @@ class _FieldWriter(MLWriter):
             return value.item() if isinstance(value, np.generic) else value
 
         state = {field.name: encode(getattr(self.model, field.name), field.name) for field in fields(self.model)}
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={"state": state})
+        kind = type(self.model)
+        # Pipelines find a stage's class in this file.
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": state}
+        write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(metadata))
 
 
 class _FieldReader(MLReader):

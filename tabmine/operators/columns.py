@@ -35,6 +35,12 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def computed_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add costly columns. Spark would copy a projection's expressions into every later filter on them; the
+    output of a one-row generator is evaluated exactly once."""
+    return df.drop(*expressions).selectExpr("*", sql.rows([expressions]))
+
+
 def find_column(df: DataFrame, name: str) -> str:
     """The table's own spelling of a column name, matched ignoring case."""
     for present in df.columns:

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
@@ -58,16 +58,20 @@ def cooccurrence_chain(totals: DataFrame, flags: Sequence[str], by: Sequence[str
     Its counts are symmetric, so ``stationary_share`` is just ``from_state``'s share of all counts. A flag
     that is never set with another has probabilities of 0.
     """
-    every_pair = " + ".join(f"both_{min(pair)}_{max(pair)}" for pair in permutations(range(len(flags)), 2))
-    counts = cooccurrence_counts(totals.selectExpr("*", f"{every_pair} AS _all"), flags, [*by, "_all"])
-    leaving = F.sum("together").over(Window.partitionBy(*map(sql.quoted, by), "from_state"))
-    return counts.select(
+    together = {(a, b): f"both_{min(a, b)}_{max(a, b)}" for a, b in permutations(range(len(flags)), 2)}
+    leaving = (f"{' + '.join(count for (a, _), count in together.items() if a == state)} AS leaving{state}" for state in range(len(flags)))
+    moves = (
+        {"from_state": sql.literal(flags[a]), "to_state": sql.literal(flags[b]), "together": count, "leaving": f"leaving{a}"}
+        for (a, b), count in together.items()
+    )
+    summed = totals.selectExpr("*", *leaving, f"{' + '.join(together.values())} AS all_moves")
+    return summed.selectExpr("*", sql.rows(moves)).select(
         *map(sql.quoted, by),
         "from_state",
         "to_state",
         "together",
-        safe_divide(F.col("together"), leaving).alias("probability"),
-        F.try_divide(leaving, "_all").alias("stationary_share"),
+        safe_divide(F.col("together"), F.col("leaving")).alias("probability"),
+        F.try_divide("leaving", "all_moves").alias("stationary_share"),
     )
 
 

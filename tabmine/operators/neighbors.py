@@ -82,7 +82,7 @@ def knn_join(
     search = _Search(k, metric, max_distance, slack, closest_only)
     space = f"INT({sql.quoted(by) if by else 0})"
     tag = f"BIGINT({sql.quoted(apart) if apart else NO_TAG})"
-    train = complete_rows(train, features).selectExpr(
+    train = train.selectExpr(
         f"{space} AS space",
         f"BIGINT({sql.quoted(key)}) AS id",
         f"{tag} AS tag",
@@ -221,8 +221,11 @@ def _search_broadcast(asked: DataFrame, train: DataFrame, search: _Search, query
     # Each search gets its own run of tasks, so that a task indexes few of the searches.
     tasks = task_count(spark, query_rows, min_task_rows=500)
     task = f"INT((_space * {tasks}L + pmod(xxhash64(spark_partition_id(), _point), {tasks})) DIV {spaces})"
-    schema = asked.drop(*helpers).withColumn("neighbors", F.lit(None).cast(NEIGHBORS_TYPE)).schema
-    return asked.repartitionById(tasks, F.expr(task)).mapInArrow(search_partition, schema)
+    # mapInArrow cannot take column names with dots, so the caller's columns travel under plain ones.
+    carried = asked.drop(*helpers).columns
+    spread = asked.toDF(*(f"_{place}" for place in range(len(carried))), *helpers).repartitionById(tasks, F.expr(task))
+    schema = spread.drop(*helpers).withColumn("neighbors", F.lit(None).cast(NEIGHBORS_TYPE)).schema
+    return spread.mapInArrow(search_partition, schema).toDF(*carried, "neighbors")
 
 
 def _search_cells(asked: DataFrame, cells: _Cells, search: _Search, query_rows: int) -> DataFrame:
@@ -266,13 +269,14 @@ def _search_cells(asked: DataFrame, cells: _Cells, search: _Search, query_rows:
 
 
 def _with_cell(rows: DataFrame, splits: Broadcast, k: int | None = None) -> DataFrame:
-    """Add each row's ``cell``. With ``k``, also drop the copies of a point that no query can choose."""
+    """Add each row's ``cell``. With ``k``, also drop incomplete rows and the copies that no query can choose."""
 
     def place(batches):
         for block in blocks(batches):
             for space, at in groups(block["space"].to_numpy()):
                 part = block.take(at)
                 if k is not None:
+                    part = _complete(part)
                     part = part.take(needed_copies(*_training_rows(part)[:3], k))
                 cells = locate(matrix(part["point"]), *splits.value.get(space, ([], [])))
                 yield from part.append_column("cell", pa.array(cells, pa.int32())).to_batches()
@@ -309,9 +313,14 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(is_left), tile.filter(~is_left)
 
 
+def _complete(table: pa.Table) -> pa.Table:
+    return table.filter(np.isfinite(matrix(table["point"])).all(axis=1))
+
+
 def _training_rows(table: pa.Table) -> TrainingRows:
     return matrix(table["point"]), table["id"].to_numpy(), table["tag"].to_numpy(), table["value"].to_numpy()
 
 
 def _by_space(table: pa.Table) -> dict[int, TrainingRows]:
+    table = _complete(table)
     return {space: _training_rows(table.take(rows)) for space, rows in groups(table["space"].to_numpy())}

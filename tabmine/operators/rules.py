@@ -1,23 +1,21 @@
-"""Frequent itemsets and association rules.
+"""Baskets and association rules.
 
 Baskets are rows with an ``items`` array. Thresholds are compared on whole counts, so a rule that sits exactly
 on one is never lost or gained through rounding.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.operators.itemsets import frequent_itemsets
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.quantiles import exact
-from tabmine.operators.summaries import local_table
-from tabmine.session import cached, checkpointed
+from tabmine.session import checkpointed
 
 MAX_RULE_ITEMS = 24
 
@@ -63,23 +61,6 @@ def gather_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
     return purchases.groupBy(sql.quoted(basket)).agg(F.collect_set(sql.quoted(item)).alias("items"))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
-    """``(itemset, baskets, all_baskets)`` for the sorted itemsets of any size that reach the support.
-
-    Empty baskets count towards the total.
-    """
-    spark = baskets.sparkSession
-    with cached(baskets.select("items")) as items:
-        total = items.count()
-        if not total:
-            return local_table(spark, [], "itemset array<string>, baskets long, all_baskets long")
-        # Half a basket below the exact count, so that the miner's floating-point ceiling lands on it.
-        support = (max(1, math.ceil(exact(min_support) * total)) - 0.5) / total
-        miner = FPGrowth(minSupport=support, numPartitions=spark.sparkContext.defaultParallelism)
-        found = miner.fit(items).freqItemsets
-        return checkpointed(found.selectExpr("sort_array(items) AS itemset", "freq AS baskets", f"{total}L AS all_baskets"))
-
-
 def candidate_rules(itemsets: DataFrame) -> DataFrame:
     """Every split of an itemset into ``antecedents`` and ``consequents``, with the counts of both sides.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.operators.columns import computed_once
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.quantiles import exact, order_statistics
 from tabmine.operators.ranking import with_rank
@@ -98,7 +99,7 @@ def sample_stratified(df: DataFrame, key: str, stratum: str, rows: int, seed: in
     quotas = with_rank(shares, [F.desc("_remainder"), stratum]).selectExpr(
         sql.quoted(stratum), "_size", f"_places + INT(rank < {spare}) AS _quota"
     )
-    entitled = lookup_join(df, quotas.where("_quota > 0"), [stratum]).withColumn("_hash", F.expr(_shuffle_key(key, seed)))
+    entitled = computed_once(lookup_join(df, quotas.where("_quota > 0"), [stratum]), {"_hash": _shuffle_key(key, seed)})
 
     def drawn(candidates: DataFrame) -> DataFrame:
         return with_rank(candidates, ["_hash"], [stratum]).where("rank < _quota").select(*map(sql.quoted, df.columns))
@@ -124,8 +125,8 @@ def _named_parts(
     """Cut each class, shuffled or in key order, at the ranks that ``cuts`` derives from the class sizes."""
     order = sql.quoted(key) if seed is None else _shuffle_key(key, seed)
     coarse = f"DOUBLE({order})" if seed is None else _leading_fraction(order)
-    keyed = df.selectExpr("*", f"{sql.quoted(per) if per else 0} AS _class", f"{coarse} AS _key")
-    keyed = keyed.where("_class IS NOT NULL")
+    classed = df.selectExpr("*", f"{sql.quoted(per) if per else 0} AS _class").where("_class IS NOT NULL")
+    keyed = computed_once(classed, {"_key": coarse})
     found = order_statistics(
         keyed.selectExpr("_class AS series", "_key AS value"),
         lambda sizes: {name: [cut for cut in ranks if cut < sizes[name]] for name, ranks in cuts(sizes).items()},

@@ -49,7 +49,7 @@ def compare_reducers(
     folded = checkpointed(shuffled_folds(table.complete(), table.key, label, seed=seed))
     projections = {
         "pca": PrincipalComponents(table.features, kept_features),
-        "lda": DiscriminantAxes(table.features, label, discriminant_axes),
+        "lda": DiscriminantAxes(table.features, label, min(discriminant_axes, len(classifier.classes(folded)) - 1)),
     }
 
     def evaluate(method: str) -> tuple[str, FoldScores, list[str]]:

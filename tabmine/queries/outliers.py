@@ -6,6 +6,7 @@ from tabmine.models.outliers import OutlierFences, blank_group_outliers, count_g
 from tabmine.operators.columns import nullify_non_finite, union_runs
 from tabmine.plans.cleaning import audit_outlier_removal
 from tabmine.queries.tables import HOUSE_VALUES, INDICATORS, SCREENING_MEASURES, load, table_path
+from tabmine.session import checkpointed
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def clinic_delay_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     # In whole microseconds the quartiles and fences have no rounding error.
     delays = checks.selectExpr("check_id", "clinic_id", "unix_micros(received_at) - unix_micros(checked_at) AS delay")
     seconds = (f"{name} / 1e6 AS {name}" for name in ("q1", "median", "q3", "upper_fence"))
-    fences = count_group_outliers(delays.distinct(), ["clinic_id"], "delay")
+    fences = count_group_outliers(checkpointed(delays.distinct().drop("check_id")), ["clinic_id"], "delay")
     return fences.selectExpr("clinic_id", "value_count AS checks", *seconds, "outliers")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabmine.operators import rules
+from tabmine.operators import itemsets, rules
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.summaries import local_table
 from tabmine.plans.rules import (
@@ -23,8 +23,8 @@ _RULE_COLUMNS = ["antecedents", "consequents", "baskets", "support", "confidence
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of traits and resistances found in at least one isolate in twenty."""
-    itemsets = rules.frequent_itemsets(trait_baskets(load(spark, data_dir, "isolates"), **ISOLATE_ITEMS), 0.05)
-    return itemsets.selectExpr("itemset", "size(itemset) AS item_count", "baskets", "baskets / all_baskets AS support")
+    found = itemsets.frequent_itemsets(trait_baskets(load(spark, data_dir, "isolates"), **ISOLATE_ITEMS), 0.05)
+    return found.selectExpr("itemset", "size(itemset) AS item_count", "baskets", "baskets / all_baskets AS support")
 
 
 def rule_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:

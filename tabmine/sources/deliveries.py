@@ -11,6 +11,7 @@ line, and the ``line``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tabmine.operators.joins import lookup_join
 from tabmine.operators.summaries import local_table
 from tabmine.session import checkpointed
 
+WHOLE_FILE_BYTES = 32 * 2**20
 _LINE_COLUMNS = ("header", "names", "position", "line")
 _KEY_PATTERN = r"\A[0-9]{1,18}\z"
 _TYPES = ("empty", "integer", "double", "string")
@@ -44,33 +46,27 @@ class Layout:
 
 def lines_of_bodies(deliveries: DataFrame, body: str = "body") -> DataFrame:
     """The lines of files that arrive whole in a text column. Every file has a header line, even an empty one."""
-    split = deliveries.withColumn(body, F.split(F.regexp_replace(body, r"\A﻿", ""), r"\r?\n"))
+    split = deliveries.withColumn(body, F.split(F.regexp_replace(body, r"\A\ufeff", ""), r"\r?\n"))
     headed = split.selectExpr("*", *_header_columns(f"{sql.quoted(body)}[0]"))
     lines = headed.select("*", F.posexplode(body).alias("position", "line")).drop(body)
     return lines.where("position = 0 OR line != ''")
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in a folder, with their ``file_name``. A large file is read by many tasks."""
-    text = spark.read.text(folder, lineSep="\n")
-    numbered = checkpointed(
-        text.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("number"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    starts = numbered.groupBy("file_name", "block").agg(F.min(F.struct("number", "line")).alias("first"))
-    headers = starts.where("block = 0").selectExpr("file_name", *_header_columns("first.line"))
-    blocks = starts.selectExpr("file_name", "block", "first.number AS first_number").join(headers, "file_name")
-    # A block has no more lines than bytes, so counting on from its byte offset keeps the file's order.
-    lines = lookup_join(numbered, blocks, ["file_name", "block"]).selectExpr(
-        "file_name", "header", "names", "block + INT(block > 0) + number - first_number AS position", "line"
-    )
-    listed = local_table(spark, [(path.rsplit("/", 1)[-1],) for path in text.inputFiles()], "file_name string")
-    empty = listed.join(headers, "file_name", "anti").selectExpr("file_name", *_header_columns("''"), "0L", "''")
-    return lines.where("position = 0 OR line != ''").union(empty)
+def lines_of_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The lines of all files in a folder, with their ``file_name``.
+
+    Files up to ``whole_file_bytes`` are read whole, which needs no shuffle; a larger one is read by many tasks.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    files = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "STRING(content) AS body", "length")
+    # Spark skips files of length 0, but they must be reported too.
+    names = local_table(spark, [(unquote(path.rsplit("/", 1)[-1]),) for path in listing.inputFiles()], "file_name string")
+    empty = names.join(files.select("file_name"), "file_name", "anti").selectExpr("file_name", "'' AS body")
+    lines = lines_of_bodies(files.where(f"length <= {whole_file_bytes}").drop("length").union(empty))
+    if files.where(f"length > {whole_file_bytes}").isEmpty():
+        return lines
+    text = spark.read.text(folder, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
+    return lines.unionByName(_lines_of_blocks(text))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -150,6 +146,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines_of_blocks(text: DataFrame) -> DataFrame:
+    numbered = checkpointed(
+        text.select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("number"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    starts = numbered.groupBy("file_name", "block").agg(F.min(F.struct("number", "line")).alias("first"))
+    headers = starts.where("block = 0").selectExpr("file_name", *_header_columns("first.line"))
+    blocks = starts.selectExpr("file_name", "block", "first.number AS first_number").join(headers, "file_name")
+    # A block has no more lines than bytes, so counting on from its byte offset keeps the file's order.
+    lines = lookup_join(numbered, blocks, ["file_name", "block"]).selectExpr(
+        "file_name", "header", "names", "block + INT(block > 0) + number - first_number AS position", "line"
+    )
+    return lines.where("position = 0 OR line != ''")
+
+
 def _header_columns(line: str) -> tuple[str, str]:
     return f"split({line}, ',') AS header", f"transform(split({line}, ','), name -> lower(trim(name))) AS names"
 

@@ -98,7 +98,9 @@ def keep_hidden_states(
             arrived = select_columns(events.where("symbol IS NOT NULL"), sequence, time, key, "symbol")
             observations.write(arrived, batch_id)
             unmatched.write(events.where("symbol IS NULL").drop("symbol"), batch_id)
-            history = lookup_join(observations.read(), select_columns(arrived, sequence).distinct(), [sequence])
+            # The key range lets the scan skip the files of sequences that ended long ago.
+            touched = sql.column(sequence).between(*arrived.agg(F.min(sql.column(sequence)), F.max(sql.column(sequence))).first())
+            history = lookup_join(observations.read().where(touched), select_columns(arrived, sequence).distinct(), [sequence])
             decoded = decode_chunks(history, model, [sequence], [time, key], list(phrases))
             table.write(final_states(decoded, [sequence]).drop(key), batch_id)
 

@@ -16,7 +16,7 @@ NOTES = ["Infection", " NO INFECTION ", "no  infection", "signs of reinfection",
 EXAM_HEADER = ",".join(tables.EXAM_LAYOUT.columns)
 EXAM_BODIES = [
     f"{EXAM_HEADER}\n1,2,120,70,20,0,30.5,0.5,31,1\n2,,1e2, 66 ,x,NaN,-.5,1e999,40,2\n\n1,2,3\n{EXAM_HEADER}\n",
-    "﻿ OUTCOME , Patient_No,age,AGE,site\r\n0,1,55,99,north\r\n1,3,,7,\r\n1,3,44,7,south\r\n1,-4,20,1,x",
+    "\ufeff OUTCOME , Patient_No,age,AGE,site\r\n0,1,55,99,north\r\n1,3,,7,\r\n1,3,44,7,south\r\n1,-4,20,1,x",
     "patient_no,Glucose\n5,100\n",
     f"{EXAM_HEADER}\r\n",
     "",
