@@ -59,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
                 "--" + parameter.name.replace("_", "-"),
                 required=required,
                 default=argparse.SUPPRESS,
-                help=_HELP.get(parameter.name, None if required or not parameter.default else f"default: {parameter.default}"),
+                help=_HELP.get(
+                    parameter.name, None if required or not parameter.default else f"default: {parameter.default}"
+                ),
                 **_value_syntax(parameter.annotation),
             )
     return parser

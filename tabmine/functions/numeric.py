@@ -29,8 +29,8 @@ def parse_decimal(text: Column) -> Column:
     A plain cast would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal notation.
     """
     trimmed = F.trim(text)
-    value = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
+    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def hashed_uniform(*keys: Column, seed: int) -> Column:

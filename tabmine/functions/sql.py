@@ -82,6 +82,11 @@ def is_finite(name: str) -> str:
     return f"abs(DOUBLE({quoted(name)})) < DOUBLE('inf')"
 
 
+def is_set(name: str) -> str:
+    """True if a flag is 1 or true, and false for anything else, null included."""
+    return f"DOUBLE({quoted(name)}) <=> 1"
+
+
 def point(features: str | Sequence[str]) -> str:
     """The features as one ``array<double>``; a single name denotes a column that is already an array."""
     if isinstance(features, str):

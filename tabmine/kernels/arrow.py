@@ -10,13 +10,15 @@ BLOCK_ROWS = 131_072
 
 def blocks(batches: Iterable[pa.RecordBatch], rows: int = BLOCK_ROWS) -> Iterator[pa.Table]:
     """Regroup a partition's batches into tables of about ``rows`` rows; none is empty."""
-    pending, size = [], 0
+    pending = []
+    size = 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
         if size >= rows:
             yield pa.Table.from_batches(pending).combine_chunks()
-            pending, size = [], 0
+            pending = []
+            size = 0
     if size:
         yield pa.Table.from_batches(pending).combine_chunks()
 

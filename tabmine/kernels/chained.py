@@ -24,7 +24,8 @@ class Step(NamedTuple):
 
 def replay(given: np.ndarray, seeds: np.ndarray, starts: np.ndarray, steps: Sequence[Step], donors: int) -> np.ndarray:
     """The rows after all steps. The first ``len(starts)`` columns are the ones with gaps."""
-    current, missing = given.copy(), ~np.isfinite(given[:, : len(starts)])
+    current = given.copy()
+    missing = ~np.isfinite(given[:, : len(starts)])
     np.copyto(current[:, : len(starts)], starts, where=missing)
     gaps = [np.flatnonzero(column) for column in missing.T]
     for number, step in enumerate(steps):
@@ -51,7 +52,8 @@ def regression_step(products: np.ndarray, origin: np.ndarray, target: int) -> tu
     covariance = products[:-1, :-1] / count - np.outer(mean, mean)
     varying = np.diag(covariance) > 1e-12 * np.diag(products)[:-1] / count
     others = np.flatnonzero(varying & (np.arange(len(mean)) != target))
-    scale, slopes = np.sqrt(np.diag(covariance)[others]), np.zeros(len(mean))
+    scale = np.sqrt(np.diag(covariance)[others])
+    slopes = np.zeros(len(mean))
     correlation = covariance[np.ix_(others, others)] / np.outer(scale, scale)
     slopes[others] = np.linalg.lstsq(correlation, covariance[others, target] / scale, rcond=1e-9)[0] / scale
     mean += origin
@@ -60,10 +62,17 @@ def regression_step(products: np.ndarray, origin: np.ndarray, target: int) -> tu
 
 
 def draw_donors(
-    current: np.ndarray, seeds: np.ndarray, observed: np.ndarray, step: Step, span: tuple[float, float], number: int, count: int
+    current: np.ndarray,
+    seeds: np.ndarray,
+    observed: np.ndarray,
+    step: Step,
+    span: tuple[float, float],
+    number: int,
+    count: int,
 ) -> np.ndarray:
     """``count`` random observed rows per bucket of predictions, as ``(prediction, value, bucket + lot)``."""
-    predictions, lots = (current @ step.slopes)[observed] + step.intercept, _uniform(seeds[observed], 2 * number + 1)
+    predictions = (current @ step.slopes)[observed] + step.intercept
+    lots = _uniform(seeds[observed], 2 * number + 1)
     # Where nothing predicts the column, any row is as good a donor as any other.
     places = (predictions - span[0]) / (span[1] - span[0]) if span[1] > span[0] else lots
     buckets = np.floor(np.clip(places, 0, 1) * _BUCKETS)
@@ -86,7 +95,8 @@ def _match(predictions: np.ndarray, donors: np.ndarray, chance: np.ndarray, coun
     firsts = np.searchsorted((predicted[:-count] + predicted[count:]) / 2, predictions)
     offsets, remaining_chance = np.divmod(chance * count, 1)
     chosen = predicted[firsts + offsets.astype(int)]
-    low, high = np.searchsorted(predicted, chosen, "left"), np.searchsorted(predicted, chosen, "right")
+    low = np.searchsorted(predicted, chosen, "left")
+    high = np.searchsorted(predicted, chosen, "right")
     return values[low + (remaining_chance * (high - low)).astype(int)]
 
 

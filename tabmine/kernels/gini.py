@@ -29,7 +29,8 @@ def split_purity(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
 
 def exact_purity(*sides: np.ndarray) -> Fraction:
     """The summed purity of non-empty sets, without rounding, for settling ties."""
-    numerator, denominator = 0, 1
+    numerator = 0
+    denominator = 1
     for counts in (side.tolist() for side in sides):
         numerator = numerator * sum(counts) + sum(count * count for count in counts) * denominator
         denominator *= sum(counts)
@@ -53,8 +54,10 @@ def purity_ceiling(before: np.ndarray, inside: np.ndarray, total: np.ndarray, mi
     Leaving the range's rows out of both sides cannot raise their impurity. Also, a cut's gain is the squared
     excess of each class on its left, scaled by the two sizes, and both have known extremes in the range.
     """
-    rows, shares = total.sum(), (total / total.sum())[:, None]
-    size_before, size_inside = before.sum(axis=0), inside.sum(axis=0)
+    rows = total.sum()
+    shares = (total / total.sum())[:, None]
+    size_before = before.sum(axis=0)
+    size_inside = inside.sum(axis=0)
     without_range = purity(before) + purity(total[:, None] - before - inside) + size_inside
     excess = before - shares * size_before
     extreme = np.maximum(np.abs(excess + (1 - shares) * inside), np.abs(excess - shares * (size_inside - inside)))
@@ -83,8 +86,11 @@ def grow(
     The rows are sorted once per feature, and all nodes of a level are split together. A row whose node has
     become a leaf is in node -1.
     """
-    values, node_of, paths = np.ascontiguousarray(points.T), np.zeros(len(points), int), [path]
-    rows, training = np.arange(len(points)), np.flatnonzero(trains)
+    values = np.ascontiguousarray(points.T)
+    node_of = np.zeros(len(points), int)
+    paths = [path]
+    rows = np.arange(len(points))
+    training = np.flatnonzero(trains)
     orders = [training[np.argsort(column[training])] for column in values]
     kinds = ~trains * classes + labels
     while paths:
@@ -92,7 +98,9 @@ def grow(
         counts, held_out = tallies.reshape(len(paths), 2, classes).transpose(1, 2, 0)
         is_open = np.append(can_split(counts, len(paths[0]), max_depth, min_leaf), False)
         orders = [order[is_open[node_of[order]]] for order in orders]
-        orders = [order[np.argsort(node_of[order].astype(np.min_scalar_type(len(paths))), kind="stable")] for order in orders]
+        orders = [
+            order[np.argsort(node_of[order].astype(np.min_scalar_type(len(paths))), kind="stable")] for order in orders
+        ]
         splits = _level_splits(values, labels, orders, counts * is_open[:-1], min_leaf) if is_open.any() else {}
         for node, (path, *figures) in enumerate(zip(paths, counts.T.tolist(), held_out.T.tolist())):
             yield path, *splits.get(node, (None, None)), *figures
@@ -100,7 +108,8 @@ def grow(
         number = np.full(len(paths), -1)
         number[list(splits)] = range(len(splits))
         node_of[rows] = number[node_of[rows]]
-        rows, paths = rows[node_of[rows] >= 0], [paths[node] + side for node in splits for side in "01"]
+        rows = rows[node_of[rows] >= 0]
+        paths = [paths[node] + side for node in splits for side in "01"]
         if splits:
             features, thresholds = (np.array(part)[node_of[rows]] for part in zip(*splits.values()))
             node_of[rows] = 2 * node_of[rows] + (values[features, rows] > thresholds)
@@ -115,17 +124,22 @@ def _level_splits(
     totals, earlier = (np.repeat(part, sizes, axis=1) for part in (counts, counts.cumsum(axis=1) - counts))
     left_rows = np.arange(1, len(nodes) + 1) - earlier.sum(axis=0)
     balanced = (left_rows >= min_leaf) & (sizes[nodes] - left_rows >= min_leaf)
-    best, contenders = purity(counts), []
+    best = purity(counts)
+    contenders = []
     for feature, order in enumerate(orders):
         ascending = values[feature][order]
         lefts = (labels[order] == np.arange(len(counts))[:, None]).cumsum(axis=1) - earlier
         scores = split_purity(lefts, totals - lefts) * (balanced & np.append(ascending[:-1] < ascending[1:], False))
         np.maximum.at(best, nodes, scores)
         at = np.flatnonzero(scores >= best[nodes] * NEAR_TIE)
-        contenders.append((nodes[at], scores[at], np.full(len(at), feature), ascending[at], ascending[at + 1], lefts[:, at]))
+        contenders.append(
+            (nodes[at], scores[at], np.full(len(at), feature), ascending[at], ascending[at + 1], lefts[:, at])
+        )
 
     nodes, scores, features, below, above, lefts = (np.concatenate(part, axis=-1) for part in zip(*contenders))
-    winning = np.flatnonzero((scores == best[nodes]) & (best > purity(counts))[nodes] & (sizes <= _FLOAT_EXACT_ROWS)[nodes])
+    winning = np.flatnonzero(
+        (scores == best[nodes]) & (best > purity(counts))[nodes] & (sizes <= _FLOAT_EXACT_ROWS)[nodes]
+    )
     chosen = winning[np.unique(nodes[winning], return_index=True)[1]].tolist()
     for node in np.flatnonzero(sizes > _FLOAT_EXACT_ROWS):
         own = np.flatnonzero(nodes == node)

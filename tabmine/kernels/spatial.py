@@ -31,12 +31,15 @@ def median_splits(points: np.ndarray, leaf_rows: int) -> tuple[list[np.ndarray],
 
     Returns the row numbers of each part, and the axis and threshold of each split in heap order.
     """
-    parts, axes, thresholds = [np.arange(len(points))], [], []
+    parts = [np.arange(len(points))]
+    axes = []
+    thresholds = []
     while max(map(len, parts)) > leaf_rows:
         halves = []
         for rows in parts:
             axis = points[rows[:: max(1, len(rows) // 128)]].var(axis=0).argmax()
-            values, middle = points[rows, axis], len(rows) // 2
+            values = points[rows, axis]
+            middle = len(rows) // 2
             order = np.argpartition(values, middle)
             axes.append(axis)
             thresholds.append(values[order[middle]])
@@ -47,7 +50,8 @@ def median_splits(points: np.ndarray, leaf_rows: int) -> tuple[list[np.ndarray],
 
 def locate(points: np.ndarray, axes: np.ndarray, thresholds: np.ndarray, is_closed=None) -> np.ndarray:
     """The part of ``median_splits`` into which each point falls, or a nearby one if ``is_closed(nodes)``."""
-    nodes, rows = np.zeros(len(points), int), np.arange(len(points))
+    nodes = np.zeros(len(points), int)
+    rows = np.arange(len(points))
     for _ in range(len(axes).bit_length()):
         right = points[rows, axes[nodes]] >= thresholds[nodes]
         if is_closed is not None:
@@ -62,7 +66,7 @@ def needed_copies(points: np.ndarray, ids: np.ndarray, tags: np.ndarray, k: int)
     Of equal points these are the first ``k`` of each tag, and of those the first ``2k``, which leaves ``k``
     whichever tag a query excludes.
     """
-    fingerprints = (points * np.sqrt(np.arange(2, points.shape[1] + 2))).sum(axis=1)
+    fingerprints = _fingerprints(points)
 
     def firsts(rows: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
         rows = rows[np.lexsort((ids[rows], kinds[rows], fingerprints[rows]))]
@@ -78,6 +82,20 @@ def needed_copies(points: np.ndarray, ids: np.ndarray, tags: np.ndarray, k: int)
     return np.concatenate([np.flatnonzero(~crowded), kept])
 
 
+def distinct_queries(points: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row number for each run of equal queries, and for every query the number of its run."""
+    order = np.argsort(_fingerprints(np.column_stack([points, tags % 1_000_003])))
+    differs = np.r_[True, (np.diff(points[order], axis=0) != 0).any(axis=1) | (tags[order][1:] != tags[order][:-1])]
+    runs = np.empty_like(order)
+    runs[order] = np.cumsum(differs) - 1
+    return order[differs[: len(order)]], runs
+
+
+def _fingerprints(points: np.ndarray) -> np.ndarray:
+    """One number per point that is equal for equal points and rarely otherwise."""
+    return (points * np.sqrt(np.arange(2, points.shape[1] + 2))).sum(axis=1)
+
+
 def smallest_per_tag(values: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Replace each value by the smallest one with the same tag."""
     distinct, inverse = np.unique(tags, return_inverse=True)
@@ -95,11 +113,15 @@ class BoxTree:
     def __init__(self, lows: np.ndarray, highs: np.ndarray, tags: np.ndarray, metric: str):
         levels = [(lows, highs, tags)]
         while len(tags) > 1:
-            lows, highs = np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])
+            lows = np.minimum(lows[::2], lows[1::2])
+            highs = np.maximum(highs[::2], highs[1::2])
             tags = np.where(tags[::2] == tags[1::2], tags[::2], NO_TAG)
             levels.insert(0, (lows, highs, tags))
         self.lows, self.highs, self.tags = map(np.concatenate, zip(*levels))
-        self.first_leaf, self.metric = len(self.tags) // 2, metric
+        self.first_leaf = len(self.tags) // 2
+        self.metric = metric
+        # How far a distance may lie from its rounded value.
+        self.margin = _ROUNDING if metric == "euclidean" else 0.0
 
     def reached(self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, slack: float = 0.0):
         """Yield each leaf with the queries that reach it. The caller may shrink ``radii`` along the way."""
@@ -118,7 +140,8 @@ class BoxTree:
             if len(kept) and node >= self.first_leaf:
                 yield node - self.first_leaf, queries[kept]
             elif len(kept):
-                queries, places = queries[kept], places.take(kept, axis=1)
+                queries = queries[kept]
+                places = places.take(kept, axis=1)
                 pending += [(2 * node + 2, queries, places), (2 * node + 1, queries, places)]
 
 
@@ -128,15 +151,20 @@ class PointIndex:
     Euclidean distances are rounded to nine decimals, so that ties do not depend on the order of additions.
     """
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, tags: np.ndarray, metric: str = "euclidean"):
-        self.points, self.ids, self.tags, self.metric = points, ids, tags, metric
-        self.margin = _ROUNDING if metric == "euclidean" else 0.0
-        # Boxes prune less as dimensions are added, so larger leaves pay off there.
-        self.leaves, self.axes, self.thresholds = median_splits(points, min(512, 32 + 40 * points.shape[1]))
-        order, starts = np.concatenate(self.leaves), np.cumsum([0, *map(len, self.leaves[:-1])])
+    def __init__(
+        self, points: np.ndarray, ids: np.ndarray, tags: np.ndarray, metric: str = "euclidean", leaf_rows: int = 512
+    ):
+        self.points = points
+        self.ids = ids
+        self.tags = tags
+        self.metric = metric
+        self.leaves, self.axes, self.thresholds = median_splits(points, leaf_rows)
+        order = np.concatenate(self.leaves)
+        starts = np.cumsum([0, *map(len, self.leaves[:-1])])
         lows, highs = (extreme.reduceat(points[order], starts) for extreme in (np.minimum, np.maximum))
         low_tags, high_tags = (extreme.reduceat(tags[order], starts) for extreme in (np.minimum, np.maximum))
         self.tree = BoxTree(lows, highs, np.where(low_tags == high_tags, low_tags, NO_TAG), metric)
+        self.margin = self.tree.margin
 
     def nearest(
         self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, k: int, slack=0.0, per_tag=False
@@ -160,7 +188,8 @@ class PointIndex:
                 found.append(part)
                 unsifted += len(part[0])
             if unsifted > 8 * k * len(points):
-                found, unsifted = [self._sift(found, radii, k)], 0
+                found = [self._sift(found, radii, k)]
+                unsifted = 0
         queries, rows, _, _ = self._sift(found, radii, k)
         distances = self._distances(points[queries], rows)
         order = np.lexsort((self.ids[rows], distances, queries))
@@ -170,7 +199,8 @@ class PointIndex:
 
     def within(self, points: np.ndarray, radius: float) -> Iterator[Pairs]:
         """``(query, row, distance)`` of every row within ``radius`` of a query, in bounded pieces."""
-        radii, tags = np.full(len(points), radius + self.margin), np.full(len(points), NO_TAG)
+        radii = np.full(len(points), radius + self.margin)
+        tags = np.full(len(points), NO_TAG)
         for leaf, reaching in self.tree.reached(points, tags, radii):
             for queries, rows, _, _ in self._compare(leaf, reaching, points, tags, radii):
                 distances = self._distances(points[queries], rows)
@@ -184,7 +214,8 @@ class PointIndex:
     def _compare(self, leaf, reaching, points, tags, radii, k=None):
         """Yield ``(query, row, lower, upper)`` for the pairs that may lie within the radii, with bounds on
         their distance. Where the leaf alone has many, shrink the radii to its ``k``-th distance first."""
-        rows, tagged = self.leaves[leaf], tags[0] != NO_TAG
+        rows = self.leaves[leaf]
+        tagged = tags[0] != NO_TAG
         step = _SCORES_AT_ONCE // len(rows)
         for start in range(0, len(reaching), step):
             queries = reaching[start : start + step]
@@ -199,16 +230,20 @@ class PointIndex:
             at, slots = np.divmod(np.flatnonzero(hits), len(rows))
             if tagged:
                 foreign = tags[queries[at]] != self.tags[rows[slots]]
-                at, slots = at[foreign], slots[foreign]
-            squares, error = scores[at, slots] + offsets[at], errors[at]
+                at = at[foreign]
+                slots = slots[foreign]
+            squares = scores[at, slots] + offsets[at]
+            error = errors[at]
             yield queries[at], rows[slots], np.sqrt(np.maximum(squares - error, 0)), np.sqrt(np.abs(squares + error))
 
     def _scores(self, points: np.ndarray, rows: np.ndarray, radii: np.ndarray):
         """A score per pair that is positive only beyond the query's radius, and per query an offset and an
         error: the squared distance is the score plus the offset, give or take the error."""
         origin = self.points[rows[0]]
-        members, shifted = self.points.take(rows, axis=0) - origin, points - origin
-        norms, own_norms = np.einsum("rd,rd->r", members, members), np.einsum("qd,qd->q", shifted, shifted)
+        members = self.points.take(rows, axis=0) - origin
+        shifted = points - origin
+        norms = np.einsum("rd,rd->r", members, members)
+        own_norms = np.einsum("qd,qd->q", shifted, shifted)
         farthest = 2 * (own_norms + norms.max())
         if self.metric == "chebyshev":
             squares = lengths(points.T[:, :, None] - self.points[rows].T.copy()[:, None], self.metric) ** 2
@@ -218,8 +253,10 @@ class PointIndex:
         errors = (points.shape[1] + 8) * float(np.finfo(precision).eps) * farthest
         offsets = np.minimum(radii**2, farthest) + errors
         left, right = (np.ones((len(side), points.shape[1] + 2), precision) for side in (points, rows))
-        left[:, :-2], left[:, -1] = shifted, own_norms - offsets
-        right[:, :-2], right[:, -2] = -2 * members, norms
+        left[:, :-2] = shifted
+        left[:, -1] = own_norms - offsets
+        right[:, :-2] = -2 * members
+        right[:, -2] = norms
         return left @ right.T, offsets, errors
 
     def _sift(self, found, radii, k):

@@ -28,11 +28,13 @@ def best_paths(
     """
     # With the longest sequences first, those still running at any step are a prefix.
     order = np.argsort(-lengths, kind="stable")
-    starts, transition = (np.cumsum(lengths) - lengths)[order], transition[order]
+    starts = (np.cumsum(lengths) - lengths)[order]
+    transition = transition[order]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
     emitted = emission[np.repeat(np.arange(len(lengths)), lengths), :, symbols]
     came_from = np.zeros(emitted.shape, np.int16)
-    scores, shed = arrival[order] + emitted[starts], np.zeros((len(lengths), 1))
+    scores = arrival[order] + emitted[starts]
+    shed = np.zeros((len(lengths), 1))
     for step, count in enumerate(running[1:], start=1):
         at = starts[:count] + step
         best, came_from[at] = first_best(scores[:count, :, None] + transition[:count], axis=1)
@@ -43,7 +45,8 @@ def best_paths(
             scores[:count] -= top
             shed[:count] += top
 
-    states, paths = np.where(ends[order] < 0, first_best(scores, axis=1)[1], ends[order]), np.empty_like(symbols)
+    states = np.where(ends[order] < 0, first_best(scores, axis=1)[1], ends[order])
+    paths = np.empty_like(symbols)
     for step, count in reversed(list(enumerate(running))):
         at = starts[:count] + step
         paths[at] = states[:count]

@@ -41,7 +41,8 @@ class EqualWidthBins(Learner):
         summary = column_summaries(df, [self.column])[self.column]
         if not summary.count:
             return BinsModel(self.column, [None] * (self.bins + 1))
-        low, high = Fraction(summary.minimum), Fraction(summary.maximum)
+        low = Fraction(summary.minimum)
+        high = Fraction(summary.maximum)
         return BinsModel(self.column, [float(low + (high - low) * edge / self.bins) for edge in range(self.bins + 1)])
 
 

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import lists, matrix
-from tabmine.kernels.chained import (
-    Step,
-    draw_donors,
-    merge_donors,
-    observed_products,
-    regression_step,
-    replay,
-)
+from tabmine.kernels.chained import Step, draw_donors, merge_donors, observed_products, regression_step, replay
 from tabmine.models.base import Fitted, Learner
 from tabmine.models.imputation import FILLED_COLUMNS
 from tabmine.operators.columns import with_expressions
@@ -95,11 +88,15 @@ class ChainedMatchingImputer(Learner):
         return model
 
     def _scan(self, table: DataFrame, model: "ChainedImputerModel", regressions: list) -> tuple[np.ndarray, list]:
-        starts, steps, count = np.array(list(model.starts.values())), model.steps, self.donors
+        starts = np.array(list(model.starts.values()))
+        steps = model.steps
+        count = self.donors
 
         def summarize(block: pa.Table):
-            given, seeds = matrix(block["given"]), block["seed"].to_numpy()
-            current, observed = replay(given, seeds, starts, steps, count), np.isfinite(given[:, : len(starts)])
+            given = matrix(block["given"])
+            seeds = block["seed"].to_numpy()
+            current = replay(given, seeds, starts, steps, count)
+            observed = np.isfinite(given[:, : len(starts)])
             drawn = [
                 draw_donors(current, seeds, observed[:, step.target], step, span, len(steps) + step.target, count)
                 for step, span in regressions
@@ -138,7 +135,9 @@ class ChainedImputerModel(Fitted):
         return [F.expr(given).alias("given"), F.expr(seed).alias("seed")]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        starts, steps, donors = np.array(list(self.starts.values())), list(self.steps), self.donors
+        starts = np.array(list(self.starts.values()))
+        steps = list(self.steps)
+        donors = self.donors
 
         def fill(given: pa.Array, seeds: pa.Array) -> pa.Array:
             return lists(replay(matrix(given), seeds.to_numpy(), starts, steps, donors)[:, : len(starts)])
@@ -162,13 +161,16 @@ def _from_patterns(df: DataFrame, model: ChainedImputerModel) -> Callable[[int],
     names = list(model.starts)
     pattern = " + ".join(f"IF({sql.is_finite(name)}, 0, {1 << position})" for position, name in enumerate(names))
     started = (f"coalesce({sql.finite(name)}, {sql.number(start)})" for name, start in model.starts.items())
-    found = grouped_moments(df.selectExpr(f"{pattern} AS pattern", f"{sql.array(started)} AS point"), "point", "pattern")
+    found = grouped_moments(
+        df.selectExpr(f"{pattern} AS pattern", f"{sql.array(started)} AS point"), "point", "pattern"
+    )
     missing = np.array(list(found))[:, None] >> np.arange(len(names)) & 1 == 1
     counts, means, scatters = map(np.array, zip(*found.values()))
 
     def observed(target: int) -> Moments:
         for step in model.steps[-1:]:
-            mapping, refilled = np.eye(len(names)), missing[:, step.target]
+            mapping = np.eye(len(names))
+            refilled = missing[:, step.target]
             mapping[step.target] = step.slopes
             means[refilled, step.target] = means[refilled] @ step.slopes + step.intercept
             scatters[refilled] = mapping @ scatters[refilled] @ mapping.T

@@ -137,7 +137,9 @@ class MLlibClassifier(Classifier):
             array_to_vector(F.expr(sql.point(self.features))).alias("_features"),
             F.expr(class_number(self.label, classes)).alias("_label"),
         )
-        names = {role + "Col": "_" + role for role in ("features", "label", "prediction", "rawPrediction", "probability")}
+        names = {
+            role + "Col": "_" + role for role in ("features", "label", "prediction", "rawPrediction", "probability")
+        }
         model = self.estimator.fit(rows, {self.estimator.getParam(name): column for name, column in names.items()})
         return MLlibClassifierModel(list(self.features), classes, model)
 

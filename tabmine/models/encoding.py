@@ -24,7 +24,9 @@ class OneHotEncoder(Learner):
     max_levels: int = MAX_ONE_HOT_COLUMNS
 
     def _fit(self, df: DataFrame) -> "OneHotModel":
-        return OneHotModel({name: list(counts) for name, counts in level_counts(df, self.columns, self.max_levels).items()})
+        return OneHotModel(
+            {name: list(counts) for name, counts in level_counts(df, self.columns, self.max_levels).items()}
+        )
 
 
 @dataclass(eq=False)
@@ -92,5 +94,7 @@ class FeatureAssemblerModel(Fitted):
 def mixed_features(numeric: Sequence[str], categorical: Sequence[str], output: str = "features") -> Pipeline:
     """Median-filled z-scores of the numbers, followed by the mode-filled, one-hot encoded categories."""
     return Pipeline(
-        stages=[SimpleImputer(numeric, categorical), StandardScaler(numeric), FeatureAssembler(numeric, categorical, output)]
+        stages=[
+            SimpleImputer(numeric, categorical), StandardScaler(numeric), FeatureAssembler(numeric, categorical, output)
+        ]
     )

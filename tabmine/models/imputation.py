@@ -46,7 +46,9 @@ class SimpleImputerModel(Fitted):
     modes: dict[str, str | None]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        present = {name: sql.finite(name) for name in self.medians} | {name: f"STRING({sql.quoted(name)})" for name in self.modes}
+        present = {name: sql.finite(name) for name in self.medians} | {
+            name: f"STRING({sql.quoted(name)})" for name in self.modes
+        }
         fills = self.medians | self.modes
         filled = {name: f"coalesce({value}, {sql.literal(fills[name])})" for name, value in present.items()}
         gaps = {name: f"{value} IS NULL" for name, value in present.items() if fills[name] is not None}
@@ -83,5 +85,8 @@ class RegressionImputerModel(Fitted):
             return sql.finite(name) if name.lower() in map(str.lower, df.columns) else "NULL"
 
         predictors = (f"coalesce({given(name)}, {sql.number(self.medians[name])})" for name in self.line.slopes)
-        prediction, target = sql.weighted_sum(predictors, self.line.slopes.values(), self.line.intercept), self.line.output
-        return with_expressions(df, {target: prediction if self.overwrite else f"coalesce({given(target)}, {prediction})"})
+        prediction = sql.weighted_sum(predictors, self.line.slopes.values(), self.line.intercept)
+        target = self.line.output
+        return with_expressions(
+            df, {target: prediction if self.overwrite else f"coalesce({given(target)}, {prediction})"}
+        )

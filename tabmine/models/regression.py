@@ -46,7 +46,8 @@ class LinearModel(Fitted):
 
 def r2_score(df: DataFrame, target: str, prediction: str = "prediction") -> float | None:
     """``1 - SSE/SST`` around the table's own mean. It may be negative, and is ``None`` for a constant target."""
-    actual, predicted = sql.quoted(target), sql.quoted(prediction)
+    actual = sql.quoted(target)
+    predicted = sql.quoted(prediction)
     scored = complete_rows(df, [target, prediction])
     return scored.selectExpr(f"1 - try_divide(avg(pow({actual} - {predicted}, 2)), var_pop({actual}))").first()[0]
 
@@ -56,7 +57,10 @@ def group_lines(df: DataFrame, by: Sequence[str], feature: str, target: str, min
 
     The figures are null for a group with fewer than ``min_rows`` complete rows or with a constant column.
     """
-    x, y = sql.quoted(feature), sql.quoted(target)
+    x = sql.quoted(feature)
+    y = sql.quoted(target)
     fits = f"count(*) >= {min_rows} AND min({x}) < max({x}) AND min({y}) < max({y})"
     figures = (F.expr(f"IF({fits}, regr_{name}({y}, {x}), NULL) AS {name}") for name in ("slope", "intercept", "r2"))
-    return complete_rows(df, [feature, target]).groupBy(*map(sql.quoted, by)).agg(F.expr("count(*) AS row_count"), *figures)
+    return complete_rows(df, [feature, target]).groupBy(*map(sql.quoted, by)).agg(
+        F.expr("count(*) AS row_count"), *figures
+    )

@@ -20,7 +20,8 @@ class StandardScaler(Learner):
 
     def _fit(self, df: DataFrame) -> "StandardScalerModel":
         summaries = column_summaries(df, self.columns).values()
-        means, deviations = [found.mean for found in summaries], [found.deviation(self.ddof) for found in summaries]
+        means = [found.mean for found in summaries]
+        deviations = [found.deviation(self.ddof) for found in summaries]
         return StandardScalerModel(list(self.columns), means, deviations)
 
 
@@ -42,7 +43,8 @@ class StandardScalerModel(Fitted):
     def restore(self, df: DataFrame) -> DataFrame:
         """Map z-scores back to the original units."""
         return with_expressions(
-            df, {name: sql.weighted_sum([sql.quoted(name)], [deviation], mean) for name, mean, deviation in self._fits()}
+            df,
+            {name: sql.weighted_sum([sql.quoted(name)], [deviation], mean) for name, mean, deviation in self._fits()},
         )
 
     def scale_point(self, point: Sequence[float]) -> list[float]:

@@ -7,12 +7,12 @@ The result is the same as that of decoding the sequence in one piece.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
@@ -20,42 +20,13 @@ from tabmine.kernels.arrow import groups, lists, matrix, ragged
 from tabmine.kernels.viterbi import best_paths, first_best
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.ranking import with_rank
-from tabmine.operators.summaries import local_table, task_count
+from tabmine.operators.summaries import task_count
 from tabmine.session import checkpointed
 
-MIN_PROBABILITY = 1e-12
-MAX_STATES = 1_024
 MAX_WHOLE_EVENTS = 16_384
-_MODEL_SCHEMA = "states array<string>, initial array<double>, transition array<double>, emission array<double>"
 _SCORES_AT_ONCE = 4_000_000
 
 
-def single_model(
-    spark: SparkSession, states: Sequence[str], initial: np.ndarray, transition: np.ndarray, emission: np.ndarray
-) -> DataFrame:
-    """A model table with one model for all sequences. Of tied states, the one listed first wins."""
-    logs = (np.log(np.clip(part, MIN_PROBABILITY, 1)).ravel().tolist() for part in (initial, transition, emission))
-    return local_table(spark, [(list(states), *logs)], _MODEL_SCHEMA)
-
-
-def models_from_entries(entries: DataFrame, by: Sequence[str], symbols: Sequence[str]) -> DataFrame:
-    """One model per ``by`` group from hand-kept entries ``(entry_kind, state_name, leads_to, weight)``.
-
-    The kinds are ``initial``, ``transition`` and ``emission``. Finite weights above 0 count and are scaled
-    to sum 1; without initial entries the start is uniform. What is absent gets a tiny probability, so that
-    every sequence has a path. Of tied states, the smaller name wins.
-    """
-    keys = [sql.quoted(name) for name in by]
-    usable = entries.where(f"weight > 0 AND {sql.is_finite('weight')} AND (entry_kind = 'initial' OR leads_to IS NOT NULL)")
-    summed = usable.groupBy(*keys, "entry_kind", "state_name", "leads_to").agg(F.sum("weight").alias("weight"))
-
-    def build(models: pa.Array) -> pa.Array:
-        return pa.array([_model_of(model, symbols) for model in models.to_pylist()])
-
-    gathered = summed.groupBy(*keys).agg(F.expr("collect_list(struct(entry_kind, state_name, leads_to, weight)) AS entries"))
-    return gathered.select(*keys, F.arrow_udf(build, _MODEL_SCHEMA)("entries").alias("model")).select(*keys, "model.*")
-
-
 def decode_chunks(
     events: DataFrame,
     models: DataFrame,
@@ -65,50 +36,50 @@ def decode_chunks(
     by: Sequence[str] = (),
     max_whole_events: int = MAX_WHOLE_EVENTS,
 ) -> DataFrame:
-    """Decode each sequence's column ``symbol``; shape the result with ``per_event``, ``per_sequence`` or
-    ``final_states``.
+    """Decode the column ``symbol`` of every sequence in a stored table of events.
 
-    ``by`` is the part of the ``sequence`` key that picks a model, and ``order`` must not tie within a
-    sequence. Sequences without a model, and events whose symbol is not among ``symbols``, are left out.
+    ``by`` is the part of the ``sequence`` key that picks a row of ``models``, and ``order`` must not tie within
+    a sequence. Sequences without a model, and events whose symbol is not among ``symbols``, are left out.
+    Shape the result with ``per_event``, ``per_sequence`` or ``final_states``.
     """
-    keys, ordering = [sql.quoted(name) for name in sequence], [sql.quoted(name) for name in order]
+    keys = [sql.quoted(name) for name in sequence]
+    ordering = [sql.quoted(name) for name in order]
     code = f"INT(array_position({sql.array(map(sql.literal, symbols))}, symbol)) - 1 AS code"
-    events = checkpointed(events.selectExpr(*keys, *ordering, code).where("code >= 0"))
+    events = events.selectExpr(*keys, *ordering, code).where("code >= 0")
     lengths = events.groupBy(*keys).agg(F.expr("count(*) AS observations"))
     longest, total = lengths.selectExpr("coalesce(max(observations), 0)", "coalesce(sum(observations), 0)").first()
-    tasks = task_count(events.sparkSession, total)
 
     def gathered(rows: DataFrame, *chunk: str) -> DataFrame:
-        in_order = F.expr(f"sort_array(collect_list(struct({', '.join(ordering)}, code))) AS events")
-        return lookup_join(rows.repartition(tasks, *keys, *chunk).groupBy(*keys, *chunk).agg(in_order), models, by)
+        spread = rows.repartition(task_count(events.sparkSession, total), *keys, *chunk)
+        in_order = F.sort_array(F.collect_list(F.struct(*ordering, "code")))
+        return lookup_join(spread.groupBy(*keys, *chunk).agg(in_order.alias("events")), models, by)
 
     def finished(chunks: DataFrame) -> DataFrame:
         path = "transform(decoded.path, state -> states[state]) AS path"
         return chunks.selectExpr(*keys, "observations", "first_step", "events", path, "log_probability")
 
-    def whole(rows: DataFrame) -> DataFrame:
-        decoded = gathered(rows).withColumn("decoded", _decoded("initial", "-1"))
-        return finished(
-            decoded.selectExpr(
-                "*", "BIGINT(size(events)) AS observations", "1L AS first_step", "array_max(decoded.scores) AS log_probability"
-            )
-        )
-
     if longest <= max_whole_events:
-        return whole(events)
+        return finished(_decode_whole(gathered(events)))
+
     marked = lookup_join(events, lengths.where(f"observations > {max_whole_events}"), sequence, "left")
+    short = gathered(marked.where("observations IS NULL"))
     # A chunk and the list of a sequence's chunks both stay near the square root of the longest sequence.
     chunk_events = max(math.isqrt(longest), max_whole_events // 16, 1)
-    steps = with_rank(marked.where("observations IS NOT NULL"), order, sequence)
-    chunks = gathered(steps.selectExpr("*", f"rank - rank % {chunk_events} + 1 AS first_step"), "observations", "first_step")
-    return whole(marked.where("observations IS NULL")).union(finished(_decode_in_pieces(checkpointed(chunks), sequence)))
+    ranked = with_rank(marked.where("observations IS NOT NULL"), order, sequence)
+    chunked = ranked.withColumn("first_step", F.expr(f"rank - rank % {chunk_events} + 1"))
+    chunks = checkpointed(gathered(chunked, "observations", "first_step"))
+    return finished(_decode_whole(short)).union(finished(_decode_in_pieces(chunks, sequence)))
 
 
 def per_event(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
     """One row per event: its ordering columns, ``step`` from 1, ``state_name`` and the path's ``log_probability``."""
     steps = chunks.selectExpr("*", "posexplode(arrays_zip(events, path)) AS (place, pair)")
     return steps.selectExpr(
-        *map(sql.quoted, sequence), "pair.events.*", "first_step + place AS step", "pair.path AS state_name", "log_probability"
+        *map(sql.quoted, sequence),
+        "pair.events.*",
+        "first_step + place AS step",
+        "pair.path AS state_name",
+        "log_probability",
     ).drop("code")
 
 
@@ -129,100 +100,95 @@ def final_states(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
     ).drop("code")
 
 
-def _model_of(entries: list[dict], symbols: Sequence[str]) -> dict:
-    targets = {entry["leads_to"] for entry in entries if entry["entry_kind"] == "transition"}
-    states = sorted(targets.union(entry["state_name"] for entry in entries))
-    if len(states) > MAX_STATES:
-        raise ValueError(f"A model has {len(states)} states; at most {MAX_STATES} are supported.")
-    place = {state: position for position, state in enumerate(states)}
-    initial, transition = np.zeros((1, len(states))), np.zeros((len(states), len(states)))
-    emission = np.zeros((len(states), len(symbols) + 1))
-    for kind, state, target, weight in map(dict.values, entries):
-        if kind == "initial":
-            initial[0, place[state]] += weight
-        elif kind == "transition":
-            transition[place[state], place[target]] += weight
-        elif kind == "emission":
-            emission[place[state], symbols.index(target) if target in symbols else -1] += weight
-
-    def logs(weights: np.ndarray, width: int) -> list[float]:
-        totals = weights.sum(axis=1, keepdims=True)
-        shares = weights[:, :width] / np.where(totals > 0, totals, 1)
-        return np.log(np.maximum(shares, MIN_PROBABILITY)).ravel().tolist()
-
-    return {
-        "states": states,
-        "initial": logs(initial if initial.any() else initial + 1, len(states)),
-        "transition": logs(transition, len(states)),
-        "emission": logs(emission, len(symbols)),
-    }
-
-
-def _decoded(arrival: str, end: str) -> Column:
-    """A chunk's ``scores`` per last state and its ``path`` to ``end``, given the scores of arriving at its start."""
+def _viterbi(arrival: str, end: str) -> Column:
+    """A chunk's ``scores`` per last state, and its ``path`` to the state ``end`` (-1 for the best).
+
+    ``arrival`` scores being in each state at the chunk's first event. Both arguments are SQL.
+    """
 
     def decode(codes: pa.Array, arrivals: pa.Array, moves: pa.Array, emissions: pa.Array, ends: pa.Array) -> pa.Array:
-        lengths, parts, places = codes.value_lengths().to_numpy(), [], []
-        for states, alike in groups(arrivals.value_lengths().to_numpy()):
-            for _, at in groups(np.cumsum((lengths[alike] + states) * states) // _SCORES_AT_ONCE):
-                rows = alike[at]
-                scores, paths = best_paths(
-                    codes.take(rows).flatten().to_numpy(),
-                    lengths[rows],
-                    matrix(arrivals.take(rows)),
-                    matrix(moves.take(rows)).reshape(len(rows), states, states),
-                    matrix(emissions.take(rows)).reshape(len(rows), states, -1),
-                    ends.take(rows).to_numpy(),
-                )
-                parts.append(pa.StructArray.from_arrays([lists(scores), ragged(paths, lengths[rows])], ["scores", "path"]))
-                places.append(rows)
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+        lengths = codes.value_lengths().to_numpy()
+
+        def decode_alike(states: int, rows: np.ndarray) -> pa.Array:
+            scores, paths = best_paths(
+                codes.take(rows).flatten().to_numpy(),
+                lengths[rows],
+                matrix(arrivals.take(rows)),
+                matrix(moves.take(rows)).reshape(len(rows), states, states),
+                matrix(emissions.take(rows)).reshape(len(rows), states, -1),
+                ends.take(rows).to_numpy(),
+            )
+            return pa.StructArray.from_arrays([lists(scores), ragged(paths, lengths[rows])], ["scores", "path"])
+
+        # Chunks whose models have equally many states are decoded together, a bounded amount at a time.
+        batches = [
+            (states, alike[part])
+            for states, alike in groups(arrivals.value_lengths().to_numpy())
+            for _, part in groups(np.cumsum((lengths[alike] + states) * states) // _SCORES_AT_ONCE)
+        ]
+        decoded = pa.concat_arrays([decode_alike(states, rows) for states, rows in batches])
+        return decoded.take(np.argsort(np.concatenate([rows for _, rows in batches])))
 
     function = F.arrow_udf(decode, "scores array<double>, path array<int>")
     return function("events.code", F.expr(arrival), "transition", "emission", F.expr(end))
 
 
+def _decode_whole(sequences: DataFrame) -> DataFrame:
+    return sequences.withColumn("decoded", _viterbi("initial", "-1")).selectExpr(
+        "*", "BIGINT(size(events)) AS observations", "1L AS first_step", "array_max(decoded.scores) AS log_probability"
+    )
+
+
 def _decode_in_pieces(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
-    """Add ``decoded`` and ``log_probability`` to the chunks of long sequences."""
-    keys = [sql.quoted(name) for name in sequence]
     chunk_key = [*sequence, "first_step"]
+    keys = [sql.quoted(name) for name in chunk_key]
+    each_state = F.expr("explode(sequence(0, size(states) - 1))")
+
+    only_this_state = "transform(initial, (score, other) -> IF(other = state, 0D, DOUBLE('-inf')))"
+    transfers = chunks.withColumn("state", each_state).select(
+        *keys,
+        "state",
+        _viterbi(only_this_state, "-1")["scores"].alias("scores"),
+        F.expr("initial[state] AS start"),
+        F.expr("slice(transition, state * size(states) + 1, size(states)) AS moves"),
+    )
+    arrival_schema = "arrival array<double>, came_from array<int>, best_end int, log_probability double"
+    entered = lookup_join(chunks, _along_sequences(transfers, sequence, _chain_forward, arrival_schema), chunk_key)
 
-    def per_state(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("state", F.expr("explode(sequence(0, size(states) - 1))"))
+    traced = entered.withColumn("state", each_state).withColumn("first_state", _viterbi("arrival", "state")["path"][0])
+    seams = traced.selectExpr(*keys, "state", "best_end", "came_from[first_state] AS earlier_end")
+    pinned = lookup_join(entered, _along_sequences(seams, sequence, _chain_backward, "end_state int"), chunk_key)
+    return pinned.withColumn("decoded", _viterbi("arrival", "end_state"))
 
-    def along_sequence(rows: DataFrame, chain, schema: str) -> DataFrame:
-        def apply(pieces: pd.DataFrame) -> pd.DataFrame:
-            pieces = pieces.sort_values(["first_step", "state"])
-            return pieces.loc[pieces["state"] == 0, chunk_key].assign(**chain(pieces, pieces["state"].max() + 1))
 
-        return rows.groupBy(*keys).applyInPandas(apply, f"{chunks.select(*keys, 'first_step').schema.toDDL()}, {schema}")
+def _along_sequences(
+    pieces: DataFrame, sequence: Sequence[str], chain: Callable[[pd.DataFrame, int], dict], schema: str
+) -> DataFrame:
+    """Turn each sequence's rows, one per chunk and state, into the per-chunk columns that ``chain`` returns."""
+    chunk_key = [*sequence, "first_step"]
 
-    only_state = "transform(initial, (score, other) -> IF(other = state, 0D, DOUBLE('-inf')))"
-    transfers = per_state(chunks).select(
-        *keys, "first_step", "state", _decoded(only_state, "-1")["scores"].alias("scores"),
-        F.expr("initial[state] AS start"),
-        F.expr("slice(transition, state * size(states) + 1, size(states)) AS moves"),
-    )
-    arrivals = along_sequence(transfers, _chain_forward, "arrival array<double>, came_from array<int>, best_end int, log_probability double")
-    entered = lookup_join(chunks, arrivals, chunk_key)
-    exits = per_state(entered).withColumn("first_state", _decoded("arrival", "state")["path"][0])
-    exits = exits.selectExpr(*keys, "first_step", "state", "best_end", "came_from[first_state] AS earlier_end")
-    pinned = lookup_join(entered, along_sequence(exits, _chain_backward, "end_state int"), chunk_key)
-    return pinned.withColumn("decoded", _decoded("arrival", "end_state"))
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["first_step", "state"])
+        return rows.loc[rows["state"] == 0, chunk_key].assign(**chain(rows, rows["state"].max() + 1))
+
+    key_schema = pieces.select(*map(sql.quoted, chunk_key)).schema.toDDL()
+    return pieces.groupBy(*map(sql.quoted, sequence)).applyInPandas(apply, f"{key_schema}, {schema}")
 
 
 def _chain_forward(pieces: pd.DataFrame, states: int) -> dict:
     """Per chunk: the scores of arriving at its first event, and from which state of the chunk before."""
-    transfers, moves = np.stack(pieces["scores"]).reshape(-1, states, states), np.stack(pieces["moves"][:states])
-    arrivals, came_from, shed = [pieces["start"].to_numpy()[:states]], [np.zeros(states, np.int32)], 0.0
-    for transfer in transfers:
+    moves = np.stack(pieces["moves"][:states])
+    arrivals = [pieces["start"].to_numpy()[:states]]
+    came_from = [np.zeros(states, np.int32)]
+    total = 0.0
+    for transfer in np.stack(pieces["scores"]).reshape(-1, states, states):
         scores = (arrivals[-1][:, None] + transfer).max(axis=0)
         top, best_end = first_best(scores, axis=0)
         arrival, source = first_best((scores - top)[:, None] + moves, axis=0)
         arrivals.append(arrival)
         came_from.append(source.astype(np.int32))
-        shed += top
-    return {"arrival": arrivals[:-1], "came_from": came_from[:-1], "best_end": best_end, "log_probability": shed}
+        total += top
+    return {"arrival": arrivals[:-1], "came_from": came_from[:-1], "best_end": best_end, "log_probability": total}
 
 
 def _chain_backward(pieces: pd.DataFrame, states: int) -> dict:

@@ -40,10 +40,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, pattern_items: int
         return local_table(baskets.sparkSession, [(itemset, count, total) for itemset, count in found], _SCHEMA)
 
     # Half a basket below the exact count, so that the miner's floating-point ceiling lands on it.
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism)
+    miner = FPGrowth(
+        minSupport=(needed - 0.5) / total, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism
+    )
     with cached(baskets.select("items")) as items:
         mined = miner.fit(items).freqItemsets
-        return checkpointed(mined.selectExpr("sort_array(items) AS itemset", "freq AS baskets", f"{total}L AS all_baskets"))
+        return checkpointed(
+            mined.selectExpr("sort_array(items) AS itemset", "freq AS baskets", f"{total}L AS all_baskets")
+        )
 
 
 def _from_patterns(kinds: DataFrame, singles: dict[str, int], needed: int) -> list[tuple[list[str], int]] | None:
@@ -66,7 +70,10 @@ def _from_patterns(kinds: DataFrame, singles: dict[str, int], needed: int) -> li
             found |= level
             if len(found) > MAX_PATTERN_ITEMSETS:
                 return None
-    return [([item for place, item in enumerate(singles) if itemset >> place & 1], count) for itemset, count in found.items()]
+    return [
+        ([item for place, item in enumerate(singles) if itemset >> place & 1], count)
+        for itemset, count in found.items()
+    ]
 
 
 def _extension_counts(patterns: DataFrame, itemsets: Sequence[int], items: int) -> np.ndarray:

@@ -24,8 +24,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Add the columns of a lookup table to the rows with the same keys; null keys match each other.
 
     The lookup is computed once and measured. Within the broadcast limit the rows are not shuffled at all;
-    beyond it they are, with the most frequent keys salted over all tasks.
+    beyond it they are, with the most frequent keys salted over all tasks. Without keys the lookup must be a
+    single row, which becomes constants.
     """
+    if not keys:
+        [only] = lookup.take(2)
+        return rows.withColumns(
+            {field.name: F.lit(value).cast(field.dataType) for field, value in zip(lookup.schema, only)}
+        )
     lookup = checkpointed(lookup)
     if _size_in_bytes(lookup) <= broadcast_limit(rows):
         return _join_null_safe(rows, F.broadcast(lookup), keys, how)
@@ -77,7 +83,8 @@ def _join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 def _size_in_bytes(df: DataFrame) -> int:
     def cell_bytes(field: T.StructField) -> str:
-        name, kind = sql.quoted(field.name), field.dataType
+        name = sql.quoted(field.name)
+        kind = field.dataType
         if isinstance(kind, T.StringType | T.BinaryType):
             return f"coalesce(octet_length({name}), 0)"
         if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):

@@ -105,7 +105,14 @@ def _merge_nearest(
     steps = []
     while True:
         nearest = knn_join(
-            points, points, axes, 1, key="id", value="cluster", apart="cluster", max_distance=max_distance,
+            points,
+            points,
+            axes,
+            1,
+            key="id",
+            value="cluster",
+            apart="cluster",
+            max_distance=max_distance,
             closest_only=True,
         )
         # Ordering equal heights by their ends makes all clusters agree on ties, so no cycle can form.

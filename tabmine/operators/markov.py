@@ -5,9 +5,8 @@ becomes a matrix in one task; larger ones are stepped by joins.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -15,64 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
-from tabmine.functions.numeric import safe_divide
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.summaries import task_count
 from tabmine.session import checkpointed
 
-MAX_MATRIX_STATES = 128
+MAX_MATRIX_STATES = 512
 NEGLIGIBLE_SHARE = 1e-9
 _MAX_SQUARINGS = 1_100
 _STEPS_PER_CHECK = 4
-_OUTPUT_ROWS = 100_000
-
-
-def cooccurrence_totals(df: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One wide row of pair counts per group. It is a single aggregation, so it also runs on a stream."""
-    is_set = [f"DOUBLE({sql.quoted(flag)}) = 1" for flag in flags]
-    counts = (
-        F.expr(f"count_if({is_set[a]} AND {is_set[b]}) AS both_{a}_{b}")
-        for a, b in combinations_with_replacement(range(len(flags)), 2)
-    )
-    return df.groupBy(*map(sql.quoted, by)).agg(*counts)
-
-
-def cooccurrence_counts(totals: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per ordered pair of different flags: the rows with both (``together``) and with each one."""
-    pairs = (
-        {
-            "from_state": sql.literal(flags[a]),
-            "to_state": sql.literal(flags[b]),
-            "together": f"both_{min(a, b)}_{max(a, b)}",
-            "from_rows": f"both_{a}_{a}",
-            "to_rows": f"both_{b}_{b}",
-        }
-        for a, b in permutations(range(len(flags)), 2)
-    )
-    return totals.selectExpr(*map(sql.quoted, by), sql.rows(pairs))
-
-
-def cooccurrence_chain(totals: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The chain that moves between flags in proportion to how often they are set in the same row.
-
-    Its counts are symmetric, so ``stationary_share`` is just ``from_state``'s share of all counts. A flag
-    that is never set with another has probabilities of 0.
-    """
-    together = {(a, b): f"both_{min(a, b)}_{max(a, b)}" for a, b in permutations(range(len(flags)), 2)}
-    leaving = (f"{' + '.join(count for (a, _), count in together.items() if a == state)} AS leaving{state}" for state in range(len(flags)))
-    moves = (
-        {"from_state": sql.literal(flags[a]), "to_state": sql.literal(flags[b]), "together": count, "leaving": f"leaving{a}"}
-        for (a, b), count in together.items()
-    )
-    summed = totals.selectExpr("*", *leaving, f"{' + '.join(together.values())} AS all_moves")
-    return summed.selectExpr("*", sql.rows(moves)).select(
-        *map(sql.quoted, by),
-        "from_state",
-        "to_state",
-        "together",
-        safe_divide(F.col("together"), F.col("leaving")).alias("probability"),
-        F.try_divide("leaving", "all_moves").alias("stationary_share"),
-    )
 
 
 def normalize_moves(moves: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -81,9 +30,12 @@ def normalize_moves(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     Only finite weights above 0 count, equal moves add up, and a state with no way out stays where it is.
     """
     keys = [sql.quoted(name) for name in by]
-    usable = moves.where(f"from_state IS NOT NULL AND to_state IS NOT NULL AND weight > 0 AND {sql.is_finite('weight')}")
+    usable = moves.where(
+        f"from_state IS NOT NULL AND to_state IS NOT NULL AND weight > 0 AND {sql.is_finite('weight')}"
+    )
     with_stays = usable.selectExpr(
-        *keys, "stack(2, from_state, to_state, DOUBLE(weight), to_state, to_state, 0D) AS (from_state, to_state, weight)"
+        *keys,
+        "stack(2, from_state, to_state, DOUBLE(weight), to_state, to_state, 0D) AS (from_state, to_state, weight)",
     )
     summed = checkpointed(with_stays.groupBy(*keys, "from_state", "to_state").agg(F.sum("weight").alias("weight")))
     totals = summed.groupBy(*keys, "from_state").agg(F.sum("weight").alias("total"))
@@ -92,7 +44,10 @@ def normalize_moves(moves: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def stationary_distribution(
-    chains: DataFrame, by: Sequence[str], tolerance: float = 1e-12, max_steps: int = 10_000,
+    chains: DataFrame,
+    by: Sequence[str],
+    tolerance: float = 1e-12,
+    max_steps: int = 10_000,
     matrix_states: int = MAX_MATRIX_STATES,
 ) -> DataFrame:
     """``(*by, state_name, share)``: each state's long-run share of the steps, from a uniform start.
@@ -142,36 +97,31 @@ def _by_size(chains: DataFrame, by: Sequence[str], matrix_states: int) -> tuple[
 def _per_matrix(gathered: DataFrame, by: Sequence[str], solve: Callable[..., dict], schema: str) -> DataFrame:
     """Apply ``solve(states, matrix)``, which returns columns, to each gathered chain."""
 
-    def solved(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row, moves in enumerate(batch["moves"]):
-            sources, targets, shares = (field.to_numpy(zero_copy_only=False) for field in moves.values.flatten())
-            states, ends = np.unique(np.stack([sources, targets]), return_inverse=True)
-            matrix = np.zeros((len(states), len(states)))
-            matrix[ends[0], ends[1]] = shares
-            columns = solve(states, matrix)
-            yield {"row": np.full(len(columns["state_name"]), row), **columns}
-
     def solve_partition(batches):
         for batch in batches:
-            pending, size = [], 0
-            for done, columns in enumerate(solved(batch), start=1):
-                pending.append(columns)
-                size += len(columns["row"])
-                if size >= _OUTPUT_ROWS or done == len(batch):
-                    merged = {name: np.concatenate([part[name] for part in pending]) for name in columns}
-                    rows = merged.pop("row")
-                    yield pa.record_batch({**{name: batch[name].take(rows) for name in by}, **merged})
-                    pending, size = [], 0
+            for row, chain in enumerate(batch["moves"]):
+                columns = solve(*_as_matrix(chain.values))
+                keys = {name: pa.repeat(batch[name][row], len(columns["state_name"])) for name in by}
+                yield pa.record_batch(keys | columns)
 
     key_schema = [f"{sql.quoted(name)} {gathered.schema[name].dataType.simpleString()}" for name in by]
     return gathered.where("size(moves) > 0").mapInArrow(solve_partition, ", ".join([*key_schema, schema]))
 
 
+def _as_matrix(chain: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    sources, targets, probabilities = (field.to_numpy(zero_copy_only=False) for field in chain.flatten())
+    states, (rows, columns) = np.unique(np.stack([sources, targets]), return_inverse=True)
+    moves = np.zeros((len(states), len(states)))
+    moves[rows, columns] = probabilities
+    return states, moves
+
+
 def _long_run_shares(states: np.ndarray, moves: np.ndarray) -> dict:
     # Squaring doubles the number of steps and never subtracts, so even a very slow leak is followed to its end.
     power = (moves + np.eye(len(states))) / 2
     for _ in range(_MAX_SQUARINGS):
-        earlier, power = power, power @ power
+        earlier = power
+        power = power @ power
         power /= power.sum(axis=1, keepdims=True)
         if (np.abs(power - earlier) <= 1e-13 * power).all():
             break
@@ -179,13 +129,19 @@ def _long_run_shares(states: np.ndarray, moves: np.ndarray) -> dict:
 
 
 def _matrix_powers(states: np.ndarray, moves: np.ndarray, steps: int) -> dict:
-    powers, reachable = [np.eye(len(states))], [np.eye(len(states), dtype=bool)]
+    powers = [np.eye(len(states))]
+    reachable = [np.eye(len(states), dtype=bool)]
     for _ in range(steps):
         powers.append(powers[-1] @ moves)
         reachable.append(reachable[-1] @ (moves > 0))
     step, start, end = np.nonzero(reachable)
     probability = np.maximum(np.array(powers)[step, start, end], math.ulp(0.0))
-    return {"start_state": states[start], "step": step.astype(np.int32), "state_name": states[end], "probability": probability}
+    return {
+        "start_state": states[start],
+        "step": step.astype(np.int32),
+        "state_name": states[end],
+        "probability": probability,
+    }
 
 
 def _step(places: DataFrame, chains: DataFrame, by: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:

@@ -39,7 +39,8 @@ def whiten(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.sqrt(np.diag(scatter))
     scale = np.where(scale > 0, scale, 1.0)
     values, vectors = np.linalg.eigh(scatter / np.outer(scale, scale))
-    directions, spanned = vectors / scale[:, None], values > _RANK_TOLERANCE * values.max(initial=0)
+    directions = vectors / scale[:, None]
+    spanned = values > _RANK_TOLERANCE * values.max(initial=0)
     return directions[:, spanned] / np.sqrt(values[spanned]), directions[:, ~spanned]
 
 
@@ -57,7 +58,8 @@ def grouped_moments(df: DataFrame, features: str | Sequence[str], group: str) ->
     """The same for each value of ``group``, an integer SQL expression with a model-sized number of values."""
 
     def summarize(block):
-        points, keys = matrix(block["point"]), block["key"].to_numpy()
+        points = matrix(block["point"])
+        keys = block["key"].to_numpy()
         complete = np.isfinite(points).all(axis=1)
         points = points[complete]
         return {key: _of_block(points[rows]) for key, rows in groups(keys[complete])}
@@ -76,7 +78,9 @@ def _of_block(points: np.ndarray) -> tuple:
 
 def _merge(left: tuple, right: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque, which avoids subtracting large sums."""
-    (left_count, left_mean, left_scatter), (right_count, right_mean, right_scatter) = left, right
-    count, gap = left_count + right_count, right_mean - left_mean
+    left_count, left_mean, left_scatter = left
+    right_count, right_mean, right_scatter = right
+    count = left_count + right_count
+    gap = right_mean - left_mean
     between = np.outer(gap, gap) * (left_count * right_count / count)
     return count, left_mean + gap * (right_count / count), left_scatter + right_scatter + between

@@ -19,30 +19,25 @@ from pyspark.sql import functions as F
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, groups, matrix, ragged
-from tabmine.kernels.spatial import (
-    DISTANCE_DECIMALS,
-    NO_TAG,
-    BoxTree,
-    PointIndex,
-    locate,
-    median_splits,
-    needed_copies,
-    smallest_per_tag,
+from tabmine.kernels.spatial import NO_TAG, BoxTree, PointIndex, distinct_queries, needed_copies, smallest_per_tag
+from tabmine.operators.cells import (
+    Cells,
+    PointRows,
+    arrays_by_space,
+    as_arrays,
+    integer_or,
+    point_rows,
+    reached_cells,
+    visitors_and_residents,
 )
 from tabmine.operators.columns import complete_rows
-from tabmine.operators.joins import broadcast_limit, tiles
-from tabmine.operators.summaries import collect_table, task_count
+from tabmine.operators.joins import broadcast_limit
+from tabmine.operators.summaries import task_count
 from tabmine.session import checkpointed
 
 NEIGHBORS_TYPE = "array<struct<distance:double,id:bigint,value:bigint>>"
-_SAMPLE_ROWS_PER_CELL = 32
-_MAX_SAMPLE_VALUES = 16_000_000
-_MIN_CELL_ROWS = 64
-_MAX_CELL_ROWS = 250_000
-_MAX_TILE_ROWS = 1_000_000
-
-# The points, ids, tags and values of some training rows.
-TrainingRows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_QUERY_SCHEMA = "space int, id long, tag long, point array<double>"
+_HELPER_COLUMNS = ["_space", "_tag", "_point"]
 
 
 def knn_join(
@@ -80,65 +75,59 @@ def knn_join(
     if k < 1 or metric not in ("euclidean", "chebyshev"):
         raise ValueError(f"Need k of at least 1 and a known metric, not k={k} and {metric!r}.")
     search = _Search(k, metric, max_distance, slack, closest_only)
-    space = f"INT({sql.quoted(by) if by else 0})"
-    tag = f"BIGINT({sql.quoted(apart) if apart else NO_TAG})"
-    train = train.selectExpr(
-        f"{space} AS space",
-        f"BIGINT({sql.quoted(key)}) AS id",
-        f"{tag} AS tag",
-        f"BIGINT({sql.quoted(value) if value else 0}) AS value",
-        f"{sql.point(features)} AS point",
+    train = point_rows(train, features, key, value, by, apart)
+    asked = queries.selectExpr(
+        "*",
+        f"{integer_or(by, 0, 'INT')} AS _space",
+        f"{integer_or(apart, NO_TAG)} AS _tag",
+        f"{sql.point(features)} AS _point",
     )
-    asked = queries.selectExpr("*", f"{space} AS _space", f"{tag} AS _tag", f"{sql.point(features)} AS _point")
-    sides = train.selectExpr("space", "TRUE AS trains").union(asked.selectExpr("_space", "FALSE"))
-    train_rows, query_rows, spaces = sides.selectExpr(
-        "count_if(trains)", "count_if(NOT trains)", "coalesce(max(space), 0) + 1"
-    ).first()
+    both_sides = train.selectExpr("space", "TRUE AS trains").union(asked.selectExpr("_space", "FALSE"))
+    sizes = both_sides.selectExpr("count_if(trains)", "count_if(NOT trains)", "coalesce(max(space), 0) + 1")
+    train_rows, query_rows, spaces = sizes.first()
     if train_rows * 8 * (len(features) + 3) <= broadcast_limit(train):
         return _search_broadcast(asked, train, search, query_rows, spaces)
-    return _search_cells(asked, _Cells.cut(train, train_rows, len(features), k), search, query_rows)
+    return _search_cells(asked, Cells.cut(train, train_rows, len(features), k), search, query_rows)
 
 
 def radius_join(df: DataFrame, features: Sequence[str], radius: float, key: str) -> DataFrame:
     """``(id_a, id_b, distance)`` for all rows within a Euclidean ``radius``, with ``id_a <= id_b``.
 
-    Every complete row pairs with itself. Only pairs that qualify are ever materialised.
+    Every complete row pairs with itself. Only pairs that qualify are ever materialised, and each only once:
+    a row looks in its own cell and in later ones.
     """
-    rows = complete_rows(df, features).selectExpr(
-        "0 AS space", f"BIGINT({sql.quoted(key)}) AS id", f"BIGINT({NO_TAG}) AS tag", "0L AS value",
-        f"{sql.point(features)} AS point",
-    )
-    row_count = rows.count()
-    cells = _Cells.cut(rows, row_count, len(features))
+    rows = point_rows(complete_rows(df, features), features, key)
+    cells = Cells.cut(rows, rows.count(), len(features))
     boxes = cells.boxes
 
-    def reach_later_cells(batches):
+    def plan_visits(batches):
         for block in blocks(batches):
-            radii = np.full(len(block), radius + 10.0**-DISTANCE_DECIMALS)
-            at, reached = _reached_cells(boxes.value[0], "euclidean", block, radii)
-            later = reached >= block["cell"].to_numpy()[at]
-            visitors = block.select(["id", "point", "cell"]).rename_columns({"cell": "home"}).take(at[later])
-            yield from visitors.append_column("cell", pa.array(reached[later])).to_batches()
+            tree = BoxTree(*boxes.value[0], "euclidean")
+            visitors, reached = reached_cells(tree, block, np.full(len(block), radius))
+            later = reached >= block["cell"].to_numpy()[visitors]
+            visits = block.rename_columns({"cell": "home"}).take(visitors[later])
+            yield from visits.append_column("cell", pa.array(reached[later])).to_batches()
 
     def pair_up(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visitors, residents = _sides(pa.Table.from_batches(batches))
+        visitors, residents = visitors_and_residents(pa.Table.from_batches(batches))
         if not len(visitors) or not len(residents):
             return
-        index = PointIndex(*_training_rows(residents)[:3])
-        ids, abroad = visitors["id"].to_numpy(), visitors["home"].to_numpy() != tile[0].as_py()
-        for at, found, distances in index.within(matrix(visitors["point"]), radius):
-            ends = np.stack([ids[at], index.ids[found]])
-            once = abroad[at] | (ends[0] <= ends[1])
-            yield pa.record_batch({"id_a": ends.min(0)[once], "id_b": ends.max(0)[once], "distance": distances[once]})
+        points, ids, tags, _ = as_arrays(residents)
+        visitor_ids = visitors["id"].to_numpy()
+        abroad = visitors["home"].to_numpy() != visitors["cell"].to_numpy()
+        for asking, found, distances in PointIndex(points, ids, tags).within(matrix(visitors["point"]), radius):
+            once = abroad[asking] | (visitor_ids[asking] <= ids[found])
+            smaller, greater = np.sort([visitor_ids[asking[once]], ids[found[once]]], axis=0)
+            yield pa.record_batch({"id_a": smaller, "id_b": greater, "distance": distances[once]})
 
-    visits = checkpointed(cells.rows.mapInArrow(reach_later_cells, "id long, point array<double>, home int, cell int"))
-    grouped = tiles(visits, cells.rows, ["cell"], cells.tile_rows, task_count(df.sparkSession, 2 * row_count))
-    return grouped.applyInArrow(pair_up, "id_a long, id_b long, distance double")
+    visit_schema = cells.rows.withColumnRenamed("cell", "home").withColumn("cell", F.lit(0)).schema
+    visits = checkpointed(cells.rows.mapInArrow(plan_visits, visit_schema))
+    return cells.meet(visits, cells.row_count).applyInArrow(pair_up, "id_a long, id_b long, distance double")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """What is asked for each query, and how a task answers it from the training rows it holds."""
+    """What is asked for each query."""
 
     k: int
     metric: str
@@ -146,181 +135,118 @@ class _Search:
     slack: float
     closest_only: bool
 
-    def index(self, rows: TrainingRows | None) -> tuple[PointIndex, np.ndarray] | None:
-        if rows is None or not len(rows[0]):
-            return None
-        points, ids, tags, values = rows
-        kept = needed_copies(points, ids, tags, self.k)
-        return PointIndex(points[kept], ids[kept], tags[kept], self.metric), values[kept]
 
-    def answer(self, indexed, points: np.ndarray, tags: np.ndarray, radii=None) -> tuple[pa.ListArray, np.ndarray]:
-        """Each query's neighbours, and the distance within which other rows could still displace them."""
-        radii = np.full(len(points), self.max_distance, float) if radii is None else radii.copy()
-        usable = np.flatnonzero(np.isfinite(points).all(axis=1))
-        at, ids, values, distances = *np.empty((3, 0), np.int64), np.empty(0)
-        if indexed is not None and len(usable):
-            index, carried = indexed
-            at, rows, distances = index.nearest(
-                points[usable], tags[usable], radii[usable], self.k, self.slack, self.closest_only
-            )
-            close = distances <= self.max_distance
-            at, ids, values, distances = usable[at[close]], index.ids[rows[close]], carried[rows[close]], distances[close]
-        counts = np.bincount(at, minlength=len(points))
-        radii[counts == self.k] = distances[np.cumsum(counts)[counts == self.k] - 1]
-        found = pa.StructArray.from_arrays([distances, ids, values], ["distance", "id", "value"])
-        return ragged(found, counts), smallest_per_tag(radii, tags) if self.closest_only else radii
+class _Searcher:
+    """Answers queries from the training rows that one task holds."""
 
+    def __init__(self, search: _Search, rows: PointRows | None):
+        self.search = search
+        self.index = None
+        if rows is not None and len(rows[0]):
+            points, ids, tags, values = rows
+            kept = needed_copies(points, ids, tags, search.k)
+            self.index = PointIndex(points[kept], ids[kept], tags[kept], search.metric)
+            self.values = values[kept]
 
-@dataclass(frozen=True)
-class _Cells:
-    """Training rows with their spatial ``cell``, and per search the small structures that describe the cells."""
-
-    rows: DataFrame
-    samples: Broadcast
-    splits: Broadcast
-    boxes: Broadcast
-    row_count: int
-    tile_rows: int
-
-    @staticmethod
-    def cut(train: DataFrame, row_count: int, dimensions: int, k: int | None = None) -> "_Cells":
-        """A bounded sample places the cell borders; boxes are then measured on all rows, so none is missed."""
-        context = train.sparkSession.sparkContext
-        max_sample = _MAX_SAMPLE_VALUES // (dimensions + 3)
-        cell_rows = max(
-            min(row_count // (2 * context.defaultParallelism), _MAX_CELL_ROWS),
-            row_count * _SAMPLE_ROWS_PER_CELL // max_sample,
-            _MIN_CELL_ROWS,
-        )
-        sample = train.sample(_SAMPLE_ROWS_PER_CELL / cell_rows, seed=0)
-        samples = _by_space(collect_table(sample, 2 * max_sample, "sampled rows"))
-        splits = context.broadcast(
-            {
-                space: median_splits(np.unique(rows[0], axis=0), _SAMPLE_ROWS_PER_CELL)[1:]
-                for space, rows in samples.items()
-            }
+    def answer(
+        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray | None = None
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """Each query's neighbours, and the distance within which other rows could still displace them."""
+        distinct, repeats = distinct_queries(points, tags)
+        radii = np.full(len(distinct), float(self.search.max_distance)) if radii is None else radii[distinct]
+        queries, distances, ids, values = self._nearest(points[distinct], tags[distinct], radii)
+        counts = np.bincount(queries, minlength=len(distinct))
+        satisfied = counts == self.search.k
+        radii[satisfied] = distances[np.cumsum(counts)[satisfied] - 1]
+        if self.search.closest_only:
+            radii = smallest_per_tag(radii, tags[distinct])
+        neighbors = pa.StructArray.from_arrays([distances, ids, values], ["distance", "id", "value"])
+        return ragged(neighbors, counts).take(repeats), radii[repeats]
+
+    def _nearest(self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        search = self.search
+        usable = np.flatnonzero(np.isfinite(points).all(axis=1))
+        if self.index is None or not len(usable):
+            nothing = np.empty(0, np.int64)
+            return nothing, np.empty(0), nothing, nothing
+        queries, rows, distances = self.index.nearest(
+            points[usable], tags[usable], radii[usable], search.k, search.slack, search.closest_only
         )
-        rows = checkpointed(_with_cell(train, splits, k))
-        boxes = context.broadcast(_measure_boxes(rows, splits.value, dimensions))
-        return _Cells(rows, context.broadcast(samples), splits, boxes, row_count, min(2 * cell_rows, _MAX_TILE_ROWS))
+        close = distances <= search.max_distance
+        return usable[queries[close]], distances[close], self.index.ids[rows[close]], self.values[rows[close]]
 
 
 def _search_broadcast(asked: DataFrame, train: DataFrame, search: _Search, query_rows: int, spaces: int) -> DataFrame:
+    """The join for a training table that was measured to be within the broadcast limit."""
     spark = asked.sparkSession
-    training = spark.sparkContext.broadcast(_by_space(train.toArrow()))
-    helpers = ["_space", "_tag", "_point"]
+    training = spark.sparkContext.broadcast(arrays_by_space(train.toArrow()))
 
     def search_partition(batches):
-        index_of = cache(lambda space: search.index(training.value.get(space)))
+        searcher = cache(lambda space: _Searcher(search, training.value.get(space)))
         for block in blocks(batches):
             for space, rows in groups(block["_space"].to_numpy()):
                 part = block.take(rows)
-                found, _ = search.answer(index_of(space), matrix(part["_point"]), part["_tag"].to_numpy())
-                yield from part.drop_columns(helpers).append_column("neighbors", found).to_batches()
+                found, _ = searcher(space).answer(matrix(part["_point"]), part["_tag"].to_numpy())
+                yield from part.drop_columns(_HELPER_COLUMNS).append_column("neighbors", found).to_batches()
 
+    # mapInArrow cannot take column names with dots, so the caller's columns travel under plain ones.
+    carried = asked.drop(*_HELPER_COLUMNS).columns
+    renamed = asked.toDF(*(f"_{place}" for place in range(len(carried))), *_HELPER_COLUMNS)
+    schema = renamed.drop(*_HELPER_COLUMNS).withColumn("neighbors", F.lit(None).cast(NEIGHBORS_TYPE)).schema
     # Each search gets its own run of tasks, so that a task indexes few of the searches.
     tasks = task_count(spark, query_rows, min_task_rows=500)
     task = f"INT((_space * {tasks}L + pmod(xxhash64(spark_partition_id(), _point), {tasks})) DIV {spaces})"
-    # mapInArrow cannot take column names with dots, so the caller's columns travel under plain ones.
-    carried = asked.drop(*helpers).columns
-    spread = asked.toDF(*(f"_{place}" for place in range(len(carried))), *helpers).repartitionById(tasks, F.expr(task))
-    schema = spread.drop(*helpers).withColumn("neighbors", F.lit(None).cast(NEIGHBORS_TYPE)).schema
-    return spread.mapInArrow(search_partition, schema).toDF(*carried, "neighbors")
-
-
-def _search_cells(asked: DataFrame, cells: _Cells, search: _Search, query_rows: int) -> DataFrame:
-    samples, boxes = cells.samples, cells.boxes
-
-    def search_home(tile, table):
-        space, home, _, right_shard = (part.as_py() for part in tile)
-        visitors, residents = _sides(table)
-        points, tags = matrix(visitors["point"]), visitors["tag"].to_numpy()
-        found, radii = search.answer(search.index(_training_rows(residents)), points, tags)
-        at, reached = np.empty((2, 0), np.int32)
-        if right_shard == 0 and space in boxes.value and len(visitors):
-            if (short := np.isinf(radii)).any():
-                radii[short] = search.answer(search.index(samples.value.get(space)), points[short], tags[short])[1]
-            reach = radii + 2 * 10.0**-DISTANCE_DECIMALS * (search.metric == "euclidean")
-            at, reached = _reached_cells(boxes.value[space], search.metric, visitors, reach, np.where(short, 0, search.slack))
-            at, reached = at[reached != home], reached[reached != home]
-        onward = ragged(reached[np.argsort(at, kind="stable")], np.bincount(at, minlength=len(visitors)))
-        columns = {name: visitors[name] for name in ("space", "id", "tag", "point")}
-        return pa.table({**columns, "neighbors": found, "radius": radii, "onward": onward})
-
-    def search_abroad(table):
-        visitors, residents = _sides(table)
-        points, tags, radii = matrix(visitors["point"]), visitors["tag"].to_numpy(), visitors["radius"].to_numpy()
-        found, _ = search.answer(search.index(_training_rows(residents)), points, tags, radii)
-        return pa.table({"id": visitors["id"], "neighbors": found}).filter(found.value_lengths().to_numpy() > 0)
-
-    def meet(visitors: DataFrame):
-        tasks = task_count(asked.sparkSession, 4 * (query_rows + cells.row_count))
-        return tiles(visitors, cells.rows, ["space", "cell"], cells.tile_rows, 4 * tasks)
-
-    asked = checkpointed(asked.withColumn("_row", F.monotonically_increasing_id()))
-    probes = asked.selectExpr("_space AS space", "_row AS id", "_tag AS tag", "_point AS point")
-    home_schema = f"space int, id long, tag long, point array<double>, neighbors {NEIGHBORS_TYPE}, radius double, onward array<int>"
-    at_home = checkpointed(meet(checkpointed(_with_cell(probes, cells.splits))).applyInArrow(search_home, home_schema))
-    travellers = at_home.selectExpr("space", "id", "tag", "point", "radius", "explode(onward) AS cell")
-    abroad = meet(travellers).applyInArrow(search_abroad, f"id long, neighbors {NEIGHBORS_TYPE}")
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, search.k)
-    merged = at_home.select("id", "neighbors").union(abroad).groupBy(F.col("id").alias("_row")).agg(nearest.alias("neighbors"))
-    return asked.drop("_space", "_tag", "_point").join(merged, "_row").drop("_row")
+    return renamed.repartitionById(tasks, F.expr(task)).mapInArrow(search_partition, schema).toDF(*carried, "neighbors")
 
 
-def _with_cell(rows: DataFrame, splits: Broadcast, k: int | None = None) -> DataFrame:
-    """Add each row's ``cell``. With ``k``, also drop incomplete rows and the copies that no query can choose."""
+def _search_cells(asked: DataFrame, cells: Cells, search: _Search, query_rows: int) -> DataFrame:
+    """The join for a training table of any size."""
+    boxes = cells.boxes
+    samples = cells.samples
+    asked = checkpointed(asked.withColumn("_row", F.monotonically_increasing_id()))
+    queries = asked.selectExpr("_space AS space", "_row AS id", "_tag AS tag", "_point AS point")
 
-    def place(batches):
-        for block in blocks(batches):
-            for space, at in groups(block["space"].to_numpy()):
-                part = block.take(at)
-                if k is not None:
-                    part = _complete(part)
-                    part = part.take(needed_copies(*_training_rows(part)[:3], k))
-                cells = locate(matrix(part["point"]), *splits.value.get(space, ([], [])))
-                yield from part.append_column("cell", pa.array(cells, pa.int32())).to_batches()
-
-    return rows.mapInArrow(place, rows.withColumn("cell", F.lit(0)).schema)
-
-
-def _measure_boxes(rows: DataFrame, splits: dict, dimensions: int) -> dict[int, tuple[np.ndarray, ...]]:
-    """Per search, the corners and shared tag of every cell, in the form that ``BoxTree`` takes."""
-    corners = (
-        F.expr(f"{sql.array(f'{extreme}(point[{axis}])' for axis in range(dimensions))} AS {extreme}")
-        for extreme in ("min", "max")
+    at_home = cells.meet(checkpointed(cells.with_home(queries)), query_rows).applyInArrow(
+        lambda key, tile: _search_home(search, boxes, samples, key, tile),
+        f"{_QUERY_SCHEMA}, neighbors {NEIGHBORS_TYPE}, radius double, onward array<int>",
+    )
+    at_home = checkpointed(at_home)
+    travellers = at_home.selectExpr(*queries.columns, "radius", "explode(onward) AS cell")
+    abroad = cells.meet(travellers, query_rows).applyInArrow(
+        lambda tile: _search_abroad(search, tile), f"id long, neighbors {NEIGHBORS_TYPE}"
     )
-    measured = rows.groupBy("space", "cell").agg(*corners, F.expr(f"IF(min(tag) = max(tag), min(tag), {NO_TAG}) AS tag"))
-    table, boxes = collect_table(measured, _MAX_SAMPLE_VALUES // _SAMPLE_ROWS_PER_CELL * 4, "cells"), {}
-    for space, at in groups(table["space"].to_numpy()):
-        part, count = table.take(at), len(splits.get(space, [[]])[0]) + 1
-        lows, highs = np.full((count, dimensions), np.inf), np.full((count, dimensions), -np.inf)
-        tags, cells = np.full(count, NO_TAG), part["cell"].to_numpy()
-        lows[cells], highs[cells], tags[cells] = matrix(part["min"]), matrix(part["max"]), part["tag"].to_numpy()
-        boxes[space] = lows, highs, tags
-    return boxes
-
-
-def _reached_cells(boxes, metric: str, queries: pa.Table, radii: np.ndarray, slack=0.0) -> np.ndarray:
-    """The pairs ``(query, cell)`` in which the query's radius reaches the cell, as two rows."""
-    visits = BoxTree(*boxes, metric).reached(matrix(queries["point"]), queries["tag"].to_numpy(), radii / (1 + slack))
-    pairs = [np.stack([at, np.full(len(at), cell)]) for cell, at in visits]
-    return np.concatenate([np.empty((2, 0)), *pairs], axis=1).astype(np.int32)
-
-
-def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    is_left = tile["is_left"].to_numpy()
-    return tile.filter(is_left), tile.filter(~is_left)
-
-
-def _complete(table: pa.Table) -> pa.Table:
-    return table.filter(np.isfinite(matrix(table["point"])).all(axis=1))
-
-
-def _training_rows(table: pa.Table) -> TrainingRows:
-    return matrix(table["point"]), table["id"].to_numpy(), table["tag"].to_numpy(), table["value"].to_numpy()
-
 
-def _by_space(table: pa.Table) -> dict[int, TrainingRows]:
-    table = _complete(table)
-    return {space: _training_rows(table.take(rows)) for space, rows in groups(table["space"].to_numpy())}
+    answers = at_home.select("id", "neighbors").union(abroad).withColumnRenamed("id", "_row")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, search.k)
+    merged = answers.groupBy("_row").agg(nearest.alias("neighbors"))
+    return asked.drop(*_HELPER_COLUMNS).join(merged, "_row").drop("_row")
+
+
+def _search_home(search: _Search, boxes: Broadcast, samples: Broadcast, key: tuple, tile: pa.Table) -> pa.Table:
+    """Answer the queries from their own cell, and list the ``onward`` cells that could hold better answers."""
+    space, home, _, resident_shard = (part.as_py() for part in key)
+    visitors, residents = visitors_and_residents(tile)
+    points = matrix(visitors["point"])
+    tags = visitors["tag"].to_numpy()
+    found, radii = _Searcher(search, as_arrays(residents)).answer(points, tags)
+
+    onward = ragged(np.empty(0, np.int32), np.zeros(len(visitors), int))
+    # A query meets every shard of a crowded cell, but must travel on only once.
+    if resident_shard == 0 and space in boxes.value and len(visitors):
+        unbounded = np.isinf(radii)
+        if unbounded.any():
+            sampled = _Searcher(search, samples.value.get(space))
+            _, radii[unbounded] = sampled.answer(points[unbounded], tags[unbounded])
+        reach = np.where(unbounded, radii, radii / (1 + search.slack))
+        travellers, reached = reached_cells(BoxTree(*boxes.value[space], search.metric), visitors, reach)
+        onward = ragged(reached[reached != home], np.bincount(travellers[reached != home], minlength=len(visitors)))
+    columns = {name: visitors[name] for name in ("space", "id", "tag", "point")}
+    return pa.table({**columns, "neighbors": found, "radius": radii, "onward": onward})
+
+
+def _search_abroad(search: _Search, tile: pa.Table) -> pa.Table:
+    """What another cell has to offer within each query's radius."""
+    visitors, residents = visitors_and_residents(tile)
+    searcher = _Searcher(search, as_arrays(residents))
+    found, _ = searcher.answer(matrix(visitors["point"]), visitors["tag"].to_numpy(), visitors["radius"].to_numpy())
+    return pa.table({"id": visitors["id"], "neighbors": found}).filter(found.value_lengths().to_numpy() > 0)

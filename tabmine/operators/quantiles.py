@@ -50,7 +50,8 @@ class OrderStatistics:
         below, above, reaching = _quantile_ranks(probability, self.count)
         if method == "discrete":
             return self.at[reaching].value
-        low, high = self.at[below].value, self.at[above].value
+        low = self.at[below].value
+        high = self.at[above].value
         return low + (high - low) * float(exact(probability) * (self.count - 1) - below)
 
 
@@ -76,12 +77,15 @@ def order_statistics(
     searches = [(series, rank, series, 0) for series, ranks in wanted(sizes).items() for rank in set(ranks)]
     span_schema = f"span int, series {cells.schema['series'].dataType.simpleString()}, low double, high double"
     while True:
-        spans, unfinished = {}, []
+        spans = {}
+        unfinished = []
         for series, rank, span, skipped in searches:
             counts, lows, highs = histograms[span]
             starts = skipped + np.cumsum(counts) - counts
             bucket = np.searchsorted(starts, rank, side="right") - 1
-            low, high, start = float(lows[bucket]), float(highs[bucket]), int(starts[bucket])
+            low = float(lows[bucket])
+            high = float(highs[bucket])
+            start = int(starts[bucket])
             if low == high:
                 found[series].at[rank] = Ranked(low, start)
             else:

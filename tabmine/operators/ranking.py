@@ -68,7 +68,8 @@ def _with_block_totals(ordered: DataFrame, by: Sequence[str], total: str, less:
 def _with_table_totals(ordered: DataFrame, parts: DataFrame) -> DataFrame:
     """The ungrouped case: one number per partition is small enough to become a constant."""
     rows = sorted(parts.collect())
-    before, total = np.zeros(rows[-1]["_block"] + 1 if rows else 1, np.int64), 0
+    before = np.zeros(rows[-1]["_block"] + 1 if rows else 1, np.int64)
+    total = 0
     for block, part, less in rows:
         before[block] = total - less
         total += part

@@ -30,7 +30,8 @@ class Thresholds(NamedTuple):
     def condition(self) -> str:
         """The test, as SQL over the counts of ``candidate_rules``."""
         support, confidence, lift = map(exact, self)
-        both, left = "CAST(baskets AS decimal(38))", "CAST(antecedent_baskets AS decimal(38))"
+        both = "CAST(baskets AS decimal(38))"
+        left = "CAST(antecedent_baskets AS decimal(38))"
         return sql.all_of(
             [
                 f"{both} * {support.denominator} >= CAST(all_baskets AS decimal(38)) * {support.numerator}",
@@ -50,7 +51,7 @@ def threshold_grid(
 def to_baskets(df: DataFrame, categories: Sequence[str] = (), flags: Sequence[str] = ()) -> DataFrame:
     """Add ``items``: ``<column>_<level>`` for each non-null category, and the name of each flag that is 1."""
     items = [f"concat({sql.literal(name + '_')}, STRING({sql.quoted(name)}))" for name in categories]
-    items += [f"IF(DOUBLE({sql.quoted(name)}) = 1, {sql.literal(name)}, NULL)" for name in flags]
+    items += [f"IF({sql.is_set(name)}, {sql.literal(name)}, NULL)" for name in flags]
     return df.withColumn("items", F.expr(f"array_compact({sql.array(items)})"))
 
 
@@ -76,7 +77,9 @@ def candidate_rules(itemsets: DataFrame) -> DataFrame:
         "all_baskets",
     )
     for side in ("antecedent", "consequent"):
-        rules = lookup_join(rules, itemsets.selectExpr(f"itemset AS {side}s", f"baskets AS {side}_baskets"), [f"{side}s"])
+        rules = lookup_join(
+            rules, itemsets.selectExpr(f"itemset AS {side}s", f"baskets AS {side}_baskets"), [f"{side}s"]
+        )
     return rules
 
 

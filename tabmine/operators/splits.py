@@ -125,22 +125,26 @@ def _named_parts(
     """Cut each class, shuffled or in key order, at the ranks that ``cuts`` derives from the class sizes."""
     order = sql.quoted(key) if seed is None else _shuffle_key(key, seed)
     coarse = f"DOUBLE({order})" if seed is None else _leading_fraction(order)
-    classed = df.selectExpr("*", f"{sql.quoted(per) if per else 0} AS _class").where("_class IS NOT NULL")
-    keyed = computed_once(classed, {"_key": coarse})
+    label = sql.quoted(per) if per else "0"
+    keyed = computed_once(df.where(f"{label} IS NOT NULL"), {"_class": label, "_key": coarse})
     found = order_statistics(
         keyed.selectExpr("_class AS series", "_key AS value"),
         lambda sizes: {name: [cut for cut in ranks if cut < sizes[name]] for name, ranks in cuts(sizes).items()},
     )
-    passed, split_ties = ["0"], []
+    passed = ["0"]
+    split_ties = []
     for name, ranks in cuts({name: series.count for name, series in found.items()}).items():
         for cut in filter(found[name].at.__contains__, ranks):
             value, first_rank = found[name].at[cut]
-            in_class, at_cut = f"_class = {sql.literal(name)}", f"_key = {sql.number(value)}"
+            in_class = f"_class = {sql.literal(name)}"
+            at_cut = f"_key = {sql.number(value)}"
             if cut == first_rank:
                 passed.append(f"INT({in_class} AND _key >= {sql.number(value)})")
             else:
                 split_ties.append(f"{in_class} AND {at_cut}")
-                passed.append(f"INT({in_class} AND IF({at_cut}, rank >= {cut - first_rank}, _key > {sql.number(value)}))")
+                passed.append(
+                    f"INT({in_class} AND IF({at_cut}, rank >= {cut - first_rank}, _key > {sql.number(value)}))"
+                )
     if split_ties:
         # A cut fell among rows with the same key, so just these rows are ranked one by one.
         tied = with_rank(keyed.where(sql.any_of(split_ties)), [F.expr(order)], ["_class", "_key"])

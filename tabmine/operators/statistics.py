@@ -44,7 +44,9 @@ def column_summaries(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its counts, range, mean and both standard deviations."""
-    cells = _with_blank_row(df.selectExpr(f"{sql.array(map(sql.finite, columns))} AS cells", "1 AS weight"), len(columns))
+    cells = _with_blank_row(
+        df.selectExpr(f"{sql.array(map(sql.finite, columns))} AS cells", "1 AS weight"), len(columns)
+    )
     stats = cells.selectExpr("weight", "posexplode(cells) AS (position, value)").groupBy("position").agg(
         F.expr("sum(weight) AS row_count"),
         F.expr("count(value) AS present"),
@@ -123,7 +125,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The correlation is null where a column is constant among those rows.
     """
-    cells = _with_blank_row(df.selectExpr(f"{sql.array(map(sql.finite, columns))} AS cells", "1 AS weight"), len(columns))
+    cells = _with_blank_row(
+        df.selectExpr(f"{sql.array(map(sql.finite, columns))} AS cells", "1 AS weight"), len(columns)
+    )
     pairs = ({"a": str(a), "b": str(b)} for a, b in combinations_with_replacement(range(len(columns)), 2))
     values = cells.selectExpr("cells", sql.rows(pairs)).selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
     half = values.groupBy("a", "b").agg(
@@ -146,7 +150,8 @@ def covariance_matrix(df: DataFrame, features: str | Sequence[str], dimensions:
     """
     if isinstance(features, str):
         df = df.where(f"array_size({sql.quoted(features)}) = {int(dimensions)}")
-    size, found = dimensions or len(features), moments(df, features)
+    size = dimensions or len(features)
+    found = moments(df, features)
     values = (found.scatter / (found.count - 1)).tolist() if found and found.count > 1 else [[None] * size] * size
     entries = [(a, b, value) for a, row in enumerate(values) for b, value in enumerate(row)]
     return local_table(df.sparkSession, entries, "dim_a int, dim_b int, covariance double")

@@ -56,14 +56,17 @@ def tune_tree(
     """
     run = Run(spark, "tune-tree", output)
     table = read_features(spark, source, schema, key, features, label)
-    rows, settings = split_three_way(table.complete(), table.key, label, seed=seed), parameter_grid(grid)
+    rows = split_three_way(table.complete(), table.key, label, seed=seed)
+    settings = parameter_grid(grid)
     trees = [replace(DecisionTree(table.features, label), **setting) for setting in settings]
     fits = fit_trees(trees, rows.where("subset != 'test'"), held_out="subset = 'validation'")
     best = first_best([score or 0 for _, score in fits])
     tree = fits[best][0]
 
     scored = select_columns(tree.with_rule(tree.transform(rows)), table.key, "subset", label, "rule", "prediction")
-    subsets = scored.groupBy("subset").agg(F.count("*"), F.expr(f"avg(DOUBLE(prediction = {sql.quoted(label)}))")).collect()
+    subsets = scored.groupBy("subset").agg(
+        F.count("*"), F.expr(f"avg(DOUBLE(prediction = {sql.quoted(label)}))")
+    ).collect()
     run.note(
         sizes={subset: size for subset, size, _ in subsets},
         accuracies={subset: share for subset, _, share in subsets},
@@ -99,9 +102,11 @@ def fill_then_classify(
     features = list(dict.fromkeys([*table.features, target]))
     if test_source is None:
         split = split_stratified(table.rows, table.key, label, 0.25, seed)
-        train, test = split.where("NOT is_test").drop("is_test"), split.where("is_test").drop("is_test")
+        train = split.where("NOT is_test").drop("is_test")
+        test = split.where("is_test").drop("is_test")
     else:
-        train, test = table.rows, normalize_columns(read_table(spark, test_source), required=[label])
+        train = table.rows
+        test = normalize_columns(read_table(spark, test_source), required=[label])
     test = RegressionImputer(target, [name for name in features if name != target]).fit(train).transform(test)
     run.write_csv("filled_test_rows", test)
 
@@ -109,7 +114,9 @@ def fill_then_classify(
     preparation = Pipeline(stages=[SimpleImputer(features), StandardScaler(features)]).fit(train)
     train = preparation.transform(train)
     test = preparation.transform(align_columns(test, select_columns(train, label, *features).schema))
-    search = holdout_search(train, test, NearestNeighbors(features, label, table.key), {"k": range(1, max_neighbors + 1)})
+    search = holdout_search(
+        train, test, NearestNeighbors(features, label, table.key), {"k": range(1, max_neighbors + 1)}
+    )
     counts = [
         (setting["k"], sum(score.rows.values()), sum(score.correct.values()), position == search.best)
         for position, (setting, score) in enumerate(zip(search.settings, search.scores))
@@ -142,14 +149,18 @@ def price_regressions(
     run = Run(spark, "price-regressions", output)
     table = read_features(spark, source, schema, key, features, required=[price, size])
     logged = table.rows.withColumns({name: log_transform(sql.column(name)) for name in (price, size)})
-    sales = complete_rows(select_columns(logged, table.key, price, size, *table.features), [price, size, *table.features])
+    sales = complete_rows(
+        select_columns(logged, table.key, price, size, *table.features), [price, size, *table.features]
+    )
     keys = holdout(checkpointed(select_columns(sales, table.key).distinct()), table.key, seed=seed)
     sales = checkpointed(lookup_join(sales, keys, [table.key]))
     terms = {"simple": [size], "multiple": [size, *table.features]}
     lines = {name: LinearRegression(used, price, name).fit(sales.where("NOT is_test")) for name, used in terms.items()}
 
     model = PipelineModel(list(lines.values()))
-    predictions = run.write_table("predictions", select_columns(model.transform(sales.where("is_test")), table.key, price, *lines))
+    predictions = run.write_table(
+        "predictions", select_columns(model.transform(sales.where("is_test")), table.key, price, *lines)
+    )
     sizes = sales.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first()
     run.note(test_r2={name: r2_score(predictions, price, name) for name in lines})
     coefficients = [
@@ -176,7 +187,9 @@ def nearest_row_holdout(
     """Give each held-out row the label of its single nearest training row, on unscaled features."""
     table = read_features(spark, source, schema, key, features, label)
     split = holdout(table.complete(), table.key, test_share, seed=seed)
-    return _score_holdout(Run(spark, "nearest-row-holdout", output), split, NearestNeighbors(table.features, label, table.key, k=1))
+    return _score_holdout(
+        Run(spark, "nearest-row-holdout", output), split, NearestNeighbors(table.features, label, table.key, k=1)
+    )
 
 
 def gaussian_holdout(
@@ -218,8 +231,12 @@ def flag_holdout(
     binary = table.rows.where(sql.all_of(f"{sql.quoted(name)} IN (0, 1)" for name in [*flags, label]))
     split = holdout(select_columns(binary, table.key, *flags, label), table.key, test_share, per=label, seed=seed)
     model = BernoulliBayes(flags, label).fit(split.where("NOT is_test"))
-    combinations = split.where("is_test").groupBy(*map(sql.quoted, [*flags, label])).agg(F.count("*").alias("test_rows"))
-    scored = checkpointed(model.transform(combinations).withColumn("score", F.expr(f"array_max({sql.array(model.log_scores())})")))
+    combinations = split.where("is_test").groupBy(*map(sql.quoted, [*flags, label])).agg(
+        F.count("*").alias("test_rows")
+    )
+    scored = checkpointed(
+        model.transform(combinations).withColumn("score", F.expr(f"array_max({sql.array(model.log_scores())})"))
+    )
     right = f"sum(IF(prediction = {sql.quoted(label)}, test_rows, 0))"
     run.note(test_accuracy=scored.selectExpr(f"{right} / sum(test_rows)").first()[0])
     return run.finish(scored, model)
@@ -251,11 +268,15 @@ def score_table(
     """Load a saved model and write the table ``scores``, with one prediction for each key."""
     run = Run(spark, "score-table", output)
     scored = PipelineModel.load(model).transform(normalize_columns(read_table(spark, source, schema), [key]))
-    return run.finish(run.write_table("scores", select_columns(scored, key, "prediction", "probability").dropDuplicates([key])))
+    return run.finish(
+        run.write_table("scores", select_columns(scored, key, "prediction", "probability").dropDuplicates([key]))
+    )
 
 
 def _score_holdout(run: Run, split: DataFrame, classifier: Classifier) -> JobResult:
     model = classifier.fit(split.where("NOT is_test"))
-    scored = run.write_table("predictions", model.transform(split.where("is_test")).drop("is_test", *classifier.features))
+    scored = run.write_table(
+        "predictions", model.transform(split.where("is_test")).drop("is_test", *classifier.features)
+    )
     run.note(test_accuracy=accuracy(scored, classifier.label))
     return run.finish(scored, model)

@@ -43,7 +43,9 @@ def compare_reducers(
     run = Run(spark, "compare-reducers", output)
     raw = read_table(spark, source, schema)
     reserved = {column.lower() for column in (key, name, label) if column}
-    table = read_features(spark, raw, None, key, [column for column in raw.columns if column.lower() not in reserved], label, [name])
+    table = read_features(
+        spark, raw, None, key, [column for column in raw.columns if column.lower() not in reserved], label, [name]
+    )
     classifier = NearestNeighbors(table.features, label, table.key, neighbors)
     scaled = checkpointed(ordered_folds(standardized(table.complete(), table.features), table.key, label))
     folded = checkpointed(shuffled_folds(table.complete(), table.key, label, seed=seed))
@@ -54,19 +56,27 @@ def compare_reducers(
 
     def evaluate(method: str) -> tuple[str, FoldScores, list[str]]:
         if method in projections:
-            chosen, inputs, stages = [], projections[method].outputs, [StandardScaler(table.features), projections[method]]
+            chosen = []
+            inputs = projections[method].outputs
+            stages = [StandardScaler(table.features), projections[method]]
         else:
             chosen = inputs = select_forward(scaled, classifier, kept_features)[-1].features
             stages = [StandardScaler(chosen)]
-        return method, cross_validate(folded, [replace(classifier, features=inputs)], Pipeline(stages=stages))[0], chosen
+        return (
+            method, cross_validate(folded, [replace(classifier, features=inputs)], Pipeline(stages=stages))[0], chosen
+        )
 
     results = concurrently(spark, evaluate, ["forward", *projections])
     selected = results[0][2]
     ranked = [
         (method, float(scores.mean), scores.deviation, place, chosen)
-        for place, (method, scores, chosen) in enumerate(sorted(results, key=lambda result: (-result[1].mean, result[0])), start=1)
+        for place, (method, scores, chosen) in enumerate(
+            sorted(results, key=lambda result: (-result[1].mean, result[0])), start=1
+        )
     ]
-    comparison = local_table(spark, ranked, "method string, mean_accuracy double, std_accuracy double, place int, features array<string>")
+    comparison = local_table(
+        spark, ranked, "method string, mean_accuracy double, std_accuracy double, place int, features array<string>"
+    )
     run.note(selected_features=selected, best_method=ranked[0][0])
     run.write_csv("selected_features", local_table(spark, zip(selected), "feature string").coalesce(1))
     run.write_csv("loadings", projections["pca"].fit(scaled).loadings(spark).coalesce(1))
@@ -102,7 +112,9 @@ def compare_reducers_in_sample(
 
     def evaluate(method: str) -> tuple:
         projection = projections[method]
-        rows, inputs = (projection.fit(scaled).transform(scaled), projection.outputs) if projection else (scaled, table.features)
+        rows, inputs = (
+            (projection.fit(scaled).transform(scaled), projection.outputs) if projection else (scaled, table.features)
+        )
         model = NearestNeighbors(inputs, label, table.key, neighbors).fit(rows)
         scored = model.transform(rows.select(*map(sql.quoted, [label, *inputs])))
         used, correct = scored.selectExpr("count(*)", f"count_if(prediction = {sql.quoted(label)})").first()
@@ -110,4 +122,6 @@ def compare_reducers_in_sample(
 
     results = concurrently(spark, evaluate, projections)
     run.note(accuracy={result[0]: result[-1] for result in results})
-    return run.finish(local_table(spark, results, "method string, dimensions int, row_count long, correct long, accuracy double"))
+    return run.finish(
+        local_table(spark, results, "method string, dimensions int, row_count long, correct long, accuracy double")
+    )

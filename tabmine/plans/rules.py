@@ -20,7 +20,10 @@ READABLE_RULES = (20, 50)
 
 
 def trait_baskets(
-    df: DataFrame, banded: str | None, categories: Sequence[str] = (), flags: Sequence[str] = (),
+    df: DataFrame,
+    banded: str | None,
+    categories: Sequence[str] = (),
+    flags: Sequence[str] = (),
     bands: Sequence[str] = AGE_BANDS,
 ) -> DataFrame:
     """One basket per row, from an equal-width band of ``banded``, the categories and the flags.
@@ -32,7 +35,8 @@ def trait_baskets(
         categories = text_columns(df)
         flags = [name for name in df.columns if name not in [banded, *categories]]
     if banded:
-        df, categories = EqualWidthBins(banded, len(bands)).fit(df).label(df, bands), [banded, *categories]
+        df = EqualWidthBins(banded, len(bands)).fit(df).label(df, bands)
+        categories = [banded, *categories]
     return to_baskets(df, categories, flags)
 
 

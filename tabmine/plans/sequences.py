@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabmine.functions import sql
 from tabmine.functions.labels import map_observations
 from tabmine.operators.columns import normalize_columns, select_columns
-from tabmine.operators.decoding import decode_chunks, models_from_entries, per_event, per_sequence, single_model
-from tabmine.operators.markov import cooccurrence_chain, cooccurrence_totals
+from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
+from tabmine.operators.decoding import decode_chunks, per_event, per_sequence
+from tabmine.operators.hidden_models import models_from_entries, single_model
 from tabmine.session import checkpointed
 from tabmine.sources.runs import JobResult, Run
 from tabmine.sources.tables import Schema, Source, read_table
@@ -38,12 +39,17 @@ def decode_from_cooccurrence(
     ``phrases``. Paths start from the chain's stationary distribution. Reports the chain, writes the ``paths``,
     and sets notes that match no phrase aside as ``unmatched``.
     """
-    run, states = Run(spark, "decode-from-cooccurrence", output), list(emissions)
+    run = Run(spark, "decode-from-cooccurrence", output)
+    states = list(emissions)
     flagged = normalize_columns(read_table(spark, source, schema), required=states)
-    together, transition, start = np.zeros((len(states),) * 2, int), np.zeros((len(states),) * 2), np.zeros(len(states))
+    together = np.zeros((len(states),) * 2, int)
+    transition = np.zeros((len(states),) * 2)
+    start = np.zeros(len(states))
     for move in cooccurrence_chain(cooccurrence_totals(flagged, states), states).collect():
         place = states.index(move.from_state), states.index(move.to_state)
-        together[place], transition[place], start[place[0]] = move.together, move.probability, move.stationary_share or 0
+        together[place] = move.together
+        transition[place] = move.probability
+        start[place[0]] = move.stationary_share or 0
     run.note(states=states, pair_counts=together.tolist(), transitions=transition.tolist(), stationary=start.tolist())
 
     observed = _observations(run, read_table(spark, events), [*sequence, *order], text, phrases)
@@ -70,16 +76,21 @@ def decode_with_models(
     Writes each note's state as ``steps``. Notes that match no phrase go to ``unmatched``, and groups that
     have notes but no usable model to ``without_model``.
     """
-    run, keys = Run(spark, "decode-with-models", output), [*by, *sequence]
+    run = Run(spark, "decode-with-models", output)
+    keys = [*by, *sequence]
     observed = _observations(run, read_table(spark, source, schema), [*keys, *order], text, phrases)
     entries = normalize_columns(read_table(spark, models), [*by, "entry_kind", "state_name", "leads_to"], ["weight"])
     built = checkpointed(models_from_entries(entries, by, list(phrases)))
     lacking = run.write_table("without_model", select_columns(observed, *by).distinct().join(built, list(by), "anti"))
     run.note(groups_without_model=lacking.count())
-    return run.finish(run.write_table("steps", per_event(decode_chunks(observed, built, keys, order, list(phrases), by), keys)))
+    return run.finish(
+        run.write_table("steps", per_event(decode_chunks(observed, built, keys, order, list(phrases), by), keys))
+    )
 
 
-def _observations(run: Run, events: DataFrame, identity: Sequence[str], text: str, phrases: Mapping[str, str]) -> DataFrame:
+def _observations(
+    run: Run, events: DataFrame, identity: Sequence[str], text: str, phrases: Mapping[str, str]
+) -> DataFrame:
     """The distinct events with their ``symbol``. Only unmatched text is kept, so long notes are not shuffled."""
     symbol = map_observations(sql.column(text), phrases)
     mapped = normalize_columns(events, [*identity, text]).select(

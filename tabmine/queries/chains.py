@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmine.operators import markov
+from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
 from tabmine.plans.sequences import decode_from_cooccurrence, decode_with_models
-from tabmine.queries.tables import RESISTANCE_STATES, load, table_path
+from tabmine.queries.tables import DRUGS, RESISTANCE_STATES, load, table_path
 
 # The chance of seeing no infection, and of seeing one, under each kind of resistance.
 RESISTANCE_EMISSIONS = {"ampicillin": (0.4, 0.6), "penicillin": (0.3, 0.7), "not_mdr": (0.8, 0.2)}
 WOUND_NOTES = {"sequence": ["case_id"], "order": ["checked_at", "check_id"], "text": "note"}
 
 
+def resistance_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chain over all fourteen drugs: which resistance comes with which, and which are the most central."""
+    return cooccurrence_chain(cooccurrence_totals(load(spark, data_dir, "isolates"), DRUGS), DRUGS)
+
+
 def clinic_resistance_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic, a chain that moves between resistance findings as often as they occur together."""
-    totals = markov.cooccurrence_totals(load(spark, data_dir, "isolates"), RESISTANCE_STATES, ["clinic_id"])
-    return markov.cooccurrence_chain(totals, RESISTANCE_STATES, ["clinic_id"])
+    totals = cooccurrence_totals(load(spark, data_dir, "isolates"), RESISTANCE_STATES, ["clinic_id"])
+    return cooccurrence_chain(totals, RESISTANCE_STATES, ["clinic_id"])
 
 
 def stationary_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +35,15 @@ def state_redistribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_resistance_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recovery, the sequence of resistance findings that best explains its infection notes."""
-    isolates, checks = table_path(data_dir, "isolates"), table_path(data_dir, "wound_checks")
+    isolates = table_path(data_dir, "isolates")
+    checks = table_path(data_dir, "wound_checks")
     return decode_from_cooccurrence(spark, isolates, events=checks, emissions=RESISTANCE_EMISSIONS, **WOUND_NOTES).table
 
 
 def decode_case_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wound's most probable true condition at every check, by the treating clinic's own model."""
-    checks, models = table_path(data_dir, "wound_checks"), table_path(data_dir, "clinic_models")
+    checks = table_path(data_dir, "wound_checks")
+    models = table_path(data_dir, "clinic_models")
     steps = decode_with_models(spark, checks, models=models, by=["clinic_id"], **WOUND_NOTES).table
     return steps.select("check_id", "clinic_id", "case_id", "step", "state_name", "log_probability")
 

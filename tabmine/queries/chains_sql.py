@@ -1,23 +1,29 @@
 """The Markov chain queries that plain SQL can state."""
 
+from collections.abc import Sequence
 from itertools import permutations
 
-from tabmine.queries.tables import RESISTANCE_STATES
+from tabmine.queries.tables import DRUGS, RESISTANCE_STATES
 
 
-def pair_counts(isolates: str) -> str:
-    """Per clinic and ordered pair of resistance states, the rows with both."""
-    return " UNION ALL ".join(
+def cooccurrence_chains(isolates: str, states: Sequence[str] = RESISTANCE_STATES) -> str:
+    """Per clinic and ordered pair of states, the rows with both and the chain that follows from them."""
+    pairs = " UNION ALL ".join(
         f"""SELECT clinic_id, '{a}' AS from_state, '{b}' AS to_state, count(*) FILTER ({a} = 1 AND {b} = 1) AS together
             FROM {isolates} GROUP BY clinic_id"""
-        for a, b in permutations(RESISTANCE_STATES, 2)
+        for a, b in permutations(states, 2)
     )
+    return f"""
+        SELECT *, coalesce(together / nullif(sum(together) OVER leaving, 0), 0) AS probability,
+               sum(together) OVER leaving / nullif(sum(together) OVER (PARTITION BY clinic_id), 0) AS stationary_share
+        FROM ({pairs}) WINDOW leaving AS (PARTITION BY clinic_id, from_state)"""
 
 
-RESISTANCE_CHAINS = f"""
-    SELECT *, coalesce(together / nullif(sum(together) OVER leaving, 0), 0) AS probability,
-           sum(together) OVER leaving / nullif(sum(together) OVER (PARTITION BY clinic_id), 0) AS stationary_share
-    FROM ({pair_counts("isolates")}) WINDOW leaving AS (PARTITION BY clinic_id, from_state)
+RESISTANCE_CHAINS = cooccurrence_chains("isolates")
+
+DRUG_CHAIN = f"""
+    SELECT * EXCLUDE (clinic_id)
+    FROM ({cooccurrence_chains("(SELECT * REPLACE (0 AS clinic_id) FROM isolates)", DRUGS)})
 """
 
 STATES_BY_STEP = """

@@ -20,7 +20,8 @@ def infer_exam_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_surveys_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers' answers, free text included, after a trip to CSV files and back."""
-    answers, folder = load(spark, data_dir, "flight_surveys"), scratch_folder(spark, "export")
+    answers = load(spark, data_dir, "flight_surveys")
+    folder = scratch_folder(spark, "export")
     export_csv(answers, folder)
     return read_export(spark, folder, answers.schema)
 

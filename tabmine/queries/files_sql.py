@@ -5,7 +5,8 @@ from tabmine.queries.tables import EXAM_LAYOUT, FLIGHT_CATEGORIES
 
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _CELL = "cells[list_position(names, lower('{0}'))]"
-_NUMBER = f"IF(regexp_full_match({_CELL}, {_DECIMAL}) AND isfinite(TRY_CAST({_CELL} AS DOUBLE)), TRY_CAST({_CELL} AS DOUBLE), NULL)"
+_VALUE = f"TRY_CAST({_CELL} AS DOUBLE)"
+_NUMBER = f"IF(regexp_full_match({_CELL}, {_DECIMAL}) AND isfinite({_VALUE}), {_VALUE}, NULL)"
 _HEADERS = list(EXAM_LAYOUT.columns)
 _LINES = r"""(
     SELECT file_id, delivered_at, line_no, line,
@@ -13,7 +14,8 @@ _LINES = r"""(
            [trim(name, ' ') FOR name IN string_split(header_line, ',')] AS header,
            [lower(name) FOR name IN header] AS names,
            header_line, line_no > 1 AND line != '' AS is_data, len(cells) = len(header) AS is_formed
-    FROM (SELECT file_id, delivered_at, lines[1] AS header_line, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM (SELECT file_id, delivered_at, lines[1] AS header_line, unnest(lines) AS line,
+                 generate_subscripts(lines, 1) AS line_no
           FROM (SELECT *, string_split_regex(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines FROM exam_files))
 )"""
 
@@ -36,7 +38,8 @@ COLUMN_TYPES = f"""
                 WHEN filled_cells = count(*) FILTER (is_data AND regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'integer'
                 WHEN filled_cells = count(*) FILTER (is_data AND regexp_full_match(cell, {_DECIMAL})) THEN 'double'
                 ELSE 'string' END AS inferred_type
-    FROM (SELECT file_id, is_data, unnest(header) AS column_name, unnest(cells) AS cell, generate_subscripts(cells, 1) AS column_no
+    FROM (SELECT file_id, is_data, unnest(header) AS column_name, unnest(cells) AS cell,
+                 generate_subscripts(cells, 1) AS column_no
           FROM {_LINES} WHERE is_formed AND header_line != '')
     GROUP BY file_id, column_no, column_name
 """

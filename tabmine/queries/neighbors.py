@@ -53,7 +53,9 @@ def knn_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_patient_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the outcome of the single most similar patient predicts that of a held-out one."""
-    result = nearest_row_holdout(spark, table_path(data_dir, "patients"), label="outcome", features=PATIENT_MEASURES, key="patient_no")
+    result = nearest_row_holdout(
+        spark, table_path(data_dir, "patients"), label="outcome", features=PATIENT_MEASURES, key="patient_no"
+    )
     scored = with_figure(result, "test_accuracy")
     return scored.selectExpr("patient_no", "outcome", "neighbors[0].id AS neighbor_no", "prediction", "test_accuracy")
 
@@ -62,8 +64,13 @@ def fill_pressure_then_classify(spark: SparkSession, data_dir: str) -> DataFrame
     """The accuracy of 1 to 19 neighbours on the test cohort, once its blood pressures have been predicted."""
     patients = load(spark, data_dir, "patients")
     return fill_then_classify(
-        spark, patients.where("cohort = 'train'"), test_source=patients.where("cohort = 'test'"),
-        target="blood_pressure", label="outcome", features=PATIENT_MEASURES, key="patient_no",
+        spark,
+        patients.where("cohort = 'train'"),
+        test_source=patients.where("cohort = 'test'"),
+        target="blood_pressure",
+        label="outcome",
+        features=PATIENT_MEASURES,
+        key="patient_no",
     ).table
 
 
@@ -81,12 +88,19 @@ def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
         (*setting.values(), float(scores.mean), scores.deviation, position in tested, tested.get(position))
         for position, (setting, scores) in enumerate(zip(search.settings, search.scores))
     ]
-    return local_table(spark, rows, "k int, weights string, mean_accuracy double, std_accuracy double, is_best boolean, test_accuracy double")
+    return local_table(
+        spark,
+        rows,
+        "k int, weights string, mean_accuracy double, std_accuracy double, is_best boolean, test_accuracy double",
+    )
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     patients = complete_rows(load(spark, data_dir, "patients"), COHORT_MEASURES)
-    train, test = (patients.where(f"cohort = '{name}'").select("patient_no", "outcome", *COHORT_MEASURES) for name in ("train", "test"))
+    train, test = (
+        patients.where(f"cohort = '{name}'").select("patient_no", "outcome", *COHORT_MEASURES)
+        for name in ("train", "test")
+    )
     return train, test
 
 

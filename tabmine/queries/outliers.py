@@ -21,13 +21,17 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators' fences from one scan with a quantile sketch, and the exact number of values beyond them."""
     districts = load(spark, data_dir, "districts")
     counted = OutlierFences(INDICATORS, method="approximate").fit(districts).count_outliers(districts)
-    return counted.withColumnRenamed("column_name", "indicator").selectExpr("* EXCEPT (below, above)", "below + above AS outliers")
+    return counted.withColumnRenamed("column_name", "indicator").selectExpr(
+        "* EXCEPT (below, above)", "below + above AS outliers"
+    )
 
 
 def drop_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings without an outlier. Incomplete ones stay, so that their gaps can be filled later."""
     screenings = load(spark, data_dir, "screenings").select("screening_id", *SCREENING_MEASURES)
-    return nullify_non_finite(OutlierFences(SCREENING_MEASURES).fit(screenings).drop_rows(screenings, keep_incomplete=True))
+    return nullify_non_finite(
+        OutlierFences(SCREENING_MEASURES).fit(screenings).drop_rows(screenings, keep_incomplete=True)
+    )
 
 
 def blank_outliers_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +52,9 @@ def clinic_delay_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings' measures before and after incomplete and outlier rows are dropped."""
-    audit = audit_outlier_removal(spark, table_path(data_dir, "screenings"), columns=SCREENING_MEASURES, key="screening_id")
-    return audit.table.selectExpr("stage", "column_name AS measure", "row_count", "missing", "minimum", "maximum", "mean")
+    audit = audit_outlier_removal(
+        spark, table_path(data_dir, "screenings"), columns=SCREENING_MEASURES, key="screening_id"
+    )
+    return audit.table.selectExpr(
+        "stage", "column_name AS measure", "row_count", "missing", "minimum", "maximum", "mean"
+    )

@@ -15,7 +15,8 @@ HOUSE_FENCES = f"""
         SELECT name, 'discrete', quantile_disc(value, 0.25), quantile_disc(value, 0.75) FROM entries GROUP BY name
     ),
     fences AS (
-        SELECT *, round(q1 - 1.5 * (q3 - q1), 9) AS lower_fence, round(q3 + 1.5 * (q3 - q1), 9) AS upper_fence FROM quartiles
+        SELECT *, round(q1 - 1.5 * (q3 - q1), 9) AS lower_fence, round(q3 + 1.5 * (q3 - q1), 9) AS upper_fence
+        FROM quartiles
     )
     SELECT name AS column_name, method, q1, q3, lower_fence, upper_fence,
            count(*) FILTER (value < lower_fence) AS below, count(*) FILTER (value > upper_fence) AS above
@@ -30,11 +31,13 @@ ROWS_WITHOUT_OUTLIERS = f"""
 BLANKED_BY_SITE = f"""
     SELECT screening_id, site, {each(f"IF({_INSIDE_SITE_FENCES}, {{0}}, NULL) AS {{0}}", SCREENING_MEASURES)},
            [name FOR name IN marks IF name IS NOT NULL] AS blanked_columns
-    FROM (SELECT *, [{each(f"IF(NOT {_INSIDE_SITE_FENCES}, '{{0}}', NULL)", SCREENING_MEASURES)}] AS marks FROM {_SCREENINGS})
+    FROM (SELECT *, [{each(f"IF(NOT {_INSIDE_SITE_FENCES}, '{{0}}', NULL)", SCREENING_MEASURES)}] AS marks
+          FROM {_SCREENINGS})
 """
 
 DELAY_FENCES = """
-    WITH delays AS (SELECT DISTINCT check_id, clinic_id, epoch_us(received_at) - epoch_us(checked_at) AS delay FROM wound_checks),
+    WITH delays AS (SELECT DISTINCT check_id, clinic_id, epoch_us(received_at) - epoch_us(checked_at) AS delay
+          FROM wound_checks),
     quartiles AS (SELECT clinic_id, quantile_cont(delay::DOUBLE, [0.25, 0.5, 0.75]) AS q FROM delays GROUP BY clinic_id)
     SELECT clinic_id, count(*) AS checks, q[1] / 1e6 AS q1, q[2] / 1e6 AS median, q[3] / 1e6 AS q3,
            (q[3] + 1.5 * (q[3] - q[1])) / 1e6 AS upper_fence,

@@ -36,7 +36,9 @@ from tabmine.sources.runs import Run
 def house_price_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better house prices are explained by all traits than by the living area alone."""
     houses = table_path(data_dir, "houses")
-    return prediction.price_regressions(spark, houses, price="price", size="sqft_living", features=HOUSE_VALUES[2:], key="house_id").table
+    return prediction.price_regressions(
+        spark, houses, price="price", size="sqft_living", features=HOUSE_VALUES[2:], key="house_id"
+    ).table
 
 
 def area_price_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +51,29 @@ def area_price_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gaussian_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes predictions of Gaussian naive Bayes for 30% of the patients, trained on the others."""
     patients = table_path(data_dir, "patients")
-    result = prediction.gaussian_holdout(spark, patients, label="outcome", features=PATIENT_MEASURES, key="patient_no", seed=1)
-    return with_figure(result, "test_accuracy").select("patient_no", "outcome", "prediction", "probability", "test_accuracy")
+    result = prediction.gaussian_holdout(
+        spark, patients, label="outcome", features=PATIENT_MEASURES, key="patient_no", seed=1
+    )
+    return with_figure(result, "test_accuracy").select(
+        "patient_no", "outcome", "prediction", "probability", "test_accuracy"
+    )
 
 
 def resistance_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well two drug results alone tell whether an isolate is multi-drug resistant."""
     drugs = ["ampicillin", "penicillin"]
-    result = prediction.flag_holdout(spark, table_path(data_dir, "isolates"), label="not_mdr", flags=drugs, key="isolate_id")
-    return with_figure(result, "test_accuracy").select(*drugs, "not_mdr", "test_rows", "prediction", "score", "test_accuracy")
+    result = prediction.flag_holdout(
+        spark, table_path(data_dir, "isolates"), label="not_mdr", flags=drugs, key="isolate_id"
+    )
+    return with_figure(result, "test_accuracy").select(
+        *drugs, "not_mdr", "test_rows", "prediction", "score", "test_accuracy"
+    )
 
 
 def categorical_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each later passenger is satisfied, judged from categories and ratings of the training period."""
-    answers, features = load(spark, data_dir, "flight_surveys"), [*FLIGHT_CATEGORIES, *FLIGHT_RATINGS]
+    answers = load(spark, data_dir, "flight_surveys")
+    features = [*FLIGHT_CATEGORIES, *FLIGHT_RATINGS]
     model = CategoricalBayes(features, "satisfied").fit(answers.where(f"submitted_at < {TRAINING_END}"))
     scored = model.transform(answers.where(f"submitted_at >= {TRAINING_END}"))
     return scored.select("survey_id", "prediction", "probability").distinct()
@@ -78,18 +89,28 @@ def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
         (fold, size, scores.correct[fold], scores.correct[fold] / size, float(scores.mean), scores.deviation)
         for fold, size in scores.rows.items()
     ]
-    return local_table(spark, rows, "fold int, test_rows long, correct long, accuracy double, mean_accuracy double, std_accuracy double")
+    return local_table(
+        spark,
+        rows,
+        "fold int, test_rows long, correct long, accuracy double, mean_accuracy double, std_accuracy double",
+    )
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A diabetes prediction for every screening, from a model that was trained on patients, saved and reloaded."""
-    trained = prediction.train_scorer(spark, table_path(data_dir, "patients"), label="outcome", features=SCREENING_MEASURES)
-    return prediction.score_table(spark, table_path(data_dir, "screenings"), model=trained.report["model"], key="screening_id").table
+    trained = prediction.train_scorer(
+        spark, table_path(data_dir, "patients"), label="outcome", features=SCREENING_MEASURES
+    )
+    return prediction.score_table(
+        spark, table_path(data_dir, "screenings"), model=trained.report["model"], key="screening_id"
+    ).table
 
 
 def grow_gini_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of a tree that tells a district's status from its indicators; node ``n`` has children ``2n`` and ``2n + 1``."""
-    tree = DecisionTree(INDICATORS, "development_status", max_depth=5, min_leaf=5).fit(load(spark, data_dir, "districts"))
+    """A tree that tells a district's status from its indicators. Node ``n`` has children ``2n`` and ``2n + 1``."""
+    tree = DecisionTree(INDICATORS, "development_status", max_depth=5, min_leaf=5).fit(
+        load(spark, data_dir, "districts")
+    )
     return tree.node_table(spark).selectExpr("INT(conv(concat('1', path), 2, 10)) AS node_no", "* EXCEPT (path)")
 
 
@@ -102,9 +123,13 @@ def pruned_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_outcome_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient under the rule of the best of 32 trees on glucose, body mass and age."""
     patients = table_path(data_dir, "patients")
-    result = prediction.tune_tree(spark, patients, label="outcome", features=["glucose", "bmi", "age"], key="patient_no")
+    result = prediction.tune_tree(
+        spark, patients, label="outcome", features=["glucose", "bmi", "age"], key="patient_no"
+    )
     accuracies = F.create_map(*(F.lit(part) for pair in result.report["accuracies"].items() for part in pair))
-    return result.table.withColumns({"setting": F.lit(result.report["setting"]), "subset_accuracy": accuracies[F.col("subset")]})
+    return result.table.withColumns(
+        {"setting": F.lit(result.report["setting"]), "subset_accuracy": accuracies[F.col("subset")]}
+    )
 
 
 def neural_satisfaction(spark: SparkSession, data_dir: str, hidden: int = 50, alpha: float = 0.0001) -> DataFrame:
@@ -113,10 +138,14 @@ def neural_satisfaction(spark: SparkSession, data_dir: str, hidden: int = 50, al
     answers = load(spark, data_dir, "flight_surveys").select("survey_id", "satisfied", *FLIGHT_NUMBERS)
     usable = checkpointed(complete_rows(answers.where("satisfied IN (0, 1)"), FLIGHT_NUMBERS).distinct())
     split = holdout(usable, "survey_id", 0.2, per="satisfied")
-    network = NeuralNetwork(FLIGHT_NUMBERS, "satisfied", "survey_id", hidden, alpha, max_passes=500, early_stopping=True)
+    network = NeuralNetwork(
+        FLIGHT_NUMBERS, "satisfied", "survey_id", hidden, alpha, max_passes=500, early_stopping=True
+    )
     model = Pipeline(stages=[StandardScaler(FLIGHT_NUMBERS), network]).fit(split.where("NOT is_test"))
     scored = model.transform(split.where("is_test"))
-    scored = scored.selectExpr("survey_id", "satisfied", f"{model.stages[-1].probability_of(1)} AS probability", "prediction")
+    scored = scored.selectExpr(
+        "survey_id", "satisfied", f"{model.stages[-1].probability_of(1)} AS probability", "prediction"
+    )
     predictions = run.write_table("predictions", scored)
     run.note(passes=model.stages[-1].passes, test_accuracy=accuracy(predictions, "satisfied"))
     return run.finish(predictions, model).table

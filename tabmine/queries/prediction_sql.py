@@ -6,9 +6,11 @@ from tabmine.queries.tables import FLIGHT_CATEGORIES, FLIGHT_RATINGS, PATIENT_ME
 _ONE_CATEGORY = "SELECT survey_id, submitted_at, satisfied, '{0}' AS name, {0}::VARCHAR AS level FROM flight_surveys"
 
 AREA_LINES = """
-    SELECT area_id, sale_rows, IF(fits, slope, NULL) AS slope, IF(fits, intercept, NULL) AS intercept, IF(fits, r2, NULL) AS r2
+    SELECT area_id, sale_rows, IF(fits, slope, NULL) AS slope, IF(fits, intercept, NULL) AS intercept,
+           IF(fits, r2, NULL) AS r2
     FROM (
-        SELECT area_id, count(*) AS sale_rows, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
+        SELECT area_id, count(*) AS sale_rows, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+               regr_r2(y, x) AS r2,
                count(*) >= 3 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 AS fits
         FROM (SELECT area_id, ln(sqft_living) AS x, ln(price) AS y FROM houses
               WHERE area_id IS NOT NULL AND isfinite(price) AND price > 0 AND sqft_living > 0)
@@ -28,10 +30,12 @@ GAUSSIAN_PREDICTIONS = f"""
         FROM measured WHERE NOT is_test GROUP BY outcome, name
     ),
     scores AS (
-        SELECT patient_no, outcome, label, ln(max(size)) - sum(ln(variance) + (value - mean) ** 2 / variance) / 2 AS score
+        SELECT patient_no, outcome, label,
+               ln(max(size)) - sum(ln(variance) + (value - mean) ** 2 / variance) / 2 AS score
         FROM measured JOIN model USING (name) WHERE is_test GROUP BY ALL
     )
-    SELECT *, avg((prediction = outcome)::INT) OVER () AS test_accuracy FROM ({best_posterior("scores", "patient_no, outcome")})
+    SELECT *, avg((prediction = outcome)::INT) OVER () AS test_accuracy
+    FROM ({best_posterior("scores", "patient_no, outcome")})
 """
 
 RESISTANCE_PREDICTIONS = f"""
@@ -51,17 +55,21 @@ RESISTANCE_PREDICTIONS = f"""
         FROM {cells("tested", ["ampicillin", "penicillin"])} JOIN model USING (name) GROUP BY ALL
     )
     SELECT *, sum(IF(prediction = not_mdr, test_rows, 0)) OVER () / sum(test_rows) OVER () AS test_accuracy
-    FROM (FROM scores QUALIFY row_number() OVER (PARTITION BY ampicillin, penicillin, not_mdr ORDER BY score DESC, prediction) = 1)
+    FROM (FROM scores QUALIFY row_number() OVER (PARTITION BY ampicillin, penicillin, not_mdr ORDER BY score DESC,
+                       prediction) = 1)
 """
 
 CATEGORICAL_PREDICTIONS = f"""
     WITH answers AS ({each(_ONE_CATEGORY, [*FLIGHT_CATEGORIES, *FLIGHT_RATINGS], " UNION ALL ")}),
-    training AS (SELECT satisfied AS label, name, level FROM answers WHERE satisfied IS NOT NULL AND submitted_at < {TRAINING_END}),
+    training AS (SELECT satisfied AS label, name, level FROM answers
+          WHERE satisfied IS NOT NULL AND submitted_at < {TRAINING_END}),
     classes AS (SELECT label, name, count(*) AS size, count(level) AS present FROM training GROUP BY ALL),
-    known AS (SELECT name, level, count(*) OVER (PARTITION BY name) AS levels FROM training WHERE level IS NOT NULL GROUP BY name, level),
+    known AS (SELECT name, level, count(*) OVER (PARTITION BY name) AS levels FROM training WHERE level IS NOT NULL
+          GROUP BY name, level),
     counts AS (SELECT label, name, level, count(*) AS with_level FROM training GROUP BY ALL),
     scores AS (
-        SELECT survey_id, label, ln(max(size)) + coalesce(sum(ln((coalesce(with_level, 0) + 1) / (present + levels))), 0) AS score
+        SELECT survey_id, label, ln(max(size)) + coalesce(sum(ln((coalesce(with_level, 0) + 1) / (present + levels))),
+                     0) AS score
         FROM (SELECT DISTINCT survey_id, name, level FROM answers WHERE submitted_at >= {TRAINING_END})
         JOIN classes USING (name) LEFT JOIN known USING (name, level) LEFT JOIN counts USING (label, name, level)
         GROUP BY ALL

@@ -32,14 +32,21 @@ from tabmine.sources.runs import Run
 
 def clean_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurance records without body-mass outliers or gaps, every column on a scale from 0 to 1."""
-    return clean_table(spark, table_path(data_dir, "policies"), outlier_column="bmi", key="policy_id").table.drop("hot_columns")
+    return clean_table(
+        spark, table_path(data_dir, "policies"), outlier_column="bmi", key="policy_id"
+    ).table.drop("hot_columns")
 
 
 def clean_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nutrition labels with smoothed protein and without calorie outliers or gaps, on a scale from 0 to 1."""
     cleaned = clean_table(
-        spark, table_path(data_dir, "foods"), outlier_column="calories", quartiles="discrete", smooth=["protein"],
-        key="food_id", ignore=["food_name"],
+        spark,
+        table_path(data_dir, "foods"),
+        outlier_column="calories",
+        quartiles="discrete",
+        smooth=["protein"],
+        key="food_id",
+        ignore=["food_name"],
     )
     return cleaned.table.selectExpr("food_id", *NUTRIENTS, "get(hot_columns, 0) AS hot_column", "filled_columns")
 
@@ -65,7 +72,8 @@ def bin_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers' categories as 0/1 flags. The table with one column per flag is published as ``encoded``."""
-    answers, run = load(spark, data_dir, "flight_surveys"), Run(spark, "one-hot")
+    answers = load(spark, data_dir, "flight_surveys")
+    run = Run(spark, "one-hot")
     encoder = OneHotEncoder(FLIGHT_CATEGORIES).fit(answers)
     run.write_csv("encoded", encoder.transform(answers.select(*numeric_columns(answers), *FLIGHT_CATEGORIES)))
     return run.finish(encoder.with_flags(answers).select("survey_id", "flags", "hot_columns")).table
@@ -75,7 +83,9 @@ def impute_median_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """All screenings with their gaps filled by what was typical in the training period."""
     screenings = load(spark, data_dir, "screenings")
     imputer = SimpleImputer(SCREENING_MEASURES, ["site"]).fit(screenings.where(f"taken_at < {TRAINING_END}"))
-    return imputer.transform(screenings).selectExpr("screening_id", "site", *SCREENING_MEASURES, "size(filled_columns) AS filled_cells")
+    return imputer.transform(screenings).selectExpr(
+        "screening_id", "site", *SCREENING_MEASURES, "size(filled_columns) AS filled_cells"
+    )
 
 
 def impute_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +115,13 @@ def scale_minmax_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure as a z-score by the training cohort under both conventions, and mapped back again."""
     patients = load(spark, data_dir, "patients")
-    population, sample = (StandardScaler(PATIENT_MEASURES, ddof).fit(patients.where("cohort = 'train'")) for ddof in (0, 1))
+    population, sample = (
+        StandardScaler(PATIENT_MEASURES, ddof).fit(patients.where("cohort = 'train'")) for ddof in (0, 1)
+    )
     scores = {"z_population": sql.array(population.scores().values()), "z_sample": sql.array(sample.scores().values())}
-    restored = _packed(population.restore(population.transform(with_expressions(patients, scores))), {"restored": PATIENT_MEASURES})
+    restored = _packed(
+        population.restore(population.transform(with_expressions(patients, scores))), {"restored": PATIENT_MEASURES}
+    )
     cells = _one_row_each(restored, "patient_no", "measure", PATIENT_MEASURES, [*scores, "restored"])
     return cells.withColumn("restored", F.round("restored", 6))
 
@@ -124,5 +138,7 @@ def _packed(df: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:
 
 
 def _one_row_each(df: DataFrame, key: str, name_column: str, names: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    cells = df.selectExpr(key, *arrays, f"posexplode({sql.array(map(sql.literal, names))}) AS (position, {name_column})")
+    cells = df.selectExpr(
+        key, *arrays, f"posexplode({sql.array(map(sql.literal, names))}) AS (position, {name_column})"
+    )
     return cells.selectExpr(key, name_column, *(f"{name}[position] AS {name}" for name in arrays))

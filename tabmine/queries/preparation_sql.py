@@ -10,13 +10,15 @@ _TRAINING_VALUE = "IF(cohort = 'train', value, NULL)"
 
 PREPARED_ANSWERS = f"""
     SELECT survey_id, {each(z_score() + " AS {0}", FLIGHT_NUMBERS)}, satisfied
-    FROM (SELECT * FROM flight_surveys WHERE satisfied IS NOT NULL QUALIFY {each(inside_fences(), FLIGHT_NUMBERS, " AND ")})
+    FROM (SELECT * FROM flight_surveys WHERE satisfied IS NOT NULL
+          QUALIFY {each(inside_fences(), FLIGHT_NUMBERS, " AND ")})
 """
 
 SMOOTHED_CHARGES = f"""
     SELECT policy_id, charges, (charges > edges[2])::INT + (charges > edges[3])::INT AS bin,
            edges[bin + 1] AS bin_low, edges[bin + 2] AS bin_high, (bin_low + bin_high) / 2 AS smoothed
-    FROM (SELECT *, quantile_cont(charges, [0, 1 / 3, 2 / 3, 1]) OVER () AS edges FROM {finite_rows("policies", ["charges"])})
+    FROM (SELECT *, quantile_cont(charges, [0, 1 / 3, 2 / 3, 1]) OVER () AS edges
+          FROM {finite_rows("policies", ["charges"])})
 """
 
 AGE_BANDS = """
@@ -33,7 +35,8 @@ CATEGORY_FLAGS = f"""
 """
 
 TYPICAL_FILLS = f"""
-    WITH measured AS {finite_rows("screenings", SCREENING_MEASURES)}, training AS (FROM measured WHERE taken_at < {TRAINING_END})
+    WITH measured AS {finite_rows("screenings", SCREENING_MEASURES)},
+    training AS (FROM measured WHERE taken_at < {TRAINING_END})
     SELECT screening_id, coalesce(measured.site, {_MODE.format("site")}) AS site,
            {each("coalesce(measured.{0}, (SELECT median({0}::DOUBLE) FROM training)) AS {0}", SCREENING_MEASURES)},
            {each("(measured.{0} IS NULL)::INT", ["site", *SCREENING_MEASURES], " + ")} AS filled_cells
@@ -43,7 +46,8 @@ TYPICAL_FILLS = f"""
 SCALED_INDICATORS = f"""
     SELECT district_id, name AS indicator,
            (value - min(value) OVER same) / nullif(max(value) OVER same - min(value) OVER same, 0) AS scaled, log_value,
-           (log_value - min(log_value) OVER same) / nullif(max(log_value) OVER same - min(log_value) OVER same, 0) AS log_scaled
+           (log_value - min(log_value) OVER same)
+           / nullif(max(log_value) OVER same - min(log_value) OVER same, 0) AS log_scaled
     FROM (SELECT *, ln(IF(value > 0, value, NULL)) AS log_value FROM {cells("districts", INDICATORS)})
     WINDOW same AS (PARTITION BY name)
 """
@@ -52,7 +56,8 @@ STANDARDIZED_MEASURES = f"""
     SELECT patient_no, name AS measure,
            {z_score(_TRAINING_VALUE, "stddev_pop", "same").format("value")} AS z_population,
            {z_score(_TRAINING_VALUE, "stddev_samp", "same").format("value")} AS z_sample,
-           round(z_population * stddev_pop({_TRAINING_VALUE}) OVER same + avg({_TRAINING_VALUE}) OVER same, 6) AS restored
+           round(z_population * stddev_pop({_TRAINING_VALUE}) OVER same
+                 + avg({_TRAINING_VALUE}) OVER same, 6) AS restored
     FROM {cells("patients", PATIENT_MEASURES)} WINDOW same AS (PARTITION BY name)
 """
 

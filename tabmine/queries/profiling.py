@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabmine.functions.labels import map_observations
 from tabmine.operators import information
-from tabmine.operators.markov import cooccurrence_counts, cooccurrence_totals
+from tabmine.operators.cooccurrence import cooccurrence_counts, cooccurrence_totals
 from tabmine.operators.quantiles import medians
 from tabmine.operators.statistics import class_shares, column_stats, correlation_matrix, covariance_matrix
 from tabmine.operators.summaries import local_table
@@ -21,7 +21,15 @@ def indicator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     middles = local_table(spark, medians(districts, INDICATORS).items(), "column_name string, median double")
     stats = column_stats(districts, INDICATORS).join(F.broadcast(middles), "column_name")
     return stats.selectExpr(
-        "column_name AS indicator", "present", "missing", "minimum", "maximum", "mean", "median", "std_population", "std_sample"
+        "column_name AS indicator",
+        "present",
+        "missing",
+        "minimum",
+        "maximum",
+        "mean",
+        "median",
+        "std_population",
+        "std_sample",
     )
 
 
@@ -45,7 +53,9 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many isolates resist both drugs of each pair, and how many resist each one."""
     pairs = cooccurrence_counts(cooccurrence_totals(load(spark, data_dir, "isolates"), DRUGS), DRUGS)
-    return pairs.where("from_state < to_state").toDF("drug_a", "drug_b", "together", "rows_a", "rows_b")
+    return pairs.where("from_state < to_state").selectExpr(
+        "from_state AS drug_a", "to_state AS drug_b", "together", "from_rows AS rows_a", "to_rows AS rows_b"
+    )
 
 
 def note_symbols_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:

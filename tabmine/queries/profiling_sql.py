@@ -35,7 +35,8 @@ DRUG_PAIR_COUNTS = " UNION ALL ".join(
 )
 
 NOTE_SYMBOL_SHARES = f"""
-    SELECT clinic_id, {NOTE_SYMBOL} AS symbol, count(*) AS checks, count(*) / sum(count(*)) OVER (PARTITION BY clinic_id) AS share
+    SELECT clinic_id, {NOTE_SYMBOL} AS symbol, count(*) AS checks,
+           count(*) / sum(count(*)) OVER (PARTITION BY clinic_id) AS share
     FROM (SELECT DISTINCT * FROM wound_checks) GROUP BY clinic_id, symbol
 """
 

@@ -4,6 +4,7 @@ from tabmine.queries.fragments_sql import cells
 from tabmine.queries.tables import HOUSE_VALUES
 
 FEATURE_VARIANCES = f"""
-    SELECT name AS feature, count(value) AS value_count, var_pop(value) AS variance, coalesce(variance > 0.7, FALSE) AS is_kept
+    SELECT name AS feature, count(value) AS value_count, var_pop(value) AS variance,
+           coalesce(variance > 0.7, FALSE) AS is_kept
     FROM {cells("houses", HOUSE_VALUES[1:])} GROUP BY name
 """

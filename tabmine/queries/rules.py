@@ -31,8 +31,15 @@ def rule_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of resistance rules depends on the thresholds, and the first setting a person could review."""
     baskets = trait_baskets(load(spark, data_dir, "isolates"), **ISOLATE_ITEMS)
     search = rules.search_thresholds(baskets, rules.threshold_grid(SUPPORTS, CONFIDENCES, LIFTS), READABLE_RULES)
-    rows = [(number, *setting, count, setting == search.chosen) for number, (setting, count) in enumerate(search.counts.items(), start=1)]
-    return local_table(spark, rows, "setting int, min_support double, min_confidence double, min_lift double, rule_count long, is_chosen boolean")
+    rows = [
+        (number, *setting, count, setting == search.chosen)
+        for number, (setting, count) in enumerate(search.counts.items(), start=1)
+    ]
+    return local_table(
+        spark,
+        rows,
+        "setting int, min_support double, min_confidence double, min_lift double, rule_count long, is_chosen boolean",
+    )
 
 
 def mine_resistance_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,9 @@ def strong_resistance_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_on_later_isolates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the strong rules between drugs of the training period still hold afterwards."""
     baskets = rules.to_baskets(load(spark, data_dir, "isolates"), flags=DRUGS)
-    mined = checkpointed(rules.association_rules(baskets.where(f"reported_at < {TRAINING_END}"), rules.Thresholds(0.1, 0.9, 1.5)))
+    mined = checkpointed(
+        rules.association_rules(baskets.where(f"reported_at < {TRAINING_END}"), rules.Thresholds(0.1, 0.9, 1.5))
+    )
     return rules.recount_rules(mined, baskets.where(f"reported_at >= {TRAINING_END}")).selectExpr(
         "antecedents",
         "consequents",

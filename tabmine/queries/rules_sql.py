@@ -6,15 +6,19 @@ from tabmine.queries.tables import DRUGS
 _DRUG_ITEMS = each("IF({0} = 1, '{0}', NULL)", DRUGS)
 _ISOLATE_BASKETS = f"""
     SELECT list_distinct([
-        'age_' || ['Young', 'Middle-aged', 'Old'][1 + (3 * (age - low) > high - low)::INT + (3 * (age - low) > 2 * (high - low))::INT],
+        'age_' || ['Young', 'Middle-aged', 'Old'][
+            1 + (3 * (age - low) > high - low)::INT + (3 * (age - low) > 2 * (high - low))::INT],
         'gram_id_' || gram_id, 'decade_' || decade, {_DRUG_ITEMS}]) AS items
     FROM (SELECT *, min(age) OVER () AS low, max(age) OVER () AS high FROM isolates)
 """
+_TRAINING_BASKETS = f"SELECT list_distinct([{_DRUG_ITEMS}]) AS items FROM isolates WHERE reported_at < {TRAINING_END}"
 _BRAND_BASKETS = """
     SELECT list(DISTINCT p_brand) AS items FROM lineitem JOIN part ON l_partkey = p_partkey
     WHERE p_brand IS NOT NULL GROUP BY l_orderkey
 """
-_MAIN_MEASURES = "antecedents, consequents, s AS baskets, s / n AS support, s / a AS confidence, s / a / (c / n) AS lift"
+_MAIN_MEASURES = (
+    "antecedents, consequents, s AS baskets, s / n AS support, s / a AS confidence, s / a / (c / n) AS lift"
+)
 
 
 def _mined(baskets: str, support: str) -> str:
@@ -29,7 +33,8 @@ def _mined(baskets: str, support: str) -> str:
          WHERE len(itemset) = 0 OR item > itemset[-1]
          QUALIFY sum(copies) OVER (PARTITION BY itemset, item) >= {support} * n::BIGINT)
     ),
-    itemsets AS (SELECT itemset, sum(copies)::BIGINT AS s, n::BIGINT AS n FROM held WHERE len(itemset) > 0 GROUP BY ALL),
+    itemsets AS (SELECT itemset, sum(copies)::BIGINT AS s, n::BIGINT AS n FROM held WHERE len(itemset) > 0
+          GROUP BY ALL),
     splits AS (
         SELECT s, n, list_filter(itemset, lambda item, place: mask >> (place - 1) & 1 = 1) AS antecedents,
                list_filter(itemset, lambda item, place: mask >> (place - 1) & 1 = 0) AS consequents
@@ -47,7 +52,8 @@ _SEARCHED = f"""{_mined(_ISOLATE_BASKETS, "0.05")},
                [0.7, 0.85, 0.95][range // 3 % 3 + 1] AS min_confidence, [1.1, 1.5, 4.0][range % 3 + 1] AS min_lift
         FROM range(27)
     ),
-    passing AS (FROM settings LEFT JOIN rules ON s >= min_support * n AND s >= min_confidence * a AND s * n > min_lift * (a * c)),
+    passing AS (FROM settings LEFT JOIN rules
+          ON s >= min_support * n AND s >= min_confidence * a AND s * n > min_lift * (a * c)),
     counted AS (
         SELECT setting, min_support::DOUBLE AS min_support, min_confidence::DOUBLE AS min_confidence,
                min_lift::DOUBLE AS min_lift, count(s) AS rule_count
@@ -66,7 +72,8 @@ READABLE_RULES = f"""{_SEARCHED}
            s / a AS confidence, confidence / consequent_support AS lift, 1::DOUBLE AS representativity,
            support - antecedent_support * consequent_support AS leverage,
            IF(s = a, 'inf'::DOUBLE, (1 - consequent_support) / (1 - confidence)) AS conviction,
-           leverage / greatest(support * (1 - antecedent_support), antecedent_support * (consequent_support - support)) AS zhangs_metric,
+           leverage / greatest(support * (1 - antecedent_support),
+                               antecedent_support * (consequent_support - support)) AS zhangs_metric,
            s / (a + c - s) AS jaccard, (confidence - consequent_support) / (1 - consequent_support) AS certainty,
            (s / a + s / c) / 2 AS kulczynski
     FROM passing WHERE setting = (FROM chosen)
@@ -80,7 +87,7 @@ BRAND_RULES = f"""{_mined(_BRAND_BASKETS, "0.002")}
     SELECT {_MAIN_MEASURES} FROM rules WHERE 100 * s >= 15 * a AND s * n > a * c
 """
 
-RULES_RECOUNTED = f"""{_mined(f"SELECT list_distinct([{_DRUG_ITEMS}]) AS items FROM isolates WHERE reported_at < {TRAINING_END}", "0.1")},
+RULES_RECOUNTED = f"""{_mined(_TRAINING_BASKETS, "0.1")},
     later AS (SELECT [{_DRUG_ITEMS}] AS items FROM isolates WHERE reported_at >= {TRAINING_END})
     SELECT antecedents, consequents, s / a AS train_confidence, count(items) AS later_matches,
            count(*) FILTER (list_has_all(items, consequents)) AS later_hits,

@@ -23,6 +23,13 @@ def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_stratified(isolates, "isolate_id", "not_mdr", 0.2).selectExpr("isolate_id", "not_mdr", _SUBSET)
 
 
+def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled patients of each outcome divided 70/10/20 into training, validation and test rows."""
+    return splits.split_three_way(
+        load(spark, data_dir, "patients").select("patient_no", "outcome"), "patient_no", "outcome"
+    )
+
+
 def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of wound checks in which every clinic has its proportional share."""
     checks = load(spark, data_dir, "wound_checks").select("check_id", "clinic_id", "case_id", "checked_at")

@@ -8,12 +8,14 @@ def _quotas(stratum: str, places: str) -> str:
     return f"""(
         SELECT {stratum}, due // total + (row_number() OVER (ORDER BY due % total DESC, {stratum})
                                           <= sum(due % total) OVER () // total)::INT AS quota
-        FROM (SELECT {stratum}, sum(count(*)) OVER () AS total, ({places})::HUGEINT * count(*) AS due FROM pool GROUP BY {stratum})
+        FROM (SELECT {stratum}, sum(count(*)) OVER () AS total, ({places})::HUGEINT * count(*) AS due
+              FROM pool GROUP BY {stratum})
     )"""
 
 
 HOUSE_HOLDOUT = f"""
-    SELECT house_id, count(*) AS sale_rows, IF({shuffle_rank("house_id")} < count(*) OVER () / 4, 'test', 'train') AS subset
+    SELECT house_id, count(*) AS sale_rows,
+           IF({shuffle_rank("house_id")} < count(*) OVER () / 4, 'test', 'train') AS subset
     FROM houses GROUP BY house_id
 """
 
@@ -23,6 +25,15 @@ ISOLATE_HOLDOUT = f"""
     FROM pool JOIN {_quotas("not_mdr", "ceil(total / 5)")} USING (not_mdr)
 """
 
+PATIENT_SUBSETS = f"""
+    SELECT patient_no, outcome,
+           CASE WHEN rank < tests THEN 'test' WHEN rank < tests + (size - tests) / 8 THEN 'validation'
+                ELSE 'train' END AS subset
+    FROM (SELECT *, {shuffle_rank("patient_no", within="outcome")} AS rank,
+                 count(*) OVER (PARTITION BY outcome) AS size, ceil(size / 5) AS tests
+          FROM patients WHERE outcome IS NOT NULL)
+"""
+
 CHECK_SAMPLE = f"""
     WITH pool AS (SELECT DISTINCT check_id, clinic_id, case_id, checked_at FROM wound_checks)
     SELECT pool.* FROM pool JOIN {_quotas("clinic_id", "least(total, 20000)")} USING (clinic_id)

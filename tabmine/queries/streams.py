@@ -11,7 +11,7 @@ from tabmine.models.bayes import BernoulliBayes
 from tabmine.models.imputation import SimpleImputer
 from tabmine.models.outliers import OutlierFences
 from tabmine.models.scaling import StandardScaler
-from tabmine.operators.decoding import single_model
+from tabmine.operators.hidden_models import single_model
 from tabmine.plans.sequences import INFECTION_PHRASES
 from tabmine.queries.tables import (
     DRUGS,
@@ -49,7 +49,8 @@ def stream_prepare_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_isolates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One early verdict on multi-drug resistance for each isolate that arrives after the training period."""
     known = load(spark, data_dir, "isolates").where(f"reported_at < {TRAINING_END} AND not_mdr IN (0, 1)")
-    model, folder = BernoulliBayes(DRUGS, "not_mdr").fit(known), scratch_folder(spark, "isolate-scores")
+    model = BernoulliBayes(DRUGS, "not_mdr").fit(known)
+    folder = scratch_folder(spark, "isolate-scores")
     isolates = read_stream(spark, table_path(data_dir, "isolates")).where(f"reported_at >= {TRAINING_END}")
     outputs = ["isolate_id", "clinic_id", "prediction", "probability"]
     return jobs.apply_model(isolates, model, outputs, folder, once_per="isolate_id").result()
@@ -64,7 +65,8 @@ def stream_update_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clinic_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's chain of resistance findings, kept current; a resent result changes nothing."""
-    isolates, folder = read_stream(spark, table_path(data_dir, "isolates")), scratch_folder(spark, "clinic-chains")
+    isolates = read_stream(spark, table_path(data_dir, "isolates"))
+    folder = scratch_folder(spark, "clinic-chains")
     job = jobs.keep_cooccurrence_chains(isolates, "isolate_id", RESISTANCE_STATES, ["clinic_id"], folder)
     return job.result().drop("stationary_share")
 
@@ -97,5 +99,7 @@ def stream_case_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exam_files(spark: SparkSession, data_dir: str, files_per_batch: int = 1_000) -> DataFrame:
     """Each patient's most recently delivered examination."""
     deliveries = read_stream(spark, table_path(data_dir, "exam_files"), files_per_batch=files_per_batch)
-    job = jobs.keep_latest_rows(deliveries, EXAM_LAYOUT, ["delivered_at", "file_id"], scratch_folder(spark, "latest-exams"))
+    job = jobs.keep_latest_rows(
+        deliveries, EXAM_LAYOUT, ["delivered_at", "file_id"], scratch_folder(spark, "latest-exams")
+    )
     return job.result().select("patient_no", "file_id", "delivered_at", *PATIENT_MEASURES, "outcome")

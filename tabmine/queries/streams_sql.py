@@ -1,6 +1,6 @@
 """What each stream's table holds once it has caught up, as batch SQL."""
 
-from tabmine.queries.chains_sql import pair_counts
+from tabmine.queries.chains_sql import cooccurrence_chains
 from tabmine.queries.files_sql import ACCEPTED_EXAM_LINES
 from tabmine.queries.fragments_sql import (
     NOTE_SYMBOL,
@@ -19,7 +19,8 @@ _FITTED = "IF(screening_id IS NULL, {0}, NULL)"
 PREPARED_SCREENINGS = f"""
     WITH both_tables AS (FROM screenings UNION ALL BY NAME FROM patients WHERE cohort = 'train'),
     blanked AS (
-        SELECT screening_id, {each(f"IF({inside_fences(fitted=_FITTED)}, {{0}}::DOUBLE, NULL) AS {{0}}", SCREENING_MEASURES)}
+        SELECT screening_id,
+               {each(f"IF({inside_fences(fitted=_FITTED)}, {{0}}::DOUBLE, NULL) AS {{0}}", SCREENING_MEASURES)}
         FROM {finite_rows("both_tables", SCREENING_MEASURES)}
     ),
     filled AS (
@@ -51,14 +52,15 @@ BAYES_MODEL = f"""
 """
 
 CLINIC_CHAINS = f"""
-    SELECT *, together / sum(together) OVER (PARTITION BY clinic_id, from_state) AS probability
-    FROM ({pair_counts("(SELECT DISTINCT * FROM isolates)")}) WHERE together > 0
+    SELECT * EXCLUDE (stationary_share) FROM ({cooccurrence_chains("(SELECT DISTINCT * FROM isolates)")})
+    WHERE together > 0
 """
 
 WEEKLY_INFECTIONS = f"""
     SELECT clinic_id, date_trunc('week', make_timestamp(epoch_us(checked_at)))::DATE AS week_start,
            count(*) FILTER (symbol = 'Infection') AS infected, count(*) FILTER (symbol = 'No Infection') AS clear,
-           count(*) FILTER (symbol = 'Unknown') AS unmapped, coalesce(infected / nullif(infected + clear, 0), 0) AS infection_share
+           count(*) FILTER (symbol = 'Unknown') AS unmapped,
+           coalesce(infected / nullif(infected + clear, 0), 0) AS infection_share
     FROM (SELECT DISTINCT *, {NOTE_SYMBOL} AS symbol FROM wound_checks) GROUP BY clinic_id, week_start
 """
 

@@ -60,7 +60,9 @@ def lines_of_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WH
     listing = spark.read.format("binaryFile").load(folder)
     files = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "STRING(content) AS body", "length")
     # Spark skips files of length 0, but they must be reported too.
-    names = local_table(spark, [(unquote(path.rsplit("/", 1)[-1]),) for path in listing.inputFiles()], "file_name string")
+    names = local_table(
+        spark, [(unquote(path.rsplit("/", 1)[-1]),) for path in listing.inputFiles()], "file_name string"
+    )
     empty = names.join(files.select("file_name"), "file_name", "anti").selectExpr("file_name", "'' AS body")
     lines = lines_of_bodies(files.where(f"length <= {whole_file_bytes}").drop("length").union(empty))
     if files.where(f"length > {whole_file_bytes}").isEmpty():
@@ -107,7 +109,10 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 def validate_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file: the expected columns it lacks, whether it is accepted, and counts of what is wrong in it."""
-    junk = sum(((_cell(header) != "") & parse_decimal(_cell(header)).isNull()).eqNullSafe(True).cast("int") for header in layout.columns)
+    junk = sum(
+        ((_cell(header) != "") & parse_decimal(_cell(header)).isNull()).eqNullSafe(True).cast("int")
+        for header in layout.columns
+    )
     counted = (
         _with_cells(lines)
         .withColumn("junk", junk)

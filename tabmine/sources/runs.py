@@ -34,7 +34,9 @@ class Run:
     """Collects one run's output. Without an ``output`` folder it goes to shared scratch space."""
 
     def __init__(self, spark: SparkSession, job: str, output: str | None = None):
-        self.spark, self.job, self.report = spark, job, {}
+        self.spark = spark
+        self.job = job
+        self.report = {}
         name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
         self.folder = f"{(output or scratch_folder(spark, job)).rstrip('/')}/{name}"
 

@@ -15,9 +15,9 @@ from tabmine.functions import sql
 from tabmine.functions.labels import map_observations, utc_week_start
 from tabmine.models.bayes import class_statistics
 from tabmine.operators.columns import select_columns
+from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
 from tabmine.operators.decoding import decode_chunks, final_states
 from tabmine.operators.joins import lookup_join
-from tabmine.operators.markov import cooccurrence_chain, cooccurrence_totals
 from tabmine.session import cached
 from tabmine.sources.deliveries import Layout, accepted_rows, lines_of_bodies, parse_lines, rejected_lines
 from tabmine.streaming.runtime import StreamingJob, append_to_table, for_each_batch
@@ -25,7 +25,12 @@ from tabmine.streaming.tables import StoredTable, latest_per_key
 
 
 def apply_model(
-    stream: DataFrame, model: Transformer, outputs: Sequence[str], folder: str, *, once_per: str | None = None,
+    stream: DataFrame,
+    model: Transformer,
+    outputs: Sequence[str],
+    folder: str,
+    *,
+    once_per: str | None = None,
     interval: str | None = None,
 ) -> StreamingJob:
     """Append the SQL expressions ``outputs`` of a fitted model's result; with ``once_per``, once for each key."""
@@ -43,7 +48,9 @@ def weekly_symbol_counts(
     events: DataFrame, key: str, by: Sequence[str], time: str, symbol_columns: Mapping[str | None, str]
 ) -> DataFrame:
     """Per group and UTC ``week_start`` of event time, one count per value of ``symbol``; each key counts once."""
-    counts = (F.expr(f"count_if(symbol <=> {sql.literal(symbol)})").alias(name) for symbol, name in symbol_columns.items())
+    counts = (
+        F.expr(f"count_if(symbol <=> {sql.literal(symbol)})").alias(name) for symbol, name in symbol_columns.items()
+    )
     once = select_columns(events, key, *by, time, "symbol").dropDuplicates([key])
     return once.groupBy(*map(sql.column, by), utc_week_start(sql.column(time)).alias("week_start")).agg(*counts)
 
@@ -51,10 +58,15 @@ def weekly_symbol_counts(
 def keep_bayes_model(
     stream: DataFrame, features: Sequence[str], label: str, folder: str, interval: str | None = None
 ) -> StreamingJob:
-    """After every batch, publish a Gaussian Bayes model's priors, means and variances, one row per class and feature."""
+    """After every batch, publish a Gaussian Bayes model's priors, means and variances by class and feature."""
     table = StoredTable(stream.sparkSession, f"{folder}/table")
     per_feature = sql.rows(
-        {"feature": sql.literal(name), "value_count": f"counts[{at}]", "mean": f"means[{at}]", "variance": f"variances[{at}]"}
+        {
+            "feature": sql.literal(name),
+            "value_count": f"counts[{at}]",
+            "mean": f"means[{at}]",
+            "variance": f"variances[{at}]",
+        }
         for at, name in enumerate(features)
     )
 
@@ -81,8 +93,16 @@ def keep_cooccurrence_chains(
 
 
 def keep_hidden_states(
-    stream: DataFrame, model: DataFrame, phrases: Mapping[str, str], folder: str, *, key: str, sequence: str,
-    time: str, text: str, interval: str | None = None,
+    stream: DataFrame,
+    model: DataFrame,
+    phrases: Mapping[str, str],
+    folder: str,
+    *,
+    key: str,
+    sequence: str,
+    time: str,
+    text: str,
+    interval: str | None = None,
 ) -> StreamingJob:
     """Upsert the most probable current state of every sequence that has new events.
 
@@ -99,9 +119,13 @@ def keep_hidden_states(
             observations.write(arrived, batch_id)
             unmatched.write(events.where("symbol IS NULL").drop("symbol"), batch_id)
             # The key range lets the scan skip the files of sequences that ended long ago.
-            touched = sql.column(sequence).between(*arrived.agg(F.min(sql.column(sequence)), F.max(sql.column(sequence))).first())
-            history = lookup_join(observations.read().where(touched), select_columns(arrived, sequence).distinct(), [sequence])
-            decoded = decode_chunks(history, model, [sequence], [time, key], list(phrases))
+            touched = sql.column(sequence).between(
+                *arrived.agg(F.min(sql.column(sequence)), F.max(sql.column(sequence))).first()
+            )
+            history = lookup_join(
+                observations.read().where(touched), select_columns(arrived, sequence).distinct(), [sequence]
+            )
+            decoded = decode_chunks(checkpointed(history), model, [sequence], [time, key], list(phrases))
             table.write(final_states(decoded, [sequence]).drop(key), batch_id)
 
     events = select_columns(stream, key, sequence, time, text).dropDuplicates([key])
@@ -117,8 +141,11 @@ def keep_latest_rows(
     The delivery columns ``precedence``, and then the position in the file, say which line is newer, so a late
     file never overwrites a newer one. What is set aside goes to ``<folder>/quarantine`` with its reason.
     """
-    spark, keys, newer = deliveries.sparkSession, [layout.columns[layout.key]], [*precedence, "position"]
-    table, quarantine = StoredTable(spark, f"{folder}/table", keys, newer), StoredTable(spark, f"{folder}/quarantine")
+    spark = deliveries.sparkSession
+    keys = [layout.columns[layout.key]]
+    newer = [*precedence, "position"]
+    table = StoredTable(spark, f"{folder}/table", keys, newer)
+    quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def upsert(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):

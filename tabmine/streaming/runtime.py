@@ -6,12 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabmine.session import session_settings
+from tabmine.session import is_single_machine, session_settings
 from tabmine.sources.tables import Schema
 from tabmine.streaming.tables import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the keys seen, so unless the session says otherwise it lives on disk and only its changes are saved.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ def append_to_table(stream: DataFrame, folder: str, interval: str | None = None)
     Like every job here, it keeps its progress in ``<folder>/checkpoint`` and resumes from there. Without an
     ``interval`` such as ``"1 minute"`` it ends once it has caught up.
     """
-    spark, table = stream.sparkSession, f"{folder}/table"
+    spark = stream.sparkSession
+    table = f"{folder}/table"
     query = _start(spark, stream.writeStream.format("parquet").option("path", table), folder, interval)
     return StreamingJob(query, lambda: spark.read.schema(stream.schema).parquet(table))
 
@@ -62,6 +69,9 @@ def for_each_batch(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # Unless the session chooses otherwise, state lives on disk: it grows with the keys seen.
-    with session_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)}):
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Stateful streams never coalesce partitions, and Spark's default of 200 stores swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tabmine.functions import sql
 from tabmine.sources.folders import complete_folders, mark_complete
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class StoredTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert one batch's rows."""
-        live, stamped = self._live_folders(), rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        live = self._live_folders()
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
         if self.keys and len(live) >= self.merge_every:
             self._commit(self._current(self.spark.read.parquet(*live).unionByName(stamped)), batch_id, _SNAPSHOT)
         else:

@@ -30,7 +30,8 @@ def z_scores(points, fitted=None, ddof: int = 0) -> np.ndarray:
 
 
 def distances(left, right, power: int = 2) -> np.ndarray:
-    left, right = np.asarray(left, float), np.asarray(right, float)
+    left = np.asarray(left, float)
+    right = np.asarray(right, float)
     return sum(np.abs(a[:, None] - b) ** power for a, b in zip(left.T, right.T)) ** (1 / power)
 
 
@@ -45,7 +46,8 @@ def nearest(queries, train, k: int, forbidden=None) -> tuple[np.ndarray, np.ndar
 
 def vote_shares(queries, train, labels, k: int, weights: str = "uniform") -> tuple[np.ndarray, np.ndarray]:
     rows, gaps = nearest(queries, train, k)
-    votes, classes = np.ones(gaps.shape), np.unique(labels)
+    votes = np.ones(gaps.shape)
+    classes = np.unique(labels)
     if weights == "distance":
         votes = np.where(gaps[:, :1] == 0, gaps == 0, 1 / np.maximum(gaps, 1e-300))
     totals = np.column_stack([(votes * (np.asarray(labels)[rows] == label)).sum(axis=1) for label in classes])
@@ -59,7 +61,9 @@ def knn_predict(queries, train, labels, k: int, weights: str = "uniform") -> np.
 
 def fold_accuracies(points, labels, folds, predict) -> list[Fraction]:
     """``predict(queries, train, train_labels)`` is called once per fold."""
-    points, labels, scores = np.asarray(points, float), np.asarray(labels), []
+    points = np.asarray(points, float)
+    labels = np.asarray(labels)
+    scores = []
     for held in (np.asarray(folds) == fold for fold in np.unique(folds)):
         right = predict(points[held], points[~held], labels[~held]) == labels[held]
         scores.append(Fraction(int(right.sum()), len(right)))
@@ -82,11 +86,16 @@ def greedy_selection(points, labels, folds, forward: bool, steps: int) -> list[t
 
 
 def gaussian_posteriors(queries, train, labels) -> tuple[np.ndarray, np.ndarray]:
-    queries, train, labels, scores = np.asarray(queries, float), np.asarray(train, float), np.asarray(labels), []
+    queries = np.asarray(queries, float)
+    train = np.asarray(train, float)
+    labels = np.asarray(labels)
+    scores = []
     for label in np.unique(labels):
         members = train[labels == label]
         variance = members.var(axis=0) + 1e-9 * train.var(axis=0).max()
-        scores.append(np.log(len(members)) - (np.log(variance) + (queries - members.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2)
+        scores.append(
+            np.log(len(members)) - (np.log(variance) + (queries - members.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2
+        )
     odds = np.exp(scores - np.max(scores, axis=0))
     return np.unique(labels), (odds / odds.sum(axis=0)).T
 
@@ -97,7 +106,8 @@ def gaussian_predict(queries, train, labels) -> np.ndarray:
 
 
 def least_squares(points, targets) -> tuple[np.ndarray, float]:
-    points, targets = np.asarray(points, float), np.asarray(targets, float)
+    points = np.asarray(points, float)
+    targets = np.asarray(targets, float)
     slopes = np.linalg.lstsq(points - points.mean(axis=0), targets - targets.mean())[0]
     return slopes, targets.mean() - points.mean(axis=0) @ slopes
 
@@ -119,7 +129,8 @@ def discriminant_axes(points, labels) -> np.ndarray:
 
 
 def lloyd(points, centers) -> tuple[np.ndarray, np.ndarray]:
-    centers, clusters = np.array(centers, float), None
+    centers = np.array(centers, float)
+    clusters = None
     while not np.array_equal(clusters, clusters := distances(points, centers).round(9).argmin(axis=1)):
         for cluster in np.unique(clusters):
             centers[cluster] = points[clusters == cluster].mean(axis=0)
@@ -128,7 +139,8 @@ def lloyd(points, centers) -> tuple[np.ndarray, np.ndarray]:
 
 def best_kmeans(points, k: int) -> tuple[float, np.ndarray, np.ndarray]:
     """The inertia, centres and clusters of the best of ten k-means++ starts."""
-    generator, fits = np.random.default_rng(k), []
+    generator = np.random.default_rng(k)
+    fits = []
     for _ in range(10):
         seeds = [generator.choice(points)]
         while len(seeds) < k:
@@ -145,9 +157,11 @@ def cluster_means(points, clusters) -> np.ndarray:
 
 def silhouettes(points, groups) -> np.ndarray:
     membership = pd.get_dummies(np.asarray(groups)).to_numpy()
-    totals, sizes = distances(points, points) @ membership, membership.sum(axis=0)
+    totals = distances(points, points) @ membership
+    sizes = membership.sum(axis=0)
     own_size = membership @ sizes
-    a, b = totals[membership] / np.maximum(own_size - 1, 1), np.where(membership, np.inf, totals / sizes).min(axis=1)
+    a = totals[membership] / np.maximum(own_size - 1, 1)
+    b = np.where(membership, np.inf, totals / sizes).min(axis=1)
     return np.where((own_size > 1) & (np.maximum(a, b) > 0), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0)
 
 
@@ -169,12 +183,15 @@ def dbscan(points, ids, eps: float, min_samples: int) -> tuple[np.ndarray, np.nd
 
 
 def spanning_tree_heights(points) -> np.ndarray:
-    gaps, heights = distances(points, points), []
-    reach, outside = gaps[0].copy(), np.arange(1, len(points))
+    gaps = distances(points, points)
+    heights = []
+    reach = gaps[0].copy()
+    outside = np.arange(1, len(points))
     while len(outside):
         joined = outside[reach[outside].argmin()]
         heights.append(reach[joined])
-        reach, outside = np.minimum(reach, gaps[joined]), outside[outside != joined]
+        reach = np.minimum(reach, gaps[joined])
+        outside = outside[outside != joined]
     return np.sort(heights)
 
 
@@ -184,12 +201,16 @@ def impurity(counts) -> Fraction:
     return size - Fraction(sum(int(count) ** 2 for count in counts), size)
 
 
-def gini_tree(points, labels, max_depth=math.inf, min_leaf=1, min_split=2, min_decrease=0.0, alpha=0.0) -> dict[str, tuple]:
+def gini_tree(
+    points, labels, max_depth=math.inf, min_leaf=1, min_split=2, min_decrease=0.0, alpha=0.0
+) -> dict[str, tuple]:
     """``{path: (counts, feature, threshold)}`` by trying every threshold of every feature."""
-    points, members = np.asarray(points, float), pd.get_dummies(np.asarray(labels)).to_numpy(int)
+    points = np.asarray(points, float)
+    members = pd.get_dummies(np.asarray(labels)).to_numpy(int)
 
     def grow(rows, path):
-        counts, options = members[rows].sum(axis=0), []
+        counts = members[rows].sum(axis=0)
+        options = []
         leaf = impurity(counts) / len(points) + Fraction(str(alpha)), {path: (counts.tolist(), None, None)}
         for feature in range(points.shape[1]) if len(path) < max_depth and len(rows) >= min_split else ():
             levels = np.unique(points[rows, feature])
@@ -201,7 +222,8 @@ def gini_tree(points, labels, max_depth=math.inf, min_leaf=1, min_split=2, min_d
         if remaining >= impurity(counts) or (impurity(counts) - remaining) / len(points) < Fraction(str(min_decrease)):
             return leaf
         goes_left = points[rows, feature] <= threshold
-        (left_cost, left), (right_cost, right) = grow(rows[goes_left], path + "0"), grow(rows[~goes_left], path + "1")
+        left_cost, left = grow(rows[goes_left], path + "0")
+        right_cost, right = grow(rows[~goes_left], path + "1")
         split = left_cost + right_cost, {path: (counts.tolist(), feature, threshold)} | left | right
         return split if split[0] < leaf[0] else leaf
 
@@ -225,23 +247,28 @@ def viterbi(symbols, initial, transition, emission) -> tuple[list[int], float]:
     forward = [initial + emission[:, symbols[0]]]
     for symbol in symbols[1:]:
         forward.append((forward[-1][:, None] + transition).max(axis=0) + emission[:, symbol])
-    path, allowance, onward = [], 1e-8, 0.0
+    path = []
+    allowance = 1e-8
+    onward = 0.0
     for scores in reversed(forward):
         losses = (scores + onward).max() - (scores + onward)
         path.append(int(np.argmax(losses <= allowance)))
-        allowance, onward = allowance - losses[path[-1]], transition[:, path[-1]]
+        allowance = allowance - losses[path[-1]]
+        onward = transition[:, path[-1]]
     return path[::-1], forward[-1].max()
 
 
 def long_run_shares(moves: np.ndarray) -> np.ndarray:
     """The uniform start projected onto the chain's fixed points, along all that dies out or oscillates."""
     left, strengths, right = np.linalg.svd(np.eye(len(moves)) - moves)
-    stationary, absorbed = left[:, strengths < 1e-10].T, right[strengths < 1e-10].T
+    stationary = left[:, strengths < 1e-10].T
+    absorbed = right[strengths < 1e-10].T
     return (absorbed @ np.linalg.solve(stationary @ absorbed, stationary)).mean(axis=0)
 
 
 def kraskov(x, y, k: int = 3) -> float:
-    gaps_x, gaps_y = np.abs(x[:, None] - x), np.abs(y[:, None] - y)
+    gaps_x = np.abs(x[:, None] - x)
+    gaps_y = np.abs(y[:, None] - y)
     radii = np.sort(np.maximum(gaps_x, gaps_y), axis=1)[:, k : k + 1]
     harmonic = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, len(x)))])
     marginals = harmonic[(gaps_x < radii).sum(axis=1)] + harmonic[(gaps_y < radii).sum(axis=1)]
@@ -257,7 +284,8 @@ def chained_linear(values: np.ndarray, sweeps: int) -> np.ndarray:
     missing = np.isnan(values)
     current = np.where(missing, np.nanmedian(values, axis=0), values)
     for target in list(range(values.shape[1])) * sweeps:
-        others, gaps = np.delete(current, target, axis=1), missing[:, target]
+        others = np.delete(current, target, axis=1)
+        gaps = missing[:, target]
         slopes, intercept = least_squares(others[~gaps], current[~gaps, target])
         current[gaps, target] = others[gaps] @ slopes + intercept
     return current

@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 
 from tabmine.queries import tables
 
-NOTES = ["Infection", " NO INFECTION ", "no  infection", "signs of reinfection", "no infection seen", "dressing changed", None]
+NOTES = [
+    "Infection",
+    " NO INFECTION ",
+    "no  infection",
+    "signs of reinfection",
+    "no infection seen",
+    "dressing changed",
+    None,
+]
 EXAM_HEADER = ",".join(tables.EXAM_LAYOUT.columns)
 EXAM_BODIES = [
     f"{EXAM_HEADER}\n1,2,120,70,20,0,30.5,0.5,31,1\n2,,1e2, 66 ,x,NaN,-.5,1e999,40,2\n\n1,2,3\n{EXAM_HEADER}\n",
@@ -38,7 +46,9 @@ class _Maker:
     def patients(self, count=450):
         outcome = self.random.random(count) < 0.35
         columns = self._measures(outcome) | {"outcome": outcome}
-        fixed = {"cohort": np.where(self.random.random(count) < 0.75, "train", "test"), "examined_at": self._times(count)}
+        fixed = {
+            "cohort": np.where(self.random.random(count) < 0.75, "train", "test"), "examined_at": self._times(count)
+        }
         return self._table("patient_no", fixed, columns, hot=tables.PATIENT_MEASURES)
 
     def screenings(self, count=500):
@@ -49,7 +59,8 @@ class _Maker:
         return self._with_copies(self._table("screening_id", {"taken_at": self._times(count)}, columns))
 
     def policies(self, count=300):
-        smoker, age = self.random.random(count) < 0.3, self.random.integers(18, 70, count)
+        smoker = self.random.random(count) < 0.3
+        age = self.random.integers(18, 70, count)
         bmi = self.random.normal(29, 4, count).round(2).astype(str).astype(object)
         bmi[:9] = [" 31.5 ", "", "n/a", "27,5", "3.1E+01", "-28", "2950", "NaN", "1e999"]
         columns = {"age": age, "gender": self.random.integers(0, 2, count), "bmi": bmi, "children": np.full(count, 2)}
@@ -58,58 +69,106 @@ class _Maker:
 
     def foods(self, count=240):
         families = self.random.uniform(5, 60, (4, 7))[self.random.integers(0, 4, count)]
-        values = (families + self.random.normal(0, 1.5, (count, 7)) * np.where(np.arange(count) % 15, 1, 4)[:, None]).round(1)
+        values = (
+            families + self.random.normal(0, 1.5, (count, 7)) * np.where(np.arange(count) % 15, 1, 4)[:, None]
+        ).round(1)
         values[5:7, 0] *= 20
         makers = self._skewed(["Acme", "acme", "Acme ", "Müller & 'Söhne'", "a.b`c"], count)
-        columns = {"food_name": np.arange(count).astype(str), "manufacturer": makers} | dict(zip(tables.NUTRIENTS, values.T))
+        columns = {"food_name": np.arange(count).astype(str), "manufacturer": makers} | dict(
+            zip(tables.NUTRIENTS, values.T)
+        )
         return self._table("food_id", {}, columns, hot=tables.NUTRIENTS)
 
     def shoppers(self, count=300):
         kinds = self.random.integers(0, 4, count)
-        values = np.array([(25, 30, 80), (35, 95, 85), (55, 90, 15), (62, 40, 40)])[kinds] + self.random.integers(-6, 7, (count, 3))
-        campaign = np.array(["spring", "gala", "none", "coupon"], object)[np.where(self.random.random(count) < 0.8, kinds, 0)]
+        values = np.array(
+            [(25, 30, 80), (35, 95, 85), (55, 90, 15), (62, 40, 40)]
+        )[kinds] + self.random.integers(-6, 7, (count, 3))
+        campaign = np.array(
+            ["spring", "gala", "none", "coupon"], object
+        )[np.where(self.random.random(count) < 0.8, kinds, 0)]
         campaign[-1] = "single"
-        return self._table("shopper_id", {}, {"campaign": campaign} | dict(zip(tables.SHOPPER_TRAITS, values.T)), hot=tables.SHOPPER_TRAITS)
+        return self._table(
+            "shopper_id",
+            {},
+            {"campaign": campaign} | dict(zip(tables.SHOPPER_TRAITS, values.T)),
+            hot=tables.SHOPPER_TRAITS,
+        )
 
     def houses(self, count=300):
-        living, bedrooms = self.random.integers(400, 4_000, count), self.random.integers(1, 6, count)
+        living = self.random.integers(400, 4_000, count)
+        bedrooms = self.random.integers(1, 6, count)
         price = living**0.9 * self.random.lognormal(6, 0.2, count)
-        price[:2], living[2] = (0, -1), 0
+        price[:2] = (0, -1)
+        living[2] = 0
         columns = {"area_id": self._skewed(np.arange(60), count), "price": price, "sqft_living": living}
-        columns |= {"sqft_lot": self.random.integers(500, 90_000, count), "bedrooms": bedrooms, "bathrooms": bedrooms / 2}
-        columns |= {"floors": np.ones(count), "grade": self.random.integers(3, 13, count), "yr_built": self.random.integers(1900, 2020, count)}
+        columns |= {
+            "sqft_lot": self.random.integers(500, 90_000, count), "bedrooms": bedrooms, "bathrooms": bedrooms / 2
+        }
+        columns |= {
+            "floors": np.ones(count),
+            "grade": self.random.integers(3, 13, count),
+            "yr_built": self.random.integers(1900, 2020, count),
+        }
         table = self._table("house_id", {}, columns)
         return self._with_copies(table.set_column(0, "house_id", pa.array(np.arange(count) % 280)))
 
     def districts(self, count=200):
         status = self.random.choice([1, 2, 3], count, p=[0.2, 0.5, 0.3])
-        values = self.random.lognormal(status[:, None] * self.random.normal(0, 0.4, 12), 0.5) * 10.0 ** self.random.integers(-1, 10, 12)
+        values = self.random.lognormal(
+            status[:, None] * self.random.normal(0, 0.4, 12), 0.5
+        ) * 10.0 ** self.random.integers(-1, 10, 12)
         values[3, 3] *= -1
-        columns = {"district_name": np.full(count, "Vale")} | dict(zip(tables.INDICATORS, values.T)) | {"development_status": status}
+        columns = {
+            "district_name": np.full(count, "Vale")
+        } | dict(zip(tables.INDICATORS, values.T)) | {"development_status": status}
         return self._table("district_id", {}, columns, hot=tables.INDICATORS)
 
     def flight_surveys(self, count=600):
-        satisfied, times = self.random.random(count) < 0.4, self._times(count)
-        columns = {name: self._skewed(["Plain", "plain", " Padded", "It's"], count) for name in tables.FLIGHT_CATEGORIES}
+        satisfied = self.random.random(count) < 0.4
+        times = self._times(count)
+        columns = {
+            name: self._skewed(["Plain", "plain", " Padded", "It's"], count) for name in tables.FLIGHT_CATEGORIES
+        }
         columns["travel_class"][times > np.datetime64("2025-10-01")] = "New"
-        columns |= {"age": self.random.integers(10, 80, count), "flight_distance": self.random.integers(100, 3_000, count)}
+        columns |= {
+            "age": self.random.integers(10, 80, count), "flight_distance": self.random.integers(100, 3_000, count)
+        }
         columns |= {name: self.random.integers(1, 4, count) + 2 * satisfied for name in tables.FLIGHT_RATINGS}
-        columns |= {name: self.random.exponential(12, count).astype(int) for name in ("departure_delay", "arrival_delay")}
-        remarks = ["", "null", ' a, "b" \\', "two\nlines", "two\r\nlines", "lone\rreturn", "#1 座位 🙂", '""', "x" * 9_000, "\\N", " "]
+        columns |= {
+            name: self.random.exponential(12, count).astype(int) for name in ("departure_delay", "arrival_delay")
+        }
+        remarks = [
+            "",
+            "null",
+            ' a, "b" \\',
+            "two\nlines",
+            "two\r\nlines",
+            "lone\rreturn",
+            "#1 座位 🙂",
+            '""',
+            "x" * 9_000,
+            "\\N",
+            " ",
+        ]
         columns |= {"remark": self.random.choice(remarks, count), "satisfied": satisfied}
         return self._with_copies(self._table("survey_id", {"submitted_at": times}, columns))
 
     def isolates(self, count=700):
         resistant = self.random.random((count, 7)) < [0.5, 0.3, 0.25, 0.2, 0.15, 0.1, 0.1]
         drugs = np.repeat(resistant, 2, axis=1) ^ (self.random.random((count, 14)) < 0.01)
-        columns = {"age": self.random.integers(0, 31, count), "gram_id": self._skewed(["Negative", "Positive", " negative"], count)}
+        columns = {
+            "age": self.random.integers(0, 31, count),
+            "gram_id": self._skewed(["Negative", "Positive", " negative"], count),
+        }
         columns |= {"decade": self._skewed(["2010-2020", "2000-2010"], count)} | dict(zip(tables.DRUGS, drugs.T))
         columns["not_mdr"] = drugs.sum(axis=1) < 4
         fixed = {"clinic_id": self._skewed(np.arange(1, 40), count), "reported_at": self._times(count)}
         return self._with_copies(self._table("isolate_id", fixed, columns), share=0.03)
 
     def wound_checks(self, count=900):
-        case, checked = self._skewed(np.arange(120), count), self._times(count).astype("datetime64[D]").astype("datetime64[us]")
+        case = self._skewed(np.arange(120), count)
+        checked = self._times(count).astype("datetime64[D]").astype("datetime64[us]")
         received = checked + self.random.exponential(4e9, count).astype("timedelta64[us]") - np.timedelta64(5, "m")
         fixed = {"clinic_id": case % 9 + 1, "case_id": case, "checked_at": checked, "received_at": received}
         return self._with_copies(self._table("check_id", fixed, {"note": self.random.choice(NOTES, count)}))
@@ -117,27 +176,43 @@ class _Maker:
     def clinic_models(self):
         rows = [(1, "transition", "a", "b", 1.0), (1, "transition", "b", "a", 1.0), (2, "initial", "only", None, 3.0)]
         rows += [(3, "transition", "start", target, 0.5) for target in ("Trap", "trap", "trap", "loop")]
-        rows += [(3, "transition", "loop", "back", 2.0), (3, "transition", "back", "loop", 0.1), (3, "emission", "back", "Fever", 1.0)]
+        rows += [
+            (3, "transition", "loop", "back", 2.0),
+            (3, "transition", "back", "loop", 0.1),
+            (3, "emission", "back", "Fever", 1.0),
+        ]
         rows += [(4, "transition", "a", "b", weight) for weight in (0.0, -1.0, None, float("nan"), float("inf"))]
         for clinic in range(5, 9):
             states = [f"s{number}" for number in range(2 * clinic - 8)]
             rows += [(clinic, "initial", state, None, self.random.random()) for state in states if clinic % 2]
             for kind, targets in (("transition", [*states, None]), ("emission", ["Infection", "No Infection"])):
-                rows += [(clinic, kind, state, target, round(self.random.random(), 1)) for state in states for target in targets]
+                rows += [
+                    (clinic, kind, state, target, round(self.random.random(), 1))
+                    for state in states
+                    for target in targets
+                ]
         return pa.table(list(zip(*rows)), names=["clinic_id", "entry_kind", "state_name", "leads_to", "weight"])
 
     def exam_files(self):
         bodies = EXAM_BODIES * 2
         times = self._times(len(bodies)).astype("datetime64[Y]").astype("datetime64[us]")
-        return self._table("file_id", {"file_name": np.full(len(bodies), "exams.csv"), "delivered_at": times, "body": np.array(bodies)}, {})
+        return self._table(
+            "file_id",
+            {"file_name": np.full(len(bodies), "exams.csv"), "delivered_at": times, "body": np.array(bodies)},
+            {},
+        )
 
     def embeddings(self, count=40):
         vectors = self.random.normal(3, 1, (count, 64)).tolist()
-        vectors[0], vectors[1], vectors[2][5], vectors[3][6], vectors[4] = None, vectors[1][:10], None, float("nan"), vectors[5]
+        vectors[0], vectors[1], vectors[2][5], vectors[3][6], vectors[4] = (
+            None, vectors[1][:10], None, float("nan"), vectors[5]
+        )
         return pa.table({"vec_id": np.arange(count), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
 
     def part(self, count=40):
-        return self._table("p_partkey", {}, {"p_brand": self.random.choice([f"Brand#{number}" for number in range(6)], count)})
+        return self._table(
+            "p_partkey", {}, {"p_brand": self.random.choice([f"Brand#{number}" for number in range(6)], count)}
+        )
 
     def lineitem(self, count=1_500):
         parts = pa.array(self.random.integers(1, 140, count), mask=self.random.random(count) < 0.02)
@@ -148,11 +223,18 @@ class _Maker:
             return self.random.normal(center + shift * ill, spread)
 
         values = [around(3, 1, 1.5), around(100, 40, 15), around(70, 5, 9), around(25, 4, 7), around(80, 40, 30)]
-        values = [*(value.astype(int) for value in values), around(29, 6, 4).round(1), around(0.4, 0.1, 0.1).round(3), around(32, 10, 6).astype(int)]
+        values = [
+            *(value.astype(int) for value in values),
+            around(29, 6, 4).round(1),
+            around(0.4, 0.1, 0.1).round(3),
+            around(32, 10, 6).astype(int),
+        ]
         return dict(zip(tables.PATIENT_MEASURES, values))
 
     def _times(self, count: int) -> np.ndarray:
-        return np.datetime64("2024-01-01", "us") + self.random.integers(0, 730 * 86_400 * 10**6, count).astype("timedelta64[us]")
+        return np.datetime64("2024-01-01", "us") + self.random.integers(
+            0, 730 * 86_400 * 10**6, count
+        ).astype("timedelta64[us]")
 
     def _skewed(self, values, count: int) -> np.ndarray:
         return np.where(self.random.random(count) < 1 / 3, values[0], self.random.choice(values, count))
@@ -161,7 +243,10 @@ class _Maker:
         """Ascending keys with gaps, the ``fixed`` columns as given, and the others with some cells spoiled."""
         count = len(next(iter((fixed | spoiled).values())))
         columns = {key: 3 * np.arange(count) + 1}
-        columns |= {name: pd.to_datetime(values, utc=True) if values.dtype.kind == "M" else values for name, values in fixed.items()}
+        columns |= {
+            name: pd.to_datetime(values, utc=True) if values.dtype.kind == "M" else values
+            for name, values in fixed.items()
+        }
         for name, values in spoiled.items():
             if name in hot:
                 values[10::3] = values[10]

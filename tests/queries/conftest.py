@@ -24,7 +24,9 @@ def default_tables():
 @pytest.fixture
 def data_dir(request, default_tables):
     chosen = request.config.getoption("--tables") or default_tables
-    return request.getfixturevalue("made_up_folder") if chosen == "made-up" else Path(os.environ["TEST_DATA_DIR"]) / chosen
+    return (
+        request.getfixturevalue("made_up_folder") if chosen == "made-up" else Path(os.environ["TEST_DATA_DIR"]) / chosen
+    )
 
 
 @pytest.fixture

@@ -24,7 +24,8 @@ def shares(weights: np.ndarray) -> np.ndarray:
 def weight_matrix(entries: pd.DataFrame, kind: str, states: list, targets: list) -> np.ndarray:
     weights = np.zeros((len(states), len(targets) + 1))
     for entry in entries[entries.entry_kind == kind].itertuples():
-        weights[states.index(entry.state_name), targets.index(entry.leads_to) if entry.leads_to in targets else -1] += entry.weight
+        target = targets.index(entry.leads_to) if entry.leads_to in targets else -1
+        weights[states.index(entry.state_name), target] += entry.weight
     return weights
 
 
@@ -49,7 +50,9 @@ def test_decode_resistance_paths(run, table, observations):
     found = run(chains.decode_resistance_paths, "case_id")
     for row, (case, checks) in zip(found.itertuples(), observations.groupby("case_id"), strict=True):
         path, score = brute_force.viterbi(list(checks.symbol), *model)
-        assert (row.case_id, row.observations, list(row.path)) == (case, len(path), [RESISTANCE_STATES[state] for state in path])
+        assert (row.case_id, row.observations, list(row.path)) == (
+            case, len(path), [RESISTANCE_STATES[state] for state in path]
+        )
         assert_close(row.log_probability, score)
 
 
@@ -62,7 +65,9 @@ def test_decode_case_conditions(run, table, observations):
         transition = shares(weight_matrix(own, "transition", states, states))[:, :-1]
         emission = shares(weight_matrix(own, "emission", states, ["No Infection", "Infection"]))
         for case, checks in observations[observations.clinic_id == clinic].groupby("case_id"):
-            path, score = brute_force.viterbi(list(checks.symbol), shares(initial + (not initial.any())), transition, emission)
+            path, score = brute_force.viterbi(
+                list(checks.symbol), shares(initial + (not initial.any())), transition, emission
+            )
             steps = enumerate(zip(checks.check_id, path), start=1)
             expected += [(check, clinic, case, step, states[state], score) for step, (check, state) in steps]
     found = run(chains.decode_case_conditions, "clinic_id", "case_id", "step")
@@ -73,6 +78,8 @@ def test_decode_case_conditions(run, table, observations):
 def test_stream_case_condition(run, observations):
     found = run(streams.stream_case_condition, "case_id")
     for row, (case, checks) in zip(found.itertuples(index=False), observations.groupby("case_id"), strict=True):
-        path, score = brute_force.viterbi(list(checks.symbol), [0.5, 0.5], [[0.5, 0.5], [0.3, 0.7]], [[0.2, 0.8], [0.6, 0.4]])
+        path, score = brute_force.viterbi(
+            list(checks.symbol), [0.5, 0.5], [[0.5, 0.5], [0.3, 0.7]], [[0.2, 0.8], [0.6, 0.4]]
+        )
         assert row[:-1] == (case, len(checks), checks.checked_at.max(), ["Low", "High"][path[-1]])
         assert_close(row.log_probability, score)

@@ -27,7 +27,8 @@ def test_nearest_neighbors(run, table):
 
 def test_approximate_neighbors_are_mostly_the_true_ones(run, table):
     districts = table("districts", INDICATORS)
-    points, found = z_scores(districts[INDICATORS]), run(neighbors.approx_nearest_neighbors, "district_id", "neighbor_rank")
+    points = z_scores(districts[INDICATORS])
+    found = run(neighbors.approx_nearest_neighbors, "district_id", "neighbor_rank")
     own, other = (np.searchsorted(districts.district_id, found[name]) for name in ("district_id", "neighbor_id"))
     assert list(own) == list(np.repeat(range(len(points)), 9))
     assert (own != other).all() and not found.duplicated(["district_id", "neighbor_id"]).any()
@@ -56,7 +57,8 @@ def test_knn_weighted_scores(run, table):
 def test_nearest_patient_holdout(run, table):
     patients = table("patients", [*PATIENT_MEASURES, "outcome"])
     held_out = brute_force.is_held_out(patients, "patient_no", 4)
-    train, test = patients[~held_out], patients[held_out]
+    train = patients[~held_out]
+    test = patients[held_out]
     closest = train.iloc[brute_force.nearest(test[PATIENT_MEASURES], train[PATIENT_MEASURES], 1)[0].ravel()]
     share = np.full(len(test), (closest.outcome.to_numpy() == test.outcome).mean())
     expected = np.column_stack([test.patient_no, test.outcome, closest.patient_no, closest.outcome, share])
@@ -65,13 +67,17 @@ def test_nearest_patient_holdout(run, table):
 
 def test_fill_pressure_then_classify(run, table):
     train, test = cohorts(table("patients"))
-    middles, known = train[COHORT_MEASURES].median(), train.dropna(subset="blood_pressure")
+    middles = train[COHORT_MEASURES].median()
+    known = train.dropna(subset="blood_pressure")
     slopes, intercept = brute_force.least_squares(known[COHORT_MEASURES].fillna(middles), known.blood_pressure)
     test = test.assign(blood_pressure=test[COHORT_MEASURES].fillna(middles) @ slopes + intercept)
-    train, test = train.dropna(subset="outcome"), test.dropna(subset="outcome")
+    train = train.dropna(subset="outcome")
+    test = test.dropna(subset="outcome")
     train, test = (rows.fillna(train[PATIENT_MEASURES].median()) for rows in (train, test))
     points = scaled(test, train, PATIENT_MEASURES)
-    correct = np.array([(brute_force.knn_predict(*points, train.outcome, k) == test.outcome).sum() for k in range(1, 20)])
+    correct = np.array(
+        [(brute_force.knn_predict(*points, train.outcome, k) == test.outcome).sum() for k in range(1, 20)]
+    )
     expected = [range(1, 20), [len(test)] * 19, correct, correct / len(test), np.arange(19) == correct.argmax()]
     assert_close(run(neighbors.fill_pressure_then_classify, "k"), np.column_stack(expected))
 
@@ -79,7 +85,8 @@ def test_fill_pressure_then_classify(run, table):
 def test_grid_search_knn(run, table):
     train, test = cohorts(table("patients", [*COHORT_MEASURES, "outcome"]))
     folds = brute_force.shuffle_rank(train, "patient_no", within="outcome") % 5
-    found, means = run(neighbors.grid_search_knn).set_index(["k", "weights"]), {}
+    found = run(neighbors.grid_search_knn).set_index(["k", "weights"])
+    means = {}
     for setting in ((k, weights) for k in (3, 5, 7) for weights in ("uniform", "distance")):
 
         def predict(queries, fitted, labels, setting=setting):
@@ -87,7 +94,9 @@ def test_grid_search_knn(run, table):
 
         scores = brute_force.fold_accuracies(train[COHORT_MEASURES], train.outcome, folds, predict)
         means[setting] = sum(scores) / 5
-        assert_close(found.loc[setting, ["mean_accuracy", "std_accuracy"]], [means[setting], np.array(scores, float).std()])
+        assert_close(
+            found.loc[setting, ["mean_accuracy", "std_accuracy"]], [means[setting], np.array(scores, float).std()]
+        )
     best = max(means, key=means.get)
     assert list(found.index[found.is_best]) == list(found.test_accuracy.dropna().index) == [best]
     predicted = brute_force.knn_predict(*scaled(test, train), train.outcome, *best)

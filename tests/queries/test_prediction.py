@@ -26,13 +26,17 @@ def test_house_price_regressions(run, table):
     houses = houses.assign(price=np.log(houses.price), sqft_living=np.log(houses.sqft_living))
     keys = houses[["house_id"]].drop_duplicates()
     held_out = houses.house_id.isin(keys.house_id[brute_force.is_held_out(keys, "house_id", 4)])
-    train, test, found = houses[~held_out], houses[held_out], run(prediction.house_price_regressions)
+    train = houses[~held_out]
+    test = houses[held_out]
+    found = run(prediction.house_price_regressions)
     for model, terms in (("simple", HOUSE_VALUES[1:2]), ("multiple", HOUSE_VALUES[1:])):
         slopes, intercept = brute_force.least_squares(train[terms], train.price)
         r2 = 1 - ((test[terms] @ slopes + intercept - test.price) ** 2).mean() / test.price.var(ddof=0)
         rows = found[found.model == model].set_index("term").drop(columns="model")
         assert len(rows) == len(terms) + 1
-        assert_close(rows.loc[["intercept", *terms]], [[value, len(train), len(test), r2] for value in (intercept, *slopes)])
+        assert_close(
+            rows.loc[["intercept", *terms]], [[value, len(train), len(test), r2] for value in (intercept, *slopes)]
+        )
 
 
 def test_cross_validate_bayes(run, table):
@@ -40,20 +44,29 @@ def test_cross_validate_bayes(run, table):
     folds = brute_force.shuffle_rank(districts, "district_id", within="development_status") % 5
 
     def predict(queries, train, labels):
-        queries, train = (np.where(np.isnan(points), np.nanmedian(train, axis=0), points) for points in (queries, train))
+        queries, train = (
+            np.where(np.isnan(points), np.nanmedian(train, axis=0), points) for points in (queries, train)
+        )
         return brute_force.gaussian_predict(z_scores(queries, train), z_scores(train), labels)
 
-    scores = np.array(brute_force.fold_accuracies(districts[INDICATORS], districts.development_status, folds, predict), float)
+    scores = np.array(
+        brute_force.fold_accuracies(districts[INDICATORS], districts.development_status, folds, predict), float
+    )
     sizes = np.bincount(folds)
     expected = [range(5), sizes, scores * sizes, scores, [scores.mean()] * 5, [scores.std()] * 5]
     assert_close(run(prediction.cross_validate_bayes, "fold"), np.column_stack(expected))
 
 
 def test_score_with_saved_model(run, table):
-    patients, screenings = table("patients", ["outcome"]), table("screenings").drop_duplicates("screening_id")
-    train, queries = (rows[SCREENING_MEASURES].fillna(patients[SCREENING_MEASURES].median()) for rows in (patients, screenings))
+    patients = table("patients", ["outcome"])
+    screenings = table("screenings").drop_duplicates("screening_id")
+    train, queries = (
+        rows[SCREENING_MEASURES].fillna(patients[SCREENING_MEASURES].median()) for rows in (patients, screenings)
+    )
     axes = brute_force.principal_axes(z_scores(train))[0][:, :3]
-    classes, posteriors = brute_force.gaussian_posteriors(z_scores(queries, train) @ axes, z_scores(train) @ axes, patients.outcome)
+    classes, posteriors = brute_force.gaussian_posteriors(
+        z_scores(queries, train) @ axes, z_scores(train) @ axes, patients.outcome
+    )
     expected = [screenings.screening_id, classes[posteriors.argmax(axis=1)], posteriors.max(axis=1)]
     assert_close(run(prediction.score_with_saved_model, "screening_id"), np.column_stack(expected))
 
@@ -66,7 +79,9 @@ def test_grow_gini_tree(run, table):
     for path, (counts, feature, threshold) in tree.items():
         node = nodes.loc[int("1" + path, 2)]
         assert node.feature == (None if feature is None else INDICATORS[feature])
-        assert_close(node.iloc[1:], [threshold, sum(counts), brute_force.impurity(counts) / sum(counts), np.argmax(counts) + 1])
+        assert_close(
+            node.iloc[1:], [threshold, sum(counts), brute_force.impurity(counts) / sum(counts), np.argmax(counts) + 1]
+        )
 
 
 def test_pruned_tree_rules(run, table):
@@ -85,17 +100,25 @@ def test_pruned_tree_rules(run, table):
     rules = run(prediction.pruned_tree_rules).set_index("rule")
     assert sorted(rules.index) == sorted(leaves)
     for rule, counts in leaves.items():
-        assert_close(rules.loc[rule], [np.argmax(counts), sum(counts), sum(counts) / len(answers), max(counts) / sum(counts)])
+        assert_close(
+            rules.loc[rule], [np.argmax(counts), sum(counts), sum(counts) / len(answers), max(counts) / sum(counts)]
+        )
 
 
 def test_tune_outcome_tree(run, table):
     patients = table("patients", [*RISK_MEASURES, "outcome"]).assign(subset="test")
     rest = patients[~brute_force.is_held_out(patients, "patient_no", 5, "outcome")]
-    patients.loc[rest.index, "subset"] = np.where(brute_force.is_held_out(rest, "patient_no", 8, "outcome"), "validation", "train")
+    patients.loc[rest.index, "subset"] = np.where(
+        brute_force.is_held_out(rest, "patient_no", 8, "outcome"), "validation", "train"
+    )
     train = patients[patients.subset == "train"]
-    trees = [brute_force.gini_tree(train[RISK_MEASURES], train.outcome, **setting) for setting in parameter_grid(TREE_GRID)]
+    trees = [
+        brute_force.gini_tree(train[RISK_MEASURES], train.outcome, **setting) for setting in parameter_grid(TREE_GRID)
+    ]
     predictions = [brute_force.tree_predict(tree, patients[RISK_MEASURES]) for tree in trees]
-    best = np.argmax([((predicted == patients.outcome) & (patients.subset == "validation")).sum() for predicted in predictions])
+    best = np.argmax(
+        [((predicted == patients.outcome) & (patients.subset == "validation")).sum() for predicted in predictions]
+    )
 
     found = run(prediction.tune_outcome_tree, "patient_no")
     assert list(found.subset) == list(patients.subset)
@@ -109,7 +132,9 @@ def test_tune_outcome_tree(run, table):
 def test_neural_satisfaction(run, table):
     answers = table("flight_surveys", [*FLIGHT_NUMBERS, "satisfied"]).drop_duplicates("survey_id")
     held_out = brute_force.is_held_out(answers, "survey_id", 5, "satisfied")
-    train, test, scored = answers[~held_out], answers[held_out], run(prediction.neural_satisfaction, "survey_id")
+    train = answers[~held_out]
+    test = answers[held_out]
+    scored = run(prediction.neural_satisfaction, "survey_id")
     assert list(scored.survey_id) == list(test.survey_id)
     assert scored.probability.between(0, 1).all() and list(scored.prediction) == list(scored.probability > 0.5)
     accuracy = (scored.prediction == scored.satisfied).mean()
@@ -117,20 +142,27 @@ def test_neural_satisfaction(run, table):
 
 
 def test_out_of_fold_probabilities(run, table):
-    patients, found = table("patients", [*RISK_MEASURES, "outcome"]), run(stacks.out_of_fold_probabilities, "patient_no")
+    patients = table("patients", [*RISK_MEASURES, "outcome"])
+    found = run(stacks.out_of_fold_probabilities, "patient_no")
     assert list(found.fold) == list(brute_force.shuffle_rank(patients, "patient_no", within="outcome") % 5)
     for fold in range(5):
-        held, train = found.fold == fold, patients[found.fold != fold]
-        data = z_scores(patients[held][RISK_MEASURES], train[RISK_MEASURES]), z_scores(train[RISK_MEASURES]), train.outcome
+        held = found.fold == fold
+        train = patients[found.fold != fold]
+        data = (
+            z_scores(patients[held][RISK_MEASURES], train[RISK_MEASURES]), z_scores(train[RISK_MEASURES]), train.outcome
+        )
         assert_close(found.bayes_probability[held], brute_force.gaussian_posteriors(*data)[1][:, 1])
         assert_close(found.knn_probability[held], brute_force.vote_shares(*data, 5)[1][:, 1])
 
 
 def test_stack_on_pseudo_labels(run, table):
-    screenings, found = table("screenings"), run(stacks.stack_on_pseudo_labels, "screening_id")
+    screenings = table("screenings")
+    found = run(stacks.stack_on_pseudo_labels, "screening_id")
     kept = screenings[brute_force.inside_fences(screenings[SCREENING_MEASURES]).all(axis=1)]
     assert list(found.screening_id) == list(kept.screening_id)
-    risks, labels, test = z_scores(kept[RISK_MEASURES]), found.pseudo_label, found.is_test
+    risks = z_scores(kept[RISK_MEASURES])
+    labels = found.pseudo_label
+    test = found.is_test
     means = brute_force.cluster_means(risks, labels)
     assert means[0, 0] < means[1, 0]
     assert (brute_force.distances(risks, means).argmin(axis=1) == labels).mean() >= 0.99
@@ -142,7 +174,8 @@ def test_stack_on_pseudo_labels(run, table):
 
 
 def test_stack_survey_satisfaction(run, table):
-    answers, found = table("flight_surveys"), run(stacks.stack_survey_satisfaction, "survey_id")
+    answers = table("flight_surveys")
+    found = run(stacks.stack_survey_satisfaction, "survey_id")
     kept = answers[brute_force.inside_fences(answers[FLIGHT_NUMBERS]).all(axis=1)].dropna(subset="satisfied")
     test = brute_force.is_held_out(kept, "survey_id", 5, "satisfied")
     assert list(found.survey_id) == list(kept.survey_id[test])

@@ -26,25 +26,32 @@ def assert_filled_and_scaled(cleaned: pd.DataFrame, gappy: pd.DataFrame):
 
 def test_clean_policies(run, table):
     policies = table("policies").drop(columns="policy_id")
-    is_number = policies.bmi.map(lambda text: bool(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or "")))
+    is_number = policies.bmi.map(
+        lambda text: bool(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or ""))
+    )
     bmi = policies.bmi.where(is_number).astype(float).replace(np.inf, np.nan)
     policies["bmi"] = bmi.where(brute_force.inside_fences(bmi))
     assert_filled_and_scaled(run(preparation.clean_policies, "policy_id"), policies)
 
 
 def test_clean_foods(run, table):
-    foods, cleaned = table("foods"), run(preparation.clean_foods, "food_id")
+    foods = table("foods")
+    cleaned = run(preparation.clean_foods, "food_id")
     edges = np.nanquantile(foods.protein, [0, 1 / 3, 2 / 3, 1])
     midpoints = ((edges[1:] + edges[:-1]) / 2)[np.searchsorted(edges[1:-1].round(9), foods.protein)]
     foods["protein"] = np.where(foods.protein.isna(), np.nan, midpoints)
     foods["calories"] = foods.calories.where(brute_force.inside_fences(foods.calories, "inverted_cdf"))
     assert_filled_and_scaled(cleaned, foods[NUTRIENTS])
-    assert list(cleaned.hot_column) == [None if maker is None else f"manufacturer_{maker}" for maker in foods.manufacturer]
+    assert list(cleaned.hot_column) == [
+        None if maker is None else f"manufacturer_{maker}" for maker in foods.manufacturer
+    ]
 
 
 def test_impute_by_regression(run, table):
-    patients, imputed = table("patients"), run(preparation.impute_by_regression, "patient_no")
-    train, test = patients.cohort == "train", patients.cohort == "test"
+    patients = table("patients")
+    imputed = run(preparation.impute_by_regression, "patient_no")
+    train = patients.cohort == "train"
+    test = patients.cohort == "test"
     predictors = patients[COHORT_MEASURES].fillna(patients[COHORT_MEASURES][train].median())
     known = train & patients.blood_pressure.notna()
     slopes, intercept = brute_force.least_squares(predictors[known], patients.blood_pressure[known])
@@ -53,7 +60,8 @@ def test_impute_by_regression(run, table):
 
 
 def test_impute_chained_linear(run, table):
-    measures, imputed = table("screenings")[SCREENING_MEASURES], run(preparation.impute_chained_linear, "screening_id")
+    measures = table("screenings")[SCREENING_MEASURES]
+    imputed = run(preparation.impute_chained_linear, "screening_id")
     assert_close(imputed[SCREENING_MEASURES], brute_force.chained_linear(measures.to_numpy(float), 10))
     assert_close(imputed.filled_cells, measures.isna().sum(axis=1))
 
@@ -66,7 +74,9 @@ def test_approximate_fences_are_close_in_rank_and_count_exactly(run, table):
         for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
             assert (values > estimate).sum() <= (1 - share + 0.001) * len(values) + 1
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        assert (row.lower_fence, row.upper_fence) == (
+            row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)
+        )
         assert row.outliers == (~values.between(row.lower_fence, row.upper_fence)).sum()
 
 

@@ -13,7 +13,9 @@ from tabmine import cli
 def people():
     random = np.random.default_rng(11)
     ill = random.random(160) < 0.4
-    measures = {"Glucose": random.normal(100 + 50 * ill, 12).round(), "Blood.Pressure": random.normal(70 + 9 * ill, 5).round()}
+    measures = {
+        "Glucose": random.normal(100 + 50 * ill, 12).round(), "Blood.Pressure": random.normal(70 + 9 * ill, 5).round()
+    }
     others = {"BMI": random.normal(28, 3, 160).round(1), "Home Town": random.choice(["Ash", "ash", "Elm"], 160)}
     return pd.DataFrame(measures | others | {"Outcome": ill.astype(int)})
 
@@ -26,7 +28,9 @@ def run(spark, tmp_path, monkeypatch):
         source.to_csv(tmp_path / "input.csv", index=False, encoding="utf-8-sig", lineterminator="\r\n")
         cli.main([job, "--source", str(tmp_path / "input.csv"), "--output", str(tmp_path / "out"), *options])
         folder = max((tmp_path / "out").iterdir())
-        written = {path.parent.name: pd.concat(map(pd.read_csv, path.parent.glob("*.csv"))) for path in folder.glob("*/*.csv")}
+        written = {
+            path.parent.name: pd.concat(map(pd.read_csv, path.parent.glob("*.csv"))) for path in folder.glob("*/*.csv")
+        }
         return json.loads((folder / "report.json").read_text()), written
 
     return run_job
@@ -37,7 +41,9 @@ def test_clean_table(run, people):
     report, written = run("clean-table", people, "--outlier-column", "bmi", "--sweeps", "2")
     cleaned = written["cleaned"]
     assert report["outlier_column"] == "BMI" and report["upper_fence"] < 40
-    assert list(cleaned) == ["Glucose", "Blood.Pressure", "BMI", "Outcome", "Home Town_Ash", "Home Town_Elm", "Home Town_ash"]
+    assert list(cleaned) == [
+        "Glucose", "Blood.Pressure", "BMI", "Outcome", "Home Town_Ash", "Home Town_Elm", "Home Town_ash"
+    ]
     assert len(cleaned.dropna()) == 160 and (cleaned.min() == 0).all() and (cleaned.max() == 1).all()
 
 

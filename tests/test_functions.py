@@ -13,7 +13,8 @@ from tabmine.functions.numeric import digamma, hashed_normal, log_transform, par
 from tabmine.operators import columns
 from tests.support import assert_close, rows_table, spark_table
 
-NAN, INF = math.nan, math.inf
+NAN = math.nan
+INF = math.inf
 
 
 def mapped(spark, function, values):
@@ -59,11 +60,17 @@ def test_the_first_matching_phrase_or_rule_wins(spark):
     assert mapped(spark, lambda x: map_observations(x, phrases), notes) == ["clear", "ill", "ill", None, None]
     with pytest.raises(SparkRuntimeException, match="matches no symbol: fine"):
         mapped(spark, lambda x: map_observations(x, phrases, strict=True), ["fine"])
-    assert mapped(spark, lambda x: label_by_rules({"big": "x > 5", "some": x > 0}, "none"), [9, 1, None]) == ["big", "some", "none"]
+    assert mapped(
+        spark, lambda x: label_by_rules({"big": "x > 5", "some": x > 0}, "none"), [9, 1, None]
+    ) == ["big", "some", "none"]
 
 
 def test_weeks_start_on_monday_in_utc(spark):
-    instants = [datetime(2025, 1, 5, 23, 59, 59, 999_999, UTC), datetime(2025, 1, 6, tzinfo=UTC), datetime(1969, 12, 28, 12, tzinfo=UTC)]
+    instants = [
+        datetime(2025, 1, 5, 23, 59, 59, 999_999, UTC),
+        datetime(2025, 1, 6, tzinfo=UTC),
+        datetime(1969, 12, 28, 12, tzinfo=UTC),
+    ]
     assert mapped(spark, utc_week_start, instants) == [date(2024, 12, 30), date(2025, 1, 6), date(1969, 12, 22)]
 
 
@@ -83,7 +90,9 @@ def test_align_columns_conforms_to_the_training_schema(spark):
 
 def test_coerce_numeric_blanks_or_rejects_junk(spark):
     table = spark_table(spark, text=["1", "junk", None], number=[2.0, NAN, INF])
-    assert list(map(tuple, columns.coerce_numeric(table, table.columns).collect())) == [(1, 2), (None, None), (None, None)]
+    assert list(map(tuple, columns.coerce_numeric(table, table.columns).collect())) == [
+        (1, 2), (None, None), (None, None)
+    ]
     with pytest.raises(SparkRuntimeException, match="text holds no int: junk"):
         columns.coerce_numeric(table, ["text"], "int", strict=True).collect()
 

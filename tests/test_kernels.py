@@ -25,9 +25,12 @@ def tied_points(random, count, dimensions):
 @thoroughly
 @given(generators, st.integers(1, 700), st.integers(1, 6), st.integers(1, 12), st.sampled_from([1, 2, 5, 1_000]))
 def test_nearest_points_with_another_tag(random, count, dimensions, k, tag_count):
-    points, tags = tied_points(random, count, dimensions), random.integers(0, tag_count, count)
+    points = tied_points(random, count, dimensions)
+    tags = random.integers(0, tag_count, count)
     kept = needed_copies(points, np.arange(count), tags, k)
-    queries, rows, gaps = PointIndex(points[kept], kept, tags[kept]).nearest(points, tags, np.full(count, np.inf), k)
+    queries, rows, gaps = PointIndex(points[kept], kept, tags[kept], leaf_rows=40).nearest(
+        points, tags, np.full(count, np.inf), k
+    )
     expected, expected_gaps = brute_force.nearest(points, points, k, tags[:, None] == tags)
     allowed = np.isfinite(expected_gaps)
     assert list(queries) == list(np.nonzero(allowed)[0])
@@ -38,8 +41,9 @@ def test_nearest_points_with_another_tag(random, count, dimensions, k, tag_count
 @thoroughly
 @given(generators, st.integers(5, 500))
 def test_the_max_norm_resolves_tiny_noise(random, count):
-    points, ids = random.integers(0, 3, (count, 2)) + random.normal(0, 1e-10, (count, 2)), np.arange(count)
-    gaps = PointIndex(points, ids, ids, "chebyshev").nearest(points, ids, np.full(count, np.inf), 3)[2]
+    points = random.integers(0, 3, (count, 2)) + random.normal(0, 1e-10, (count, 2))
+    ids = np.arange(count)
+    gaps = PointIndex(points, ids, ids, "chebyshev", leaf_rows=40).nearest(points, ids, np.full(count, np.inf), 3)[2]
     assert list(gaps) == list(np.sort(np.abs(points[:, None] - points).max(axis=2), axis=1)[:, 1:4].ravel())
 
 
@@ -59,7 +63,8 @@ def test_no_cut_inside_a_range_beats_its_ceiling(random, classes, min_leaf):
     labels = np.sort(random.integers(0, classes, 60))[np.argsort(np.arange(60) + random.normal(0, 20, 60))]
     running = np.pad(np.eye(classes, dtype=int)[:, labels].cumsum(axis=1), [(0, 0), (1, 0)])
     start, end = np.sort(random.choice(61, 2, replace=False))
-    total, before = running[:, -1], running[:, [start]]
+    total = running[:, -1]
+    before = running[:, [start]]
     lefts = running[:, max(start + 1, min_leaf) : min(end, 61 - min_leaf)]
     ceiling = gini.purity_ceiling(before, running[:, [end]] - before, total, min_leaf)
     assert (gini.split_purity(lefts, total[:, None] - lefts) <= ceiling + 1e-9).all()
@@ -83,8 +88,10 @@ def test_paths_equal_the_best_of_all_paths(random, states):
 
 def test_the_network_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    inputs, targets = network.with_ones(random.normal(size=(30, 2)), float), np.eye(3)[:, random.integers(0, 3, 30)]
-    weights, uses = network.initial_weights(2, 4, 3, seed=1).astype(float)[None], random.random((1, 30)) < 0.7
+    inputs = network.with_ones(random.normal(size=(30, 2)), float)
+    targets = np.eye(3)[:, random.integers(0, 3, 30)]
+    weights = network.initial_weights(2, 4, 3, seed=1).astype(float)[None]
+    uses = random.random((1, 30)) < 0.7
     is_bias = np.concatenate([np.tile([0, 0, 1], 4), np.tile([0, 0, 0, 0, 1], 3)])
 
     def loss(at):

@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from tabmine.operators import decoding, markov
+from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
+from tabmine.operators.hidden_models import single_model
 from tests import brute_force
 from tests.support import assert_close, frame, rows_table, spark_table
 
@@ -11,13 +13,22 @@ WEATHER = np.array([[0.2, 0.6, 0.2], [0.3, 0, 0.7], [0.5, 0, 0.5]])
 @pytest.fixture
 def chains(spark):
     moves = [("weather", str(a), str(b), 10 * chance) for (a, b), chance in np.ndenumerate(WEATHER)]
-    moves += [("periodic", "a", "b", 1.0), ("periodic", "b", "a", 2.0), ("slow leak", "a", "a", 1.0), ("slow leak", "a", "end", 1e-30)]
-    return markov.normalize_moves(rows_table(spark, "chain string, from_state string, to_state string, weight double", *moves), ["chain"])
+    moves += [
+        ("periodic", "a", "b", 1.0),
+        ("periodic", "b", "a", 2.0),
+        ("slow leak", "a", "a", 1.0),
+        ("slow leak", "a", "end", 1e-30),
+    ]
+    return markov.normalize_moves(
+        rows_table(spark, "chain string, from_state string, to_state string, weight double", *moves), ["chain"]
+    )
 
 
 @pytest.mark.parametrize("matrix_states", [3, 2], ids=["as-matrix", "by-joins"])
 def test_long_run_shares(chains, matrix_states):
-    found = frame(markov.stationary_distribution(chains, ["chain"], 1e-3, matrix_states=matrix_states), "chain", "state_name")
+    found = frame(
+        markov.stationary_distribution(chains, ["chain"], 1e-3, matrix_states=matrix_states), "chain", "state_name"
+    )
     assert_close(found.share, [0.5, 0.5, 0, 1, 25 / 71, 15 / 71, 31 / 71], 1e-9 if matrix_states == 3 else 1e-4)
 
 
@@ -30,16 +41,24 @@ def test_two_steps_ahead(chains, matrix_states):
 
 def test_a_cooccurrence_chain_and_its_stationary_shares(spark):
     patterns = {(0, 0, 1): 180, (0, 1, 0): 12, (0, 1, 1): 55, (1, 0, 0): 3, (1, 0, 1): 6, (1, 1, 0): 107}
-    table = rows_table(spark, "a int, b int, c int, lone int", *((*flags, None) for flags, count in patterns.items() for _ in range(count)))
-    chain = frame(markov.cooccurrence_chain(markov.cooccurrence_totals(table, table.columns), table.columns)).groupby("from_state")
+    table = rows_table(
+        spark,
+        "a int, b int, c int, lone int",
+        *((*flags, None) for flags, count in patterns.items() for _ in range(count)),
+    )
+    chain = frame(
+        cooccurrence_chain(cooccurrence_totals(table, table.columns), table.columns)
+    ).groupby("from_state")
     assert_close(chain.stationary_share.first(), np.array([113, 162, 61, 0]) / 336)
     assert_close(chain.probability.sum(), [1, 1, 1, 0])
 
 
 def test_a_short_sequence_by_hand(spark):
-    model = decoding.single_model(spark, ["wet", "dry"], [0.5, 0.5], [[0.5, 0.5], [0.3, 0.7]], [[0.8, 0.2], [0.4, 0.6]])
+    model = single_model(spark, ["wet", "dry"], [0.5, 0.5], [[0.5, 0.5], [0.3, 0.7]], [[0.8, 0.2], [0.4, 0.6]])
     events = spark_table(spark, case=[1] * 5, at=[3, 1, 2, 4, 5], symbol=["sad", "glad", "glad", "other", None])
-    [row] = decoding.per_sequence(decoding.decode_chunks(events, model, ["case"], ["at"], ["sad", "glad"]), ["case"]).collect()
+    [row] = decoding.per_sequence(
+        decoding.decode_chunks(events, model, ["case"], ["at"], ["sad", "glad"]), ["case"]
+    ).collect()
     assert (row.observations, row.path) == (3, ["dry"] * 3)
     assert_close(np.exp(row.log_probability), 0.03528)
 
@@ -47,11 +66,13 @@ def test_a_short_sequence_by_hand(spark):
 def test_long_sequences_decode_in_chunks_as_they_would_whole(spark):
     random = np.random.default_rng(1)
     # The first two states mirror each other, so paths tie all the way and across every seam.
-    model = np.full(3, 1 / 3), np.array([[0, 0.7, 0.3], [0.7, 0, 0.3], [0.2, 0.2, 0.6]]), np.array([[0.8, 0.2], [0.8, 0.2], [0.3, 0.7]])
+    model = np.full(3, 1 / 3), np.array([[0, 0.7, 0.3], [0.7, 0, 0.3], [0.2, 0.2, 0.6]]), np.array(
+        [[0.8, 0.2], [0.8, 0.2], [0.3, 0.7]]
+    )
     cases = random.permutation(np.repeat(range(4), [900, 61, 20, 1]))
     symbols = random.integers(0, 2, len(cases))
     events = spark_table(spark, case=cases, at=np.arange(len(cases)), symbol=symbols.astype(str))
-    models = decoding.single_model(spark, ["0", "1", "2"], *model)
+    models = single_model(spark, ["0", "1", "2"], *model)
     chunks = decoding.decode_chunks(events, models, ["case"], ["at"], ["0", "1"], max_whole_events=20).checkpoint()
     assert chunks.selectExpr("max(size(events))").first()[0] == 30
 

@@ -21,7 +21,8 @@ def points():
 
 
 def test_cells_find_the_same_neighbors_as_brute_force(spark, points, at_scale):
-    searches, folds = np.where(np.arange(1_502) < 1_495, np.arange(1_502) % 2, 2), np.arange(1_502) % 5
+    searches = np.where(np.arange(1_502) < 1_495, np.arange(1_502) % 2, 2)
+    folds = np.arange(1_502) % 5
     table, features = point_table(spark, [*points, [np.nan, 0, 0], [0, np.inf, 0]], search=searches, fold=folds)
     found = frame(knn_join(table, table, features, 7, key="id", value="fold", by="search", apart="fold"), "id")
     forbidden = ((searches[:, None] != searches) | (folds[:, None] == folds))[:-2, :-2]
@@ -32,7 +33,8 @@ def test_cells_find_the_same_neighbors_as_brute_force(spark, points, at_scale):
 
 
 def test_queries_far_from_all_training_rows_still_get_neighbors(spark, points, at_scale):
-    (queries, features), (train, _) = point_table(spark, points[:600] + 50), point_table(spark, points)
+    queries, features = point_table(spark, points[:600] + 50)
+    train, _ = point_table(spark, points)
     found = frame(knn_join(queries, train, features, 150, key="id"), "id")
     expected = brute_force.nearest(points[:600] + 50, points, 150)[0]
     assert [[neighbor["id"] for neighbor in neighbors] for neighbors in found.neighbors] == expected.tolist()
@@ -50,18 +52,24 @@ def test_cells_find_the_closest_pair_of_each_group(spark, points, at_scale):
 
 def test_an_empty_training_table_gives_no_neighbors(spark):
     table, features = point_table(spark, [[0.0], [1.0]])
-    assert [row.neighbors for row in knn_join(table, table.where("id < 0"), features, 3, key="id").collect()] == [[], []]
+    assert [
+        row.neighbors for row in knn_join(table, table.where("id < 0"), features, 3, key="id").collect()
+    ] == [[], []]
 
 
 def test_radius_join_misses_no_pair_in_a_crowded_cell(spark, points, at_scale):
     table, features = point_table(spark, points)
     first, second = np.nonzero(np.triu(brute_force.distances(points, points).round(9) <= 0.3))
-    assert_close(frame(radius_join(table, features, 0.3, "id"), "id_a", "id_b")[["id_a", "id_b"]], np.column_stack([first, second]))
+    assert_close(
+        frame(radius_join(table, features, 0.3, "id"), "id_a", "id_b")[["id_a", "id_b"]],
+        np.column_stack([first, second]),
+    )
 
 
 def test_contraction_finds_paths_and_stars(spark):
     ends = np.random.default_rng(0).permutation(300)
-    first, second = [*ends[:99], *[ends[100]] * 149, *ends[250::2]], [*ends[1:100], *ends[101:250], *ends[251::2]]
+    first = [*ends[:99], *[ends[100]] * 149, *ends[250::2]]
+    second = [*ends[1:100], *ends[101:250], *ends[251::2]]
     linked = np.zeros((300, 300), bool)
     linked[first, second] = linked[second, first] = True
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "2000"}):
@@ -82,5 +90,7 @@ def test_the_hierarchy_of_a_grid_has_no_cycle_and_can_be_cut(spark):
     table, features = point_table(spark, grid)
     merges = single_linkage(table, features, "id")
     assert list(frame(merges, "merge_no").height) == [0] + [1] * 21 + [3, 14]
-    assert list(frame(cut_hierarchy(table, merges, "id", height=1), "id").cluster) == [0] * 12 + [12] * 8 + [20] * 4 + [0]
+    assert list(
+        frame(cut_hierarchy(table, merges, "id", height=1), "id").cluster
+    ) == [0] * 12 + [12] * 8 + [20] * 4 + [0]
     assert list(frame(cut_hierarchy(table, merges, "id", clusters=2), "id").cluster) == [0] * 20 + [20] * 4 + [0]

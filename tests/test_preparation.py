@@ -43,7 +43,9 @@ def test_coinciding_bin_edges_fail_clearly(spark):
 
 def test_scaling_constant_and_blank_columns(spark):
     table = spark_table(spark, flat=[0.1, 0.1, 0.1, NAN], blank=[NAN] * 4, x=[1, 2, 3, None])
-    assert_close(fit_and_apply(StandardScaler(table.columns, ddof=1), table).T, [[0, 0, 0, None], [None] * 4, [-1, 0, 1, None]])
+    assert_close(
+        fit_and_apply(StandardScaler(table.columns, ddof=1), table).T, [[0, 0, 0, None], [None] * 4, [-1, 0, 1, None]]
+    )
     assert_close(fit_and_apply(MinMaxScaler(table.columns), table).T, [[None] * 4, [None] * 4, [0, 0.5, 1, None]])
 
 
@@ -92,7 +94,9 @@ def test_chained_regressions_equal_the_plain_loop(spark, width, sweeps):
 def test_matching_keeps_values_spread_and_relations(spark):
     random = np.random.default_rng(5)
     common = random.normal(size=4_000)
-    truth = np.column_stack([common + random.normal(size=4_000), 50 - 9 * common, common > 0.5, random.normal(size=4_000)])
+    truth = np.column_stack(
+        [common + random.normal(size=4_000), 50 - 9 * common, common > 0.5, random.normal(size=4_000)]
+    )
     gaps = random.random(truth.shape) < 0.25
     table, features = point_table(spark, np.where(gaps, NAN, truth))
     model = ChainedMatchingImputer(features, "id").fit(table)
@@ -113,7 +117,9 @@ def test_variance_threshold_is_strict(spark):
 def test_two_classes_have_one_discriminant_axis_whatever_the_units(spark):
     labels = np.arange(100) % 2
     points = np.random.default_rng(2).normal(size=(100, 2)) + labels[:, None] * [1, -2]
-    table, features = point_table(spark, np.column_stack([points * [1e11, 1e-3], points[:, 0], labels * 0]), label=labels)
+    table, features = point_table(
+        spark, np.column_stack([points * [1e11, 1e-3], points[:, 0], labels * 0]), label=labels
+    )
     scores = fit_and_apply(DiscriminantAxes(features, "label", 2), table)
     assert_close(scores[["ld1"]], (points - points.mean(axis=0)) @ brute_force.discriminant_axes(points, labels))
     assert scores.ld2.isna().all()
@@ -127,4 +133,6 @@ def test_a_saved_preparation_gives_the_same_rows(spark, tmp_path):
     stages += [EqualWidthBins("x0"), mixed_features(features, ["kind"]), PrincipalComponents("features", 2)]
     model = Pipeline(stages=[*stages, RegressionImputer("x1", ["pc1"])]).fit(table)
     model.save(str(tmp_path / "model"))
-    assert_same_rows(PipelineModel.load(str(tmp_path / "model")).transform(table).toArrow(), model.transform(table).toArrow())
+    assert_same_rows(
+        PipelineModel.load(str(tmp_path / "model")).transform(table).toArrow(), model.transform(table).toArrow()
+    )

@@ -42,9 +42,24 @@ def test_catalog_tables_and_missing_input(spark, tmp_path):
 
 def test_awkward_values_survive_an_export(spark, tmp_path):
     # Deliberately awkward text, made up for this test.
-    texts = ["#first", "text", ' "', "a\r\nb\n\r", "\r", "\\", '\\"', "null", "\t", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}x", None]
+    texts = [
+        "#first",
+        "text",
+        ' "',
+        "a\r\nb\n\r",
+        "\r",
+        "\\",
+        '\\"',
+        "null",
+        "\t",
+        "\x00",
+        "\N{ZERO WIDTH NO-BREAK SPACE}x",
+        None,
+    ]
     instant = datetime(2025, 4, 5, 13, 30, 0, 1, UTC)
-    table = spark_table(spark, text=texts, at=[instant] * 11 + [None], number=[0.1 + 0.2, float("inf")] * 5 + [-1e-300, None])
+    table = spark_table(
+        spark, text=texts, at=[instant] * 11 + [None], number=[0.1 + 0.2, float("inf")] * 5 + [-1e-300, None]
+    )
     export_csv(table, str(tmp_path))
     assert_same_rows(read_export(spark, str(tmp_path), table.schema).toArrow(), table.toArrow())
 
@@ -59,7 +74,9 @@ def test_only_a_finished_rerun_replaces_an_export(spark, tmp_path):
 
 def test_deliveries_are_loaded_and_the_rest_is_quarantined(spark, inbox, tmp_path):
     result = load_deliveries(spark, inbox, str(tmp_path / "out"), layout=EXAM_LAYOUT)
-    loaded = sorted(result.table.select("file_name", "patient_no", "glucose", "blood_pressure", "age", "outcome").collect(), key=str)
+    loaded = sorted(
+        result.table.select("file_name", "patient_no", "glucose", "blood_pressure", "age", "outcome").collect(), key=str
+    )
     assert [tuple(row)[1:] for row in loaded] == [
         (1, 120, 70, 31, 1),
         (2, 100, 66, 40, None),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabmine.models.scaling import StandardScalerModel
-from tabmine.operators.decoding import single_model
+from tabmine.operators.hidden_models import single_model
 from tabmine.plans.sequences import INFECTION_PHRASES
 from tabmine.queries.streams import DEFENCE_MODEL
 from tabmine.queries.tables import EXAM_LAYOUT
@@ -29,7 +29,8 @@ def rows(df):
 @pytest.fixture
 def deliver(spark, tmp_path):
     def run(start, *deliveries):
-        inbox, folder = tmp_path / "inbox", tmp_path / "job"
+        inbox = tmp_path / "inbox"
+        folder = tmp_path / "job"
         inbox.mkdir()
         for number, columns in enumerate(deliveries):
             pq.write_table(pa.table(columns), inbox / f"{number}.parquet")
@@ -88,12 +89,19 @@ def test_chains_ignore_resent_rows(deliver):
 def test_a_late_check_takes_its_place_in_the_sequence(spark, deliver, tmp_path):
     def start(stream, folder):
         model = single_model(spark, **DEFENCE_MODEL)
-        return jobs.keep_hidden_states(stream, model, INFECTION_PHRASES, folder, key="id", sequence="horse", time="at", text="note")
+        return jobs.keep_hidden_states(
+            stream, model, INFECTION_PHRASES, folder, key="id", sequence="horse", time="at", text="note"
+        )
 
     # The notes are made up for this test.
     table = deliver(
         start,
-        {"id": [1, 2, 3], "horse": [1, 1, 2], "at": [day(1), day(9), day(2)], "note": ["infection", "No infection", "infection"]},
+        {
+            "id": [1, 2, 3],
+            "horse": [1, 1, 2],
+            "at": [day(1), day(9), day(2)],
+            "note": ["infection", "No infection", "infection"],
+        },
         {"id": [2, 4], "horse": [1, 1], "at": [day(9), day(3)], "note": ["No infection", "Infection"]},
         {"id": [5], "horse": [1], "at": [day(20)], "note": ["asleep"]},
     )
@@ -112,7 +120,9 @@ def test_a_late_file_never_overwrites_a_newer_one(spark, deliver, tmp_path):
         {"at": [day(1), day(6)], "body": [header + "1,99,0\n3,50,1", header + "2,41,1"]},
     )
     assert rows(table.select("patient_no", "age", "outcome")) == [(1, None, 1), (2, 41, 1), (3, 50, 1)]
-    assert rows(StoredTable(spark, f"{tmp_path}/job/quarantine").read()) == [(day(5), 4, "broken", "wrong number of fields")]
+    assert rows(StoredTable(spark, f"{tmp_path}/job/quarantine").read()) == [
+        (day(5), 4, "broken", "wrong number of fields")
+    ]
 
 
 def test_snapshots_keep_the_current_rows_and_dead_attempts_are_ignored(spark, tmp_path):
