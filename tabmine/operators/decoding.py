@@ -8,6 +8,7 @@ The result is the same as that of decoding the sequence in one piece.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import groups, lists, matrix, ragged
-from tabmine.kernels.viterbi import best_paths, first_best
+from tabmine.kernels.viterbi import TIE_TOLERANCE, best_paths, first_best
+from tabmine.operators.columns import computed_once
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.ranking import with_rank
 from tabmine.operators.summaries import task_count
@@ -40,35 +42,16 @@ def decode_chunks(
 
     ``by`` is the part of the ``sequence`` key that picks a row of ``models``, and ``order`` must not tie within
     a sequence. Sequences without a model, and events whose symbol is not among ``symbols``, are left out.
-    Shape the result with ``per_event``, ``per_sequence`` or ``final_states``.
+    Shape the result with ``per_event`` or ``per_sequence``.
     """
-    keys = [sql.quoted(name) for name in sequence]
-    ordering = [sql.quoted(name) for name in order]
-    code = f"INT(array_position({sql.array(map(sql.literal, symbols))}, symbol)) - 1 AS code"
-    events = events.selectExpr(*keys, *ordering, code).where("code >= 0")
-    lengths = events.groupBy(*keys).agg(F.expr("count(*) AS observations"))
-    longest, total = lengths.selectExpr("coalesce(max(observations), 0)", "coalesce(sum(observations), 0)").first()
-
-    def gathered(rows: DataFrame, *chunk: str) -> DataFrame:
-        spread = rows.repartition(task_count(events.sparkSession, total), *keys, *chunk)
-        in_order = F.sort_array(F.collect_list(F.struct(*ordering, "code")))
-        return lookup_join(spread.groupBy(*keys, *chunk).agg(in_order.alias("events")), models, by)
-
-    def finished(chunks: DataFrame) -> DataFrame:
-        path = "transform(decoded.path, state -> states[state]) AS path"
-        return chunks.selectExpr(*keys, "observations", "first_step", "events", path, "log_probability")
-
-    if longest <= max_whole_events:
-        return finished(_decode_whole(gathered(events)))
-
-    marked = lookup_join(events, lengths.where(f"observations > {max_whole_events}"), sequence, "left")
-    short = gathered(marked.where("observations IS NULL"))
-    # A chunk and the list of a sequence's chunks both stay near the square root of the longest sequence.
-    chunk_events = max(math.isqrt(longest), max_whole_events // 16, 1)
-    ranked = with_rank(marked.where("observations IS NOT NULL"), order, sequence)
-    chunked = ranked.withColumn("first_step", F.expr(f"rank - rank % {chunk_events} + 1"))
-    chunks = checkpointed(gathered(chunked, "observations", "first_step"))
-    return finished(_decode_whole(short)).union(finished(_decode_in_pieces(chunks, sequence)))
+    whole, pieces = _gather(events, models, sequence, order, symbols, by, max_whole_events)
+    decoded = whole.withColumn("decoded", _viterbi("initial", "-1"))
+    parts = [decoded.withColumn("log_probability", F.array_max("decoded.scores"))]
+    if pieces is not None:
+        parts.append(_decode_in_pieces(checkpointed(pieces), sequence))
+    path = "transform(decoded.path, state -> states[state]) AS path"
+    columns = [*map(sql.quoted, sequence), "first_step", "events", path, "log_probability"]
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
 
 def per_event(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
@@ -86,18 +69,95 @@ def per_event(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
 def per_sequence(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
     """One row per sequence with its whole ``path``. Prefer ``per_event`` where a path may not fit in a row."""
     return chunks.groupBy(*map(sql.quoted, sequence)).agg(
-        F.max("observations").alias("observations"),
+        F.sum(F.size("path")).alias("observations"),
         F.expr("flatten(sort_array(collect_list(struct(first_step, path))).path) AS path"),
         F.max("log_probability").alias("log_probability"),
     )
 
 
-def final_states(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
-    """One row per sequence with the ordering columns and the ``state_name`` of its last event."""
-    last = chunks.where("first_step + size(events) > observations").withColumn("last", F.expr("element_at(events, -1)"))
-    return last.selectExpr(
-        *map(sql.quoted, sequence), "observations", "last.*", "element_at(path, -1) AS state_name", "log_probability"
-    ).drop("code")
+def summarize_spans(
+    events: DataFrame,
+    model: DataFrame,
+    span: Sequence[str],
+    order: Sequence[str],
+    symbols: Sequence[str],
+    max_whole_events: int = MAX_WHOLE_EVENTS,
+) -> DataFrame:
+    """Condense each span of a sequence, such as one week of it, to all that ``final_states`` needs.
+
+    That is its ``observations``, its ``last`` event, and per chunk a ``transfers`` matrix: the best score of
+    ending in each state, after each state that may precede the chunk and after none at all. An event that
+    arrives late then changes the summary of its own span only.
+    """
+    keys = [sql.quoted(name) for name in span]
+    whole, pieces = _gather(events, model, span, order, symbols, (), max_whole_events)
+    chunks = whole if pieces is None else whole.unionByName(pieces)
+    entered = chunks.withColumn("before", F.expr("explode(sequence(0, size(states)))"))
+    arrival = "slice(concat(transition, initial), before * size(states) + 1, size(states))"
+    scored = entered.withColumn("scores", _viterbi(arrival, "-1")["scores"])
+    return scored.groupBy(*keys).agg(
+        F.expr("sum(IF(before = 0, size(events), 0)) AS observations"),
+        F.expr("max(element_at(events, -1)) AS last"),
+        F.expr("sort_array(collect_list(struct(first_step, before, scores))).scores AS transfers"),
+    )
+
+
+def final_states(spans: DataFrame, states: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+    """From a sequence's ``summarize_spans``: its last event, and where and how likely its best path ends."""
+    chained = spans.groupBy(*map(sql.quoted, sequence)).agg(
+        F.sum("observations").alias("observations"),
+        F.max("last").alias("last"),
+        F.expr("flatten(sort_array(collect_list(struct(last, transfers))).transfers) AS transfers"),
+    )
+    rows_per_chunk = len(states) + 1
+    onward = sql.array(
+        f"array_max({sql.array(f'scores[{a}] + transfers[first_row + {a}][{b}]' for a in range(len(states)))})"
+        for b in range(len(states))
+    )
+    scores = f"""aggregate(sequence(0, size(transfers) - 1, {rows_per_chunk}), transfers[{len(states)}],
+                           (scores, first_row) -> IF(first_row = 0, scores, {onward}))"""
+    is_best = f"transform(scores, score -> score >= array_max(scores) - {TIE_TOLERANCE})"
+    ends = computed_once(chained, {"scores": scores}).selectExpr(
+        *map(sql.quoted, sequence),
+        "observations",
+        "last.*",
+        f"{sql.choice(states, f'array_position({is_best}, TRUE) - 1')} AS state_name",
+        "array_max(scores) AS log_probability",
+    )
+    return ends.drop("code")
+
+
+def _gather(
+    events: DataFrame,
+    models: DataFrame,
+    sequence: Sequence[str],
+    order: Sequence[str],
+    symbols: Sequence[str],
+    by: Sequence[str],
+    max_whole_events: int,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The short sequences, and the chunks of any long ones, each with its ``first_step``, ``events`` and model."""
+    keys = [sql.quoted(name) for name in sequence]
+    ordering = [sql.quoted(name) for name in order]
+    code = f"INT(array_position({sql.array(map(sql.literal, symbols))}, symbol)) - 1 AS code"
+    events = events.selectExpr(*keys, *ordering, code).where("code >= 0")
+    lengths = events.groupBy(*keys).agg(F.expr("count(*) AS length"))
+    longest, total = lengths.selectExpr("coalesce(max(length), 0)", "coalesce(sum(length), 0)").first()
+
+    def gathered(rows: DataFrame, *chunk: str) -> DataFrame:
+        spread = rows.repartition(task_count(events.sparkSession, total), *keys, *chunk)
+        in_order = F.sort_array(F.collect_list(F.struct(*ordering, "code")))
+        chunks = lookup_join(spread.groupBy(*keys, *chunk).agg(in_order.alias("events")), models, by)
+        return chunks if chunk else chunks.withColumn("first_step", F.expr("1L"))
+
+    if longest <= max_whole_events:
+        return gathered(events), None
+    marked = lookup_join(events, lengths.where(f"length > {max_whole_events}"), sequence, "left")
+    # A chunk and the list of a sequence's chunks both stay near the square root of the longest sequence.
+    chunk_events = max(math.isqrt(longest), max_whole_events // 16, 1)
+    ranked = with_rank(marked.where("length IS NOT NULL"), order, sequence)
+    chunked = ranked.withColumn("first_step", F.expr(f"rank - rank % {chunk_events} + 1"))
+    return gathered(marked.where("length IS NULL")), gathered(chunked, "first_step")
 
 
 def _viterbi(arrival: str, end: str) -> Column:
@@ -133,12 +193,6 @@ def _viterbi(arrival: str, end: str) -> Column:
     return function("events.code", F.expr(arrival), "transition", "emission", F.expr(end))
 
 
-def _decode_whole(sequences: DataFrame) -> DataFrame:
-    return sequences.withColumn("decoded", _viterbi("initial", "-1")).selectExpr(
-        "*", "BIGINT(size(events)) AS observations", "1L AS first_step", "array_max(decoded.scores) AS log_probability"
-    )
-
-
 def _decode_in_pieces(chunks: DataFrame, sequence: Sequence[str]) -> DataFrame:
     chunk_key = [*sequence, "first_step"]
     keys = [sql.quoted(name) for name in chunk_key]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabmine.functions import sql
 from tabmine.functions.labels import label_by_rules
 from tabmine.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal
+from tabmine.operators.columns import computed_once
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.summaries import local_table
 from tabmine.session import checkpointed
@@ -76,13 +77,15 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     A rejected file keeps its header line, so that it shows up even if it has no other line.
     """
+    cells = _expected_cells(layout)
 
     def typed(header: str) -> Column:
+        cell = F.col(cells[header])
         if header == layout.key:
-            return F.when(_cell(header).rlike(_KEY_PATTERN), _cell(header).try_cast("bigint"))
+            return F.when(cell.rlike(_KEY_PATTERN), cell).cast("bigint")
         if header == layout.label:
-            return F.when(_cell(header).isin("0", "1"), _cell(header).try_cast("int"))
-        return parse_decimal(_cell(header))
+            return F.when(cell.isin("0", "1"), cell).cast("int")
+        return parse_decimal(cell)
 
     reason = label_by_rules(
         {
@@ -92,7 +95,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
             f"invalid {layout.key}": typed(layout.key).isNull(),
         }
     )
-    wanted = _with_cells(lines).where(f"position > 0 OR {_lacks(layout.key)} OR {_lacks(layout.label)}")
+    wanted = _with_expected_cells(
+        lines.where(f"position > 0 OR {_lacks(layout.key)} OR {_lacks(layout.label)}"), layout
+    )
     values = (typed(header).alias(name) for header, name in layout.columns.items())
     return wanted.select(*_file_columns(lines), "position", "line", *values, reason.alias("reason"))
 
@@ -109,12 +114,10 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 def validate_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file: the expected columns it lacks, whether it is accepted, and counts of what is wrong in it."""
-    junk = sum(
-        ((_cell(header) != "") & parse_decimal(_cell(header)).isNull()).eqNullSafe(True).cast("int")
-        for header in layout.columns
-    )
+    cells = map(F.col, _expected_cells(layout).values())
+    junk = sum(F.when((cell != "") & parse_decimal(cell).isNull(), 1).otherwise(0) for cell in cells)
     counted = (
-        _with_cells(lines)
+        _with_expected_cells(lines, layout)
         .withColumn("junk", junk)
         .groupBy(*_file_columns(lines), "names")
         .agg(
@@ -134,8 +137,7 @@ def validate_files(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and header field, the narrowest of ``empty``, ``integer``, ``double`` and ``string`` that fits
-    every cell of the file's well-formed lines."""
+    """Per file and header field, the narrowest type that fits every cell of the file's well-formed lines."""
     formed = _with_cells(lines).where("size(cells) = size(header) AND header != array('')")
     cells = formed.selectExpr(*_file_columns(lines), "position", "header", "posexplode(cells) AS (place, cell)")
     cell = F.trim("cell")
@@ -186,5 +188,14 @@ def _lacks(header: str) -> str:
     return f"NOT array_contains(names, {sql.literal(header.lower())})"
 
 
-def _cell(header: str) -> Column:
-    return F.expr(f"trim(get(cells, INT(array_position(names, {sql.literal(header.lower())})) - 1))")
+def _expected_cells(layout: Layout) -> dict[str, str]:
+    return {header: f"_cell{place}" for place, header in enumerate(layout.columns)}
+
+
+def _with_expected_cells(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add all ``cells``, and the trimmed cell under each expected header, which is null if the file lacks it."""
+    picked = {
+        name: f"trim({sql.element('cells', f'array_position(names, {sql.literal(header.lower())}) - 1')})"
+        for header, name in _expected_cells(layout).items()
+    }
+    return computed_once(_with_cells(lines), picked)

@@ -1,7 +1,7 @@
 """Streams that keep prepared rows, scores, counts and models current.
 
 Every result equals the batch computation over all rows so far, whatever their order and batching. No
-watermark is set, because a row may be late or resent after any time: the keys seen stay in the state store.
+watermark is set, because a row may be late or resent after any time, so the keys seen are kept for good.
 ``folder`` and ``interval`` are as described for ``append_to_table``.
 """
 
@@ -16,9 +16,8 @@ from tabmine.functions.labels import map_observations, utc_week_start
 from tabmine.models.bayes import class_statistics
 from tabmine.operators.columns import select_columns
 from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
-from tabmine.operators.decoding import decode_chunks, final_states
-from tabmine.operators.joins import lookup_join
-from tabmine.session import cached
+from tabmine.operators.decoding import final_states, summarize_spans
+from tabmine.session import cached, checkpointed
 from tabmine.sources.deliveries import Layout, accepted_rows, lines_of_bodies, parse_lines, rejected_lines
 from tabmine.streaming.runtime import StreamingJob, append_to_table, for_each_batch
 from tabmine.streaming.tables import StoredTable, latest_per_key
@@ -106,31 +105,34 @@ def keep_hidden_states(
 ) -> StreamingJob:
     """Upsert the most probable current state of every sequence that has new events.
 
-    A late event changes the path from its place on, so the symbols are kept in ``<folder>/observations`` and
-    the touched sequences are decoded again. Events whose text matches no phrase go to ``<folder>/unmatched``.
+    The symbols are kept in ``<folder>/observations``, and a small summary of each week of each sequence in
+    ``<folder>/weeks``. A batch summarises again only the weeks in which it has events, however late or
+    repeated, and then chains the weeks of the sequences it touched. Events whose text matches no phrase go to
+    ``<folder>/unmatched``.
     """
     spark = stream.sparkSession
+    span = [sequence, "week_start"]
     table = StoredTable(spark, f"{folder}/table", [sequence])
-    observations, unmatched = (StoredTable(spark, f"{folder}/{name}") for name in ("observations", "unmatched"))
-
-    def upsert(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            arrived = select_columns(events.where("symbol IS NOT NULL"), sequence, time, key, "symbol")
+    weeks = StoredTable(spark, f"{folder}/weeks", span)
+    observations = StoredTable(spark, f"{folder}/observations")
+    unmatched = StoredTable(spark, f"{folder}/unmatched", [key])
+    states = model.first()["states"]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            arrived = select_columns(batch.where("symbol IS NOT NULL"), *span, time, key, "symbol")
             observations.write(arrived, batch_id)
-            unmatched.write(events.where("symbol IS NULL").drop("symbol"), batch_id)
-            # The key range lets the scan skip the files of sequences that ended long ago.
-            touched = sql.column(sequence).between(
-                *arrived.agg(F.min(sql.column(sequence)), F.max(sql.column(sequence))).first()
-            )
-            history = lookup_join(
-                observations.read().where(touched), select_columns(arrived, sequence).distinct(), [sequence]
-            )
-            decoded = decode_chunks(checkpointed(history), model, [sequence], [time, key], list(phrases))
-            table.write(final_states(decoded, [sequence]).drop(key), batch_id)
-
-    events = select_columns(stream, key, sequence, time, text).dropDuplicates([key])
-    events = events.withColumn("symbol", map_observations(sql.column(text), phrases))
-    return for_each_batch(events, "append", upsert, table, folder, interval)
+            unmatched.write(batch.where("symbol IS NULL").drop("symbol", "week_start"), batch_id)
+            touched = checkpointed(select_columns(arrived, *span).distinct())
+        events = checkpointed(observations.read(touched).distinct())
+        weeks.write(summarize_spans(events, model, span, [time, key], list(phrases)), batch_id)
+        histories = weeks.read(select_columns(touched, sequence).distinct())
+        table.write(final_states(histories, states, [sequence]).drop(key), batch_id)
+
+    mapped = select_columns(stream, key, sequence, time, text).withColumns(
+        {"symbol": map_observations(sql.column(text), phrases), "week_start": utc_week_start(sql.column(time))}
+    )
+    return for_each_batch(mapped, "append", upsert, table, folder, interval)
 
 
 def keep_latest_rows(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.operators.joins import lookup_join
 from tabmine.sources.folders import complete_folders, mark_complete
 
 _CHANGES = "changes"
@@ -46,12 +47,14 @@ class StoredTable:
         """Make one batch's rows the whole table."""
         self._commit(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id, _SNAPSHOT)
 
-    def read(self) -> DataFrame:
-        """The table as of the last completed batch."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last completed batch, or just its rows that match one of the distinct rows ``only``."""
         live = self._live_folders()
         if not live:
             raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
         stored = self.spark.read.parquet(*live)
+        if only is not None:
+            stored = lookup_join(_within_ranges(stored, only), only, only.columns)
         return (self._current(stored) if self.keys else stored).drop("_batch")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
@@ -77,3 +80,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     """Each key's whole row with the greatest ``precedence``; other rows are dropped before the shuffle."""
     latest = F.max_by(F.struct(*map(sql.column, rows.columns)), F.struct(*map(sql.column, precedence)))
     return rows.groupBy(*map(sql.column, keys)).agg(latest.alias("_latest")).select("_latest.*")
+
+
+def _within_ranges(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter by the range of each wanted column, so that the scan can skip the files of older batches."""
+    columns = [sql.column(name) for name in wanted.columns]
+    ranges = wanted.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
+    for column, (low, high) in zip(columns, ranges):
+        stored = stored.where(column.between(low, high) | column.isNull())
+    return stored

@@ -77,10 +77,15 @@ def test_long_sequences_decode_in_chunks_as_they_would_whole(spark):
     assert chunks.selectExpr("max(size(events))").first()[0] == 30
 
     steps = frame(decoding.per_event(chunks, ["case"]), "at")
-    paths, ends = (frame(shape(chunks, ["case"]), "case") for shape in (decoding.per_sequence, decoding.final_states))
+    paths = frame(decoding.per_sequence(chunks, ["case"]), "case")
+    halves = events.selectExpr("*", "at < 400 AS is_early")
+    spans = decoding.summarize_spans(halves, models, ["case", "is_early"], ["at"], ["0", "1"], max_whole_events=20)
+    ends = frame(decoding.final_states(spans, ["0", "1", "2"], ["case"]), "case")
     for case in range(4):
         path, score = brute_force.viterbi(symbols[cases == case], *model)
         assert list(steps.state_name[cases == case]) == list(paths.path[case]) == list(map(str, path))
         assert list(steps.step[cases == case]) == list(range(1, len(path) + 1))
         assert (ends.observations[case], ends.state_name[case]) == (len(path), str(path[-1]))
-        assert_close([*steps.log_probability[cases == case], paths.log_probability[case]], score)
+        assert_close(
+            [*steps.log_probability[cases == case], paths.log_probability[case], ends.log_probability[case]], score
+        )
