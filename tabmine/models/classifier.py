@@ -69,7 +69,7 @@ class Classifier(Learner):
         """The sorted labels that occur."""
         classes = distinct_labels(df, self.label, MAX_CLASSES)
         if not classes:
-            raise ValueError(f"There are no rows with a {self.label} to learn from.")
+            raise ValueError(f"There are no rows to learn from in which {self.label} is known.")
         return classes
 
     @classmethod

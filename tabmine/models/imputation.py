@@ -68,7 +68,8 @@ class RegressionImputer(Learner):
 
     def _fit(self, df: DataFrame) -> "RegressionImputerModel":
         fills = SimpleImputer(self.predictors).fit(df)
-        line = LinearRegression(self.predictors, self.target, self.target).fit(fills.transform(df))
+        observed = [name for name, median in fills.medians.items() if median is not None]
+        line = LinearRegression(observed, self.target, self.target).fit(fills.transform(df))
         return RegressionImputerModel(fills.medians, line, self.overwrite)
 
 

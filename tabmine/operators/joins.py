@@ -52,24 +52,27 @@ def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
     """Bring every left row together with every right row of the same keys, in groups of bounded size.
 
     Each side of a key is cut by its unique ``id`` into shards of about ``tile_rows`` rows, and a group holds
-    one shard of each side, told apart by ``is_left``. The grouping key is ``(*keys, left_shard,
-    right_shard)``. No pairs are materialised, and keys without left rows are dropped. Both inputs are read
-    twice, so pass stored tables.
+    one shard of each side. Rows gain ``is_left``, their group's ``left_shard`` and ``right_shard``, and their
+    key's number of ``right_shards``. No pairs are materialised, and keys without left rows are dropped. Both
+    inputs are read twice, so pass stored tables.
     """
     sides = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
     shards = sides.groupBy(*keys).agg(
-        F.expr(f"INT(ceil(count_if(is_left) / {tile_rows})) AS _lefts"),
-        F.expr(f"INT(greatest(1, ceil(count_if(NOT is_left) / {tile_rows}))) AS _rights"),
+        F.expr(f"INT(ceil(count_if(is_left) / {tile_rows})) AS left_shards"),
+        F.expr(f"INT(greatest(1, ceil(count_if(NOT is_left) / {tile_rows}))) AS right_shards"),
     )
-    copies = lookup_join(sides, shards.where("_lefts > 0"), keys).selectExpr(
-        *sides.columns,
-        "INT(pmod(xxhash64(id), IF(is_left, _lefts, _rights))) AS _own",
-        "explode(sequence(0, IF(is_left, _rights, _lefts) - 1)) AS _other",
+    copies = lookup_join(sides, shards.where("left_shards > 0"), keys).selectExpr(
+        "*",
+        "INT(pmod(xxhash64(id), IF(is_left, left_shards, right_shards))) AS _own",
+        "explode(sequence(0, IF(is_left, right_shards, left_shards) - 1)) AS _other",
     )
     placed = copies.selectExpr(
-        *sides.columns, "IF(is_left, _own, _other) AS left_shard", "IF(is_left, _other, _own) AS right_shard"
+        *sides.columns,
+        "IF(is_left, _own, _other) AS left_shard",
+        "IF(is_left, _other, _own) AS right_shard",
+        "right_shards",
     )
     tile = [*keys, "left_shard", "right_shard"]
     return placed.repartition(tasks, *tile).groupBy(*tile)

@@ -36,7 +36,7 @@ from tabmine.operators.summaries import task_count
 from tabmine.session import checkpointed
 
 NEIGHBORS_TYPE = "array<struct<distance:double,id:bigint,value:bigint>>"
-_QUERY_SCHEMA = "space int, id long, tag long, point array<double>"
+_QUERY_COLUMNS = ["space", "id", "tag", "point"]
 _HELPER_COLUMNS = ["_space", "_tag", "_point"]
 
 
@@ -203,45 +203,60 @@ def _search_cells(asked: DataFrame, cells: Cells, search: _Search, query_rows: i
     """The join for a training table of any size."""
     boxes = cells.boxes
     samples = cells.samples
-    asked = checkpointed(asked.withColumn("_row", F.monotonically_increasing_id()))
-    queries = asked.selectExpr("_space AS space", "_row AS id", "_tag AS tag", "_point AS point")
-
+    queries = asked.selectExpr(
+        "_space AS space",
+        "monotonically_increasing_id() AS id",
+        "_tag AS tag",
+        "_point AS point",
+        f"struct({', '.join(map(sql.quoted, asked.drop(*_HELPER_COLUMNS).columns))}) AS carried",
+    )
+    answered = queries.selectExpr(
+        "*", f"CAST(NULL AS {NEIGHBORS_TYPE}) AS neighbors", "0D AS radius", "array(0) AS onward", "TRUE AS is_final"
+    )
     at_home = cells.meet(checkpointed(cells.with_home(queries)), query_rows).applyInArrow(
-        lambda key, tile: _search_home(search, boxes, samples, key, tile),
-        f"{_QUERY_SCHEMA}, neighbors {NEIGHBORS_TYPE}, radius double, onward array<int>",
+        lambda tile: _search_home(search, boxes, samples, tile), answered.schema.toNullable()
     )
     at_home = checkpointed(at_home)
-    travellers = at_home.selectExpr(*queries.columns, "radius", "explode(onward) AS cell")
+    travellers = at_home.selectExpr(*_QUERY_COLUMNS, "radius", "explode(onward) AS cell")
     abroad = cells.meet(travellers, query_rows).applyInArrow(
         lambda tile: _search_abroad(search, tile), f"id long, neighbors {NEIGHBORS_TYPE}"
     )
 
-    answers = at_home.select("id", "neighbors").union(abroad).withColumnRenamed("id", "_row")
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, search.k)
-    merged = answers.groupBy("_row").agg(nearest.alias("neighbors"))
-    return asked.drop(*_HELPER_COLUMNS).join(merged, "_row").drop("_row")
+    partial = at_home.where("NOT is_final").unionByName(abroad, allowMissingColumns=True)
+    merged = partial.groupBy("id").agg(
+        F.first("carried", ignorenulls=True).alias("carried"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, search.k).alias("neighbors"),
+    )
+    return at_home.where("is_final").select("carried.*", "neighbors").union(merged.select("carried.*", "neighbors"))
 
 
-def _search_home(search: _Search, boxes: Broadcast, samples: Broadcast, key: tuple, tile: pa.Table) -> pa.Table:
+def _search_home(search: _Search, boxes: Broadcast, samples: Broadcast, tile: pa.Table) -> pa.Table:
     """Answer the queries from their own cell, and list the ``onward`` cells that could hold better answers."""
-    space, home, _, resident_shard = (part.as_py() for part in key)
+    space, home, shard, shards = (tile[name][0].as_py() for name in ("space", "cell", "right_shard", "right_shards"))
     visitors, residents = visitors_and_residents(tile)
     points = matrix(visitors["point"])
     tags = visitors["tag"].to_numpy()
     found, radii = _Searcher(search, as_arrays(residents)).answer(points, tags)
 
-    onward = ragged(np.empty(0, np.int32), np.zeros(len(visitors), int))
+    travellers = reached = np.empty(0, np.int32)
     # A query meets every shard of a crowded cell, but must travel on only once.
-    if resident_shard == 0 and space in boxes.value and len(visitors):
+    if shard == 0 and space in boxes.value and len(visitors):
         unbounded = np.isinf(radii)
         if unbounded.any():
             sampled = _Searcher(search, samples.value.get(space))
             _, radii[unbounded] = sampled.answer(points[unbounded], tags[unbounded])
         reach = np.where(unbounded, radii, radii / (1 + search.slack))
         travellers, reached = reached_cells(BoxTree(*boxes.value[space], search.metric), visitors, reach)
-        onward = ragged(reached[reached != home], np.bincount(travellers[reached != home], minlength=len(visitors)))
-    columns = {name: visitors[name] for name in ("space", "id", "tag", "point")}
-    return pa.table({**columns, "neighbors": found, "radius": radii, "onward": onward})
+    trips = np.bincount(travellers[reached != home], minlength=len(visitors))
+    return pa.table(
+        {
+            **{name: visitors[name] for name in [*_QUERY_COLUMNS, "carried"]},
+            "neighbors": found,
+            "radius": radii,
+            "onward": ragged(reached[reached != home], trips),
+            "is_final": (trips == 0) & (shards == 1),
+        }
+    )
 
 
 def _search_abroad(search: _Search, tile: pa.Table) -> pa.Table:

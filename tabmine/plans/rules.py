@@ -11,7 +11,7 @@ from tabmine.session import checkpointed
 from tabmine.sources.runs import JobResult, Run
 from tabmine.sources.tables import Schema, Source, read_table
 
-# Labels of three equally wide age bands, the thresholds tried, and how many rules a person can review.
+# Labels of three equally wide age bands, the thresholds tried, and how many rules a person can take in.
 AGE_BANDS = ("Young", "Middle-aged", "Old")
 SUPPORTS = (0.05, 0.1, 0.4)
 CONFIDENCES = (0.7, 0.85, 0.95)

@@ -28,7 +28,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the number of resistance rules depends on the thresholds, and the first setting a person could review."""
+    """How the number of resistance rules depends on the thresholds, and the first setting with a readable number."""
     baskets = trait_baskets(load(spark, data_dir, "isolates"), **ISOLATE_ITEMS)
     search = rules.search_thresholds(baskets, rules.threshold_grid(SUPPORTS, CONFIDENCES, LIFTS), READABLE_RULES)
     rows = [
@@ -43,7 +43,7 @@ def rule_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_resistance_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reviewable number of resistance rules with all their measures, at thresholds found by search."""
+    """A readable number of resistance rules with all their measures, at thresholds found by search."""
     found = mine_readable_rules(spark, table_path(data_dir, "isolates"), **ISOLATE_ITEMS).table
     return found.drop("baskets", "all_baskets", "antecedent_baskets", "consequent_baskets")
 
