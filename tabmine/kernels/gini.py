@@ -9,6 +9,8 @@ from fractions import Fraction
 
 import numpy as np
 
+from tabmine.kernels.arrow import groups
+
 NEAR_TIE = 1 - 1e-12
 # Up to this many rows, different purities are also different floats.
 _FLOAT_EXACT_ROWS = 1_000
@@ -94,25 +96,36 @@ def grow(
     orders = [training[np.argsort(column[training])] for column in values]
     kinds = ~trains * classes + labels
     while paths:
-        tallies = np.bincount(node_of[rows] * 2 * classes + kinds[rows], minlength=len(paths) * 2 * classes)
+        nodes = node_of[rows]
+        tallies = np.bincount(nodes * (2 * classes) + kinds[rows], minlength=len(paths) * 2 * classes)
         counts, held_out = tallies.reshape(len(paths), 2, classes).transpose(1, 2, 0)
-        is_open = np.append(can_split(counts, len(paths[0]), max_depth, min_leaf), False)
-        orders = [order[is_open[node_of[order]]] for order in orders]
-        orders = [
-            order[np.argsort(node_of[order].astype(np.min_scalar_type(len(paths))), kind="stable")] for order in orders
-        ]
-        splits = _level_splits(values, labels, orders, counts * is_open[:-1], min_leaf) if is_open.any() else {}
+        is_open = can_split(counts, len(paths[0]), max_depth, min_leaf)
+        splits = {}
+        if is_open.any():
+            orders = [_by_open_node(order, node_of[order], is_open) for order in orders]
+            splits = _level_splits(values, labels, orders, counts * is_open, min_leaf)
         for node, (path, *figures) in enumerate(zip(paths, counts.T.tolist(), held_out.T.tolist())):
             yield path, *splits.get(node, (None, None)), *figures
-
-        number = np.full(len(paths), -1)
-        number[list(splits)] = range(len(splits))
-        node_of[rows] = number[node_of[rows]]
-        rows = rows[node_of[rows] >= 0]
+        if not splits:
+            return
+
+        left_child = np.full(len(paths), -1)
+        features = np.zeros(len(paths), int)
+        thresholds = np.full(len(paths), np.inf)
+        left_child[list(splits)] = range(0, 2 * len(splits), 2)
+        features[list(splits)], thresholds[list(splits)] = zip(*splits.values())
+        children = left_child[nodes] + (values[features[nodes], rows] > thresholds[nodes])
+        node_of[rows] = children
+        rows = rows[children >= 0]
         paths = [paths[node] + side for node in splits for side in "01"]
-        if splits:
-            features, thresholds = (np.array(part)[node_of[rows]] for part in zip(*splits.values()))
-            node_of[rows] = 2 * node_of[rows] + (values[features, rows] > thresholds)
+
+
+def _by_open_node(rows: np.ndarray, nodes: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """The rows of the open nodes, grouped by node and otherwise in their given order."""
+    closed = len(is_open)
+    # The narrowest type lets NumPy use a radix sort. The appended entry serves node -1.
+    keys = np.append(np.where(is_open, np.arange(closed), closed), closed).astype(np.min_scalar_type(closed))[nodes]
+    return rows[np.argsort(keys, kind="stable")[: np.count_nonzero(keys < closed)]]
 
 
 def _level_splits(
@@ -120,30 +133,44 @@ def _level_splits(
 ) -> dict[int, tuple[int, float]]:
     """The feature and threshold of each node worth splitting, from each feature's rows by node and value."""
     sizes = counts.sum(axis=0)
-    nodes = np.repeat(np.arange(len(sizes)), sizes)
-    totals, earlier = (np.repeat(part, sizes, axis=1) for part in (counts, counts.cumsum(axis=1) - counts))
-    left_rows = np.arange(1, len(nodes) + 1) - earlier.sum(axis=0)
-    balanced = (left_rows >= min_leaf) & (sizes[nodes] - left_rows >= min_leaf)
+    node_at = np.repeat(np.arange(len(sizes)), sizes)
+    right_rows = np.repeat(sizes.cumsum(), sizes) - np.arange(1, len(node_at) + 1)
+    balanced = (right_rows >= min_leaf) & (np.repeat(sizes, sizes) - right_rows >= min_leaf)
+    per_feature = [
+        _cuts(column[order], labels[order], node_at, balanced, len(counts)) for column, order in zip(values, orders)
+    ]
+    places, running_counts = (np.concatenate(part, axis=-1) for part in zip(*per_feature))
+    features = np.repeat(np.arange(len(values)), [len(cuts) for cuts, _ in per_feature])
+
+    nodes = node_at[places]
+    rights = counts.cumsum(axis=1).take(nodes, axis=1) - running_counts
+    lefts = counts.take(nodes, axis=1) - rights
+    scores = split_purity(lefts, rights)
     best = purity(counts)
-    contenders = []
-    for feature, order in enumerate(orders):
-        ascending = values[feature][order]
-        lefts = (labels[order] == np.arange(len(counts))[:, None]).cumsum(axis=1) - earlier
-        scores = split_purity(lefts, totals - lefts) * (balanced & np.append(ascending[:-1] < ascending[1:], False))
-        np.maximum.at(best, nodes, scores)
-        at = np.flatnonzero(scores >= best[nodes] * NEAR_TIE)
-        contenders.append(
-            (nodes[at], scores[at], np.full(len(at), feature), ascending[at], ascending[at + 1], lefts[:, at])
-        )
-
-    nodes, scores, features, below, above, lefts = (np.concatenate(part, axis=-1) for part in zip(*contenders))
-    winning = np.flatnonzero(
-        (scores == best[nodes]) & (best > purity(counts))[nodes] & (sizes <= _FLOAT_EXACT_ROWS)[nodes]
-    )
+    np.maximum.at(best, nodes, scores)
+    settled_by_floats = (best > purity(counts)) & (sizes <= _FLOAT_EXACT_ROWS)
+    winning = np.flatnonzero((scores == best[nodes]) & settled_by_floats[nodes])
     chosen = winning[np.unique(nodes[winning], return_index=True)[1]].tolist()
-    for node in np.flatnonzero(sizes > _FLOAT_EXACT_ROWS):
-        own = np.flatnonzero(nodes == node)
-        if cut := best_cut(lefts[:, own], counts[:, node]):
-            chosen.append(own[cut[0]])
-    found = zip(*(part[chosen].tolist() for part in (nodes, features, below, above)))
-    return {node: (feature, midpoint(low, high)) for node, feature, low, high in found}
+    contenders = np.flatnonzero((scores >= best[nodes] * NEAR_TIE) & (sizes > _FLOAT_EXACT_ROWS)[nodes])
+    for node, own in groups(nodes[contenders]):
+        if cut := best_cut(lefts[:, contenders[own]], counts[:, node]):
+            chosen.append(contenders[own[cut[0]]])
+    return {
+        node: (feature, midpoint(*values[feature][orders[feature][place : place + 2]].tolist()))
+        for node, feature, place in zip(nodes[chosen].tolist(), features[chosen].tolist(), places[chosen].tolist())
+    }
+
+
+def _cuts(
+    values: np.ndarray, labels: np.ndarray, nodes: np.ndarray, balanced: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places after which one sorted feature is worth cutting, and the running class counts there.
+
+    A cut inside a run of one class never beats the cuts at the run's ends (Fayyad and Irani, 1992).
+    """
+    places = np.flatnonzero(balanced[:-1] & (values[:-1] < values[1:]))
+    runs = np.append(0, np.cumsum(labels[:-1] != labels[1:]))
+    worthwhile = np.ones(len(places), bool)
+    worthwhile[1:-1] = (runs[places[:-2] + 1] != runs[places[2:]]) | (nodes[places[:-2]] != nodes[places[2:]])
+    places = places[worthwhile]
+    return places, np.array([np.cumsum(labels == label)[places] for label in range(classes)])

@@ -3,9 +3,12 @@
 Points are cut into a tree of boxes by median splits. A whole block of queries walks down the tree at once,
 and each leaf is compared, by a matrix product, with just the queries whose search radius reaches it. A tree
 whose leaves are the cells of a distributed join tells in the same way to which tasks a query must be sent.
+
+Every point has an integer *tag*, such as its fold or its cluster. A query never pairs with its own tag.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -48,7 +51,9 @@ def median_splits(points: np.ndarray, leaf_rows: int) -> tuple[list[np.ndarray],
     return parts, np.array(axes, int), np.array(thresholds)
 
 
-def locate(points: np.ndarray, axes: np.ndarray, thresholds: np.ndarray, is_closed=None) -> np.ndarray:
+def locate(
+    points: np.ndarray, axes: np.ndarray, thresholds: np.ndarray, is_closed: Callable | None = None
+) -> np.ndarray:
     """The part of ``median_splits`` into which each point falls, or a nearby one if ``is_closed(nodes)``."""
     nodes = np.zeros(len(points), int)
     rows = np.arange(len(points))
@@ -123,7 +128,9 @@ class BoxTree:
         # How far a distance may lie from its rounded value.
         self.margin = _ROUNDING if metric == "euclidean" else 0.0
 
-    def reached(self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, slack: float = 0.0):
+    def reached(
+        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, slack: float = 0.0
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each leaf with the queries that reach it. The caller may shrink ``radii`` along the way."""
         pending = [(0, np.arange(len(points)), np.ascontiguousarray(points.T))]
         while pending:
@@ -145,6 +152,23 @@ class BoxTree:
                 pending += [(2 * node + 2, queries, places), (2 * node + 1, queries, places)]
 
 
+class _Queries(NamedTuple):
+    """Query points with their tags, and search radii that shrink in place as neighbours are found."""
+
+    points: np.ndarray
+    tags: np.ndarray
+    radii: np.ndarray
+
+
+class _Candidates(NamedTuple):
+    """Pairs of a query and a row, with bounds on their distance."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+
+
 class PointIndex:
     """A non-empty set of points with ids and tags, arranged for neighbour search.
 
@@ -167,7 +191,7 @@ class PointIndex:
         self.margin = self.tree.margin
 
     def nearest(
-        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, k: int, slack=0.0, per_tag=False
+        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, k: int, slack: float = 0.0, per_tag: bool = False
     ) -> Pairs:
         """``(query, row, distance)`` of up to ``k`` rows per query, ordered by query, distance and id.
 
@@ -175,34 +199,37 @@ class PointIndex:
         cannot improve a distance by the factor ``1 + slack``. With ``per_tag``, answers may be left out
         unless they are the closest of all queries with that tag.
         """
-        radii = radii + self.margin
-        homes = locate(
-            points, self.axes, self.thresholds, lambda nodes: (self.tree.tags[nodes] == tags) & (tags != NO_TAG)
-        )
-        found = [part for leaf, rows in groups(homes) for part in self._compare(leaf, rows, points, tags, radii, k)]
+        asked = _Queries(points, tags, radii + self.margin)
+
+        def has_only_own_tag(nodes: np.ndarray) -> np.ndarray:
+            return (self.tree.tags[nodes] == tags) & (tags != NO_TAG)
+
+        homes = locate(points, self.axes, self.thresholds, has_only_own_tag)
+        found = [part for leaf, residents in groups(homes) for part in self._compare(leaf, residents, asked, k)]
         if per_tag:
-            radii = smallest_per_tag(radii, tags)
+            asked.radii[:] = smallest_per_tag(asked.radii, tags)
         unsifted = 0
-        for leaf, queries in self.tree.reached(points, tags, radii, slack):
-            for part in self._compare(leaf, queries[homes[queries] != leaf], points, tags, radii, k):
+        for leaf, reaching in self.tree.reached(*asked, slack):
+            for part in self._compare(leaf, reaching[homes[reaching] != leaf], asked, k):
                 found.append(part)
-                unsifted += len(part[0])
+                unsifted += len(part.rows)
             if unsifted > 8 * k * len(points):
-                found = [self._sift(found, radii, k)]
+                found = [self._sift(found, asked.radii, k)]
                 unsifted = 0
-        queries, rows, _, _ = self._sift(found, radii, k)
+
+        queries, rows, _, _ = self._sift(found, asked.radii, k)
         distances = self._distances(points[queries], rows)
         order = np.lexsort((self.ids[rows], distances, queries))
         counts = np.bincount(queries)
-        order = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
-        return queries[order], rows[order], distances[order]
+        ranks = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        kept = order[ranks < k]
+        return queries[kept], rows[kept], distances[kept]
 
     def within(self, points: np.ndarray, radius: float) -> Iterator[Pairs]:
         """``(query, row, distance)`` of every row within ``radius`` of a query, in bounded pieces."""
-        radii = np.full(len(points), radius + self.margin)
-        tags = np.full(len(points), NO_TAG)
-        for leaf, reaching in self.tree.reached(points, tags, radii):
-            for queries, rows, _, _ in self._compare(leaf, reaching, points, tags, radii):
+        asked = _Queries(points, np.full(len(points), NO_TAG), np.full(len(points), radius + self.margin))
+        for leaf, reaching in self.tree.reached(*asked):
+            for queries, rows, _, _ in self._compare(leaf, reaching, asked):
                 distances = self._distances(points[queries], rows)
                 close = distances <= radius
                 yield queries[close], rows[close], distances[close]
@@ -211,9 +238,12 @@ class PointIndex:
         distances = lengths((points - self.points[rows]).T, self.metric)
         return distances.round(DISTANCE_DECIMALS) if self.margin else distances
 
-    def _compare(self, leaf, reaching, points, tags, radii, k=None):
-        """Yield ``(query, row, lower, upper)`` for the pairs that may lie within the radii, with bounds on
-        their distance. Where the leaf alone has many, shrink the radii to its ``k``-th distance first."""
+    def _compare(self, leaf: int, reaching: np.ndarray, asked: _Queries, k: int | None = None) -> Iterator[_Candidates]:
+        """The pairs of the reaching queries and a leaf's rows that may lie within the radii.
+
+        Where the leaf alone has many, the radii first shrink to its ``k``-th distance.
+        """
+        points, tags, radii = asked
         rows = self.leaves[leaf]
         tagged = tags[0] != NO_TAG
         step = _SCORES_AT_ONCE // len(rows)
@@ -233,12 +263,14 @@ class PointIndex:
                 at = at[foreign]
                 slots = slots[foreign]
             squares = scores[at, slots] + offsets[at]
-            error = errors[at]
-            yield queries[at], rows[slots], np.sqrt(np.maximum(squares - error, 0)), np.sqrt(np.abs(squares + error))
+            lower = np.sqrt(np.maximum(squares - errors[at], 0))
+            yield _Candidates(queries[at], rows[slots], lower, np.sqrt(np.abs(squares + errors[at])))
+
+    def _scores(self, points: np.ndarray, rows: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A quick score per pair, which is positive only beyond the query's radius; an offset and an error per query.
 
-    def _scores(self, points: np.ndarray, rows: np.ndarray, radii: np.ndarray):
-        """A score per pair that is positive only beyond the query's radius, and per query an offset and an
-        error: the squared distance is the score plus the offset, give or take the error."""
+        The squared distance is the score plus the offset, give or take the error.
+        """
         origin = self.points[rows[0]]
         members = self.points.take(rows, axis=0) - origin
         shifted = points - origin
@@ -259,7 +291,7 @@ class PointIndex:
         right[:, -2] = norms
         return left @ right.T, offsets, errors
 
-    def _sift(self, found, radii, k):
+    def _sift(self, found: list[_Candidates], radii: np.ndarray, k: int) -> _Candidates:
         """Shrink the radii to the ``k``-th upper bound found so far, and drop the pairs now out of reach."""
         queries, rows, lower, upper = map(np.concatenate, zip(*found))
         # Non-negative floats order like their bits, so one integer sort orders by query and distance.
@@ -270,4 +302,4 @@ class PointIndex:
         kth = ordered[(np.cumsum(counts) - counts)[full] + k - 1].astype(float)
         radii[full] = np.minimum(radii[full], kth + self.margin)
         kept = np.flatnonzero(lower <= radii[queries])
-        return queries[kept], rows[kept], lower[kept], upper[kept]
+        return _Candidates(queries[kept], rows[kept], lower[kept], upper[kept])

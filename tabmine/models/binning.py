@@ -48,8 +48,10 @@ class EqualWidthBins(Learner):
 
 @dataclass(eq=False)
 class BinsModel(Fitted):
-    """``transform`` adds ``bin``, the number of inner edges strictly below the value, with ``bin_low`` and
-    ``bin_high``. All are null for a missing value."""
+    """``transform`` adds ``bin``, ``bin_low`` and ``bin_high``, which are all null for a missing value.
+
+    The bin is the number of inner edges strictly below the value.
+    """
 
     column: str
     edges: list[float | None]

@@ -111,8 +111,10 @@ class ChainedMatchingImputer(Learner):
 
 @dataclass(eq=False)
 class ChainedImputerModel(Fitted):
-    """``transform`` fills the gaps and names them in ``filled_columns``. Observed cells never change, and a
-    column that had no values to learn from stays null."""
+    """``transform`` fills the gaps and names them in ``filled_columns``.
+
+    Observed cells never change, and a column that had no values to learn from stays null.
+    """
 
     columns: list[str]
     starts: dict[str, float]

@@ -1,7 +1,7 @@
 """What all classifiers share, including fitting many folds and settings together."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -67,7 +67,11 @@ class Classifier(Learner):
 
     def classes(self, df: DataFrame) -> list:
         """The sorted labels that occur."""
-        classes = distinct_labels(df, self.label, MAX_CLASSES)
+        return self.known_classes(distinct_labels(df, self.label, MAX_CLASSES))
+
+    def known_classes(self, labels: Iterable) -> list:
+        """The sorted distinct labels; having none is an error."""
+        classes = sorted(set(labels))
         if not classes:
             raise ValueError(f"There are no rows to learn from in which {self.label} is known.")
         return classes

@@ -20,7 +20,7 @@ from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, groups, matrix
 from tabmine.kernels.spatial import NO_TAG, BoxTree, locate, median_splits, needed_copies
 from tabmine.operators.joins import tiles
-from tabmine.operators.summaries import collect_table, task_count
+from tabmine.operators.summaries import collect_table
 from tabmine.session import checkpointed
 
 _SAMPLE_ROWS_PER_CELL = 32
@@ -79,7 +79,6 @@ class Cells:
     """
 
     rows: DataFrame
-    row_count: int
     tile_rows: int
     samples: Broadcast
     splits: Broadcast
@@ -101,16 +100,15 @@ class Cells:
         rows = checkpointed(_with_cell(points, splits, k))
         boxes = _measure_boxes(rows, splits.value, dimensions)
         tile_rows = min(2 * cell_rows, _MAX_TILE_ROWS)
-        return Cells(rows, row_count, tile_rows, context.broadcast(samples), splits, context.broadcast(boxes))
+        return Cells(rows, tile_rows, context.broadcast(samples), splits, context.broadcast(boxes))
 
     def with_home(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` into which each row of another point table falls."""
         return _with_cell(points, self.splits)
 
-    def meet(self, visitors: DataFrame, visitor_count: int) -> GroupedData:
+    def meet(self, visitors: DataFrame) -> GroupedData:
         """Tiles of stored visitors and the rows of the ``cell`` they visit; crowded cells make several tiles."""
-        tasks = 2 * task_count(visitors.sparkSession, 4 * (visitor_count + self.row_count))
-        return tiles(visitors, self.rows, ["space", "cell"], self.tile_rows, tasks)
+        return tiles(visitors, self.rows, ["space", "cell"], self.tile_rows)
 
 
 def visitors_and_residents(tile: pa.Table) -> tuple[pa.Table, pa.Table]:

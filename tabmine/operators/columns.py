@@ -36,8 +36,11 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
 
 
 def computed_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add costly columns. Spark would copy a projection's expressions into every later filter on them; the
-    output of a one-row generator is evaluated exactly once."""
+    """Add costly columns from ``{name: SQL text}``.
+
+    Spark would copy a projection's expressions into every later filter on them; the output of a one-row
+    generator is evaluated exactly once.
+    """
     return df.drop(*expressions).selectExpr("*", sql.rows([expressions]))
 
 

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmine.functions import sql
+from tabmine.operators.summaries import collect_table
 from tabmine.session import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.tabmine.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_MAX_TILED_KEYS = 500_000
+_TILE_TASKS_PER_CORE = 64
 _HOT_KEYS = 64
 _HOT_KEY_SAMPLE = 0.01
 
@@ -48,34 +52,39 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _join_null_safe(salted_rows.drop("_hot"), salted_lookup.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
 
 
-def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, tasks: int) -> GroupedData:
+def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> GroupedData:
     """Bring every left row together with every right row of the same keys, in groups of bounded size.
 
     Each side of a key is cut by its unique ``id`` into shards of about ``tile_rows`` rows, and a group holds
-    one shard of each side. Rows gain ``is_left``, their group's ``left_shard`` and ``right_shard``, and their
-    key's number of ``right_shards``. No pairs are materialised, and keys without left rows are dropped. Both
-    inputs are read twice, so pass stored tables.
+    one shard of each side. Rows gain ``is_left``, their group's ``right_shard``, and their key's number of
+    ``right_shards``. No pairs are materialised, and keys without left rows are dropped. The keys must be
+    model-sized, such as spatial cells. Both inputs are read twice, so pass stored tables.
     """
+    spark = left.sparkSession
     sides = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
-    shards = sides.groupBy(*keys).agg(
-        F.expr(f"INT(ceil(count_if(is_left) / {tile_rows})) AS left_shards"),
-        F.expr(f"INT(greatest(1, ceil(count_if(NOT is_left) / {tile_rows}))) AS right_shards"),
+    counted = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS left_shards"),
+        F.expr(f"greatest(1, ceil(count_if(NOT is_left) / {tile_rows})) AS right_shards"),
     )
-    copies = lookup_join(sides, shards.where("left_shards > 0"), keys).selectExpr(
+    shards = collect_table(counted.where("left_shards > 0"), _MAX_TILED_KEYS, "keys to tile")
+    tile_counts = shards["left_shards"].to_numpy() * shards["right_shards"].to_numpy()
+    numbered = shards.append_column("first_tile", pa.array(tile_counts.cumsum() - tile_counts))
+    copies = sides.join(F.broadcast(spark.createDataFrame(numbered)), list(keys)).selectExpr(
         "*",
-        "INT(pmod(xxhash64(id), IF(is_left, left_shards, right_shards))) AS _own",
-        "explode(sequence(0, IF(is_left, right_shards, left_shards) - 1)) AS _other",
+        "pmod(xxhash64(id), IF(is_left, left_shards, right_shards)) AS own_shard",
+        "explode(sequence(0, IF(is_left, right_shards, left_shards) - 1)) AS other_shard",
     )
-    placed = copies.selectExpr(
+    placed = copies.selectExpr("*", "IF(is_left, other_shard, own_shard) AS right_shard").selectExpr(
         *sides.columns,
-        "IF(is_left, _own, _other) AS left_shard",
-        "IF(is_left, _other, _own) AS right_shard",
+        "right_shard",
         "right_shards",
+        "INT(first_tile + IF(is_left, own_shard, other_shard) * right_shards + right_shard) AS tile",
     )
-    tile = [*keys, "left_shard", "right_shard"]
-    return placed.repartition(tasks, *tile).groupBy(*tile)
+    # Tiles are dealt out in turn; hashing so few and such heavy groups would load the tasks unevenly.
+    tasks = min(max(int(tile_counts.sum()), 1), _TILE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return placed.repartitionById(tasks, "tile").groupBy("tile")
 
 
 def _join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -6,7 +6,7 @@ whose number grows with the square of the density, are never listed.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,8 @@ def single_linkage(df: DataFrame, features: Sequence[str], key: str, max_height:
     copies = members.where(f"_point != {sql.quoted(key)}").selectExpr(
         "0D AS height", "_point AS id_a", f"BIGINT({sql.quoted(key)}) AS id_b"
     )
-    _, links = _merge_nearest(points.selectExpr("*", "id AS cluster"), axes, max_height)
+    singletons = points.selectExpr("id", *axes, "id AS cluster")
+    _, links = _merge_until_apart(singletons, lambda current: _shortest_links(current, axes, max_height))
     edges = reduce(DataFrame.union, (step.select(*copies.columns) for step in links), copies)
     return with_rank(edges, edges.columns).selectExpr("rank + 1 AS merge_no", *edges.columns)
 
@@ -72,7 +73,7 @@ def dbscan(df: DataFrame, features: Sequence[str], key: str, eps: float, min_sam
     # The neighbours found so far already tie most core points together, which saves most merging steps.
     known = near.where("is_core").selectExpr("id AS a", "explode(close) AS b").where("a != b")
     cores = _relabel(cores, checkpointed(known.join(cores.selectExpr("id AS b"), "b", "semi")))
-    cores, _ = _merge_nearest(cores, axes, eps)
+    cores, _ = _merge_until_apart(cores, lambda current: _links(current, axes, eps).select("a", "b"))
     # A point that is not core has fewer than min_samples neighbours, so its list holds all of them.
     borders = (
         near.where("NOT is_core")
@@ -98,34 +99,44 @@ def _distinct_points(df: DataFrame, features: Sequence[str], key: str) -> tuple[
     return lookup_join(rows, points.selectExpr(*axes, "id AS _point"), axes).drop(*axes), points, axes
 
 
-def _merge_nearest(
-    points: DataFrame, axes: Sequence[str], max_distance: float = math.inf
+def _merge_until_apart(
+    points: DataFrame, find_links: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Merge the points' clusters until none is within reach of another; also return each step's links."""
+    """Merge the points' clusters along links ``(a, b)`` until there are none; also return each step's links."""
     steps = []
-    while True:
-        nearest = knn_join(
-            points,
-            points,
-            axes,
-            1,
-            key="id",
-            value="cluster",
-            apart="cluster",
-            max_distance=max_distance,
-            closest_only=True,
-        )
-        # Ordering equal heights by their ends makes all clusters agree on ties, so no cycle can form.
-        candidates = nearest.selectExpr("id", "cluster", "explode(neighbors) AS other").selectExpr(
-            "cluster",
-            """struct(other.distance AS height, least(id, other.id) AS id_a, greatest(id, other.id) AS id_b,
-                      least(cluster, other.value) AS a, greatest(cluster, other.value) AS b) AS link""",
-        )
-        links = checkpointed(candidates.groupBy("cluster").agg(F.min("link").alias("link")).select("link.*").distinct())
-        if links.isEmpty():
-            return points, steps
+    while not (links := checkpointed(find_links(points).distinct())).isEmpty():
         steps.append(links)
         points = _relabel(points, links)
+    return points, steps
+
+
+def _links(points: DataFrame, axes: Sequence[str], max_distance: float, closest_only: bool = False) -> DataFrame:
+    """From a point of each ``cluster`` to its nearest point in another: the ``height``, both ids and both clusters."""
+    nearest = knn_join(
+        points,
+        points,
+        axes,
+        1,
+        key="id",
+        value="cluster",
+        apart="cluster",
+        max_distance=max_distance,
+        closest_only=closest_only,
+    )
+    return nearest.selectExpr("id", "cluster", "explode(neighbors) AS other").selectExpr(
+        "cluster",
+        "other.distance AS height",
+        "least(id, other.id) AS id_a",
+        "greatest(id, other.id) AS id_b",
+        "least(cluster, other.value) AS a",
+        "greatest(cluster, other.value) AS b",
+    )
+
+
+def _shortest_links(points: DataFrame, axes: Sequence[str], max_distance: float) -> DataFrame:
+    # Ordering equal heights by their ends makes all clusters agree on ties, so no cycle can form.
+    shortest = F.min(F.struct("height", "id_a", "id_b", "a", "b")).alias("link")
+    return _links(points, axes, max_distance, closest_only=True).groupBy("cluster").agg(shortest).select("link.*")
 
 
 def _relabel(points: DataFrame, links: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, groups, matrix, ragged
@@ -87,7 +88,7 @@ def knn_join(
     train_rows, query_rows, spaces = sizes.first()
     if train_rows * 8 * (len(features) + 3) <= broadcast_limit(train):
         return _search_broadcast(asked, train, search, query_rows, spaces)
-    return _search_cells(asked, Cells.cut(train, train_rows, len(features), k), search, query_rows)
+    return _search_cells(asked, Cells.cut(train, train_rows, len(features), k), search)
 
 
 def radius_join(df: DataFrame, features: Sequence[str], radius: float, key: str) -> DataFrame:
@@ -122,7 +123,7 @@ def radius_join(df: DataFrame, features: Sequence[str], radius: float, key: str)
 
     visit_schema = cells.rows.withColumnRenamed("cell", "home").withColumn("cell", F.lit(0)).schema
     visits = checkpointed(cells.rows.mapInArrow(plan_visits, visit_schema))
-    return cells.meet(visits, cells.row_count).applyInArrow(pair_up, "id_a long, id_b long, distance double")
+    return cells.meet(visits).applyInArrow(pair_up, "id_a long, id_b long, distance double")
 
 
 @dataclass(frozen=True)
@@ -199,7 +200,7 @@ def _search_broadcast(asked: DataFrame, train: DataFrame, search: _Search, query
     return renamed.repartitionById(tasks, F.expr(task)).mapInArrow(search_partition, schema).toDF(*carried, "neighbors")
 
 
-def _search_cells(asked: DataFrame, cells: Cells, search: _Search, query_rows: int) -> DataFrame:
+def _search_cells(asked: DataFrame, cells: Cells, search: _Search) -> DataFrame:
     """The join for a training table of any size."""
     boxes = cells.boxes
     samples = cells.samples
@@ -213,12 +214,14 @@ def _search_cells(asked: DataFrame, cells: Cells, search: _Search, query_rows: i
     answered = queries.selectExpr(
         "*", f"CAST(NULL AS {NEIGHBORS_TYPE}) AS neighbors", "0D AS radius", "array(0) AS onward", "TRUE AS is_final"
     )
-    at_home = cells.meet(checkpointed(cells.with_home(queries)), query_rows).applyInArrow(
-        lambda tile: _search_home(search, boxes, samples, tile), answered.schema.toNullable()
+    arrow_schema = to_arrow_schema(answered.schema.toNullable())
+    home_tiles = cells.meet(checkpointed(cells.with_home(queries)))
+    at_home = home_tiles.applyInArrow(
+        lambda tile: _search_home(search, boxes, samples, tile).cast(arrow_schema), answered.schema.toNullable()
     )
     at_home = checkpointed(at_home)
     travellers = at_home.selectExpr(*_QUERY_COLUMNS, "radius", "explode(onward) AS cell")
-    abroad = cells.meet(travellers, query_rows).applyInArrow(
+    abroad = cells.meet(travellers).applyInArrow(
         lambda tile: _search_abroad(search, tile), f"id long, neighbors {NEIGHBORS_TYPE}"
     )
 

@@ -56,8 +56,11 @@ def to_baskets(df: DataFrame, categories: Sequence[str] = (), flags: Sequence[st
 
 
 def gather_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
-    """One basket per key from one row per purchase. Repeats collapse before the shuffle, so a basket is
-    never larger than the range of items, however many rows it has."""
+    """One basket per key from one row per purchase.
+
+    Repeats collapse before the shuffle, so a basket is never larger than the range of items, however many rows
+    it has.
+    """
     purchases = df.where(f"{sql.quoted(item)} IS NOT NULL")
     return purchases.groupBy(sql.quoted(basket)).agg(F.collect_set(sql.quoted(item)).alias("items"))
 

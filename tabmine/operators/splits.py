@@ -21,7 +21,8 @@ from tabmine.session import checkpointed
 
 DEFAULT_SEED = 42
 
-type Cuts = Callable[[dict[Hashable, int]], dict[Hashable, Sequence[int]]]
+# From the size of every class to the ascending ranks at which it is cut.
+Cuts = Callable[[dict[Hashable, int]], dict[Hashable, Sequence[int]]]
 
 
 def holdout(
@@ -134,17 +135,14 @@ def _named_parts(
     passed = ["0"]
     split_ties = []
     for name, ranks in cuts({name: series.count for name, series in found.items()}).items():
-        for cut in filter(found[name].at.__contains__, ranks):
+        in_class = f"_class = {sql.literal(name)}"
+        for cut in (cut for cut in ranks if cut < found[name].count):
             value, first_rank = found[name].at[cut]
-            in_class = f"_class = {sql.literal(name)}"
             at_cut = f"_key = {sql.number(value)}"
-            if cut == first_rank:
-                passed.append(f"INT({in_class} AND _key >= {sql.number(value)})")
-            else:
+            if cut > first_rank:
                 split_ties.append(f"{in_class} AND {at_cut}")
-                passed.append(
-                    f"INT({in_class} AND IF({at_cut}, rank >= {cut - first_rank}, _key > {sql.number(value)}))"
-                )
+                at_cut += f" AND rank >= {cut - first_rank}"
+            passed.append(f"INT({in_class} AND (_key > {sql.number(value)} OR {at_cut}))")
     if split_ties:
         # A cut fell among rows with the same key, so just these rows are ranked one by one.
         tied = with_rank(keyed.where(sql.any_of(split_ties)), [F.expr(order)], ["_class", "_key"])

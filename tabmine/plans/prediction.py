@@ -64,9 +64,8 @@ def tune_tree(
     tree = fits[best][0]
 
     scored = select_columns(tree.with_rule(tree.transform(rows)), table.key, "subset", label, "rule", "prediction")
-    subsets = scored.groupBy("subset").agg(
-        F.count("*"), F.expr(f"avg(DOUBLE(prediction = {sql.quoted(label)}))")
-    ).collect()
+    right = F.expr(f"DOUBLE(prediction = {sql.quoted(label)})")
+    subsets = scored.groupBy("subset").agg(F.count("*"), F.avg(right)).collect()
     run.note(
         sizes={subset: size for subset, size, _ in subsets},
         accuracies={subset: share for subset, _, share in subsets},
@@ -114,9 +113,8 @@ def fill_then_classify(
     preparation = Pipeline(stages=[SimpleImputer(features), StandardScaler(features)]).fit(train)
     train = preparation.transform(train)
     test = preparation.transform(align_columns(test, select_columns(train, label, *features).schema))
-    search = holdout_search(
-        train, test, NearestNeighbors(features, label, table.key), {"k": range(1, max_neighbors + 1)}
-    )
+    classifier = NearestNeighbors(features, label, table.key)
+    search = holdout_search(train, test, classifier, {"k": range(1, max_neighbors + 1)})
     counts = [
         (setting["k"], sum(score.rows.values()), sum(score.correct.values()), position == search.best)
         for position, (setting, score) in enumerate(zip(search.settings, search.scores))
@@ -149,18 +147,16 @@ def price_regressions(
     run = Run(spark, "price-regressions", output)
     table = read_features(spark, source, schema, key, features, required=[price, size])
     logged = table.rows.withColumns({name: log_transform(sql.column(name)) for name in (price, size)})
-    sales = complete_rows(
-        select_columns(logged, table.key, price, size, *table.features), [price, size, *table.features]
-    )
+    values = [price, size, *table.features]
+    sales = complete_rows(select_columns(logged, table.key, *values), values)
     keys = holdout(checkpointed(select_columns(sales, table.key).distinct()), table.key, seed=seed)
     sales = checkpointed(lookup_join(sales, keys, [table.key]))
     terms = {"simple": [size], "multiple": [size, *table.features]}
     lines = {name: LinearRegression(used, price, name).fit(sales.where("NOT is_test")) for name, used in terms.items()}
 
     model = PipelineModel(list(lines.values()))
-    predictions = run.write_table(
-        "predictions", select_columns(model.transform(sales.where("is_test")), table.key, price, *lines)
-    )
+    tested = model.transform(sales.where("is_test"))
+    predictions = run.write_table("predictions", select_columns(tested, table.key, price, *lines))
     sizes = sales.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first()
     run.note(test_r2={name: r2_score(predictions, price, name) for name in lines})
     coefficients = [

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabmine.functions import sql
 from tabmine.models.neighbors import NearestNeighbors
@@ -12,6 +13,7 @@ from tabmine.models.reduction import DiscriminantAxes, PrincipalComponents
 from tabmine.models.scaling import StandardScaler, standardized
 from tabmine.models.selection import select_forward
 from tabmine.models.validation import FoldScores, cross_validate
+from tabmine.operators.columns import select_columns
 from tabmine.operators.splits import DEFAULT_SEED, ordered_folds, shuffled_folds
 from tabmine.operators.summaries import local_table
 from tabmine.plans.inputs import read_features
@@ -20,6 +22,12 @@ from tabmine.sources.runs import JobResult, Run
 from tabmine.sources.tables import Schema, Source, read_table
 
 
+class _Outcome(NamedTuple):
+    method: str
+    scores: FoldScores
+    selected: list[str]
+
+
 def compare_reducers(
     spark: SparkSession,
     source: Source,
@@ -43,42 +51,30 @@ def compare_reducers(
     run = Run(spark, "compare-reducers", output)
     raw = read_table(spark, source, schema)
     reserved = {column.lower() for column in (key, name, label) if column}
-    table = read_features(
-        spark, raw, None, key, [column for column in raw.columns if column.lower() not in reserved], label, [name]
-    )
-    classifier = NearestNeighbors(table.features, label, table.key, neighbors)
-    scaled = checkpointed(ordered_folds(standardized(table.complete(), table.features), table.key, label))
+    features = [column for column in raw.columns if column.lower() not in reserved]
+    table = read_features(spark, raw, None, key, features, label, [name])
+    classifier = NearestNeighbors(features, label, table.key, neighbors)
+    scaled = standardized(table.complete(), features)
     folded = checkpointed(shuffled_folds(table.complete(), table.key, label, seed=seed))
     projections = {
-        "pca": PrincipalComponents(table.features, kept_features),
-        "lda": DiscriminantAxes(table.features, label, min(discriminant_axes, len(classifier.classes(folded)) - 1)),
+        "pca": PrincipalComponents(features, kept_features),
+        "lda": DiscriminantAxes(features, label, min(discriminant_axes, len(classifier.classes(folded)) - 1)),
     }
 
-    def evaluate(method: str) -> tuple[str, FoldScores, list[str]]:
+    def evaluate(method: str) -> _Outcome:
         if method in projections:
-            chosen = []
             inputs = projections[method].outputs
-            stages = [StandardScaler(table.features), projections[method]]
+            preparation = Pipeline(stages=[StandardScaler(features), projections[method]])
         else:
-            chosen = inputs = select_forward(scaled, classifier, kept_features)[-1].features
-            stages = [StandardScaler(chosen)]
-        return (
-            method, cross_validate(folded, [replace(classifier, features=inputs)], Pipeline(stages=stages))[0], chosen
-        )
-
-    results = concurrently(spark, evaluate, ["forward", *projections])
-    selected = results[0][2]
-    ranked = [
-        (method, float(scores.mean), scores.deviation, place, chosen)
-        for place, (method, scores, chosen) in enumerate(
-            sorted(results, key=lambda result: (-result[1].mean, result[0])), start=1
-        )
-    ]
-    comparison = local_table(
-        spark, ranked, "method string, mean_accuracy double, std_accuracy double, place int, features array<string>"
-    )
-    run.note(selected_features=selected, best_method=ranked[0][0])
-    run.write_csv("selected_features", local_table(spark, zip(selected), "feature string").coalesce(1))
+            inputs = select_forward(ordered_folds(scaled, table.key, label), classifier, kept_features)[-1].features
+            preparation = StandardScaler(inputs)
+        [scores] = cross_validate(folded, [replace(classifier, features=inputs)], preparation)
+        return _Outcome(method, scores, [] if method in projections else inputs)
+
+    forward, *others = concurrently(spark, evaluate, ["forward", *projections])
+    comparison = _ranking(spark, [forward, *others])
+    run.note(selected_features=forward.selected, best_method=comparison.first()["method"])
+    run.write_csv("selected_features", local_table(spark, zip(forward.selected), "feature string").coalesce(1))
     run.write_csv("loadings", projections["pca"].fit(scaled).loadings(spark).coalesce(1))
     run.write_csv("comparison", comparison.coalesce(1))
     return run.finish(comparison)
@@ -105,23 +101,30 @@ def compare_reducers_in_sample(
     table = read_features(spark, source, schema, key, features, label)
     scaled = checkpointed(standardized(table.complete(), table.features, ddof=1))
     projections = {
-        "original": None,
         "pca": PrincipalComponents(table.features, components),
         "lda": DiscriminantAxes(table.features, label, discriminant_axes),
     }
 
     def evaluate(method: str) -> tuple:
-        projection = projections[method]
-        rows, inputs = (
-            (projection.fit(scaled).transform(scaled), projection.outputs) if projection else (scaled, table.features)
-        )
+        projection = projections.get(method)
+        rows = projection.fit(scaled).transform(scaled) if projection else scaled
+        inputs = projection.outputs if projection else table.features
         model = NearestNeighbors(inputs, label, table.key, neighbors).fit(rows)
-        scored = model.transform(rows.select(*map(sql.quoted, [label, *inputs])))
+        scored = model.transform(select_columns(rows, label, *inputs))
         used, correct = scored.selectExpr("count(*)", f"count_if(prediction = {sql.quoted(label)})").first()
         return method, len(inputs), used, correct, correct / used
 
-    results = concurrently(spark, evaluate, projections)
-    run.note(accuracy={result[0]: result[-1] for result in results})
-    return run.finish(
-        local_table(spark, results, "method string, dimensions int, row_count long, correct long, accuracy double")
-    )
+    results = concurrently(spark, evaluate, ["original", *projections])
+    run.note(accuracy={method: share for method, *_, share in results})
+    columns = "method string, dimensions int, row_count long, correct long, accuracy double"
+    return run.finish(local_table(spark, results, columns))
+
+
+def _ranking(spark: SparkSession, outcomes: Sequence[_Outcome]) -> DataFrame:
+    best_first = sorted(outcomes, key=lambda outcome: (-outcome.scores.mean, outcome.method))
+    rows = [
+        (method, float(scores.mean), scores.deviation, place, selected)
+        for place, (method, scores, selected) in enumerate(best_first, start=1)
+    ]
+    columns = "method string, mean_accuracy double, std_accuracy double, place int, features array<string>"
+    return local_table(spark, rows, columns)

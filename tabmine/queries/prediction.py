@@ -108,9 +108,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grow_gini_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree that tells a district's status from its indicators. Node ``n`` has children ``2n`` and ``2n + 1``."""
-    tree = DecisionTree(INDICATORS, "development_status", max_depth=5, min_leaf=5).fit(
-        load(spark, data_dir, "districts")
-    )
+    districts = load(spark, data_dir, "districts")
+    tree = DecisionTree(INDICATORS, "development_status", max_depth=5, min_leaf=5).fit(districts)
     return tree.node_table(spark).selectExpr("INT(conv(concat('1', path), 2, 10)) AS node_no", "* EXCEPT (path)")
 
 

@@ -22,8 +22,10 @@ _MAIN_MEASURES = (
 
 
 def _mined(baskets: str, support: str) -> str:
-    """Common tables ``itemsets`` and ``rules``; ``n``, ``a``, ``c`` and ``s`` count all baskets and those with
-    the antecedents, the consequents and both."""
+    """Common tables ``itemsets`` and ``rules``.
+
+    ``n``, ``a``, ``c`` and ``s`` count all baskets and those with the antecedents, the consequents and both.
+    """
     return f"""
     WITH RECURSIVE kinds AS (SELECT list_sort(items) AS items, count(*) AS copies FROM ({baskets}) GROUP BY 1),
     held AS (

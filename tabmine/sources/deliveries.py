@@ -25,6 +25,8 @@ from tabmine.operators.summaries import local_table
 from tabmine.session import checkpointed
 
 WHOLE_FILE_BYTES = 32 * 2**20
+_TASK_BYTES = 128 * 2**20
+_TASK_FILES = 2_000
 _LINE_COLUMNS = ("header", "names", "position", "line")
 _KEY_PATTERN = r"\A[0-9]{1,18}\z"
 _TYPES = ("empty", "integer", "double", "string")
@@ -60,13 +62,16 @@ def lines_of_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WH
     """
     listing = spark.read.format("binaryFile").load(folder)
     files = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "STRING(content) AS body", "length")
+    file_count, largest, total = files.selectExpr("count(*)", "max(length)", "coalesce(sum(length), 0)").first()
+    # Left alone, Spark would make a task, and so an output file, for every few dozen small files.
+    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES, file_count // _TASK_FILES)
+    bodies = files.where(f"length <= {whole_file_bytes}").drop("length").coalesce(tasks)
     # Spark skips files of length 0, but they must be reported too.
-    names = local_table(
-        spark, [(unquote(path.rsplit("/", 1)[-1]),) for path in listing.inputFiles()], "file_name string"
-    )
-    empty = names.join(files.select("file_name"), "file_name", "anti").selectExpr("file_name", "'' AS body")
-    lines = lines_of_bodies(files.where(f"length <= {whole_file_bytes}").drop("length").union(empty))
-    if files.where(f"length > {whole_file_bytes}").isEmpty():
+    listed = [(unquote(path.rsplit("/", 1)[-1]), "") for path in listing.inputFiles()]
+    if len(listed) > file_count:
+        bodies = bodies.union(local_table(spark, listed, bodies.schema).join(files, "file_name", "anti"))
+    lines = lines_of_bodies(bodies)
+    if not file_count or largest <= whole_file_bytes:
         return lines
     text = spark.read.text(folder, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
     return lines.unionByName(_lines_of_blocks(text))

@@ -51,8 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema = None, multiline: b
 
 
 def write_csv(df: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> None:
-    """Write a new folder of UTF-8 files, each with a header, that ``read_csv(multiline=True)`` reads back
-    unchanged. Only empty text is lost: it comes back null. Arrays and other nested values become JSON."""
+    """Write a new folder of UTF-8 files, each with a header. Arrays and other nested values become JSON.
+
+    ``read_csv(multiline=True)`` reads it back unchanged, except that empty text comes back null.
+    """
     nested = [field.name for field in df.schema if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)]
     flat = df.withColumns({name: F.to_json(sql.column(name)) for name in nested})
     # One-hot columns of levels that differ only in case would otherwise be rejected as duplicates.

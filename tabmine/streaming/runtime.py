@@ -34,8 +34,10 @@ class StreamingJob:
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema = None, files_per_batch: int = 1_000) -> DataFrame:
-    """Stream a Parquet file or folder, including files that arrive later. By default the schema is that of
-    the files already there."""
+    """Stream a Parquet file or folder, including files that arrive later.
+
+    By default the schema is that of the files already there.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     # Spark streams only folders and patterns; the braces make a pattern that matches just this path.

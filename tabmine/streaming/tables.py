@@ -21,7 +21,9 @@ _SNAPSHOT = "snapshot"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Without ``keys`` batches accumulate. With them, a key's row is the one that is greatest in
+    """A folder of committed batches.
+
+    Without ``keys`` batches accumulate. With them, a key's row is the one that is greatest in
     ``precedence``, and then the one from the latest batch.
 
     An upsert writes only the changed rows; every ``merge_every`` batches they are merged into a snapshot, so

@@ -69,9 +69,8 @@ class _Maker:
 
     def foods(self, count=240):
         families = self.random.uniform(5, 60, (4, 7))[self.random.integers(0, 4, count)]
-        values = (
-            families + self.random.normal(0, 1.5, (count, 7)) * np.where(np.arange(count) % 15, 1, 4)[:, None]
-        ).round(1)
+        strays = np.where(np.arange(count) % 15, 1, 4)[:, None]
+        values = (families + self.random.normal(0, 1.5, (count, 7)) * strays).round(1)
         values[5:7, 0] *= 20
         makers = self._skewed(["Acme", "acme", "Acme ", "Müller & 'Söhne'", "a.b`c"], count)
         columns = {"food_name": np.arange(count).astype(str), "manufacturer": makers} | dict(
@@ -81,12 +80,10 @@ class _Maker:
 
     def shoppers(self, count=300):
         kinds = self.random.integers(0, 4, count)
-        values = np.array(
-            [(25, 30, 80), (35, 95, 85), (55, 90, 15), (62, 40, 40)]
-        )[kinds] + self.random.integers(-6, 7, (count, 3))
-        campaign = np.array(
-            ["spring", "gala", "none", "coupon"], object
-        )[np.where(self.random.random(count) < 0.8, kinds, 0)]
+        typical = np.array([(25, 30, 80), (35, 95, 85), (55, 90, 15), (62, 40, 40)])
+        values = typical[kinds] + self.random.integers(-6, 7, (count, 3))
+        campaigns = np.array(["spring", "gala", "none", "coupon"], object)
+        campaign = campaigns[np.where(self.random.random(count) < 0.8, kinds, 0)]
         campaign[-1] = "single"
         return self._table(
             "shopper_id",
@@ -232,9 +229,8 @@ class _Maker:
         return dict(zip(tables.PATIENT_MEASURES, values))
 
     def _times(self, count: int) -> np.ndarray:
-        return np.datetime64("2024-01-01", "us") + self.random.integers(
-            0, 730 * 86_400 * 10**6, count
-        ).astype("timedelta64[us]")
+        microseconds = self.random.integers(0, 730 * 86_400 * 10**6, count)
+        return np.datetime64("2024-01-01", "us") + microseconds.astype("timedelta64[us]")
 
     def _skewed(self, values, count: int) -> np.ndarray:
         return np.where(self.random.random(count) < 1 / 3, values[0], self.random.choice(values, count))

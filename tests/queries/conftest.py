@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -8,37 +10,56 @@ import pytest
 from tests import made_up_tables
 from tests.support import frame
 
+CONCURRENT_QUERIES = 5
+
+
+@pytest.fixture(scope="package")
+def folder_for(request, tmp_path_factory):
+    """The tables of a test module: those asked for with ``--tables``, else its ``TABLES``, else made-up ones."""
+
+    @cache
+    def made_up():
+        folder = tmp_path_factory.mktemp("made-up")
+        made_up_tables.write_all(folder)
+        return folder
+
+    def folder(module):
+        chosen = request.config.getoption("--tables") or getattr(module, "TABLES", "made-up")
+        return made_up() if chosen == "made-up" else Path(os.environ["TEST_DATA_DIR"]) / chosen
 
-@pytest.fixture(scope="session")
-def made_up_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("made-up")
-    made_up_tables.write_all(folder)
     return folder
 
 
-@pytest.fixture
-def default_tables():
-    return "made-up"
+@pytest.fixture(scope="package")
+def running_queries(request, spark, folder_for):
+    """Small queries mostly wait for Spark's scheduler, so those of all selected tests are started together."""
+
+    def collect(query, folder):
+        return query(spark, str(folder)).toArrow()
+
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {
+        test: pool.submit(collect, test.callspec.params["query"], folder_for(test.module))
+        for test in request.session.items
+        if "running_queries" in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def data_dir(request, default_tables):
-    chosen = request.config.getoption("--tables") or default_tables
-    return (
-        request.getfixturevalue("made_up_folder") if chosen == "made-up" else Path(os.environ["TEST_DATA_DIR"]) / chosen
-    )
+def data_dir(request, folder_for):
+    return folder_for(request.module)
 
 
 @pytest.fixture
-def result_of(spark, data_dir):
-    """Runs a query and gives its result as an Arrow table."""
-    return lambda query: query(spark, str(data_dir)).toArrow()
+def arrow_result(request, query, running_queries):
+    return running_queries[request.node].result()
 
 
 @pytest.fixture
-def run(result_of):
-    """Runs a query and gives its result in pandas, sorted by the given columns."""
-    return lambda query, *order: frame(result_of(query), *order)
+def result(arrow_result):
+    """Gives the result of the test's query in pandas, sorted by the given columns."""
+    return lambda *order: frame(arrow_result, *order)
 
 
 @pytest.fixture

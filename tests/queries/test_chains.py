@@ -5,7 +5,7 @@ import pytest
 from tabmine.queries import chains, streams
 from tabmine.queries.tables import RESISTANCE_STATES
 from tests import brute_force
-from tests.support import assert_close
+from tests.support import assert_close, runs
 
 
 @pytest.fixture
@@ -29,7 +29,8 @@ def weight_matrix(entries: pd.DataFrame, kind: str, states: list, targets: list)
     return weights
 
 
-def test_stationary_distributions(run, table):
+@runs(chains.stationary_distributions)
+def test_stationary_distributions(result, table):
     entries = table("clinic_models", ["leads_to"]).query("entry_kind == 'transition' and weight > 0")
     expected = []
     for clinic, own in entries.groupby("clinic_id"):
@@ -37,17 +38,18 @@ def test_stationary_distributions(run, table):
         moves = shares(weight_matrix(own, "transition", states, states))[:, :-1]
         long_run = brute_force.long_run_shares(moves + np.diag(moves.sum(axis=1) == 0))
         expected += [(clinic, *pair) for pair in zip(states, long_run)]
-    found = run(chains.stationary_distributions, "clinic_id", "state_name")
+    found = result("clinic_id", "state_name")
     assert list(zip(found.clinic_id, found.state_name)) == [row[:2] for row in expected]
     assert_close(found.share, [row[2] for row in expected])
     assert not found.share.between(0, 1e-9, inclusive="neither").any()
 
 
-def test_decode_resistance_paths(run, table, observations):
+@runs(chains.decode_resistance_paths)
+def test_decode_resistance_paths(result, table, observations):
     flags = (table("isolates")[RESISTANCE_STATES] == 1).to_numpy(int)
     together = flags.T @ flags * (1 - np.eye(3))
     model = shares(together.sum(axis=1)), shares(together), np.array([[0.4, 0.6], [0.3, 0.7], [0.8, 0.2]])
-    found = run(chains.decode_resistance_paths, "case_id")
+    found = result("case_id")
     for row, (case, checks) in zip(found.itertuples(), observations.groupby("case_id"), strict=True):
         path, score = brute_force.viterbi(list(checks.symbol), *model)
         assert (row.case_id, row.observations, list(row.path)) == (
@@ -56,7 +58,8 @@ def test_decode_resistance_paths(run, table, observations):
         assert_close(row.log_probability, score)
 
 
-def test_decode_case_conditions(run, table, observations):
+@runs(chains.decode_case_conditions)
+def test_decode_case_conditions(result, table, observations):
     entries = table("clinic_models").query("weight > 0 and (entry_kind == 'initial' or leads_to.notna())")
     expected = []
     for clinic, own in entries.groupby("clinic_id"):
@@ -70,13 +73,14 @@ def test_decode_case_conditions(run, table, observations):
             )
             steps = enumerate(zip(checks.check_id, path), start=1)
             expected += [(check, clinic, case, step, states[state], score) for step, (check, state) in steps]
-    found = run(chains.decode_case_conditions, "clinic_id", "case_id", "step")
+    found = result("clinic_id", "case_id", "step")
     assert [row[:-1] for row in found.itertuples(index=False)] == [row[:-1] for row in expected]
     assert_close(found.log_probability, [row[-1] for row in expected])
 
 
-def test_stream_case_condition(run, observations):
-    found = run(streams.stream_case_condition, "case_id")
+@runs(streams.stream_case_condition)
+def test_stream_case_condition(result, observations):
+    found = result("case_id")
     for row, (case, checks) in zip(found.itertuples(index=False), observations.groupby("case_id"), strict=True):
         path, score = brute_force.viterbi(
             list(checks.symbol), [0.5, 0.5], [[0.5, 0.5], [0.3, 0.7]], [[0.2, 0.8], [0.6, 0.4]]

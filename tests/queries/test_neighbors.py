@@ -4,7 +4,7 @@ from tabmine.queries import neighbors
 from tabmine.queries.tables import COHORT_MEASURES, INDICATORS, NUTRIENTS, PATIENT_MEASURES
 from tests import brute_force
 from tests.brute_force import z_scores
-from tests.support import assert_close
+from tests.support import assert_close, runs
 
 
 def cohorts(patients):
@@ -15,20 +15,22 @@ def scaled(test, train, features=COHORT_MEASURES):
     return z_scores(test[features], train[features]), z_scores(train[features])
 
 
-def test_nearest_neighbors(run, table):
+@runs(neighbors.nearest_neighbors)
+def test_nearest_neighbors(result, table):
     train, test = cohorts(table("patients", COHORT_MEASURES))
     rows, gaps = brute_force.nearest(*scaled(test, train), 5)
-    found = run(neighbors.nearest_neighbors, "patient_no", "neighbor_rank")
+    found = result("patient_no", "neighbor_rank")
     assert list(found.patient_no) == list(np.repeat(test.patient_no, 5))
     assert list(found.neighbor_rank) == [1, 2, 3, 4, 5] * len(test)
     assert list(found.neighbor_no) == list(train.patient_no.to_numpy()[rows.ravel()])
     assert_close(found.distance, gaps.ravel())
 
 
-def test_approximate_neighbors_are_mostly_the_true_ones(run, table):
+@runs(neighbors.approx_nearest_neighbors)
+def test_approximate_neighbors_are_mostly_the_true_ones(result, table):
     districts = table("districts", INDICATORS)
     points = z_scores(districts[INDICATORS])
-    found = run(neighbors.approx_nearest_neighbors, "district_id", "neighbor_rank")
+    found = result("district_id", "neighbor_rank")
     own, other = (np.searchsorted(districts.district_id, found[name]) for name in ("district_id", "neighbor_id"))
     assert list(own) == list(np.repeat(range(len(points)), 9))
     assert (own != other).all() and not found.duplicated(["district_id", "neighbor_id"]).any()
@@ -38,23 +40,26 @@ def test_approximate_neighbors_are_mostly_the_true_ones(run, table):
     assert (found.distance <= true_gaps[own, -1] + 1e-8).mean() >= 0.95
 
 
-def test_radius_pairs(run, table):
+@runs(neighbors.radius_pairs)
+def test_radius_pairs(result, table):
     foods = table("foods", NUTRIENTS)
     gaps = brute_force.distances(*[z_scores(foods[NUTRIENTS], ddof=1)] * 2).round(9)
     first, second = np.nonzero(np.triu(gaps <= 0.1))
     expected = np.column_stack([foods.food_id[first], foods.food_id[second], gaps[first, second]])
-    assert_close(run(neighbors.radius_pairs, "food_a", "food_b"), expected)
+    assert_close(result("food_a", "food_b"), expected)
 
 
-def test_knn_weighted_scores(run, table):
+@runs(neighbors.knn_weighted_scores)
+def test_knn_weighted_scores(result, table):
     train, test = cohorts(table("patients", COHORT_MEASURES))
     train = train.dropna(subset="outcome")
     _, shares = brute_force.vote_shares(*scaled(test, train), train.outcome, 5, "distance")
-    scored = run(neighbors.knn_weighted_scores, "patient_no")
+    scored = result("patient_no")
     assert_close(scored, np.column_stack([test.patient_no, shares[:, 1], shares[:, 1] > 0.5]))
 
 
-def test_nearest_patient_holdout(run, table):
+@runs(neighbors.nearest_patient_holdout)
+def test_nearest_patient_holdout(result, table):
     patients = table("patients", [*PATIENT_MEASURES, "outcome"])
     held_out = brute_force.is_held_out(patients, "patient_no", 4)
     train = patients[~held_out]
@@ -62,10 +67,11 @@ def test_nearest_patient_holdout(run, table):
     closest = train.iloc[brute_force.nearest(test[PATIENT_MEASURES], train[PATIENT_MEASURES], 1)[0].ravel()]
     share = np.full(len(test), (closest.outcome.to_numpy() == test.outcome).mean())
     expected = np.column_stack([test.patient_no, test.outcome, closest.patient_no, closest.outcome, share])
-    assert_close(run(neighbors.nearest_patient_holdout, "patient_no"), expected)
+    assert_close(result("patient_no"), expected)
 
 
-def test_fill_pressure_then_classify(run, table):
+@runs(neighbors.fill_pressure_then_classify)
+def test_fill_pressure_then_classify(result, table):
     train, test = cohorts(table("patients"))
     middles = train[COHORT_MEASURES].median()
     known = train.dropna(subset="blood_pressure")
@@ -79,13 +85,14 @@ def test_fill_pressure_then_classify(run, table):
         [(brute_force.knn_predict(*points, train.outcome, k) == test.outcome).sum() for k in range(1, 20)]
     )
     expected = [range(1, 20), [len(test)] * 19, correct, correct / len(test), np.arange(19) == correct.argmax()]
-    assert_close(run(neighbors.fill_pressure_then_classify, "k"), np.column_stack(expected))
+    assert_close(result("k"), np.column_stack(expected))
 
 
-def test_grid_search_knn(run, table):
+@runs(neighbors.grid_search_knn)
+def test_grid_search_knn(result, table):
     train, test = cohorts(table("patients", [*COHORT_MEASURES, "outcome"]))
     folds = brute_force.shuffle_rank(train, "patient_no", within="outcome") % 5
-    found = run(neighbors.grid_search_knn).set_index(["k", "weights"])
+    found = result().set_index(["k", "weights"])
     means = {}
     for setting in ((k, weights) for k in (3, 5, 7) for weights in ("uniform", "distance")):
 

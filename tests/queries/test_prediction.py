@@ -7,7 +7,7 @@ from tabmine.queries import prediction, stacks
 from tabmine.queries.tables import FLIGHT_CATEGORIES, FLIGHT_NUMBERS, HOUSE_VALUES, INDICATORS, SCREENING_MEASURES
 from tests import brute_force
 from tests.brute_force import z_scores
-from tests.support import assert_close
+from tests.support import assert_close, runs
 
 RISK_MEASURES = ["glucose", "bmi", "age"]
 
@@ -21,14 +21,15 @@ def three_components(points, train):
     return points @ brute_force.principal_axes(points[train])[0][:, :3]
 
 
-def test_house_price_regressions(run, table):
+@runs(prediction.house_price_regressions)
+def test_house_price_regressions(result, table):
     houses = table("houses", HOUSE_VALUES).query("price > 0 and sqft_living > 0")
     houses = houses.assign(price=np.log(houses.price), sqft_living=np.log(houses.sqft_living))
     keys = houses[["house_id"]].drop_duplicates()
     held_out = houses.house_id.isin(keys.house_id[brute_force.is_held_out(keys, "house_id", 4)])
     train = houses[~held_out]
     test = houses[held_out]
-    found = run(prediction.house_price_regressions)
+    found = result()
     for model, terms in (("simple", HOUSE_VALUES[1:2]), ("multiple", HOUSE_VALUES[1:])):
         slopes, intercept = brute_force.least_squares(train[terms], train.price)
         r2 = 1 - ((test[terms] @ slopes + intercept - test.price) ** 2).mean() / test.price.var(ddof=0)
@@ -39,7 +40,8 @@ def test_house_price_regressions(run, table):
         )
 
 
-def test_cross_validate_bayes(run, table):
+@runs(prediction.cross_validate_bayes)
+def test_cross_validate_bayes(result, table):
     districts = table("districts", ["development_status"])
     folds = brute_force.shuffle_rank(districts, "district_id", within="development_status") % 5
 
@@ -54,10 +56,11 @@ def test_cross_validate_bayes(run, table):
     )
     sizes = np.bincount(folds)
     expected = [range(5), sizes, scores * sizes, scores, [scores.mean()] * 5, [scores.std()] * 5]
-    assert_close(run(prediction.cross_validate_bayes, "fold"), np.column_stack(expected))
+    assert_close(result("fold"), np.column_stack(expected))
 
 
-def test_score_with_saved_model(run, table):
+@runs(prediction.score_with_saved_model)
+def test_score_with_saved_model(result, table):
     patients = table("patients", ["outcome"])
     screenings = table("screenings").drop_duplicates("screening_id")
     train, queries = (
@@ -68,13 +71,14 @@ def test_score_with_saved_model(run, table):
         z_scores(queries, train) @ axes, z_scores(train) @ axes, patients.outcome
     )
     expected = [screenings.screening_id, classes[posteriors.argmax(axis=1)], posteriors.max(axis=1)]
-    assert_close(run(prediction.score_with_saved_model, "screening_id"), np.column_stack(expected))
+    assert_close(result("screening_id"), np.column_stack(expected))
 
 
-def test_grow_gini_tree(run, table):
+@runs(prediction.grow_gini_tree)
+def test_grow_gini_tree(result, table):
     districts = table("districts", [*INDICATORS, "development_status"])
     tree = brute_force.gini_tree(districts[INDICATORS], districts.development_status, max_depth=5, min_leaf=5)
-    nodes = run(prediction.grow_gini_tree).set_index("node_no")
+    nodes = result().set_index("node_no")
     assert len(nodes) == len(tree) > 5
     for path, (counts, feature, threshold) in tree.items():
         node = nodes.loc[int("1" + path, 2)]
@@ -84,7 +88,8 @@ def test_grow_gini_tree(run, table):
         )
 
 
-def test_pruned_tree_rules(run, table):
+@runs(prediction.pruned_tree_rules)
+def test_pruned_tree_rules(result, table):
     answers = table("flight_surveys", [*FLIGHT_NUMBERS, "satisfied"])
     tree = brute_force.gini_tree(answers[FLIGHT_NUMBERS], answers.satisfied, max_depth=5, min_leaf=5, alpha=0.001)
 
@@ -97,7 +102,7 @@ def test_pruned_tree_rules(run, table):
         for path, (counts, feature, _) in tree.items()
         if feature is None
     }
-    rules = run(prediction.pruned_tree_rules).set_index("rule")
+    rules = result().set_index("rule")
     assert sorted(rules.index) == sorted(leaves)
     for rule, counts in leaves.items():
         assert_close(
@@ -105,7 +110,8 @@ def test_pruned_tree_rules(run, table):
         )
 
 
-def test_tune_outcome_tree(run, table):
+@runs(prediction.tune_outcome_tree)
+def test_tune_outcome_tree(result, table):
     patients = table("patients", [*RISK_MEASURES, "outcome"]).assign(subset="test")
     rest = patients[~brute_force.is_held_out(patients, "patient_no", 5, "outcome")]
     patients.loc[rest.index, "subset"] = np.where(
@@ -120,7 +126,7 @@ def test_tune_outcome_tree(run, table):
         [((predicted == patients.outcome) & (patients.subset == "validation")).sum() for predicted in predictions]
     )
 
-    found = run(prediction.tune_outcome_tree, "patient_no")
+    found = result("patient_no")
     assert list(found.subset) == list(patients.subset)
     assert set(found.setting) == {best + 1}
     assert list(found.prediction) == list(predictions[best])
@@ -129,21 +135,23 @@ def test_tune_outcome_tree(run, table):
         assert list(patients.eval(rule.replace("AND", "and"))) == list(found.rule == rule)
 
 
-def test_neural_satisfaction(run, table):
+@runs(prediction.neural_satisfaction)
+def test_neural_satisfaction(result, table):
     answers = table("flight_surveys", [*FLIGHT_NUMBERS, "satisfied"]).drop_duplicates("survey_id")
     held_out = brute_force.is_held_out(answers, "survey_id", 5, "satisfied")
     train = answers[~held_out]
     test = answers[held_out]
-    scored = run(prediction.neural_satisfaction, "survey_id")
+    scored = result("survey_id")
     assert list(scored.survey_id) == list(test.survey_id)
     assert scored.probability.between(0, 1).all() and list(scored.prediction) == list(scored.probability > 0.5)
     accuracy = (scored.prediction == scored.satisfied).mean()
     assert_keeps_up_with_bayes(accuracy, test[FLIGHT_NUMBERS], test.satisfied, train[FLIGHT_NUMBERS], train.satisfied)
 
 
-def test_out_of_fold_probabilities(run, table):
+@runs(stacks.out_of_fold_probabilities)
+def test_out_of_fold_probabilities(result, table):
     patients = table("patients", [*RISK_MEASURES, "outcome"])
-    found = run(stacks.out_of_fold_probabilities, "patient_no")
+    found = result("patient_no")
     assert list(found.fold) == list(brute_force.shuffle_rank(patients, "patient_no", within="outcome") % 5)
     for fold in range(5):
         held = found.fold == fold
@@ -155,9 +163,10 @@ def test_out_of_fold_probabilities(run, table):
         assert_close(found.knn_probability[held], brute_force.vote_shares(*data, 5)[1][:, 1])
 
 
-def test_stack_on_pseudo_labels(run, table):
+@runs(stacks.stack_on_pseudo_labels)
+def test_stack_on_pseudo_labels(result, table):
     screenings = table("screenings")
-    found = run(stacks.stack_on_pseudo_labels, "screening_id")
+    found = result("screening_id")
     kept = screenings[brute_force.inside_fences(screenings[SCREENING_MEASURES]).all(axis=1)]
     assert list(found.screening_id) == list(kept.screening_id)
     risks = z_scores(kept[RISK_MEASURES])
@@ -173,9 +182,10 @@ def test_stack_on_pseudo_labels(run, table):
     assert_keeps_up_with_bayes(accuracy, points[test], labels[test], points[~test], labels[~test])
 
 
-def test_stack_survey_satisfaction(run, table):
+@runs(stacks.stack_survey_satisfaction)
+def test_stack_survey_satisfaction(result, table):
     answers = table("flight_surveys")
-    found = run(stacks.stack_survey_satisfaction, "survey_id")
+    found = result("survey_id")
     kept = answers[brute_force.inside_fences(answers[FLIGHT_NUMBERS]).all(axis=1)].dropna(subset="satisfied")
     test = brute_force.is_held_out(kept, "survey_id", 5, "satisfied")
     assert list(found.survey_id) == list(kept.survey_id[test])

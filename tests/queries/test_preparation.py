@@ -6,7 +6,7 @@ import pandas as pd
 from tabmine.queries import outliers, preparation, profiling
 from tabmine.queries.tables import COHORT_MEASURES, NUTRIENTS, SCREENING_MEASURES
 from tests import brute_force
-from tests.support import assert_close
+from tests.support import assert_close, runs
 
 
 def assert_filled_and_scaled(cleaned: pd.DataFrame, gappy: pd.DataFrame):
@@ -24,19 +24,21 @@ def assert_filled_and_scaled(cleaned: pd.DataFrame, gappy: pd.DataFrame):
             assert (relations[0] - relations[1]).abs().max() < 0.35
 
 
-def test_clean_policies(run, table):
+@runs(preparation.clean_policies)
+def test_clean_policies(result, table):
     policies = table("policies").drop(columns="policy_id")
     is_number = policies.bmi.map(
         lambda text: bool(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or ""))
     )
     bmi = policies.bmi.where(is_number).astype(float).replace(np.inf, np.nan)
     policies["bmi"] = bmi.where(brute_force.inside_fences(bmi))
-    assert_filled_and_scaled(run(preparation.clean_policies, "policy_id"), policies)
+    assert_filled_and_scaled(result("policy_id"), policies)
 
 
-def test_clean_foods(run, table):
+@runs(preparation.clean_foods)
+def test_clean_foods(result, table):
     foods = table("foods")
-    cleaned = run(preparation.clean_foods, "food_id")
+    cleaned = result("food_id")
     edges = np.nanquantile(foods.protein, [0, 1 / 3, 2 / 3, 1])
     midpoints = ((edges[1:] + edges[:-1]) / 2)[np.searchsorted(edges[1:-1].round(9), foods.protein)]
     foods["protein"] = np.where(foods.protein.isna(), np.nan, midpoints)
@@ -47,9 +49,10 @@ def test_clean_foods(run, table):
     ]
 
 
-def test_impute_by_regression(run, table):
+@runs(preparation.impute_by_regression)
+def test_impute_by_regression(result, table):
     patients = table("patients")
-    imputed = run(preparation.impute_by_regression, "patient_no")
+    imputed = result("patient_no")
     train = patients.cohort == "train"
     test = patients.cohort == "test"
     predictors = patients[COHORT_MEASURES].fillna(patients[COHORT_MEASURES][train].median())
@@ -59,16 +62,18 @@ def test_impute_by_regression(run, table):
     assert_close(imputed.given_pressure, patients.blood_pressure[test])
 
 
-def test_impute_chained_linear(run, table):
+@runs(preparation.impute_chained_linear)
+def test_impute_chained_linear(result, table):
     measures = table("screenings")[SCREENING_MEASURES]
-    imputed = run(preparation.impute_chained_linear, "screening_id")
+    imputed = result("screening_id")
     assert_close(imputed[SCREENING_MEASURES], brute_force.chained_linear(measures.to_numpy(float), 10))
     assert_close(imputed.filled_cells, measures.isna().sum(axis=1))
 
 
-def test_approximate_fences_are_close_in_rank_and_count_exactly(run, table):
+@runs(outliers.approx_outlier_fences)
+def test_approximate_fences_are_close_in_rank_and_count_exactly(result, table):
     districts = table("districts")
-    for row in run(outliers.approx_outlier_fences).itertuples():
+    for row in result().itertuples():
         values = districts[row.indicator].dropna()
         assert row.value_count == len(values)
         for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
@@ -80,8 +85,9 @@ def test_approximate_fences_are_close_in_rank_and_count_exactly(run, table):
         assert row.outliers == (~values.between(row.lower_fence, row.upper_fence)).sum()
 
 
-def test_mutual_information(run, table):
-    estimates = run(profiling.mutual_information, "measure_a")
+@runs(profiling.mutual_information)
+def test_mutual_information(result, table):
+    estimates = result("measure_a")
     assert list(estimates.measure_b) == ["bmi", "age"]
     for row in estimates.itertuples():
         points = brute_force.z_scores(table("patients", [row.measure_a, row.measure_b])[[row.measure_a, row.measure_b]])

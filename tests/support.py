@@ -6,10 +6,16 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from tabmine.operators.summaries import local_table
 
 
+def runs(query):
+    """Marks a test as the test of a query, whose result it gets from the ``result`` fixture."""
+    return pytest.mark.parametrize("query", [query], ids=[query.__name__])
+
+
 def spark_table(spark, **columns):
     """A Spark table from arrays. NaN stays NaN, and ``None`` becomes null."""
     return spark.createDataFrame(pa.table(columns))

@@ -50,7 +50,7 @@ def test_the_max_norm_resolves_tiny_noise(random, count):
 @thoroughly
 @given(generators, st.sampled_from([1, 7, 60, 300, 1_500]), st.integers(1, 4), st.integers(1, 5))
 def test_subtrees_equal_exhaustive_search(random, count, min_leaf, max_depth):
-    points = random.integers(0, random.integers(1, 9), (count, 3)).astype(float)
+    points = random.integers(0, random.choice([1, 2, 4, 8, 60]), (count, 3)).astype(float)
     labels = np.unique((points[:, 0] + random.integers(0, 3, count)) % 4, return_inverse=True)[1]
     grown = gini.grow(points, labels, np.ones(count, bool), labels.max() + 1, "", max_depth, min_leaf)
     expected = brute_force.gini_tree(points, labels, max_depth, min_leaf)

@@ -9,7 +9,7 @@ from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
 from tabmine.operators.neighbors import knn_join, radius_join
 from tabmine.session import session_settings
 from tests import brute_force
-from tests.support import assert_close, frame, point_table, spark_table
+from tests.support import assert_close, assert_same_rows, frame, point_table, spark_table
 
 
 @pytest.fixture
@@ -50,6 +50,16 @@ def test_cells_find_the_closest_pair_of_each_group(spark, points, at_scale):
     assert_close(closest["min(gap)"], [gaps[sides == side].min() for side in range(4)])
 
 
+def test_both_paths_carry_every_kind_of_column_along(spark, points):
+    table, features = point_table(spark, points[:200])
+    queries = table.selectExpr(
+        "*", "1 AS `never.null`", "array(id) AS list", "struct(1, 'a') AS pair", "timestamp_micros(id) AS at"
+    )
+    broadcast = knn_join(queries, table, features, 2, key="id").toArrow()
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert_same_rows(knn_join(queries, table, features, 2, key="id").toArrow(), broadcast)
+
+
 def test_an_empty_training_table_gives_no_neighbors(spark):
     table, features = point_table(spark, [[0.0], [1.0]])
     assert [
