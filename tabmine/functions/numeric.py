@@ -30,7 +30,8 @@ def parse_decimal(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    # This remainder keeps a finite number and makes an overflow NaN, without parsing the text a second time.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def hashed_uniform(*keys: Column, seed: int) -> Column:

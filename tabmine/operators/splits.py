@@ -62,17 +62,17 @@ def split_three_way(
     return _named_parts(df, key, label, seed, cuts, "subset", ["test", "validation", "train"])
 
 
-def ordered_folds(df: DataFrame, key: str, label: str, folds: int = 5) -> DataFrame:
-    """Add ``fold``: each class is cut into runs of near-equal size in the order of its numeric key."""
+def cut_folds(df: DataFrame, key: str, label: str, folds: int = 5, seed: int | None = None) -> DataFrame:
+    """Add ``fold``: each class is cut into near-equal runs, in the order of its numeric key or shuffled by a seed."""
 
     def cuts(sizes):
         return {name: [-(-fold * size // folds) for fold in range(1, folds)] for name, size in sizes.items()}
 
-    return _named_parts(df, key, label, None, cuts, "fold", range(folds))
+    return _named_parts(df, key, label, seed, cuts, "fold", range(folds))
 
 
 def shuffled_folds(df: DataFrame, key: str, label: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``: the shuffled rows of each class are dealt out in turn."""
+    """Add ``fold``: the shuffled rows of each class are dealt out in turn. Unlike cutting, this sorts the table."""
     return nested_folds(df, key, label, folds, seed).drop("inner_fold")
 
 

@@ -14,7 +14,7 @@ from tabmine.models.scaling import StandardScaler, standardized
 from tabmine.models.selection import select_forward
 from tabmine.models.validation import FoldScores, cross_validate
 from tabmine.operators.columns import select_columns
-from tabmine.operators.splits import DEFAULT_SEED, ordered_folds, shuffled_folds
+from tabmine.operators.splits import DEFAULT_SEED, cut_folds, shuffled_folds
 from tabmine.operators.summaries import local_table
 from tabmine.plans.inputs import read_features
 from tabmine.session import checkpointed, concurrently
@@ -66,7 +66,7 @@ def compare_reducers(
             inputs = projections[method].outputs
             preparation = Pipeline(stages=[StandardScaler(features), projections[method]])
         else:
-            inputs = select_forward(ordered_folds(scaled, table.key, label), classifier, kept_features)[-1].features
+            inputs = select_forward(cut_folds(scaled, table.key, label), classifier, kept_features)[-1].features
             preparation = StandardScaler(inputs)
         [scores] = cross_validate(folded, [replace(classifier, features=inputs)], preparation)
         return _Outcome(method, scores, [] if method in projections else inputs)

@@ -39,5 +39,6 @@ def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled passenger in one of five class-balanced folds, once in id order and once shuffled."""
     answers = checkpointed(load(spark, data_dir, "flight_surveys").select("survey_id", "satisfied").dropna().distinct())
-    ordered = splits.ordered_folds(answers, "survey_id", "satisfied").withColumnRenamed("fold", "ordered_fold")
-    return splits.shuffled_folds(ordered, "survey_id", "satisfied").withColumnRenamed("fold", "shuffled_fold")
+    ordered = splits.cut_folds(answers, "survey_id", "satisfied").withColumnRenamed("fold", "ordered_fold")
+    shuffled = splits.cut_folds(ordered, "survey_id", "satisfied", seed=splits.DEFAULT_SEED)
+    return shuffled.withColumnRenamed("fold", "shuffled_fold")

@@ -44,6 +44,7 @@ ANSWER_FOLDS = f"""
     SELECT survey_id, satisfied,
            (5 * (row_number() OVER (PARTITION BY satisfied ORDER BY survey_id) - 1)
             // count(*) OVER (PARTITION BY satisfied))::INT AS ordered_fold,
-           ({shuffle_rank("survey_id", within="satisfied")} % 5)::INT AS shuffled_fold
+           (5 * {shuffle_rank("survey_id", within="satisfied")}
+            // count(*) OVER (PARTITION BY satisfied))::INT AS shuffled_fold
     FROM (SELECT DISTINCT survey_id, satisfied FROM flight_surveys WHERE satisfied IS NOT NULL)
 """

@@ -20,6 +20,8 @@ def build_session(
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # The JVM interprets longer methods, which is far slower than Spark's fallback.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})

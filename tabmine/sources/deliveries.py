@@ -11,6 +11,7 @@ line, and the ``line``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ WHOLE_FILE_BYTES = 32 * 2**20
 _TASK_BYTES = 128 * 2**20
 _TASK_FILES = 2_000
 _LINE_COLUMNS = ("header", "names", "position", "line")
+_CELLS = "split(line, ',')"
 _KEY_PATTERN = r"\A[0-9]{1,18}\z"
 _TYPES = ("empty", "integer", "double", "string")
 
@@ -51,7 +53,8 @@ def lines_of_bodies(deliveries: DataFrame, body: str = "body") -> DataFrame:
     """The lines of files that arrive whole in a text column. Every file has a header line, even an empty one."""
     split = deliveries.withColumn(body, F.split(F.regexp_replace(body, r"\A\ufeff", ""), r"\r?\n"))
     headed = split.selectExpr("*", *_header_columns(f"{sql.quoted(body)}[0]"))
-    lines = headed.select("*", F.posexplode(body).alias("position", "line")).drop(body)
+    # A plain explode would make Spark split every body twice more, to test that it has lines.
+    lines = headed.select("*", F.posexplode_outer(body).alias("position", "line")).drop(body)
     return lines.where("position = 0 OR line != ''")
 
 
@@ -85,7 +88,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     cells = _expected_cells(layout)
 
     def typed(header: str) -> Column:
-        cell = F.col(cells[header])
+        cell = cells[header]
         if header == layout.key:
             return F.when(cell.rlike(_KEY_PATTERN), cell).cast("bigint")
         if header == layout.label:
@@ -119,7 +122,7 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 def validate_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file: the expected columns it lacks, whether it is accepted, and counts of what is wrong in it."""
-    cells = map(F.col, _expected_cells(layout).values())
+    cells = _expected_cells(layout).values()
     junk = sum(F.when((cell != "") & parse_decimal(cell).isNull(), 1).otherwise(0) for cell in cells)
     counted = (
         _with_expected_cells(lines, layout)
@@ -143,7 +146,7 @@ def validate_files(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every cell of the file's well-formed lines."""
-    formed = _with_cells(lines).where("size(cells) = size(header) AND header != array('')")
+    formed = computed_once(lines, {"cells": _CELLS}).where("size(cells) = size(header) AND header != array('')")
     cells = formed.selectExpr(*_file_columns(lines), "position", "header", "posexplode(cells) AS (place, cell)")
     cell = F.trim("cell")
     kind = F.when(cell == "", 0).when(cell.rlike(INTEGER_PATTERN), 1).when(cell.rlike(DECIMAL_PATTERN), 2).otherwise(3)
@@ -185,22 +188,20 @@ def _file_columns(lines: DataFrame) -> Sequence[str]:
     return [sql.quoted(name) for name in lines.columns if name not in _LINE_COLUMNS]
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "split(line, ',') AS cells")
-
-
 def _lacks(header: str) -> str:
     return f"NOT array_contains(names, {sql.literal(header.lower())})"
 
 
-def _expected_cells(layout: Layout) -> dict[str, str]:
-    return {header: f"_cell{place}" for place, header in enumerate(layout.columns)}
+def _expected_cells(layout: Layout) -> dict[str, Column]:
+    return {header: F.col(f"_cell{place}") for place, header in enumerate(layout.columns)}
 
 
 def _with_expected_cells(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add all ``cells``, and the trimmed cell under each expected header, which is null if the file lacks it."""
-    picked = {
-        name: f"trim({sql.element('cells', f'array_position(names, {sql.literal(header.lower())}) - 1')})"
-        for header, name in _expected_cells(layout).items()
-    }
-    return computed_once(_with_cells(lines), picked)
+    lines = computed_once(lines, {"cells": _CELLS})
+    places = [f"array_position(names, {sql.literal(header.lower())}) - 1" for header in layout.columns]
+    picks = [(f"_cell{number}", f"trim({sql.element('cells', place)})") for number, place in enumerate(places)]
+    # A few at a time keeps each generated method short enough for the JVM to compile.
+    for some in batched(picks, 5):
+        lines = computed_once(lines, dict(some))
+    return lines
