@@ -27,6 +27,12 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    files, resolved = _resolve(spark, path)
+    return files.makeQualified(resolved).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
     files, target = _resolve(spark, path)
