@@ -60,6 +60,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, whose size Spark then knows.
+
+    A checkpoint keeps its plan's estimated size, and joins multiply estimates. A loop of joins must therefore pass
+    through a stored table, or planning soon takes longer than the work.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached inside the block. A cache that the caller already holds is left alone."""
