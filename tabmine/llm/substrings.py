@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     spans = repeated_records(derived_rows(chains, extend, ROUTED_SCHEMA, *chains.columns), _SPAN, shards)
     found = spans.where("NOT is_first").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     marked = named.join(found, "doc_id", "left").unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
-    return with_computed(marked, matcher.cut, _RESULT, "text", "repeats")
+    return with_computed(marked, matcher.cut, _RESULT, "text", "repeats", pin=True)
 
 
 def _chained(seeds: DataFrame, reach: int) -> DataFrame:

@@ -22,11 +22,13 @@ Kernel = Callable[..., dict[str, np.ndarray | pa.Array | list]]
 
 
 def with_computed(
-    df: DataFrame, kernel: Kernel, schema: str, *inputs: str | Column, slice_bytes: int = SLICE_BYTES
+    df: DataFrame, kernel: Kernel, schema: str, *inputs: str | Column, slice_bytes: int = SLICE_BYTES, pin: bool = False
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from Arrow arrays of the inputs, a value per row.
 
     Only the inputs travel to Python. The first is a text or a list, and its size decides where batches are cut.
+    ``pin`` keeps Spark from calling the kernel a second time for a filter on its result, but also from merging it with
+    neighbouring calls.
     """
     fields = T.StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
@@ -35,7 +37,8 @@ def with_computed(
         parts = (pa.record_batch(kernel(*part), layout) for part in slices(arrays, slice_bytes))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(df, F.arrow_udf(compute, fields)(*inputs))
+    function = F.arrow_udf(compute, fields)
+    return with_fields(df, (function.asNondeterministic() if pin else function)(*inputs))
 
 
 def derived_rows(df: DataFrame, kernel: Kernel, schema: str, *inputs: str | Column) -> DataFrame:
