@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabmine.kernels.arrow import ragged
 from tabmine.llm import crf
 from tabmine.llm.tasks import per_worker, with_computed
-from tabmine.llm.words import WordMemo, Words, bounds_of, distinct, mixed, ranges, unpacked, window_hashes
+from tabmine.llm.words import WordMemo, Words, bounds_of, distinct, mixed, packed, ranges, unpacked, window_hashes
 from tabmine.operators.summaries import collect_table
 
 UNDETERMINED = "und"
@@ -75,7 +75,8 @@ def fit_languages(
     sample = _excerpts(docs.select("text", "lang").dropna(), max_documents, excerpt_chars, max_languages, seed)
     words = Words(sample["excerpt"].combine_chunks())
     spellings, codes = distinct(words.values())
-    forms, form_of = np.unique(np.array([_form(word.decode(errors="replace")) for word in spellings], object), False, True)
+    spelled = np.array([_form(word.decode(errors="replace")) for word in spellings], object)
+    forms, form_of = np.unique(spelled, return_inverse=True)
     has_letter = (forms != "")[form_of][codes]
     tokens = form_of[codes][has_letter]
     names, numbers = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
@@ -106,7 +107,7 @@ class _Tagger:
 
     def __call__(self, texts: pa.Array) -> dict:
         words = Words(texts)
-        scores, score_bounds = unpacked(self._word_scores(words.values()), "f4")
+        scores, score_bounds = unpacked(self._word_scores(words), "f4")
         positions = np.flatnonzero(np.diff(score_bounds))
         lengths = np.diff(np.searchsorted(positions, words.bounds))
         transitions = self._model.transitions
@@ -127,11 +128,12 @@ class _Tagger:
             "language_runs": ragged(runs, np.bincount(rows[firsts], minlength=len(texts))),
         }
 
-    def _scores(self, words: list[str]) -> list[bytes]:
+    def _scores(self, words: list[str]) -> pa.LargeBinaryArray:
         """A word without a letter has no scores and takes no part in the chain."""
         forms = [_form(word) if self._model.languages else "" for word in words]
         scores = crf.emission_scores(self._model.weights, *_features(forms, self._model.lexicon))
-        return [row.tobytes() if form else b"" for form, row in zip(forms, scores)]
+        has_letter = np.fromiter(map(bool, forms), bool)
+        return packed(scores[has_letter].ravel(), bounds_of(has_letter) * scores.shape[1])
 
 
 def _form(word: str) -> str:
@@ -142,7 +144,7 @@ def _features(forms: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np
     """The feature numbers of all forms, one form after the other, and how many each has."""
     sizes = np.fromiter(map(len, forms), np.int64, len(forms))
     bounds = bounds_of(sizes)
-    characters = np.frombuffer("".join(forms).encode("utf-32-le"), "<u4").astype(np.uint64)
+    characters = mixed(np.frombuffer("".join(forms).encode("utf-32-le"), "<u4"))
     templates = [(size, bounds[:-1], sizes >= size) for size in _AFFIX_SIZES]
     templates += [(size, bounds[1:] - size, sizes >= size) for size in _AFFIX_SIZES]
     templates += [(size, bounds[:-1], np.maximum(sizes - size + 1, 0)) for size in _NGRAM_SIZES]
@@ -150,8 +152,9 @@ def _features(forms: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np
     features = np.empty(counts.sum(), np.int32)
     filled = bounds_of(counts)[:-1]
     features[filled] = [2**_HASH_BITS + 1 + lexicon.get(form, -1) for form in forms]
+    ngrams = {size: window_hashes(characters, size) for size in {*_AFFIX_SIZES, *_NGRAM_SIZES}}
     for template, (size, starts, times) in enumerate(templates):
-        hashes = mixed(mixed(window_hashes(characters, size)[ranges(starts, times)]) + np.uint64(template))
+        hashes = mixed(ngrams[size][ranges(starts, times)] + np.uint64(template))
         features[ranges(filled + 1, times)] = hashes >> 64 - _HASH_BITS
         filled += times
     return features, counts

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tabmine.kernels.arrow import ragged
 from tabmine.llm.tasks import per_worker, vocabulary_file, with_computed
-from tabmine.llm.words import WordMemo, as_strings, packed, unpacked
+from tabmine.llm.words import Spans, WordMemo, as_strings, unpacked
 
 # The character that stands for a space in pieces.
 SPACE_MARK = "▁"
@@ -100,7 +100,7 @@ class PieceCodec:
         normalized = pa.array([self._library.normalize(text) for text in as_strings(texts)], pa.large_binary())
         data, text_bounds = unpacked(normalized)
         segment_bounds = _segment_bounds(data, text_bounds)
-        ids, id_bounds = unpacked(self._segment_ids(packed(data, segment_bounds)), "i4")
+        ids, id_bounds = unpacked(self._segment_ids(Spans(data, segment_bounds[:-1], segment_bounds[1:])), "i4")
         bounds = id_bounds[np.searchsorted(segment_bounds, text_bounds)]
         if add_end:
             ids = np.insert(ids, bounds[1:], self._library.eos_id())
@@ -122,7 +122,7 @@ class PieceCodec:
             start = end
         return pa.array(texts, pa.string())
 
-    def _checked_ids(self, segments: list[str]) -> list[bytes]:
+    def _checked_ids(self, segments: list[str]) -> pa.LargeBinaryArray:
         encoded = []
         # The library puts the leading mark back.
         expected = self._library.encode([segment[1:] for segment in segments], num_threads=1)
@@ -133,7 +133,7 @@ class PieceCodec:
             if ids != wanted and segment != SPACE_MARK:
                 raise ValueError(f"Merging gives {ids} for {segment!r}, but the sentencepiece library {wanted}.")
             encoded.append(array("i", ids).tobytes())
-        return encoded
+        return pa.array(encoded, pa.large_binary())
 
 
 def _shared_codec(df: DataFrame, model_file: str) -> Callable[[], PieceCodec]:

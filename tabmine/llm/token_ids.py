@@ -2,7 +2,8 @@
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabmine.llm.tasks import per_worker, vocabulary_file
-from tabmine.llm.words import WordMemo, Words, as_strings, unpacked
+from tabmine.llm.words import WordMemo, Words, as_strings, packed, unpacked
 
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPACING_PROBE = " It's  12\t3 ,\n.\v\fa é\r\n'd b "
+_SEPARATOR = "~"
+_WORDS_PER_CALL = 256
 
 
 class TokenEncoder:
@@ -28,29 +31,45 @@ class TokenEncoder:
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._word_ids = WordMemo(self._library_ids) if self._is_wordwise(json.loads(definition)) else None
+        self._separator_ids = self._library.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._word_ids = WordMemo(self._joined_ids) if self._is_wordwise(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number of ids of each text."""
         if self._word_ids:
             words = Words(texts)
-            ids, word_bounds = unpacked(self._word_ids(words.values()), "u4")
+            ids, word_bounds = unpacked(self._word_ids(words), "u4")
             bounds = word_bounds[words.bounds]
         else:
-            ids, bounds = unpacked(pa.array(self._library_ids(as_strings(texts)), pa.large_binary()), "u4")
+            ids, bounds = unpacked(self._library_ids(as_strings(texts)), "u4")
         return np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    def _library_ids(self, texts: Iterable[str]) -> pa.LargeBinaryArray:
+        # One text at a time keeps the library on the task's own core.
+        encodings = (self._library.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _joined_ids(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Encode many words in one call, between separators, unless one of them has the separator's id itself."""
+        parts = []
+        for group in batched(words, _WORDS_PER_CALL):
+            ids, _ = unpacked(self._library_ids([f" {_SEPARATOR} ".join(["", *group, ""])]), "u4")
+            separators = np.flatnonzero(ids == self._separator_ids[0])
+            if len(separators) == len(group) + 1:
+                parts.append(packed(np.delete(ids, separators), separators - np.arange(len(separators))))
+            else:
+                parts.append(self._library_ids(group))
+        return pa.concat_arrays(parts)
 
     def _is_wordwise(self, definition: dict) -> bool:
         normalizer = definition["normalizer"] or {"normalizers": []}
         steps = normalizer.get("normalizers", [normalizer])
-        whole, *words = self._library_ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *words = self._library_ids([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         return (
             all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACE for step in steps)
             and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
             and whole == b"".join(words)
+            and len(self._separator_ids) == 1
         )
 
 

@@ -1,15 +1,16 @@
 """The words of a batch of texts as flat NumPy arrays, and hashes of runs of words."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_MEMO_WORDS = 600_000
-_MEMO_WORD_BYTES = 64
+_MEMO_SLOT_BITS = 20
+_MEMO_BYTES = 48 * 2**20
+_SHORT_BYTES = 15
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -56,9 +57,11 @@ def distinct(values: pa.Array) -> tuple[list[bytes], np.ndarray]:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers."""
-    # The multipliers are those of the SplitMix64 generator.
-    values = values.astype(np.uint64, copy=False) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(31)
+    # The shifts and multipliers are those of the SplitMix64 generator.
+    values = values.astype(np.uint64, copy=False)
+    values = values ^ values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
     values *= np.uint64(0x94D049BB133111EB)
     return values
 
@@ -75,10 +78,41 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive word hashes."""
-    return sliding(hashes, width, lambda left, right: mixed(mixed(left) + right))
+    return sliding(hashes, width, lambda left, right: mixed(left * np.uint64(3) + right))
 
 
-class Words:
+class Spans:
+    """Non-empty stretches of a byte array that follow each other without overlapping."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.data, self.starts, self.ends = data, starts, ends
+
+    def values(self, chosen: np.ndarray | slice = slice(None)) -> pa.LargeBinaryArray:
+        """The bytes of all spans, or of those at some ascending positions."""
+        edges = np.append(0, np.column_stack([self.starts[chosen], self.ends[chosen]]))
+        return packed(self.data, edges).take(np.arange(1, len(edges), 2))
+
+    def spellings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two integers that hold each span's bytes and size, and whether the span is too long for that."""
+        padded = np.append(self.data, np.zeros(16, np.uint8))
+        eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        sizes = np.minimum(self.ends - self.starts, _SHORT_BYTES + 1)
+        low = eight_bytes_from[self.starts] & _BYTE_MASKS.take(sizes, mode="clip")
+        high = sizes.view(np.uint64) << 56
+        longer = np.flatnonzero(sizes > 8)
+        high[longer] |= eight_bytes_from[self.starts[longer] + 8] & _BYTE_MASKS[np.minimum(sizes[longer] - 8, 7)]
+        return low, high, sizes > _SHORT_BYTES
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every span."""
+        low, high, is_long = self.spellings()
+        hashes = mixed(mixed(low) + high)
+        long = np.flatnonzero(is_long)
+        hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.values(long).to_pylist()), np.uint64)
+        return hashes
+
+
+class Words(Spans):
     """The words of a batch of texts. Text ``i`` has the words ``bounds[i]`` up to ``bounds[i + 1]``.
 
     ``data`` holds the texts' bytes with a space on either side of each; ``starts``, ``ends`` and ``text_bounds``
@@ -87,40 +121,41 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
-        self.data, self.text_bounds = unpacked(pc.binary_join_element_wise(nothing, as_bytes(texts), nothing, space))
-        in_word = (self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r")))
-        self._edges = np.append(0, np.flatnonzero(in_word[1:] != in_word[:-1]) + 1)
-        self.starts, self.ends = self._edges[1::2], self._edges[2::2]
+        data, self.text_bounds = unpacked(pc.binary_join_element_wise(nothing, as_bytes(texts), nothing, space))
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        super().__init__(data, edges[0::2], edges[1::2])
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
-    def values(self) -> pa.LargeBinaryArray:
-        """Every word."""
-        return packed(self.data, self._edges).take(np.arange(1, len(self._edges), 2))
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        vocabulary, codes = distinct(self.values())
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[codes]
-
 
 class WordMemo:
-    """Applies a costly function of words once per different word, and remembers a bounded number of answers."""
+    """Remembers, in a fixed amount of memory, what a costly function of words has answered.
+
+    Each short word has one slot, which it shares with others. The slot holds the spelling of its latest word and the
+    number of that word's answer.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+    def __init__(self, compute: Callable[[list[str]], pa.LargeBinaryArray]):
         self._compute = compute
-        self._known = {}
-
-    def __call__(self, words: pa.Array) -> pa.LargeBinaryArray:
-        vocabulary, codes = distinct(words)
-        answers = list(map(self._known.get, vocabulary))
-        missing = [index for index, answer in enumerate(answers) if answer is None]
-        if len(self._known) > _MEMO_WORDS:
-            # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MEMO_WORDS // 2))
-        computed = self._compute([vocabulary[index].decode(errors="replace") for index in missing]) if missing else []
-        for index, answer in zip(missing, computed, strict=True):
-            answers[index] = answer
-            if len(vocabulary[index]) <= _MEMO_WORD_BYTES:
-                self._known[vocabulary[index]] = answer
-        return pa.array(answers, pa.large_binary()).take(codes)
+        self._forget()
+
+    def __call__(self, words: Spans) -> pa.LargeBinaryArray:
+        if len(self._answers) + len(self._bounds) > _MEMO_BYTES:
+            self._forget()
+        low, high, is_long = words.spellings()
+        slots = (mixed(mixed(low) + high) >> 64 - _MEMO_SLOT_BITS).view(np.int64)
+        held_low, held_high, numbers = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((held_low != low) | (held_high != high) | is_long)
+        if len(missing):
+            vocabulary, codes = distinct(words.values(missing))
+            answers, bounds = unpacked(self._compute([word.decode(errors="replace") for word in vocabulary]))
+            numbers[missing] = codes + (len(self._bounds) // 8 - 1)
+            self._slots[slots[missing]] = np.column_stack([low[missing], high[missing], numbers[missing]])
+            self._bounds += (bounds[1:] + len(self._answers)).tobytes()
+            self._answers += answers.tobytes()
+        return packed(np.frombuffer(self._answers, np.uint8), np.frombuffer(self._bounds, np.int64)).take(numbers)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((2**_MEMO_SLOT_BITS, 3), np.uint64)
+        self._answers, self._bounds = bytearray(), bytearray(8)
