@@ -1,9 +1,10 @@
 """Token ids from the tokenizers library, for Arrow batches of texts."""
 
 import json
+import re
 from array import array
-from collections.abc import Callable, Iterable
-from itertools import batched
+from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,28 +12,30 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabmine.llm.tasks import per_worker, vocabulary_file
-from tabmine.llm.words import WordMemo, Words, as_strings, packed, unpacked
+from tabmine.llm.words import WordMemo, Words, as_strings, unpacked
 
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPACING_PROBE = " It's  12\t3 ,\n.\v\fa é\r\n'd b "
-_SEPARATOR = "~"
-_WORDS_PER_CALL = 256
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]{{0,4}})")
 
 
 class TokenEncoder:
     """Gives the library's ids, without its special tokens.
 
-    If the tokenizer drops white space and looks at each word by itself, every different word is encoded only once.
-    Any other tokenizer gets whole texts.
+    If the tokenizer drops white space and looks at each word by itself, frequent words are encoded only once. Any
+    other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: bytes):
-        self._library = Tokenizer.from_buffer(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._separator_ids = self._library.encode(_SEPARATOR, add_special_tokens=False).ids
-        self._word_ids = WordMemo(self._joined_ids) if self._is_wordwise(json.loads(definition)) else None
+        library = self._library = Tokenizer.from_buffer(definition)
+        library.no_truncation()
+        library.no_padding()
+        self._word_ids = None
+        if _is_wordwise(library, json.loads(definition)):
+            self._word_ids = WordMemo(partial(_encode_all, _word_encoder(library)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number of ids of each text."""
@@ -41,38 +44,55 @@ class TokenEncoder:
             ids, word_bounds = unpacked(self._word_ids(words), "u4")
             bounds = word_bounds[words.bounds]
         else:
-            ids, bounds = unpacked(self._library_ids(as_strings(texts)), "u4")
+            ids, bounds = unpacked(_encode_all(partial(_library_ids, self._library), as_strings(texts)), "u4")
         return np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
-    def _library_ids(self, texts: Iterable[str]) -> pa.LargeBinaryArray:
-        # One text at a time keeps the library on the task's own core.
-        encodings = (self._library.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
-
-    def _joined_ids(self, words: list[str]) -> pa.LargeBinaryArray:
-        """Encode many words in one call, between separators, unless one of them has the separator's id itself."""
-        parts = []
-        for group in batched(words, _WORDS_PER_CALL):
-            ids, _ = unpacked(self._library_ids([f" {_SEPARATOR} ".join(["", *group, ""])]), "u4")
-            separators = np.flatnonzero(ids == self._separator_ids[0])
-            if len(separators) == len(group) + 1:
-                parts.append(packed(np.delete(ids, separators), separators - np.arange(len(separators))))
-            else:
-                parts.append(self._library_ids(group))
-        return pa.concat_arrays(parts)
-
-    def _is_wordwise(self, definition: dict) -> bool:
-        normalizer = definition["normalizer"] or {"normalizers": []}
-        steps = normalizer.get("normalizers", [normalizer])
-        whole, *words = self._library_ids([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
-        return (
-            all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACE for step in steps)
-            and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-            and whole == b"".join(words)
-            and len(self._separator_ids) == 1
-        )
-
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TokenEncoder]:
     """A way for tasks to get their worker's encoder."""
     return per_worker(spark, vocabulary_file(tokenizer_file), TokenEncoder)
+
+
+def _encode_all(encode: Callable[[str], bytes], texts: list[str]) -> pa.LargeBinaryArray:
+    return pa.array(list(map(encode, texts)), pa.large_binary())
+
+
+def _library_ids(library: Tokenizer, text: str) -> bytes:
+    return array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _is_wordwise(library: Tokenizer, definition: dict) -> bool:
+    normalizer = definition["normalizer"] or {"normalizers": []}
+    steps = normalizer.get("normalizers", [normalizer])
+    whole, *words = (_library_ids(library, text) for text in [_SPACING_PROBE, *_SPACING_PROBE.split()])
+    return (
+        all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACE for step in steps)
+        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and library.pre_tokenizer is not None
+        and whole == b"".join(words)
+    )
+
+
+def _word_encoder(library: Tokenizer) -> Callable[[str], bytes]:
+    """Most of the library's time goes into normalising and splitting, which a run of Latin letters hardly needs.
+
+    Such a run is respelled letter by letter and handed straight to the library's model, provided that this gives the
+    library's own ids for probes with every letter, and that no added token could lie in the word.
+    """
+    in_full = partial(_library_ids, library)
+    marks_in_full = cache(in_full)
+    tokenize = library.model.tokenize
+    normalize = library.normalizer.normalize_str if library.normalizer else str
+    split = library.pre_tokenizer.pre_tokenize_str
+    spellings = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(256)]
+
+    def directly(word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return in_full(word)
+        ids = [token.id for token in tokenize(plain[1].translate(spellings))]
+        return array("I", ids).tobytes() + marks_in_full(plain[2])
+
+    probes = [_LETTERS, *(f"{letter}ea{letter}{mark}" for letter in _LETTERS for mark in _MARKS)]
+    added = (set(token.content) for token in library.get_added_tokens_decoder().values())
+    agrees = all(directly(probe) == in_full(probe) for probe in probes)
+    return directly if agrees and not any(token <= {*_LETTERS, *_MARKS} for token in added) else in_full

@@ -20,7 +20,7 @@ def named_encoder(request):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text() | st.text(" \n'sΣ1.~\u0301\u00a0e") | st.sampled_from(ODD_TEXTS), max_size=4))
+@given(st.lists(st.text() | st.text(" \n'sΣ1.!ÉßµT\u0301\u00a0e") | st.sampled_from(ODD_TEXTS), max_size=4))
 def test_any_text_gets_the_ids_of_the_library(named_encoder, texts):
     name, encoder = named_encoder
     ids, sizes = encoder.encode(pa.array(texts, pa.string()), end_id=2)
