@@ -30,7 +30,7 @@ _MEAN_RUN_WORDS = 24
 _SEQUENCE_WORDS = 48
 _BATCH_SEQUENCES = 64
 _MIN_UPDATES = 100
-_LATTICE_CELLS = 2**23
+_LATTICE_CELLS = 2**22
 _LETTER_RUNS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 

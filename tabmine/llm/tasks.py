@@ -1,5 +1,6 @@
 """Running NumPy code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -16,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tabmine.llm.documents import with_fields
 from tabmine.llm.words import bounds_of
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
 
 Kernel = Callable[..., dict[str, np.ndarray | pa.Array | list]]
 
@@ -30,6 +33,7 @@ def with_computed(
     ``pin`` keeps Spark from calling the kernel a second time for a filter on its result, but also from merging it with
     neighbouring calls.
     """
+    limit_arrow_batches(df.sparkSession)
     fields = T.StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -43,6 +47,7 @@ def with_computed(
 
 def derived_rows(df: DataFrame, kernel: Kernel, schema: str, *inputs: str | Column) -> DataFrame:
     """Like ``with_computed``, but ``kernel`` returns any number of rows, and only those are the result."""
+    limit_arrow_batches(df.sparkSession)
     fields = T.StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -61,12 +66,19 @@ def per_worker[D, R](spark: SparkSession, model: D, build: Callable[[D], R]) ->
     def built() -> R:
         slot = shared.value
         if "built" not in slot:
+            _release_memory()
             slot["built"] = build(slot["model"])
         return slot["built"]
 
     return built
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep Arrow batches small; 10,000 texts would be buffered several times."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def vocabulary_file(path: str) -> bytes:
     """The contents of a tokenizer's file. A relative path starts from the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
@@ -79,3 +91,10 @@ def slices(arrays: list[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]
     starts = bounds_of(sizes.fill_null(0).to_numpy())[:-1]
     cuts = [0, *(np.flatnonzero(np.diff(starts // slice_bytes)) + 1), len(leading)]
     return ([array[start:end] for array in arrays] for start, end in pairwise(cuts))
+
+
+def _release_memory() -> None:
+    """Workers live through many jobs, and would otherwise hold on to those jobs' models and freed buffers."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

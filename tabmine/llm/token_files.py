@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmine.llm.direct_codes import DirectCodes, Level
-from tabmine.llm.tasks import SLICE_BYTES, slices
+from tabmine.llm.tasks import SLICE_BYTES, limit_arrow_batches, slices
 from tabmine.llm.token_ids import shared_encoder
 from tabmine.llm.words import bounds_of, packed
 from tabmine.operators.ranking import with_running_total
@@ -79,6 +79,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     if matching_paths(spark, f"{folder}/manifest"):
         raise FileExistsError(f"There is already a token store in {folder}.")
     root = qualified_path(spark, folder)
+    limit_arrow_batches(spark)
     encoder = shared_encoder(spark, tokenizer_file)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _MEMO_SLOT_BITS = 20
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 32 * 2**20
 _SHORT_BYTES = 15
 _BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
