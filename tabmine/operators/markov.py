@@ -1,7 +1,7 @@
 """Markov chains, any number at a time.
 
 Chains are held as moves ``(*by, from_state, to_state, probability)``. A chain that is measured to be small
-becomes a matrix in one task; larger ones are stepped by joins.
+becomes a matrix in one task; larger ones are stepped or reduced by joins.
 """
 
 import math
@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.kernels.elimination import long_run_shares
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.summaries import task_count
-from tabmine.session import checkpointed
+from tabmine.session import checkpointed, stored
 
 MAX_MATRIX_STATES = 512
 NEGLIGIBLE_SHARE = 1e-9
-_MAX_SQUARINGS = 1_100
-_STEPS_PER_CHECK = 4
+_MOVE_COLUMNS = ["from_state", "to_state", "probability"]
+_GATHERED_MOVES = f"collect_list(struct({', '.join(_MOVE_COLUMNS)})) AS moves"
+_SHARES_SCHEMA = "state_name string, share double, class string"
+_GOES_ON = "from_state != to_state"
+_STATE = ["chain", "from_state"]
+_TARGET = ["chain", "to_state"]
 
 
 def normalize_moves(moves: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -43,22 +48,20 @@ def normalize_moves(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     return shares.selectExpr(*keys, "from_state", "to_state", "coalesce(try_divide(weight, total), 1) AS probability")
 
 
-def stationary_distribution(
-    chains: DataFrame,
-    by: Sequence[str],
-    tolerance: float = 1e-12,
-    max_steps: int = 10_000,
-    matrix_states: int = MAX_MATRIX_STATES,
-) -> DataFrame:
+def stationary_distribution(chains: DataFrame, by: Sequence[str], matrix_states: int = 2_048) -> DataFrame:
     """``(*by, state_name, share)``: each state's long-run share of the steps, from a uniform start.
 
-    The share exists for periodic and reducible chains too. It is the limit of the lazy chain, which stays
-    put half of the time. ``tolerance`` and ``max_steps`` concern only the chains that are stepped by joins.
+    The share exists for periodic and reducible chains too. It is found by eliminating states, which never subtracts
+    and needs no stopping rule, so even a very slow leak is followed to its end. A chain of more than
+    ``matrix_states`` states is first reduced by joins: in a few rounds if it is sparse, but in many if it is dense.
     """
+    keys = [sql.quoted(name) for name in by]
     small, large = _by_size(chains, by, matrix_states)
-    shares = _per_matrix(small, by, _long_run_shares, "state_name string, share double")
+    shares = _per_matrix(small, by, _shares_from_uniform_start, _SHARES_SCHEMA).drop("class")
     if large is not None:
-        shares = shares.unionByName(_iterate_to_rest(large, by, tolerance, max_steps))
+        moves = large.selectExpr(f"struct({', '.join([*keys, '0 AS _any'])}) AS chain", *_MOVE_COLUMNS)
+        reduced = _shares_by_joins(moves, matrix_states).select("chain.*", "state_name", "share")
+        shares = shares.unionByName(reduced.drop("_any"))
     return shares.withColumn("share", F.expr(f"IF(share < {NEGLIGIBLE_SHARE}, 0, share)"))
 
 
@@ -91,7 +94,7 @@ def _by_size(chains: DataFrame, by: Sequence[str], matrix_states: int) -> tuple[
         large = checkpointed(sized.where(f"_states > {matrix_states}").select(*map(sql.quoted, chains.columns)))
         chains = sized.where(f"_states <= {matrix_states}")
     spread = chains.repartition(task_count(chains.sparkSession, moves), *keys) if by else chains
-    return spread.groupBy(*keys).agg(F.expr("collect_list(struct(from_state, to_state, probability)) AS moves")), large
+    return spread.groupBy(*keys).agg(F.expr(_GATHERED_MOVES)), large
 
 
 def _per_matrix(gathered: DataFrame, by: Sequence[str], solve: Callable[..., dict], schema: str) -> DataFrame:
@@ -116,16 +119,14 @@ def _as_matrix(chain: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return states, moves
 
 
-def _long_run_shares(states: np.ndarray, moves: np.ndarray) -> dict:
-    # Squaring doubles the number of steps and never subtracts, so even a very slow leak is followed to its end.
-    power = (moves + np.eye(len(states))) / 2
-    for _ in range(_MAX_SQUARINGS):
-        earlier = power
-        power = power @ power
-        power /= power.sum(axis=1, keepdims=True)
-        if (np.abs(power - earlier) <= 1e-13 * power).all():
-            break
-    return {"state_name": states, "share": power.mean(axis=0)}
+def _shares_from_uniform_start(states: np.ndarray, moves: np.ndarray) -> dict:
+    np.fill_diagonal(moves, 1 / len(states))
+    return _shares_from_diagonal(states, moves)
+
+
+def _shares_from_diagonal(states: np.ndarray, moves: np.ndarray) -> dict:
+    shares, classes = long_run_shares(moves)
+    return {"state_name": states, "share": shares, "class": pa.array(states[classes], pa.string(), mask=classes < 0)}
 
 
 def _matrix_powers(states: np.ndarray, moves: np.ndarray, steps: int) -> dict:
@@ -152,17 +153,61 @@ def _step(places: DataFrame, chains: DataFrame, by: Sequence[str], carried: Sequ
     )
 
 
-def _iterate_to_rest(chains: DataFrame, by: Sequence[str], tolerance: float, max_steps: int) -> DataFrame:
-    keys = [sql.quoted(name) for name in by]
-    states = chains.selectExpr(*keys, "from_state AS state_name").distinct()
-    stays = states.selectExpr(*keys, "state_name AS from_state", "state_name AS to_state", "0.5D AS probability")
-    lazy = checkpointed(chains.withColumn("probability", F.expr("probability / 2")).unionByName(stays))
-    shares = lookup_join(states, states.groupBy(*keys).agg(F.expr("1 / count(*) AS share")), by)
-    for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        earlier = shares.withColumnRenamed("share", "earlier")
-        for _ in range(_STEPS_PER_CHECK):
-            shares = _step(shares, lazy, by)
-        shares = checkpointed(shares)
-        if lookup_join(shares, earlier, [*by, "state_name"]).where(f"abs(share - earlier) > {tolerance}").isEmpty():
-            return shares
-    raise RuntimeError(f"A large chain did not come to rest within {max_steps} steps.")
+def _shares_by_joins(moves: DataFrame, matrix_states: int) -> DataFrame:
+    """``long_run_shares`` on a table: here too, a state's move to itself carries its starting mass."""
+    states = stored(moves.selectExpr("chain", "from_state AS state_name").distinct())
+    starts = states.join(states.groupBy("chain").count(), "chain")
+    table = stored(moves.where(_GOES_ON).union(starts.selectExpr("chain", "state_name", "state_name", "1 / count")))
+    rounds = []
+    while True:
+        linked = stored(_linked_states(table, len(rounds)))
+        large = linked.groupBy("chain").count().where(f"count > {matrix_states}")
+        if large.isEmpty():
+            break
+        table, entrances = _without_states(table, _independent_states(table, linked.join(large, "chain", "semi")))
+        rounds.append(entrances)
+
+    gathered = table.join(linked, _STATE, "semi").groupBy("chain").agg(F.expr(_GATHERED_MOVES))
+    alone = table.join(linked, _STATE, "anti").select("chain", "from_state", "probability", "to_state")
+    shares = _per_matrix(gathered, ["chain"], _shares_from_diagonal, _SHARES_SCHEMA).union(alone)
+    shares = stored(shares.where("class IS NOT NULL"))
+    for entrances in reversed(rounds):
+        shares = stored(_with_states_back(shares, entrances))
+    return states.join(shares, ["chain", "state_name"], "left").fillna(0.0, "share")
+
+
+def _linked_states(table: DataFrame, seed: int) -> DataFrame:
+    """The states with a move in or out. Those that can be left and have few moves get the smallest ``turn``."""
+    ends = table.where(_GOES_ON).selectExpr("chain", "stack(2, from_state, TRUE, to_state, FALSE) AS (from_state, exits)")
+    turn = f"struct(NOT any(exits) AS stays, count(*) AS moves, xxhash64({seed}, from_state) AS lot) AS turn"
+    return ends.groupBy(*_STATE).agg(F.expr(turn))
+
+
+def _independent_states(table: DataFrame, linked: DataFrame) -> DataFrame:
+    """The states whose turn comes before that of all their neighbours, so that they can go at the same time."""
+    pairs = table.where(_GOES_ON).join(linked, _STATE).join(linked.toDF("chain", "to_state", "rival"), _TARGET)
+    waiting = pairs.selectExpr("chain", "IF(turn < rival, to_state, from_state) AS from_state")
+    return linked.where("NOT turn.stays").join(waiting.distinct(), _STATE, "anti")
+
+
+def _without_states(table: DataFrame, going: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chain without some states, and the moves into those, each over the chance of leaving its target."""
+    exits = table.where(_GOES_ON).join(going, _STATE, "semi")
+    leaving = stored(exits.groupBy(*_STATE).agg(F.sum("probability").alias("leaving")))
+    entered = table.join(leaving.withColumnRenamed("from_state", "to_state"), _TARGET)
+    entrances = entered.selectExpr(*_STATE, "to_state AS via", "probability / leaving AS ratio")
+    onward = table.where(_GOES_ON).withColumnRenamed("from_state", "via")
+    through = entrances.join(onward, ["chain", "via"]).where(_GOES_ON)
+    bypasses = through.selectExpr("chain", "IF(from_state = via, to_state, from_state)", "to_state", "ratio * probability")
+    others = table.join(leaving, _STATE, "anti").join(leaving.withColumnRenamed("from_state", "to_state"), _TARGET, "anti")
+    merged = others.select("chain", *_MOVE_COLUMNS).union(bypasses).groupBy(*_STATE, "to_state")
+    return stored(merged.agg(F.sum("probability").alias("probability"))), entrances.where("from_state != via")
+
+
+def _with_states_back(shares: DataFrame, entrances: DataFrame) -> DataFrame:
+    """Give eliminated states their shares, and scale each closed class back to the total that it had."""
+    flows = entrances.join(shares.withColumnRenamed("state_name", "from_state"), _STATE)
+    returned = flows.groupBy("chain", "via", "class").agg(F.expr("sum(share * ratio)"), F.lit(0.0))
+    both = shares.selectExpr("chain", "state_name", "class", "share AS weight", "share").union(returned)
+    scales = both.groupBy("chain", "class").agg(F.expr("sum(share) / sum(weight) AS scale"))
+    return both.join(scales, ["chain", "class"]).selectExpr("chain", "state_name", "weight * scale AS share", "class")

@@ -24,12 +24,33 @@ def chains(spark):
     )
 
 
-@pytest.mark.parametrize("matrix_states", [3, 2], ids=["as-matrix", "by-joins"])
+@pytest.mark.parametrize("matrix_states", [3, 1], ids=["as-matrix", "by-joins"])
 def test_long_run_shares(chains, matrix_states):
-    found = frame(
-        markov.stationary_distribution(chains, ["chain"], 1e-3, matrix_states=matrix_states), "chain", "state_name"
-    )
-    assert_close(found.share, [0.5, 0.5, 0, 1, 25 / 71, 15 / 71, 31 / 71], 1e-9 if matrix_states == 3 else 1e-4)
+    found = frame(markov.stationary_distribution(chains, ["chain"], matrix_states), "chain", "state_name")
+    assert_close(found.share, [0.5, 0.5, 0, 1, 25 / 71, 15 / 71, 31 / 71], 1e-12)
+
+
+def test_long_run_shares_of_large_chains(spark):
+    moves, expected = [], {}
+    for size in (513, 2_000, 2_700):
+        states = np.arange(size)
+        steps = [(state, state + 1, 1.0) for state in range(size - 1)]
+        walk = steps + [(b, a, weight) for a, b, weight in steps]
+        is_end = (states == 0) | (states == size - 1)
+        kinds = {
+            "padded": ([(0, 1, 1e-10), *((at, at, 1.0) for at in states)], np.append([0, 2], np.ones(size - 2)) / size),
+            "slow leak": ([*steps[:-1], (size - 2, 0, 1.0), (0, size - 1, 1e-30)], states == size - 1),
+            "periodic": ([*steps, (size - 1, 0, 1.0)], np.full(size, 1 / size)),
+            "path": (walk, (2 - is_end) / (2 * size - 2)),
+            "two traps": ([move for move in walk if not is_end[move[0]]], is_end / 2),
+        }
+        for kind, (own, shares) in kinds.items():
+            moves += [(f"{kind} {size}", f"{a:04}", f"{b:04}", weight) for a, b, weight in own]
+            expected[f"{kind} {size}"] = shares
+    table = rows_table(spark, "name string, from_state string, to_state string, weight double", *moves)
+    found = frame(markov.stationary_distribution(markov.normalize_moves(table, ["name"]), ["name"]), "state_name")
+    for name, shares in expected.items():
+        assert_close(found.share[found.name == name], shares, 1e-10)
 
 
 @pytest.mark.parametrize("matrix_states", [3, 2], ids=["as-matrix", "by-joins"])
