@@ -25,7 +25,7 @@ from tabmine.operators.summaries import local_table
 from tabmine.plans.inputs import read_features
 from tabmine.session import checkpointed
 from tabmine.sources.runs import JobResult, Run
-from tabmine.sources.tables import Schema, Source, read_table
+from tabmine.sources.tables import Schema, Source, read_table, with_types
 
 # The tree settings that are tried by default.
 TREE_GRID = {
@@ -105,7 +105,7 @@ def fill_then_classify(
         test = split.where("is_test").drop("is_test")
     else:
         train = table.rows
-        test = normalize_columns(read_table(spark, test_source), required=[label])
+        test = with_types(normalize_columns(read_table(spark, test_source), required=[label]), train.schema)
     test = RegressionImputer(target, [name for name in features if name != target]).fit(train).transform(test)
     run.write_csv("filled_test_rows", test)
 

@@ -83,4 +83,4 @@ def export_csv(df: DataFrame, output: str, omit_key: str | None = None) -> str:
 
 def read_export(spark: SparkSession, output: str, schema: Schema) -> DataFrame:
     """Read the current export back."""
-    return read_csv(spark, f"{latest_run(spark, output)}/rows", schema, multiline=True)
+    return read_csv(spark, f"{latest_run(spark, output)}/rows", schema)

@@ -1,17 +1,20 @@
 """Tables from headed CSV, Parquet or the catalog, and tables to CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmine.functions import sql
-from tabmine.operators.columns import normalize_columns
+from tabmine.functions.numeric import DECIMAL_PATTERN
+from tabmine.operators.columns import normalize_columns, text_columns
 from tabmine.session import session_settings
 from tabmine.sources.folders import first_data_file
 
 Source = str | DataFrame
 Schema = str | T.StructType | None
 
+# What spreadsheets, databases and statistics programs write for a missing value.
+MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan")
 # RFC 4180 quoting, no trimming, and instants to the microsecond.
 _CSV_DIALECT = {
     "header": "true",
@@ -41,19 +44,39 @@ def read_table(spark: SparkSession, source: Source, schema: Schema = None) -> Da
     raise FileNotFoundError(f"There is no input at {source}.")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema = None, multiline: bool = False) -> DataFrame:
-    """Read headed CSV, coping with byte-order marks, padded headers and CRLF. An empty field is missing.
+def read_csv(spark: SparkSession, path: str, schema: Schema = None, splittable: bool = False) -> DataFrame:
+    """Read headed CSV, coping with byte-order marks, padded headers, CRLF and line breaks in quoted values.
 
-    Set ``multiline`` if quoted values may hold line breaks; each file is then read by a single task.
+    An empty field is missing, and so are the ``MISSING_MARKERS``, except in a column that ``schema`` declares as text.
+    A record with the wrong number of fields is an error, and so are files whose headers differ. Each file is read by a
+    single task; if no value holds a line break, ``splittable`` lets several tasks share a large one.
     """
-    reader = spark.read.options(**_CSV_DIALECT, inferSchema=schema is None)
-    return _typed(reader.csv(path, multiLine=multiline, lineSep="\n" if multiline else None), schema)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=not splittable, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, inferSchema=schema is None)
+    declared = {name.lower() for name in _fields(schema).names}
+    table = normalize_columns(rows)
+    undeclared = [name for name in text_columns(table) if name.lower() not in declared]
+    return _typed(_without_markers(table, undeclared), schema)
+
+
+def with_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give those of the schema's columns that the table has their types. Junk becomes null, but ``30.0`` is 30."""
+    present = {name.lower() for name in df.columns}
+    text = {name.lower() for name in text_columns(df)}
+
+    def typed(field: T.StructField) -> Column:
+        value = sql.column(field.name)
+        if field.name.lower() in text and isinstance(field.dataType, T.IntegralType):
+            value = F.regexp_replace(value, r"(?<=[0-9])\.0*\s*\z", "")
+        return value.try_cast(field.dataType)
+
+    return df.withColumns({field.name: typed(field) for field in schema if field.name.lower() in present})
 
 
 def write_csv(df: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> None:
     """Write a new folder of UTF-8 files, each with a header. Arrays and other nested values become JSON.
 
-    ``read_csv(multiline=True)`` reads it back unchanged, except that empty text comes back null.
+    ``read_csv`` with the same schema reads it back unchanged, except that empty text comes back null.
     """
     nested = [field.name for field in df.schema if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)]
     flat = df.withColumns({name: F.to_json(sql.column(name)) for name in nested})
@@ -65,8 +88,24 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> Non
 
 def _typed(df: DataFrame, schema: Schema) -> DataFrame:
     """Columns that the schema names must exist, and take its spelling and types; junk becomes null."""
-    if schema is None:
-        return normalize_columns(df)
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = normalize_columns(df, required=fields.names)
-    return named.withColumns({field.name: sql.column(field.name).try_cast(field.dataType) for field in fields})
+    return with_types(normalize_columns(df, required=_fields(schema).names), _fields(schema))
+
+
+def _fields(schema: Schema) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema or T.StructType()
+
+
+def _without_markers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Blank the markers in some text columns, and make those numeric in which only numbers are left."""
+    blanked = df.withColumns(
+        {name: F.when(~F.trim(sql.column(name)).isin(*MISSING_MARKERS), sql.column(name)) for name in columns}
+    )
+
+    def kind(name: str) -> Column:
+        value = F.trim(sql.column(name))
+        is_whole = F.count(value.try_cast("long")) == F.count(value)
+        return F.when(F.every(value.rlike(DECIMAL_PATTERN)), F.when(is_whole, "long").otherwise("double"))
+
+    # Spark notices a record of the wrong length only in a scan that asks for all columns.
+    kinds = blanked.agg(*map(kind, columns), *(F.count(sql.column(name)) for name in df.columns)).first()
+    return blanked.withColumns({name: F.trim(sql.column(name)).cast(to) for name, to in zip(columns, kinds) if to})

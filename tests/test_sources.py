@@ -10,7 +10,7 @@ from tabmine.queries.tables import EXAM_LAYOUT
 from tabmine.session import session_settings, shared_folder
 from tabmine.sources.deliveries import lines_of_folder
 from tabmine.sources.runs import Run, export_csv, latest_run, read_export
-from tabmine.sources.tables import read_table
+from tabmine.sources.tables import read_table, write_csv
 from tests.made_up_tables import EXAM_BODIES
 from tests.support import assert_same_rows, frame, spark_table
 
@@ -32,6 +32,31 @@ def test_csv_with_a_byte_order_mark_padding_and_an_empty_column(spark, tmp_path)
     assert typed.dtypes == [("age", "bigint"), ("pressure", "int"), ("co2-emissions", "double")]
 
 
+def test_quoted_line_breaks_stay_within_their_row(spark, tmp_path):
+    table = spark_table(spark, id=[1, 2], remark=['late,\n"cold"\nfood', "fine"], label=[0, 1])
+    write_csv(table, str(tmp_path / "rows"))
+    assert_same_rows(read_table(spark, str(tmp_path / "rows")).toArrow(), table.toArrow())
+
+
+def test_missing_markers_leave_columns_numeric_and_whole_decimals_are_integers(spark, tmp_path):
+    path = tmp_path / "exams.csv"
+    path.write_text("age,bmi,visits,town\n30.0,NA,2,N/A\n,27.5,null,Ash\n30.5,31,4,Elm\n")
+    inferred = read_table(spark, str(path))
+    assert [kind for _, kind in inferred.dtypes] == ["double", "double", "bigint", "string"]
+    assert list(map(tuple, inferred.take(2))) == [(30, None, 2, None), (None, 27.5, None, "Ash")]
+    typed = read_table(spark, str(path), "age int, town string").collect()
+    assert [(row.age, row.town) for row in typed] == [(30, "N/A"), (None, "Ash"), (None, "Elm")]
+
+
+# Deliberately damaged files, made up for this test.
+@pytest.mark.parametrize("second", ["id,income,age\n2,902,32\n", "id,age,income\n2,32\n", "id,age,income\n2,3,2,9\n"])
+def test_differing_headers_and_broken_records_fail(spark, tmp_path, second):
+    (tmp_path / "a.csv").write_text("id,age,income\n1,31,901\n")
+    (tmp_path / "b.csv").write_text(second)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|header does not conform"):
+        read_table(spark, str(tmp_path)).select("id").collect()
+
+
 def test_catalog_tables_and_missing_input(spark, tmp_path):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert read_table(spark, "three_rows").count() == 3
