@@ -57,6 +57,34 @@ def test_fill_then_classify_with_and_without_test_input(run, people, tmp_path):
     assert written["filled_test_rows"]["Blood.Pressure"].between(55, 95).sum() == 30 and report["accuracy"] > 0.85
 
 
+def test_junk_in_a_test_file_is_missing_under_the_training_types(run, people, tmp_path):
+    people[:30].assign(BMI=["NA", "unknown", *people.BMI[2:30]]).to_csv(tmp_path / "test.csv", index=False)
+    options = "--target", "Blood.Pressure", "--label", "Outcome", "--test-source", str(tmp_path / "test.csv")
+    _, written = run("fill-then-classify", people[30:], *options, "--max-neighbors", "1")
+    assert written["filled_test_rows"].BMI.isna().sum() == 2 and list(written["accuracy_by_k"].test_rows) == [30]
+
+
+def test_segments_are_reported_and_written(run, people):
+    ill = people.Outcome
+    shoppers = pd.DataFrame({"age": people.BMI + 30 * ill, "income": people.Glucose, "spending": 80 - 60 * ill})
+    report, written = run("segment-customers", shoppers, "--max-clusters", "3")
+    assert (list(report["inertia"]), list(report["silhouette"]), report["clusters"]) == ([*"123"], [*"23"], 2)
+    assert report["silhouette_change"] <= 0.01
+    np.testing.assert_allclose(pd.DataFrame(report["centers"]), shoppers.groupby(ill).mean(), rtol=1e-6)
+    assert written["customers"].groupby("cluster").size().tolist() == ill.value_counts().sort_index().tolist()
+    assert set(written["summary"].segment) == {"aspirational_spenders", "frugal_affluents"}
+
+
+def test_an_audit_reports_both_shapes_and_the_first_rows(run, people):
+    people.loc[0, "BMI"] = 2231
+    report, _ = run("audit-outlier-removal", people, "--columns", "BMI")
+    low, high = people.BMI.quantile([0.25, 0.75])
+    kept = people.BMI[people.BMI.between(low - 1.5 * (high - low), high + 1.5 * (high - low))]
+    for stage, values in (("before", people.BMI), ("after", kept)):
+        assert report[stage]["rows"] == len(values)
+        assert [row["BMI"] for row in report[stage]["first_rows"]] == values.tolist()[:20]
+
+
 def test_tune_tree_with_a_custom_grid(run, people):
     report, written = run("tune-tree", people, "--label", "Outcome", "--grid", '{"max_depth": [0, 1]}')
     assert report["parameters"] == {"max_depth": 1} and sum(report["sizes"].values()) == 160
