@@ -128,9 +128,7 @@ class BoxTree:
         # How far a distance may lie from its rounded value.
         self.margin = _ROUNDING if metric == "euclidean" else 0.0
 
-    def reached(
-        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, slack: float = 0.0
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    def reached(self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each leaf with the queries that reach it. The caller may shrink ``radii`` along the way."""
         pending = [(0, np.arange(len(points)), np.ascontiguousarray(points.T))]
         while pending:
@@ -140,7 +138,7 @@ class BoxTree:
             gaps = np.maximum(places, self.lows[node][:, None])
             np.minimum(gaps, self.highs[node][:, None], out=gaps)
             gaps -= places
-            reach = lengths(gaps, self.metric) * (1 + slack) <= radii[queries]
+            reach = lengths(gaps, self.metric) <= radii[queries]
             if self.tags[node] != NO_TAG:
                 reach &= tags[queries] != self.tags[node]
             kept = np.flatnonzero(reach)
@@ -190,13 +188,10 @@ class PointIndex:
         self.tree = BoxTree(lows, highs, np.where(low_tags == high_tags, low_tags, NO_TAG), metric)
         self.margin = self.tree.margin
 
-    def nearest(
-        self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, k: int, slack: float = 0.0, per_tag: bool = False
-    ) -> Pairs:
+    def nearest(self, points: np.ndarray, tags: np.ndarray, radii: np.ndarray, k: int, per_tag: bool = False) -> Pairs:
         """``(query, row, distance)`` of up to ``k`` rows per query, ordered by query, distance and id.
 
-        Rows beyond a query's radius or with its tag are passed over. With ``slack``, so are boxes that
-        cannot improve a distance by the factor ``1 + slack``. With ``per_tag``, answers may be left out
+        Rows beyond a query's radius or with its tag are passed over. With ``per_tag``, answers may be left out
         unless they are the closest of all queries with that tag.
         """
         asked = _Queries(points, tags, radii + self.margin)
@@ -209,7 +204,7 @@ class PointIndex:
         if per_tag:
             asked.radii[:] = smallest_per_tag(asked.radii, tags)
         unsifted = 0
-        for leaf, reaching in self.tree.reached(*asked, slack):
+        for leaf, reaching in self.tree.reached(*asked):
             for part in self._compare(leaf, reaching[homes[reaching] != leaf], asked, k):
                 found.append(part)
                 unsifted += len(part.rows)

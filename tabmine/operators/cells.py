@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, groups, matrix
 from tabmine.kernels.spatial import NO_TAG, BoxTree, locate, median_splits, needed_copies
-from tabmine.operators.joins import tiles
+from tabmine.operators.joins import broadcast_limit, tiles
 from tabmine.operators.summaries import collect_table
 from tabmine.session import checkpointed
 
 _SAMPLE_ROWS_PER_CELL = 32
-_MAX_SAMPLE_VALUES = 16_000_000
+_MIN_SAMPLE_VALUES = 100_000
+_MAX_CELLS = 500_000
 _MIN_CELL_ROWS = 64
 _MAX_CELL_ROWS = 250_000
 _MAX_TILE_ROWS = 1_000_000
@@ -88,7 +89,7 @@ class Cells:
     def cut(points: DataFrame, row_count: int, dimensions: int, k: int | None = None) -> "Cells":
         """With ``k``, incomplete rows are dropped, and so are copies that cannot be among anyone's ``k`` nearest."""
         context = points.sparkSession.sparkContext
-        max_sample = _MAX_SAMPLE_VALUES // (dimensions + 3)
+        max_sample = max(broadcast_limit(points) // 8, _MIN_SAMPLE_VALUES) // (dimensions + 3)
         cell_rows = max(
             min(row_count // (2 * context.defaultParallelism), _MAX_CELL_ROWS),
             row_count * _SAMPLE_ROWS_PER_CELL // max_sample,
@@ -157,7 +158,7 @@ def _measure_boxes(rows: DataFrame, splits: dict, dimensions: int) -> dict[int,
         F.expr(sql.array(f"max(point[{axis}])" for axis in range(dimensions))).alias("high"),
         F.expr(f"IF(min(tag) = max(tag), min(tag), {NO_TAG})").alias("tag"),
     )
-    table = collect_table(measured, _MAX_SAMPLE_VALUES // _SAMPLE_ROWS_PER_CELL, "cells")
+    table = collect_table(measured, _MAX_CELLS, "cells")
     boxes = {}
     for space, positions in groups(table["space"].to_numpy()):
         part = table.take(positions)

@@ -20,7 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, groups, matrix, ragged
-from tabmine.kernels.spatial import NO_TAG, BoxTree, PointIndex, distinct_queries, needed_copies, smallest_per_tag
+from tabmine.kernels.spatial import (
+    DISTANCE_DECIMALS,
+    NO_TAG,
+    BoxTree,
+    PointIndex,
+    distinct_queries,
+    needed_copies,
+    smallest_per_tag,
+)
 from tabmine.operators.cells import (
     Cells,
     PointRows,
@@ -32,7 +40,7 @@ from tabmine.operators.cells import (
     visitors_and_residents,
 )
 from tabmine.operators.columns import complete_rows
-from tabmine.operators.joins import broadcast_limit
+from tabmine.operators.joins import broadcast_limit, lookup_join
 from tabmine.operators.summaries import task_count
 from tabmine.session import checkpointed
 
@@ -53,7 +61,6 @@ def knn_join(
     apart: str | None = None,
     metric: str = "euclidean",
     max_distance: float = math.inf,
-    slack: float = 0.0,
     closest_only: bool = False,
 ) -> DataFrame:
     """Add ``neighbors``: the ``k`` nearest training rows as ``(distance, id, value)``, nearest first.
@@ -69,13 +76,11 @@ def knn_join(
             the row itself, or a fold number to search the other folds.
         metric: ``euclidean`` or ``chebyshev``.
         max_distance: rows farther away than this are left out.
-        slack: makes the search approximate and faster; each distance is then at most ``1 + slack`` times
-            the true one of its rank.
         closest_only: only the closest pair of each ``apart`` group is needed; others may be left out.
     """
     if k < 1 or metric not in ("euclidean", "chebyshev"):
         raise ValueError(f"Need k of at least 1 and a known metric, not k={k} and {metric!r}.")
-    search = _Search(k, metric, max_distance, slack, closest_only)
+    search = _Search(k, metric, max_distance, closest_only)
     train = point_rows(train, features, key, value, by, apart)
     asked = queries.selectExpr(
         "*",
@@ -91,6 +96,27 @@ def knn_join(
     return _search_cells(asked, Cells.cut(train, train_rows, len(features), k), search)
 
 
+def approx_peers(
+    df: DataFrame, features: Sequence[str], proxies: Sequence[str], k: int, key: str, shortlist: int
+) -> DataFrame:
+    """The key and ``neighbors`` of each complete row that has peers: nearly the ``k`` nearest other rows.
+
+    The ``shortlist`` nearest rows by the ``proxies``, such as the leading principal components, are ranked by their
+    true distance. A search prunes far better in fewer dimensions, and as it is exact there, the answer does not depend
+    on the table's partitioning or on the way it is joined.
+    """
+    rows = complete_rows(df, features).selectExpr(
+        f"{sql.quoted(key)} AS _own_id", f"{sql.point(features)} AS _own", *map(sql.quoted, proxies)
+    )
+    listed = knn_join(rows, rows, proxies, max(shortlist, k), key="_own_id", apart="_own_id")
+    pairs = listed.selectExpr("_own_id", "_own", "explode(neighbors.id) AS id")
+    squares = " + ".join(f"pow(_own[{axis}] - other[{axis}], 2)" for axis in range(len(features)))
+    neighbor = F.expr(f"struct(bround(sqrt({squares}), {DISTANCE_DECIMALS}) AS distance, id)")
+    measured = lookup_join(pairs, rows.selectExpr("BIGINT(_own_id) AS id", "_own AS other"), ["id"])
+    nearest = F.slice(F.sort_array(F.collect_list(neighbor)), 1, k)
+    return measured.groupBy("_own_id").agg(nearest).toDF(key, "neighbors")
+
+
 def radius_join(df: DataFrame, features: Sequence[str], radius: float, key: str) -> DataFrame:
     """``(id_a, id_b, distance)`` for all rows within a Euclidean ``radius``, with ``id_a <= id_b``.
 
@@ -133,7 +159,6 @@ class _Search:
     k: int
     metric: str
     max_distance: float
-    slack: float
     closest_only: bool
 
 
@@ -171,7 +196,7 @@ class _Searcher:
             nothing = np.empty(0, np.int64)
             return nothing, np.empty(0), nothing, nothing
         queries, rows, distances = self.index.nearest(
-            points[usable], tags[usable], radii[usable], search.k, search.slack, search.closest_only
+            points[usable], tags[usable], radii[usable], search.k, search.closest_only
         )
         close = distances <= search.max_distance
         return usable[queries[close]], distances[close], self.index.ids[rows[close]], self.values[rows[close]]
@@ -248,8 +273,7 @@ def _search_home(search: _Search, boxes: Broadcast, samples: Broadcast, tile: pa
         if unbounded.any():
             sampled = _Searcher(search, samples.value.get(space))
             _, radii[unbounded] = sampled.answer(points[unbounded], tags[unbounded])
-        reach = np.where(unbounded, radii, radii / (1 + search.slack))
-        travellers, reached = reached_cells(BoxTree(*boxes.value[space], search.metric), visitors, reach)
+        travellers, reached = reached_cells(BoxTree(*boxes.value[space], search.metric), visitors, radii)
     trips = np.bincount(travellers[reached != home], minlength=len(visitors))
     return pa.table(
         {

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmine.models.neighbors import NearestNeighbors
+from tabmine.models.reduction import PrincipalComponents
 from tabmine.models.scaling import StandardScaler
 from tabmine.models.validation import accuracy, grid_search
 from tabmine.operators.columns import complete_rows
-from tabmine.operators.neighbors import knn_join, radius_join
+from tabmine.operators.neighbors import approx_peers, knn_join, radius_join
 from tabmine.operators.splits import shuffled_folds
 from tabmine.operators.summaries import local_table
 from tabmine.plans.prediction import fill_then_classify, nearest_row_holdout
@@ -33,7 +34,9 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine close peers of every district, found by skipping regions that could hardly offer closer ones."""
     districts = z_scored(load(spark, data_dir, "districts"), INDICATORS, "district_id")
-    found = knn_join(districts, districts, INDICATORS, 9, key="district_id", apart="district_id", slack=1.0)
+    components = PrincipalComponents(INDICATORS, 8)
+    projected = components.fit(districts).transform(districts)
+    found = approx_peers(projected, INDICATORS, components.outputs, 9, "district_id", shortlist=36)
     return _ranked_neighbors(found, "district_id", "neighbor_id")
 
 

@@ -6,7 +6,7 @@ import pytest
 from tabmine.operators.components import connected_components
 from tabmine.operators.joins import BROADCAST_BYTES_SETTING
 from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
-from tabmine.operators.neighbors import knn_join, radius_join
+from tabmine.operators.neighbors import approx_peers, knn_join, radius_join
 from tabmine.session import session_settings
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, frame, point_table, spark_table
@@ -32,6 +32,15 @@ def test_cells_find_the_same_neighbors_as_brute_force(spark, points, at_scale):
     assert list(found.neighbors[-2:].map(len)) == [0, 0]
 
 
+def test_approximate_peers_do_not_depend_on_the_path_or_the_partitioning(spark, points):
+    table, features = point_table(spark, points)
+    broadcast = approx_peers(table, features, features[:2], 3, "id", shortlist=8).toArrow()
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        by_cells = approx_peers(table.repartition(3), features, features[:2], 3, "id", shortlist=8).toArrow()
+    assert broadcast.num_rows == len(points)
+    assert broadcast.sort_by("id").to_pylist() == by_cells.sort_by("id").to_pylist()
+
+
 def test_queries_far_from_all_training_rows_still_get_neighbors(spark, points, at_scale):
     queries, features = point_table(spark, points[:600] + 50)
     train, _ = point_table(spark, points)
