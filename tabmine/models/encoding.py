@@ -73,9 +73,11 @@ class FeatureAssembler(Learner):
     numeric: Sequence[str]
     categorical: Sequence[str]
     output: str = "features"
+    max_levels: int = MAX_ONE_HOT_COLUMNS
 
     def _fit(self, df: DataFrame) -> "FeatureAssemblerModel":
-        return FeatureAssemblerModel(list(self.numeric), OneHotEncoder(self.categorical).fit(df).levels, self.output)
+        levels = OneHotEncoder(self.categorical, self.max_levels).fit(df).levels
+        return FeatureAssemblerModel(list(self.numeric), levels, self.output)
 
 
 @dataclass(eq=False)

@@ -28,7 +28,9 @@ def single_model(
     return local_table(spark, [(list(states), *map(_logs, (initial, transition, emission)))], _MODEL_SCHEMA)
 
 
-def models_from_entries(entries: DataFrame, by: Sequence[str], symbols: Sequence[str]) -> DataFrame:
+def models_from_entries(
+    entries: DataFrame, by: Sequence[str], symbols: Sequence[str], max_states: int = MAX_STATES
+) -> DataFrame:
     """One model per ``by`` group from hand-kept entries ``(entry_kind, state_name, leads_to, weight)``.
 
     The kinds are ``initial``, ``transition`` and ``emission``. Finite weights above 0 count, equal entries add
@@ -49,8 +51,8 @@ def models_from_entries(entries: DataFrame, by: Sequence[str], symbols: Sequence
     named = summed.selectExpr(*keys, "stack(2, state_name, IF(entry_kind = 'transition', leads_to, NULL)) AS state")
     sizes = named.groupBy(*keys).agg(F.count_distinct("state").alias("states"))
     most_states, all_cells = sizes.selectExpr("coalesce(max(states), 0)", "coalesce(sum(states * states), 0)").first()
-    if most_states > MAX_STATES:
-        raise ValueError(f"A model has {most_states} states; at most {MAX_STATES} are supported.")
+    if most_states > max_states:
+        raise ValueError(f"A model has {most_states} states; max_states is {max_states}.")
 
     def build(models: pa.Array) -> pa.Array:
         return pa.array([_model_of(model, symbols) for model in models.to_pylist()])

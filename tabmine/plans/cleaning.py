@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabmine.functions import sql
 from tabmine.models.binning import EqualFrequencyBins
 from tabmine.models.chained import ChainedMatchingImputer
-from tabmine.models.encoding import OneHotEncoder
+from tabmine.models.encoding import MAX_ONE_HOT_COLUMNS, OneHotEncoder
 from tabmine.models.outliers import OutlierFences
 from tabmine.models.scaling import MinMaxScaler, standardized
 from tabmine.operators.columns import (
@@ -38,6 +38,7 @@ def clean_table(
     quartiles: str = "interpolated",
     smooth: Sequence[str] = (),
     sweeps: int = 10,
+    max_levels: int = MAX_ONE_HOT_COLUMNS,
     key: str | None = None,
     ignore: Sequence[str] = (),
     schema: Schema = None,
@@ -47,7 +48,7 @@ def clean_table(
     Gaps are filled by chained imputation from all other columns, so relations between columns survive. The
     key and the ``ignore`` columns pass through untouched. Writes ``cleaned`` as CSV, with one 0/1 column per
     category level. The returned table keeps the categories instead, and names each row's ``hot_columns`` and
-    ``filled_columns``.
+    ``filled_columns``. More than ``max_levels`` category levels in all are an error.
     """
     run = Run(spark, "clean-table", output)
     raw = read_table(spark, source, schema)
@@ -60,7 +61,7 @@ def clean_table(
     run.note(outlier_column=outlier_column, **fences.fences[outlier_column]._asdict())
 
     numbers = numeric_columns(table, exclude=[key, *ignore])
-    encoder = OneHotEncoder(text_columns(table, exclude=[key, *ignore])).fit(table)
+    encoder = OneHotEncoder(text_columns(table, exclude=[key, *ignore]), max_levels).fit(table)
     gappy = encoder.with_flags(fences.transform(table))
     imputer = ChainedMatchingImputer(numbers, key, predictors="flags", sweeps=sweeps).fit(gappy)
     filled = checkpointed(imputer.transform(gappy).drop("flags"))

@@ -11,7 +11,7 @@ from tabmine.functions.labels import map_observations
 from tabmine.operators.columns import normalize_columns, select_columns
 from tabmine.operators.cooccurrence import cooccurrence_chain, cooccurrence_totals
 from tabmine.operators.decoding import decode_chunks, per_event, per_sequence
-from tabmine.operators.hidden_models import models_from_entries, single_model
+from tabmine.operators.hidden_models import MAX_STATES, models_from_entries, single_model
 from tabmine.session import checkpointed
 from tabmine.sources.runs import JobResult, Run
 from tabmine.sources.tables import Schema, Source, read_table
@@ -69,6 +69,7 @@ def decode_with_models(
     order: Sequence[str],
     text: str,
     phrases: Mapping[str, str] = INFECTION_PHRASES,
+    max_states: int = MAX_STATES,
     schema: Schema = None,
 ) -> JobResult:
     """Decode every sequence of notes under the hidden Markov model of its own ``by`` group.
@@ -80,7 +81,7 @@ def decode_with_models(
     keys = [*by, *sequence]
     observed = _observations(run, read_table(spark, source, schema), [*keys, *order], text, phrases)
     entries = normalize_columns(read_table(spark, models), [*by, "entry_kind", "state_name", "leads_to"], ["weight"])
-    built = checkpointed(models_from_entries(entries, by, list(phrases)))
+    built = checkpointed(models_from_entries(entries, by, list(phrases), max_states))
     lacking = run.write_table("without_model", select_columns(observed, *by).distinct().join(built, list(by), "anti"))
     run.note(groups_without_model=lacking.count())
     return run.finish(
