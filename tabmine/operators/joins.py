@@ -15,7 +15,6 @@ BROADCAST_BYTES_SETTING = "spark.tabmine.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _MAX_TILED_KEYS = 500_000
 _TILE_TASKS_PER_CORE = 64
-_HOT_KEYS = 64
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -41,10 +40,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return _join_null_safe(rows, F.broadcast(lookup), keys, how)
 
     frequent = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*map(sql.quoted, keys)).agg(F.count("*").alias("_hot"))
-    hot = F.broadcast(checkpointed(frequent.orderBy(F.desc("_hot")).limit(_HOT_KEYS)))
-    salts = f"IF(_hot IS NULL, 1, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))})"
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No more keys than there are tasks can each hold a task's share of the rows.
+    hot = F.broadcast(checkpointed(frequent.orderBy(F.desc("_hot")).limit(tasks)))
+    salts = f"IF(_hot IS NULL, 1, {tasks})"
+    hashable = [sql.quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     salted_rows = _join_null_safe(rows, hot, keys, "left").withColumn(
-        "_salt", F.expr(f"pmod(spark_partition_id(), {salts})")
+        "_salt", F.expr(f"INT(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {salts}))")
     )
     salted_lookup = _join_null_safe(lookup, hot, keys, "left").withColumn(
         "_salt", F.expr(f"explode(sequence(0, {salts} - 1))")
