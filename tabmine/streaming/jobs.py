@@ -113,8 +113,8 @@ def keep_hidden_states(
     spark = stream.sparkSession
     span = [sequence, "week_start"]
     table = StoredTable(spark, f"{folder}/table", [sequence])
-    weeks = StoredTable(spark, f"{folder}/weeks", span)
-    observations = StoredTable(spark, f"{folder}/observations")
+    weeks = StoredTable(spark, f"{folder}/weeks", span, order=span)
+    observations = StoredTable(spark, f"{folder}/observations", order=span[::-1])
     unmatched = StoredTable(spark, f"{folder}/unmatched", [key])
     states = model.first()["states"]
 

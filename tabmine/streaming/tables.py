@@ -26,8 +26,9 @@ class StoredTable:
     Without ``keys`` batches accumulate. With them, a key's row is the one that is greatest in
     ``precedence``, and then the one from the latest batch.
 
-    An upsert writes only the changed rows; every ``merge_every`` batches they are merged into a snapshot, so
-    that readers never combine more folders than that.
+    A batch writes only its own rows; every ``merge_every`` batches they are merged into a snapshot, so that readers
+    never combine more folders than that. A snapshot is sorted by ``order``, so that reading a narrow range of its first
+    column skips most of it.
     """
 
     spark: SparkSession
@@ -35,13 +36,15 @@ class StoredTable:
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
     merge_every: int = 32
+    order: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert one batch's rows."""
         live = self._live_folders()
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if self.keys and len(live) >= self.merge_every:
-            self._commit(self._current(self.spark.read.parquet(*live).unionByName(stamped)), batch_id, _SNAPSHOT)
+        if len(live) >= self.merge_every:
+            merged = self._current(self.spark.read.parquet(*live).unionByName(stamped))
+            self._commit(merged.orderBy(*map(sql.column, self.order)) if self.order else merged, batch_id, _SNAPSHOT)
         else:
             self._commit(stamped, batch_id, _CHANGES)
 
@@ -57,7 +60,7 @@ class StoredTable:
         stored = self.spark.read.parquet(*live)
         if only is not None:
             stored = lookup_join(_within_ranges(stored, only), only, only.columns)
-        return (self._current(stored) if self.keys else stored).drop("_batch")
+        return self._current(stored).drop("_batch")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         prefix = f"{batch_id:012d}-"
@@ -75,7 +78,7 @@ class StoredTable:
         return folders[max((at for at, path in enumerate(folders) if path.endswith(_SNAPSHOT)), default=0) :]
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, [*self.precedence, "_batch"])
+        return latest_per_key(versions, self.keys, [*self.precedence, "_batch"]) if self.keys else versions
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

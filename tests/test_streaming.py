@@ -132,3 +132,11 @@ def test_snapshots_keep_the_current_rows_and_dead_attempts_are_ignored(spark, tm
         table.write(spark_table(spark, key=[0, batch + 1], value=[batch, batch]), batch)
     assert rows(table.read()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
+def test_appended_batches_are_merged_too_so_that_readers_open_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), merge_every=3, order=["week"])
+    for batch in range(8):
+        table.write(spark_table(spark, week=[0, batch]), batch)
+    assert rows(table.read()) == [(0,)] * 9 + [(week,) for week in range(1, 8)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
