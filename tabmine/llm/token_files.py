@@ -98,7 +98,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             shard.write(f"{root}/{name}")
             yield pa.record_batch({"shard": [name], "n_tokens": shard.bounds[-1:]})
 
-    ordered = docs.selectExpr("text", "BIGINT(doc_id) AS doc_id").orderBy("doc_id", "text")
+    # Spark collects a sample of the range keys, so the texts must not be among them.
+    ranged = docs.selectExpr("text", "BIGINT(doc_id) AS doc_id").repartitionByRange("doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     written = checkpointed(ordered.mapInArrow(write, "shard string, n_tokens long"))
     placed = with_running_total(written, "n_tokens", ["shard"])
     placed.selectExpr("shard", "running_total - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")
