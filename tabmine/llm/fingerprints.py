@@ -87,7 +87,8 @@ def with_common_extensions(pairs: DataFrame, one: str, other: str, starts: str)
     def extend(both: pa.Array, sizes: pa.Array, positions: pa.ListArray) -> dict:
         hashes = PrefixHashes(both)
         counts = positions.value_lengths().fill_null(0).to_numpy()
-        edges = [np.repeat(edge, counts) for edge in (hashes.bounds[:-1], hashes.bounds[:-1] + sizes, hashes.bounds[1:])]
+        firsts, ends = hashes.bounds[:-1], hashes.bounds[1:]
+        edges = [np.repeat(edge, counts) for edge in (firsts, firsts + sizes.to_numpy(), ends)]
         offsets = [side.fill_null(-1).to_numpy() for side in positions.flatten().flatten()]
         a, b = (
             np.where((offset >= 0) & (offset < end - start), start + offset, end)

@@ -61,16 +61,14 @@ class RuleEnsemble:
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the text alone. A null text is scored like an empty one."""
+        used = dict.fromkeys(["n_words", *(part.measure for rule in self.weights for part in rule)])
 
         def probability(counts: Column) -> Column:
-            terms = (
-                F.when(reduce(and_, (part.holds(measure(counts, part.measure)) for part in rule)), weight).otherwise(0.0)
-                for rule, weight in self.weights.items()
-            )
+            values = {name: measure(counts, name) for name in used}
+            terms = (F.when(_covers(rule, values), weight).otherwise(0.0) for rule, weight in self.weights.items())
             log_odds = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda total, term: total + term)
             return 1 / (1 + F.exp(-log_odds))
 
-        used = ["n_words", *(part.measure for rule in self.weights for part in rule)]
         return bound(counts_for(text, used), probability)
 
     def describe(self) -> list[str]:
@@ -117,11 +115,17 @@ def fit_rule_ensemble(
     # Of the rules that cover the same rows, the shortest stays.
     by_coverage = {}
     for rule in sorted(candidates, key=lambda rule: (len(rule), rule)):
-        by_coverage.setdefault(reduce(and_, (part.holds(values[part.measure]) for part in rule)).tobytes(), rule)
+        by_coverage.setdefault(_covers(rule, values).tobytes(), rule)
     coverage = np.frombuffer(b"".join(by_coverage), bool).reshape(-1, len(targets)).T
     _, firsts, patterns = np.unique(np.packbits(coverage, axis=1), axis=0, return_index=True, return_inverse=True)
-    intercept, weights = lasso_logistic(coverage[firsts], np.bincount(patterns, targets), np.bincount(patterns), penalty)
-    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(by_coverage.values(), weights.tolist()) if weight})
+    positives, totals = np.bincount(patterns, targets), np.bincount(patterns)
+    intercept, weights = lasso_logistic(coverage[firsts], positives, totals, penalty)
+    weighted = zip(by_coverage.values(), weights.tolist())
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weighted if weight})
+
+
+def _covers[V: (np.ndarray, Column)](rule: Rule, values: dict[str, V]) -> V:
+    return reduce(and_, (part.holds(values[part.measure]) for part in rule))
 
 
 def _tree_paths(

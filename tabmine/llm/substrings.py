@@ -171,7 +171,9 @@ class _Matcher:
 
         starts, ends = _runs(agrees, chains)
         starts, ends = starts[ends - starts >= self.min_words], ends[ends - starts >= self.min_words]
-        matched = records_of(_SPAN, doc_id=doc_ids[chains[starts]], start=positions[starts], end=positions[ends - 1] + 1)
+        matched = records_of(
+            _SPAN, doc_id=doc_ids[chains[starts]], start=positions[starts], end=positions[ends - 1] + 1
+        )
         windows = ranges(bounds_of(sizes)[:-1], window_counts)
         failed = windows[~_covered(starts, ends - self.min_words + 1, len(agrees))[windows]]
         return matched, records_of(

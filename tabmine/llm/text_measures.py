@@ -118,7 +118,7 @@ def _repeat_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(_REPEAT_WINDOW)))
+        gaps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
     tags = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), tagged)

@@ -104,7 +104,8 @@ def jaccard_groups(texts, shingle_words, threshold):
     sets = [set(windows_in(words, min(shingle_words, len(words)))) if words else set() for words in lists]
     groups = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if groups[a] != groups[b] and sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
+        shared = len(sets[a] & sets[b])
+        if shared and shared >= Fraction(threshold) * len(sets[a] | sets[b]):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
     return list(zip(map(len, sets), groups))
@@ -127,12 +128,13 @@ def quality_counts(text):
     lines = [line for line in (text or "").split("\n") if words_in(line)]
     windows = windows_in(words, 3)
     times = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(repeated),
     }
 
 

@@ -26,7 +26,8 @@ def families(seed):
     lists = []
     for size in (3, 9, 14, 40, 100, 3_000):
         base = random_words(generator, size)
-        lists += [mutated(generator, base, generator.randint(0, 1 + size // 35)) for _ in range(6 if size > 100 else 30)]
+        variants = 6 if size > 100 else 30
+        lists += [mutated(generator, base, generator.randint(0, 1 + size // 35)) for _ in range(variants)]
         lists += [base[: size * share // 100] for share in (60, 75, 88, 95)]
     drifting = random_words(generator, 120)
     lists += [drifting := mutated(generator, drifting, generator.randint(1, 3)) for _ in range(40)]

@@ -44,7 +44,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     marginals, pairs = np.zeros_like(scores), np.zeros_like(transitions)
     for items in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(items))]
-        weights = np.exp([scores[items, path].sum() + sum(transitions[move] for move in pairwise(path)) for path in paths])
+        moves = [sum(transitions[move] for move in pairwise(path)) for path in paths]
+        weights = np.exp(np.add(moves, [scores[items, path].sum() for path in paths]))
         for path, share in zip(paths, weights / weights.sum()):
             marginals[items, path] += share
             np.add.at(pairs, (path[:-1], path[1:]), share)
@@ -93,5 +94,6 @@ def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
 
 def test_empty_tables(spark, model):
     unlearned = fit_languages(rows_table(spark, SCHEMA))
-    assert [(row["lang_pred"], row["score"]) for row in by_id(unlearned.identify(documents(spark, ["a"])))] == [("und", 0)]
+    [row] = by_id(unlearned.identify(documents(spark, ["a"])))
+    assert (row["lang_pred"], row["score"]) == ("und", 0)
     assert not by_id(model.identify(documents(spark, [])))

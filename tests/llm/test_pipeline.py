@@ -30,7 +30,8 @@ def planted():
 
     def prose(language, count):
         letters, stop_word = LANGUAGES[language]
-        return [word if place % 5 else stop_word for place, word in enumerate(random_words(generator, count, letters), 1)]
+        words = random_words(generator, count, letters)
+        return [word if place % 5 else stop_word for place, word in enumerate(words, 1)]
 
     clean = [(prose(language, 200), language) for language in [*LANGUAGES] * 5]
     cases = {

@@ -27,7 +27,8 @@ def collage(seed):
         words = []
         for source in generator.choices(lists, k=generator.randint(1, 4)):
             part = source[generator.randrange(len(source)) :][: generator.randint(10, 80)]
-            words += mutated(generator, part, generator.randint(0, 1)) + random_words(generator, generator.randint(0, 2))
+            words += mutated(generator, part, generator.randint(0, 1))
+            words += random_words(generator, generator.randint(0, 2))
         lists.append(words)
     lists += [random_words(generator, 400, "ab", 1) for _ in range(10)]
     texts = [*(generator.choice([" ", " \n", "é\t"]).join(words) for words in lists), *ODD_TEXTS, *ODD_TEXTS]
@@ -67,7 +68,9 @@ def test_the_texts_are_shuffled_only_once(spark, at_scale, tmp_path):
 def test_a_batch_sends_a_frequent_key_to_its_shard_only_once():
     layout = np.dtype([("key", "i8"), ("doc_id", "i8")])
     routed = route(records_of(layout, key=np.full(8_000, 7), doc_id=np.arange(8_000)), shards=8)
-    sizes = {name: [len(part) // layout.itemsize for part in routed[name].to_pylist()] for name in ("repeated", "later")}
+    sizes = {
+        name: [len(part) // layout.itemsize for part in routed[name].to_pylist()] for name in ("repeated", "later")
+    }
     assert Counter(sizes["repeated"]) == {0: 7, 1: 1}
     assert sum(sizes["later"]) == 7_999 and max(sizes["later"]) < 1_200
 
