@@ -178,7 +178,8 @@ def _shares_by_joins(moves: DataFrame, matrix_states: int) -> DataFrame:
 
 def _linked_states(table: DataFrame, seed: int) -> DataFrame:
     """The states with a move in or out. Those that can be left and have few moves get the smallest ``turn``."""
-    ends = table.where(_GOES_ON).selectExpr("chain", "stack(2, from_state, TRUE, to_state, FALSE) AS (from_state, exits)")
+    moves = table.where(_GOES_ON)
+    ends = moves.selectExpr("chain", "stack(2, from_state, TRUE, to_state, FALSE) AS (from_state, exits)")
     turn = f"struct(NOT any(exits) AS stays, count(*) AS moves, xxhash64({seed}, from_state) AS lot) AS turn"
     return ends.groupBy(*_STATE).agg(F.expr(turn))
 
@@ -194,12 +195,15 @@ def _without_states(table: DataFrame, going: DataFrame) -> tuple[DataFrame, Data
     """The chain without some states, and the moves into those, each over the chance of leaving its target."""
     exits = table.where(_GOES_ON).join(going, _STATE, "semi")
     leaving = stored(exits.groupBy(*_STATE).agg(F.sum("probability").alias("leaving")))
-    entered = table.join(leaving.withColumnRenamed("from_state", "to_state"), _TARGET)
+    targets = leaving.withColumnRenamed("from_state", "to_state")
+    entered = table.join(targets, _TARGET)
     entrances = entered.selectExpr(*_STATE, "to_state AS via", "probability / leaving AS ratio")
     onward = table.where(_GOES_ON).withColumnRenamed("from_state", "via")
     through = entrances.join(onward, ["chain", "via"]).where(_GOES_ON)
-    bypasses = through.selectExpr("chain", "IF(from_state = via, to_state, from_state)", "to_state", "ratio * probability")
-    others = table.join(leaving, _STATE, "anti").join(leaving.withColumnRenamed("from_state", "to_state"), _TARGET, "anti")
+    # Starting mass stays starting mass, now of the next state.
+    source = "IF(from_state = via, to_state, from_state)"
+    bypasses = through.selectExpr("chain", source, "to_state", "ratio * probability")
+    others = table.join(leaving, _STATE, "anti").join(targets, _TARGET, "anti")
     merged = others.select("chain", *_MOVE_COLUMNS).union(bypasses).groupBy(*_STATE, "to_state")
     return stored(merged.agg(F.sum("probability").alias("probability"))), entrances.where("from_state != via")
 
