@@ -34,7 +34,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine close peers of every district, found by skipping regions that could hardly offer closer ones."""
     districts = z_scored(load(spark, data_dir, "districts"), INDICATORS, "district_id")
-    components = PrincipalComponents(INDICATORS, 8)
+    components = PrincipalComponents(INDICATORS, 9)
     projected = components.fit(districts).transform(districts)
     found = approx_peers(projected, INDICATORS, components.outputs, 9, "district_id", shortlist=36)
     return _ranked_neighbors(found, "district_id", "neighbor_id")
