@@ -7,10 +7,13 @@
 4. Where a bucket still spans several groups, the members outside its largest group are compared with the others by
    Hamming distance, in tiles of bounded size, and the pairs that this cannot rule out are verified.
 
-No link between groups is lost, and pairs that are already in one group are never listed.
+No link between groups is lost, and pairs that are already in one group are never listed. Where the links themselves
+are wanted, step 4 compares all members of a bucket.
 """
 
+import sys
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from tabmine.llm.parity_sketches import SEGMENT, ShingleSets, SizeBands, compara
 from tabmine.llm.repeated_keys import ROUTED_SCHEMA, repeated_records, route, shard_count
 from tabmine.llm.tasks import derived_rows
 from tabmine.operators.components import connected_components
+from tabmine.operators.joins import lookup_join
 from tabmine.session import checkpointed, stored
 
 _TILE_ROWS = 1024
@@ -30,6 +34,39 @@ _TILE_SEGMENTS = 2**20
 _PROPOSAL_GROWTH = 32
 
 
+class SimilarPairs(NamedTuple):
+    """The result of a join, in which the smallest id represents all documents with the same set of shingles.
+
+    ``pairs`` has the columns ``a``, ``b`` and ``similarity`` for every two linked representatives, with ``a < b``.
+    ``membership`` has each ``doc_id`` with its ``n_shingles`` and its ``representative``.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``(doc_id, n_shingles, component_id, n_links)``. Links to copies are counted without being listed."""
+        copies = self.membership.groupBy(F.col("representative").alias("b")).agg(F.count("doc_id").alias("copies"))
+        both_ways = self.pairs.select("a", "b").union(self.pairs.select("b", "a"))
+        partners = lookup_join(both_ways, copies, ["b"]).select("a", "copies")
+        partners = partners.union(copies.selectExpr("b", "greatest(copies - 1, 0)")).toDF("node", "copies")
+        counted = partners.groupBy("node").agg(F.sum("copies").alias("n_links"))
+        named = counted.join(connected_components(self.pairs.select("a", "b")), "node", "left")
+        return lookup_join(self.membership.withColumnRenamed("representative", "node"), named, ["node"]).selectExpr(
+            "doc_id", "n_shingles", "coalesce(component, node) AS component_id", "n_links"
+        )
+
+
+class _Buckets(NamedTuple):
+    """Each document's set, the first document with each set, the buckets' members, and those members' shingles."""
+
+    sizes: DataFrame
+    firsts: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    bands: SizeBands
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: each document's set size and the smallest id that its links reach.
 
@@ -38,6 +75,37 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     with nothing. Rows that share an id count once, with the greatest text. A row without an id is linked with nothing
     and has no component. Other columns are left out. Shingles are compared by 64-bit hashes.
     """
+    sizes, firsts, members, sets, bands = _buckets(docs, shingle_words, threshold)
+    named = checkpointed(firsts.join(_linked_groups(members, sets, bands), "node", "left"))
+    return sizes.join(named, "digest", "left").selectExpr(
+        "doc_id", "n_shingles", "IF(doc_id IS NOT NULL, coalesce(component, node, doc_id), NULL) AS component_id"
+    )
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link between different sets of shingles, with its similarity. Links are those of ``similar_groups``.
+
+    A document without words represents itself, and a row without an id has no representative; neither has links.
+    Exact copies add no pairs, but different texts that all resemble each other have as many links as pairs. If only
+    the groups matter, ``similar_groups`` is therefore far cheaper.
+    """
+    sizes, firsts, members, sets, bands = _buckets(docs, shingle_words, threshold)
+    ungrouped = firsts.selectExpr("node", "node AS component").where(F.lit(False))
+    close = _close_pairs(_tiles(members, ungrouped), sets, bands, proposals=sys.maxsize).select("a", "b")
+    with_pivots = close.union(members.selectExpr("least(doc_id, pivot)", "greatest(doc_id, pivot)"))
+    membership = lookup_join(sizes, firsts, ["digest"], "left").selectExpr(
+        "doc_id", "n_shingles", "IF(doc_id IS NOT NULL, coalesce(node, doc_id), NULL) AS representative"
+    )
+    return SimilarPairs(stored(_similarities(with_pivots, sets, bands.threshold)), membership)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep the document with the smallest id of each of the ``similar_groups``, once, and all rows without an id."""
+    docs = one_row_per_id(docs)
+    return with_ids_in(docs, similar_groups(docs, shingle_words, threshold).where("component_id != doc_id"), "anti")
+
+
+def _buckets(docs: DataFrame, shingle_words: int, threshold: float) -> _Buckets:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     texts = one_row_per_id(docs.selectExpr("BIGINT(doc_id) AS doc_id", "text"))
@@ -52,17 +120,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     bands = SizeBands(Fraction(threshold).limit_denominator(10**6))
     segments = _shared_segments(texts, shingle_words, bands, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
     members = _bucket_members(segments.join(firsts.selectExpr("node AS doc_id"), "doc_id", "semi"))
-    groups = _linked_groups(members, _stored_sets(texts, members, shingle_words), bands)
-    named = checkpointed(firsts.join(groups, "node", "left"))
-    return sizes.join(named, "digest", "left").selectExpr(
-        "doc_id", "n_shingles", "IF(doc_id IS NOT NULL, coalesce(component, node, doc_id), NULL) AS component_id"
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest id of each of the ``similar_groups``, once, and all rows without an id."""
-    docs = one_row_per_id(docs)
-    return with_ids_in(docs, similar_groups(docs, shingle_words, threshold).where("component_id != doc_id"), "anti")
+    return _Buckets(sizes, firsts, members, _stored_sets(texts, members, shingle_words), bands)
 
 
 def _shared_segments(texts: DataFrame, shingle_words: int, bands: SizeBands, shingles: int) -> DataFrame:
@@ -136,11 +194,17 @@ def _linked_groups(members: DataFrame, sets: DataFrame, bands: SizeBands) -> Dat
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return _similarities(pairs, sets, threshold).select("a", "b")
+
+
+def _similarities(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(a, b, similarity)`` for the pairs that reach the threshold, which is tested in whole numbers."""
     shared, union = threshold.as_integer_ratio()
     both = pairs.distinct().join(sets.selectExpr("doc_id AS a", "shingles AS one"), "a")
     both = both.join(sets.selectExpr("doc_id AS b", "shingles AS other"), "b")
-    linked = f"{shared + union}L * size(array_intersect(one, other)) >= {shared}L * (size(one) + size(other))"
-    return both.where(linked).select("a", "b")
+    common, summed = "size(array_intersect(one, other))", "(size(one) + size(other))"
+    linked = both.where(f"{shared + union}L * {common} >= {shared}L * {summed}")
+    return linked.selectExpr("a", "b", f"{common} / ({summed} - {common}) AS similarity")
 
 
 def _tiles(members: DataFrame, groups: DataFrame) -> DataFrame:

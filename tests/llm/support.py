@@ -98,10 +98,14 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def shingle_sets(texts, shingle_words):
+    lists = [words_in((text or "").encode().lower().decode()) for text in texts]
+    return [set(windows_in(words, min(shingle_words, len(words)))) if words else set() for words in lists]
+
+
 def jaccard_groups(texts, shingle_words, threshold):
     """Each text's number of shingles and the first text that its links reach."""
-    lists = [words_in((text or "").encode().lower().decode()) for text in texts]
-    sets = [set(windows_in(words, min(shingle_words, len(words)))) if words else set() for words in lists]
+    sets = shingle_sets(texts, shingle_words)
     groups = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from fractions import Fraction
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tabmine.llm import jaccard
-from tabmine.llm.jaccard import drop_near_duplicates, similar_groups
+from tabmine.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from tabmine.llm.parity_sketches import ShingleSets, SizeBands, comparable
 from tests.llm.support import (
     ODD_TEXTS,
@@ -16,6 +18,7 @@ from tests.llm.support import (
     jaccard_groups,
     mutated,
     random_words,
+    shingle_sets,
     with_clashing_columns,
 )
 
@@ -98,3 +101,24 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert groups_of(documents(spark, [])) == []
+
+
+def test_pairs_and_link_counts_equal_those_from_all_pairs(spark):
+    texts = families(7)
+    sets = shingle_sets(texts, 5)
+    overlapping = ((a, b) for a, b in combinations(range(len(texts)), 2) if not sets[a].isdisjoint(sets[b]))
+    similarities = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in overlapping}
+    links = {pair: float(value) for pair, value in similarities.items() if value >= Fraction(4, 5)}
+    firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    degrees = Counter(chain(*links))
+
+    found = similar_pairs(with_clashing_columns(documents(spark, ["one", *texts], [None, *range(len(texts))])))
+    between_firsts = [(a, b, value) for (a, b), value in links.items() if (firsts[a], firsts[b]) == (a, b)]
+    assert sorted(map(tuple, found.pairs.collect())) == between_firsts
+    assert [row["representative"] for row in by_id(found.membership)] == [None, *firsts]
+    counted = [(doc_id, *group, degrees[doc_id]) for doc_id, group in enumerate(jaccard_groups(texts, 5, "0.8"))]
+    assert [tuple(row.values()) for row in by_id(found.link_counts())] == [(None, 1, None, 0), *counted]
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert similar_pairs(documents(spark, [])).link_counts().isEmpty()
