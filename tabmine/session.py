@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,14 +60,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, whose size Spark then knows.
 
     A checkpoint keeps its plan's estimated size, and joins multiply estimates. A loop of joins must therefore pass
     through a stored table, or planning soon takes longer than the work.
     """
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -84,6 +84,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def broadcasted[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Share a value of checked size with all tasks inside the block, and free the executors' copies afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.unpersist()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block and put the earlier values back afterwards."""
