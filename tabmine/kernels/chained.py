@@ -4,6 +4,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from tabmine.kernels.arrow import matrix
 
 _BUCKETS = 512
 _BUCKETED_DEVIATIONS = 6
@@ -22,6 +25,59 @@ class Step(NamedTuple):
     donors: np.ndarray | None = None
 
 
+class LevelStep(NamedTuple):
+    """The ``number``-th regression of a chain, with an intercept for each level of a category."""
+
+    number: int
+    target: int
+    slopes: np.ndarray
+    intercepts: np.ndarray
+
+
+class Shard:
+    """Weighted rows that donate to each other. A column's spare value fills in if none of them has the column."""
+
+    def __init__(self, block: pa.Table, origin: np.ndarray, spares: Sequence[float], levels: int, donors: int):
+        self._values = np.hstack([matrix(block["current"]), matrix(block["predictors"])])
+        self._missing = np.isnan(matrix(block["given"]))
+        self._seeds, self._levels, self._weights = (block[name].to_numpy() for name in ("seed", "level", "weight"))
+        self._origin = np.pad(origin, (0, self._values.shape[1] - len(origin)))
+        self._spares = spares
+        self._level_count = levels
+        self._donors = donors
+        self.current = self._values[:, : len(origin)]
+
+    def sums(self, target: int) -> np.ndarray:
+        """Over the rows where a column was observed: the sums of products, above the sums and count of each level."""
+        design = np.column_stack([self._values - self._origin, np.ones(len(self._values))])
+        weighted = design.T * (self._weights * ~self._missing[:, target])
+        by_level = np.column_stack([np.bincount(self._levels, amount, self._level_count) for amount in weighted])
+        return np.vstack([weighted[:-1] @ design, by_level])
+
+    def after(self, steps: Sequence[LevelStep]) -> "Shard":
+        """Fill each step's column anew, in place."""
+        for number, target, slopes, intercepts in steps:
+            gaps = self._missing[:, target]
+            if gaps.all():
+                self._values[:, target] = self._spares[target]
+                continue
+            predictions = (self._values * slopes).sum(axis=1) + intercepts[self._levels]
+            pool = np.stack([predictions[~gaps], self._values[~gaps, target]])
+            pool = pool[:, np.argsort(pool[0], kind="stable")]
+            chance = _uniform(self._seeds[gaps], number)
+            self._values[gaps, target] = _match(predictions[gaps], pool, chance, self._donors)
+        return self
+
+
+def level_regression(sums: np.ndarray, target: int, number: int) -> LevelStep:
+    """Least squares from ``Shard.sums``. All predictions are off by one constant, which matching does not notice."""
+    products, totals = np.split(sums[:, :-1], [sums.shape[1] - 1])
+    counts = sums[len(products) :, -1:]
+    means = np.where(counts > 0, totals / np.maximum(counts, 1), totals.sum(axis=0) / counts.sum())
+    slopes = _slopes(products - means.T @ totals, np.diag(products), target)
+    return LevelStep(number, target, slopes, means[:, target] - means @ slopes)
+
+
 def replay(given: np.ndarray, seeds: np.ndarray, starts: np.ndarray, steps: Sequence[Step], donors: int) -> np.ndarray:
     """The rows after all steps. The first ``len(starts)`` columns are the ones with gaps."""
     current = given.copy()
@@ -50,12 +106,7 @@ def regression_step(products: np.ndarray, origin: np.ndarray, target: int) -> tu
     count = products[-1, -1]
     mean = products[-1, :-1] / count
     covariance = products[:-1, :-1] / count - np.outer(mean, mean)
-    varying = np.diag(covariance) > 1e-12 * np.diag(products)[:-1] / count
-    others = np.flatnonzero(varying & (np.arange(len(mean)) != target))
-    scale = np.sqrt(np.diag(covariance)[others])
-    slopes = np.zeros(len(mean))
-    correlation = covariance[np.ix_(others, others)] / np.outer(scale, scale)
-    slopes[others] = np.linalg.lstsq(correlation, covariance[others, target] / scale, rcond=1e-9)[0] / scale
+    slopes = _slopes(covariance, np.diag(products)[:-1] / count, target)
     mean += origin
     reach = _BUCKETED_DEVIATIONS * np.sqrt(abs(slopes @ covariance @ slopes))
     return Step(target, slopes, float(mean[target] - mean @ slopes)), (mean[target] - reach, mean[target] + reach)
@@ -87,6 +138,17 @@ def merge_donors(draws: Sequence[np.ndarray], count: int) -> np.ndarray:
     return donors[:, order[np.arange(len(order)) - np.searchsorted(buckets, buckets) < count]]
 
 
+def _slopes(covariance: np.ndarray, squares: np.ndarray, target: int) -> np.ndarray:
+    """Slopes on the other columns; 0 for one whose variance is only the rounding noise of its ``squares``."""
+    varying = np.diag(covariance) > 1e-12 * squares
+    others = np.flatnonzero(varying & (np.arange(len(squares)) != target))
+    scale = np.sqrt(np.diag(covariance)[others])
+    slopes = np.zeros(len(squares))
+    correlation = covariance[np.ix_(others, others)] / np.outer(scale, scale)
+    slopes[others] = np.linalg.lstsq(correlation, covariance[others, target] / scale, rcond=1e-9)[0] / scale
+    return slopes
+
+
 def _match(predictions: np.ndarray, donors: np.ndarray, chance: np.ndarray, count: int) -> np.ndarray:
     """The value of a random one of the ``count`` donors closest in prediction, or of any that tie with it."""
     predicted, values = donors

@@ -61,6 +61,9 @@ class ChainedMatchingImputer(Learner):
     the sums for the next sweep's regressions. All chance comes from ``seed`` and the rows' ``key``.
 
     ``predictors`` names an array column of further complete features, such as one-hot flags.
+
+    The model has a bounded size, so that it can be saved and applied to other tables and to streams. To complete
+    one table from all of its own rows, use ``operators.matching.fill_by_matching``.
     """
 
     columns: Sequence[str]

@@ -40,22 +40,28 @@ class OneHotModel(Fitted):
     levels: dict[str, list[str]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        others = (sql.column(name) for name in df.columns if name not in self.levels)
-        return df.select(*others, *(F.expr(flag).alias(name) for name, flag in self.flags()))
+        others = (sql.quoted(name) for name in df.columns if name not in self.levels)
+        return df.selectExpr(*others, *(f"{flag} AS {sql.quoted(name)}" for name, flag in self.flags()))
 
     def with_flags(self, df: DataFrame) -> DataFrame:
         """Add the same values as one array ``flags``, and the names of those that are 1 as ``hot_columns``."""
+        flags = f"CAST({sql.array(flag for _, flag in self.flags())} AS array<int>) AS flags"
+        return df.selectExpr("*", flags, f"{self.hot_columns()} AS hot_columns")
+
+    def hot_columns(self) -> str:
+        """SQL for the names of a row's flags that are 1."""
         hot = (
             f"IF(array_contains({sql.array(map(sql.literal, levels))}, STRING({sql.quoted(name)})),"
             f" concat({sql.literal(name + '_')}, {sql.quoted(name)}), NULL)"
             for name, levels in self.levels.items()
             if levels
         )
-        return df.selectExpr(
-            "*",
-            f"CAST({sql.array(flag for _, flag in self.flags())} AS array<int>) AS flags",
-            f"CAST(array_compact({sql.array(hot)}) AS array<string>) AS hot_columns",
-        )
+        return f"CAST(array_compact({sql.array(hot)}) AS array<string>)"
+
+    def level_number(self, name: str) -> str:
+        """SQL for the position of a row's level in a category, from 1; 0 if it is null or unseen."""
+        levels = f"CAST({sql.array(map(sql.literal, self.levels[name]))} AS array<string>)"
+        return f"coalesce(array_position({levels}, STRING({sql.quoted(name)})), 0)"
 
     def flags(self) -> list[tuple[str, str]]:
         """The name and SQL of each 0/1 column, by category and then by level."""

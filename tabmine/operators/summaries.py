@@ -33,7 +33,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def fold_blocks[S](df: DataFrame, summarize: Callable[[pa.Table], S], merge: Callable[[S, S], S]) -> S | None:
+def fold_blocks[S](
+    df: DataFrame, summarize: Callable[[pa.Table], S], merge: Callable[[S, S], S], block_rows: int = BLOCK_ROWS
+) -> S | None:
     """Summarise every block of rows and merge the summaries; ``None`` if there are no rows.
 
     This is one scan without a shuffle of rows. A summary is made of plain containers and arrays, and its
@@ -41,7 +43,7 @@ def fold_blocks[S](df: DataFrame, summarize: Callable[[pa.Table], S], merge: Cal
     """
 
     def summarize_partition(batches):
-        summaries = map(summarize, blocks(batches))
+        summaries = map(summarize, blocks(batches, block_rows))
         for first in summaries:
             yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 

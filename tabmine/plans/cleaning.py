@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabmine.functions import sql
 from tabmine.models.binning import EqualFrequencyBins
-from tabmine.models.chained import ChainedMatchingImputer
-from tabmine.models.encoding import MAX_ONE_HOT_COLUMNS, OneHotEncoder
+from tabmine.models.encoding import OneHotEncoder, OneHotModel
+from tabmine.models.imputation import FILLED_COLUMNS
 from tabmine.models.outliers import OutlierFences
 from tabmine.models.scaling import MinMaxScaler, standardized
 from tabmine.operators.columns import (
@@ -18,9 +18,11 @@ from tabmine.operators.columns import (
     numeric_columns,
     select_columns,
     text_columns,
+    with_expressions,
     with_key,
 )
-from tabmine.operators.statistics import compare_stages, shape
+from tabmine.operators.matching import fill_by_matching
+from tabmine.operators.statistics import MAX_LEVELS, compare_stages, shape
 from tabmine.session import cached, checkpointed
 from tabmine.sources.deliveries import Layout, accepted_rows, lines_of_folder, parse_lines, rejected_lines
 from tabmine.sources.runs import JobResult, Run
@@ -38,7 +40,7 @@ def clean_table(
     quartiles: str = "interpolated",
     smooth: Sequence[str] = (),
     sweeps: int = 10,
-    max_levels: int = MAX_ONE_HOT_COLUMNS,
+    max_levels: int = MAX_LEVELS,
     key: str | None = None,
     ignore: Sequence[str] = (),
     schema: Schema = None,
@@ -62,14 +64,25 @@ def clean_table(
 
     numbers = numeric_columns(table, exclude=[key, *ignore])
     encoder = OneHotEncoder(text_columns(table, exclude=[key, *ignore]), max_levels).fit(table)
-    gappy = encoder.with_flags(fences.transform(table))
-    imputer = ChainedMatchingImputer(numbers, key, predictors="flags", sweeps=sweeps).fit(gappy)
-    filled = checkpointed(imputer.transform(gappy).drop("flags"))
+    filled = checkpointed(_filled(fences.transform(table), numbers, encoder, key, sweeps))
     cleaned = MinMaxScaler(numbers).fit(filled).transform(filled)
     run.write_csv("cleaned", encoder.transform(select_columns(cleaned, *raw.columns)))
     return run.finish(cleaned)
 
 
+def _filled(df: DataFrame, numbers: Sequence[str], encoder: OneHotModel, key: str, sweeps: int) -> DataFrame:
+    """Fill the numbers from each other and from the categories, and name the row's hot and filled columns."""
+    widest = max(encoder.levels, key=lambda name: len(encoder.levels[name]), default=None)
+    level = "0" if widest is None else encoder.level_number(widest)
+    narrower = OneHotModel({name: levels for name, levels in encoder.levels.items() if name != widest})
+    flags = [flag for _, flag in narrower.flags()]
+    gaps = sql.names_where({name: f"{sql.finite(name)} IS NULL" for name in numbers})
+    marked = with_expressions(df, {"hot_columns": encoder.hot_columns(), FILLED_COLUMNS: gaps})
+    filled = fill_by_matching(marked, numbers, key, predictors=flags, level=level, sweeps=sweeps)
+    # A column without any value is still a gap.
+    return with_expressions(filled, {FILLED_COLUMNS: f"array_except({FILLED_COLUMNS}, {gaps})"})
+
+
 def audit_outlier_removal(
     spark: SparkSession,
     source: Source,
