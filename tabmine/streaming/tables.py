@@ -17,6 +17,7 @@ from tabmine.sources.folders import complete_folders, mark_complete
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_MERGED_SINCE = "since"
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,10 @@ class StoredTable:
     Without ``keys`` batches accumulate. With them, a key's row is the one that is greatest in
     ``precedence``, and then the one from the latest batch.
 
-    A batch writes only its own rows; every ``merge_every`` batches they are merged into a snapshot, so that readers
-    never combine more folders than that. A snapshot is sorted by ``order``, so that reading a narrow range of its first
-    column skips most of it.
+    A batch writes only its own rows, until there are ``merge_every`` folders. The recent ones are then merged, so that
+    readers never combine more folders than that. An older folder takes part only once as many batches have followed as
+    it holds, so a row is rewritten a logarithmic number of times. Merged rows are sorted by ``order``, so that reading a
+    narrow range of its first column skips most of them.
     """
 
     spark: SparkSession
@@ -43,8 +45,10 @@ class StoredTable:
         live = self._live_folders()
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
         if len(live) >= self.merge_every:
-            merged = self._current(self.spark.read.parquet(*live).unionByName(stamped))
-            self._commit(merged.orderBy(*map(sql.column, self.order)) if self.order else merged, batch_id, _SNAPSHOT)
+            recent = _worth_merging(live, batch_id)
+            kind = _SNAPSHOT if recent == live else f"{_MERGED_SINCE}{_last_batch(recent[0])}"
+            merged = self._current(self.spark.read.parquet(*recent).unionByName(stamped))
+            self._commit(merged.orderBy(*map(sql.column, self.order)) if self.order else merged, batch_id, kind)
         else:
             self._commit(stamped, batch_id, _CHANGES)
 
@@ -63,19 +67,24 @@ class StoredTable:
         return self._current(stored).drop("_batch")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        prefix = f"{batch_id:012d}-"
-        if any(path.rsplit("/", 1)[-1].startswith(prefix) for path in self._live_folders()):
+        if batch_id in map(_last_batch, self._live_folders()):
             # The rows are stored already, but Spark commits a batch's state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        target = f"{self.folder}/{prefix}{uuid.uuid4().hex}-{kind}"
+        target = f"{self.folder}/{batch_id:012d}-{uuid.uuid4().hex}-{kind}"
         rows.write.parquet(target)
         mark_complete(self.spark, target)
 
     def _live_folders(self) -> list[str]:
-        """The last snapshot and the changes since."""
-        folders = complete_folders(self.spark, self.folder)
-        return folders[max((at for at, path in enumerate(folders) if path.endswith(_SNAPSHOT)), default=0) :]
+        """The folders that no later one has replaced, oldest first."""
+        live = []
+        for path in complete_folders(self.spark, self.folder):
+            kind = path.rsplit("-", 1)[-1]
+            if kind != _CHANGES:
+                since = 0 if kind == _SNAPSHOT else int(kind.removeprefix(_MERGED_SINCE))
+                live = [earlier for earlier in live if _last_batch(earlier) < since]
+            live.append(path)
+        return live
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, [*self.precedence, "_batch"]) if self.keys else versions
@@ -87,6 +96,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return rows.groupBy(*map(sql.column, keys)).agg(latest.alias("_latest")).select("_latest.*")
 
 
+def _last_batch(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[-1].partition("-")[0])
+
+
+def _worth_merging(live: list[str], batch_id: int) -> list[str]:
+    """The newest folder, and each one before it that holds no more batches than have followed."""
+    ends = [-1, *map(_last_batch, live)]
+    kept = len(live) - 1
+    while kept and ends[kept] - ends[kept - 1] <= batch_id - ends[kept]:
+        kept -= 1
+    return live[kept:]
+
+
 def _within_ranges(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Filter by the range of each wanted column, so that the scan can skip the files of older batches."""
     columns = [sql.column(name) for name in wanted.columns]

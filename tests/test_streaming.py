@@ -140,3 +140,13 @@ def test_appended_batches_are_merged_too_so_that_readers_open_few_folders(spark,
         table.write(spark_table(spark, week=[0, batch]), batch)
     assert rows(table.read()) == [(0,)] * 9 + [(week,) for week in range(1, 8)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+
+
+def test_merging_recent_batches_leaves_a_long_history_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["key"], merge_every=3)
+    table.replace(spark_table(spark, key=[0, 1], value=[99, 99]), 99)
+    for batch in (100, 101, 102, 102, 103, 104):
+        table.write(spark_table(spark, key=[1, batch], value=[batch, batch]), batch)
+    assert rows(table.read()) == [(0, 99), (1, 104), *((batch, batch) for batch in range(100, 105))]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert spark.read.parquet(*map(str, tmp_path.iterdir())).where("key = 0").count() == 1
