@@ -91,11 +91,16 @@ def knn_join(
     both_sides = train.selectExpr("space", "TRUE AS trains").union(asked.selectExpr("_space", "FALSE"))
     sizes = both_sides.selectExpr("count_if(trains)", "count_if(NOT trains)", "coalesce(max(space), 0) + 1")
     train_rows, query_rows, spaces = sizes.first()
-    if train_rows * 8 * (len(features) + 3) <= broadcast_limit(train):
+    if train_rows <= broadcast_rows(train, len(features)):
         return _search_broadcast(asked, train, search, query_rows, spaces)
     return _search_cells(asked, Cells.cut(train, train_rows, len(features), k), search)
 
 
+def broadcast_rows(df: DataFrame, dimensions: int) -> int:
+    """Up to how many training rows ``knn_join`` sends to the queries instead of cutting them into cells."""
+    return broadcast_limit(df) // (8 * (dimensions + 3))
+
+
 def approx_peers(
     df: DataFrame, features: Sequence[str], proxies: Sequence[str], k: int, key: str, shortlist: int
 ) -> DataFrame:
