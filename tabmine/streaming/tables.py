@@ -29,8 +29,8 @@ class StoredTable:
 
     A batch writes only its own rows, until there are ``merge_every`` folders. The recent ones are then merged, so that
     readers never combine more folders than that. An older folder takes part only once as many batches have followed as
-    it holds, so a row is rewritten a logarithmic number of times. Merged rows are sorted by ``order``, so that reading a
-    narrow range of its first column skips most of them.
+    it holds, so a row is rewritten a logarithmic number of times. Merged rows are sorted by ``order``, so that reading
+    a narrow range of its first column skips most of them.
     """
 
     spark: SparkSession
