@@ -27,8 +27,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Add the columns of a lookup table to the rows with the same keys; null keys match each other.
 
     The lookup is computed once and measured. Within the broadcast limit the rows are not shuffled at all;
-    beyond it they are, with the most frequent keys salted over all tasks. Without keys the lookup must be a
-    single row, which becomes constants.
+    beyond it they are, in a ``salted_join``. Without keys the lookup must be a single row, which becomes constants.
     """
     if not keys:
         [only] = lookup.take(2)
@@ -38,20 +37,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup = checkpointed(lookup)
     if _size_in_bytes(lookup) <= broadcast_limit(rows):
         return _join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
-    frequent = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*map(sql.quoted, keys)).agg(F.count("*").alias("_hot"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # No more keys than there are tasks can each hold a task's share of the rows.
-    hot = F.broadcast(checkpointed(frequent.orderBy(F.desc("_hot")).limit(tasks)))
-    salts = f"IF(_hot IS NULL, 1, {tasks})"
-    hashable = [sql.quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_keys: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled inner or left join in which each key is spread over as many tasks as its share of the rows fills.
+
+    Null keys match each other. The lookup is read once and grows by fewer rows than there are tasks, if its keys are
+    unique. The shares are estimated from a sample, which affects the balance but never the result. Where the rows are
+    costly to compute, pass a cheaper table with the same keys as ``row_keys``.
+    """
+    hot = F.broadcast(_hot_keys(rows if row_keys is None else row_keys, keys))
+    hashable = ", ".join(sql.quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
     salted_rows = _join_null_safe(rows, hot, keys, "left").withColumn(
-        "_salt", F.expr(f"INT(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {salts}))")
+        "_salt", F.expr(f"IF(_salts IS NULL, 0, INT(pmod(xxhash64(spark_partition_id(), {hashable}), _salts)))")
     )
     salted_lookup = _join_null_safe(lookup, hot, keys, "left").withColumn(
-        "_salt", F.expr(f"explode(sequence(0, {salts} - 1))")
+        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     )
-    return _join_null_safe(salted_rows.drop("_hot"), salted_lookup.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    joined = _join_null_safe(salted_rows.drop("_salts"), salted_lookup.drop("_salts"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> GroupedData:
@@ -89,6 +96,19 @@ def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
     return placed.repartitionById(tasks, "tile").groupBy("tile")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than a task's share of the rows, and so are fewer than the tasks, with their salts."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(map(sql.quoted, keys))
+    each_and_all = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupingSets([names, []], *names)
+    counts = each_and_all.agg(F.count("*").alias("_sampled"), (F.grouping_id() == 0).alias("_is_key"))
+    frequent = counts.orderBy(F.desc("_sampled")).limit(tasks).toArrow()
+    total = max(frequent["_sampled"].to_pylist(), default=1)
+    salts = f"INT(ceil(_sampled * {tasks} / {total}L)) AS _salts"
+    return spark.createDataFrame(frequent, counts.schema).where("_is_key").selectExpr(*names, salts).where("_salts > 1")
+
+
 def _join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
     condition = sql.all_of(f"{sql.quoted(key)} <=> {alias}" for key, alias in aliases.items())
