@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmine.kernels.arrow import ragged
-from tabmine.llm.documents import one_row_per_id, text_bytes
+from tabmine.llm.documents import bound, one_row_per_id, text_bytes
 from tabmine.llm.repeated_keys import ROUTED_SCHEMA, records_of, repeated_records, route, shard_count
 from tabmine.llm.tasks import derived_rows, with_computed
 from tabmine.llm.words import Words, bounds_of, mixed, packed, ranges, sliding, window_hashes
@@ -42,6 +42,7 @@ _SEED = np.dtype(
 _SPAN = np.dtype([("key", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4")])
 _RESULT = "text string, n_words long, n_removed long, repeats array<struct<start: int, end: int>>"
 _BYTES_PER_WORD = 5
+_PAGE_BYTES = 4096
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
@@ -56,9 +57,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     if not 1 <= anchor_words <= min_words < 2**15:
         raise ValueError("An anchor needs a word and must fit into a window, which has fewer than 32,768 words.")
     matcher = _Matcher(min_words, anchor_words)
-    rows = one_row_per_id(docs.drop("repeats")).withColumn("text", F.col("text").cast("binary"))
+    rows = one_row_per_id(docs.drop("repeats")).withColumn("text", _pages(F.col("text")))
     named = rows.where("doc_id IS NOT NULL")
-    expected_seeds = 2 * text_bytes(named) / _BYTES_PER_WORD / (matcher.reach + 2)
+    expected_seeds = 2 * text_bytes(docs) / _BYTES_PER_WORD / (matcher.reach + 2)
     shards = shard_count(docs.sparkSession, expected_seeds)
 
     def seed(texts: pa.Array, doc_ids: pa.Array) -> dict:
@@ -68,12 +69,39 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
         matched, leftover = matcher.extend(own, other, *(place.to_numpy() for place in places))
         return route(leftover, shards, settled=matched)
 
-    seeds = repeated_records(derived_rows(named, seed, ROUTED_SCHEMA, "text", "doc_id"), _SEED, shards)
+    text = _joined(F.col("text")).alias("text")
+    seeds = repeated_records(derived_rows(named, seed, ROUTED_SCHEMA, text, "doc_id"), _SEED, shards)
     chains = _with_passages(_chained(seeds, matcher.reach), named.select("doc_id", "text"))
     spans = repeated_records(derived_rows(chains, extend, ROUTED_SCHEMA, *chains.columns), _SPAN, shards)
     found = spans.where("NOT is_first").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     marked = named.join(found, "doc_id", "left").unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
-    return with_computed(marked, matcher.cut, _RESULT, "text", "repeats", pin=True)
+    return with_computed(marked, matcher.cut, _RESULT, text, "repeats", pin=True)
+
+
+def _pages(text: Column) -> Column:
+    """A text's bytes in pages, cut without regard to characters.
+
+    Spark copies a binary value whenever it reads one, and scans a string from its start. From pages, a passage costs
+    its own length instead of the text's.
+    """
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.octet_length(data), F.lit(_PAGE_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start + 1, _PAGE_BYTES).cast("string"))
+
+    return bound(text.cast("binary"), cut)
+
+
+def _joined(pages: Column) -> Column:
+    return F.array_join(pages, "").cast("binary")
+
+
+def _passage(side: str) -> Column:
+    """The ``<side>_size`` bytes of the paged text from ``<side>_byte`` on."""
+    skipped = f"{side}_byte % {_PAGE_BYTES}"
+    first, count = f"{side}_byte DIV {_PAGE_BYTES} + 1", f"({skipped} + {side}_size) DIV {_PAGE_BYTES} + 1"
+    touched = _joined(F.expr(f"slice(text, INT({first}), INT({count}))"))
+    return F.substring(touched, F.expr(f"{skipped} + 1"), F.col(f"{side}_size")).alias(side)
 
 
 def _chained(seeds: DataFrame, reach: int) -> DataFrame:
@@ -101,11 +129,8 @@ def _chained(seeds: DataFrame, reach: int) -> DataFrame:
 def _with_passages(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """The arguments of ``_Matcher.extend``. Of each text, only the passage around the chain moves on."""
     sourced = chains.alias("chain").join(texts.alias("source"), F.expr("earlier_doc_id = source.doc_id"))
-    sourced = sourced.selectExpr("chain.*", "substring(text, other_byte + 1, other_size) AS other")
-    own = "substring(text, own_byte + 1, own_size) AS own"
-    return sourced.join(texts, "doc_id").selectExpr(
-        own, "other", "doc_id", "first_window", "windows", "own_word", "other_word"
-    )
+    both = sourced.select("chain.*", _passage("other")).join(texts, "doc_id")
+    return both.select(_passage("own"), "other", "doc_id", "first_window", "windows", "own_word", "other_word")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabmine.llm import substrings
 from tabmine.llm.repeated_keys import records_of, route
 from tabmine.llm.substrings import remove_repeats
 from tests.llm.support import (
@@ -49,6 +50,23 @@ def test_exactly_the_words_in_repeated_windows_go(spark, at_scale, min_words, an
         assert removed or row["text"] == text
 
 
+def test_pages_may_end_inside_words_and_characters(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_PAGE_BYTES", 3)
+    texts = collage(1)
+    rows = by_id(remove_repeats(documents(spark, texts), min_words=4, anchor_words=2))
+    for text, row, removed in zip(texts, rows, removed_positions(texts, 4), strict=True):
+        assert words_in(row["text"]) == [word for place, word in enumerate(words_in(text)) if place not in removed]
+        assert removed or row["text"] == text
+
+
+def test_two_huge_texts_that_share_thousands_of_passages(spark):
+    words = [f"wörd{number}" for number in range(400_000)]
+    edited = ["edit" if place % 40 == 0 else word for place, word in enumerate(words)]
+    first, second = by_id(remove_repeats(documents(spark, [" ".join(words), " ".join(edited)])))
+    assert first["text"] == " ".join(words)
+    assert words_in(second["text"]) == ["edit"] * 10_000 and len(second["repeats"]) == 10_000
+
+
 def test_null_and_repeated_ids_and_other_columns(spark):
     texts = ["a b c a b c", "a b c", "a b c", "a b c", "x\na  b c\n\ny "]
     docs = with_clashing_columns(documents(spark, texts, [None, 1, 1, 2, 2]), "repeats", "n_words")
