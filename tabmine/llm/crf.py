@@ -9,6 +9,8 @@ from tabmine.llm.words import bounds_of, ranges
 
 _LEARNING_RATE = 0.1
 _DAMPING = 1.0
+_LANE_ITEMS = 1024
+_ROUNDING_NOISE = 1e-12
 
 
 def emission_scores(weights: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -17,48 +19,26 @@ def emission_scores(weights: np.ndarray, features: np.ndarray, counts: np.ndarra
 
 
 class Lattice:
-    """The forward and backward passes over sequences of the given ``lengths``; ``scores`` has a row for every item.
-
-    The items are laid out by step, the longest sequence first, so that one matrix product advances all sequences that
-    are still running.
-    """
+    """The forward and backward passes over sequences of the given ``lengths``; ``scores`` has a row for every item."""
 
     def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
-        self._steps = ranges(0, lengths)
-        step_bounds = bounds_of(np.bincount(self._steps))
-        lanes = np.argsort(np.argsort(-lengths, kind="stable"))
-        self._places = step_bounds[self._steps] + np.repeat(lanes, lengths)
-        items = np.empty_like(self._places)
-        items[self._places] = np.arange(len(items))
-        moves = [
-            (slice(before, before + end - start), slice(start, end))
-            for (before, _), (start, end) in pairwise(pairwise(step_bounds.tolist()))
-        ]
-
+        self._lengths = lengths
         follows = self._follows = np.exp(transitions - transitions.max())
-        ones = self._ones = np.ones((len(transitions), 1))
         best = np.maximum.reduce(list(scores.T))[:, None]
-        potentials = self._potentials = np.exp(scores - best).take(items, axis=0).astype(float)
-        forward = self._forward = potentials.copy()
-        for before, here in moves:
-            arriving = forward[before].dot(follows) * potentials[here]
-            forward[here] = arriving / arriving.dot(ones)
-        backward = self._backward = np.ones_like(forward)
-        for before, here in reversed(moves):
-            leaving = (potentials[here] * backward[here]).dot(follows.T)
-            backward[before] = leaving / leaving.dot(ones)
+        potentials = self._potentials = np.exp(scores - best).astype(float)
+        self._forward = _messages(potentials, lengths, follows) * potentials
+        self._backward = _messages(potentials[::-1].copy(), lengths[::-1], follows.T)[::-1]
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each item."""
-        joint = self._forward * self._backward
-        return (joint / joint.dot(self._ones)).take(self._places, axis=0)
+        return _shares(self._forward * self._backward)
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to be followed by each label."""
-        later = np.flatnonzero(self._steps)
-        sources = self._forward.take(self._places[later - 1], axis=0)
-        targets = (self._potentials * self._backward).take(self._places[later], axis=0)
-        totals = (sources.dot(self._follows) * targets).dot(self._ones)
+        later = np.flatnonzero(ranges(0, self._lengths))
+        sources = self._forward.take(later - 1, axis=0)
+        targets = (self._potentials * self._backward).take(later, axis=0)
+        totals = (sources.dot(self._follows) * targets).sum(axis=1, keepdims=True)
         return (sources / totals).T.dot(targets) * self._follows
 
 
@@ -84,3 +64,47 @@ def train(
         transition_squares += pair_errors**2
         transitions -= _LEARNING_RATE * pair_errors / np.sqrt(transition_squares)
     return weights, transitions
+
+
+def _messages(potentials: np.ndarray, lengths: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """What the earlier items of its sequence say about each item's label, up to a factor.
+
+    Sequences are cut into lanes that advance side by side. A lane that continues another opens with a guess, and is
+    swept again until its opening is what the lane before it passes on. Every round settles at least one more lane of
+    each sequence, and since a chain soon forgets its opening, the second round nearly always settles all.
+    """
+    counts = -(-lengths // _LANE_ITEMS)
+    offsets = ranges(0, counts) * _LANE_ITEMS
+    starts = np.repeat(bounds_of(lengths)[:-1], counts) + offsets
+    sizes = np.minimum(np.repeat(lengths, counts) - offsets, _LANE_ITEMS)
+    messages = np.ones_like(potentials)
+    stale, continuing = np.arange(len(starts)), np.flatnonzero(offsets)
+    openings = starts[continuing]
+    while len(stale):
+        _sweep(messages, potentials, starts[stale], sizes[stale], follows)
+        passed_on = _shares((messages[openings - 1] * potentials[openings - 1]).dot(follows))
+        differs = (np.abs(passed_on - messages[openings]) > _ROUNDING_NOISE * passed_on).any(axis=1)
+        messages[openings[differs]] = passed_on[differs]
+        stale = continuing[differs]
+    return messages
+
+
+def _sweep(
+    messages: np.ndarray, potentials: np.ndarray, starts: np.ndarray, sizes: np.ndarray, follows: np.ndarray
+) -> None:
+    """Pass each lane's opening message along it, in place.
+
+    The items are laid out by step, the longest lane first, so one matrix product advances all that are still running.
+    """
+    running = np.bincount(ranges(0, sizes))
+    items = starts[np.argsort(-sizes, kind="stable")][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
+    by_step, weights = messages.take(items, axis=0), potentials.take(items, axis=0)
+    totals = follows.sum(axis=1, keepdims=True)
+    for (before, _), (start, end) in pairwise(pairwise(bounds_of(running).tolist())):
+        beliefs = by_step[before : before + end - start] * weights[before : before + end - start]
+        by_step[start:end] = beliefs.dot(follows) / beliefs.dot(totals)
+    messages[items] = by_step
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.dot(np.ones((weights.shape[1], 1)))

@@ -4,6 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tabmine.llm import crf
 from tabmine.llm.crf import Lattice
 from tabmine.llm.languages import fit_languages
 from tests.llm.support import (
@@ -54,6 +55,19 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert_close(lattice.expected_transitions(), pairs)
 
 
+@pytest.mark.parametrize(("evidence", "stickiness"), [(3, 2), (0.01, 30)], ids=["forgetful", "sticky"])
+def test_cutting_sequences_into_lanes_changes_nothing(monkeypatch, evidence, stickiness):
+    generator = np.random.default_rng(0)
+    lengths = np.array([7, 0, 700, 8, 1, 303])
+    scores = evidence * generator.normal(size=(lengths.sum(), 3))
+    transitions = generator.normal(size=(3, 3)) + stickiness * np.eye(3)
+    whole = Lattice(scores, lengths, transitions)
+    monkeypatch.setattr(crf, "_LANE_ITEMS", 7)
+    cut = Lattice(scores, lengths, transitions)
+    assert_close(cut.marginals(), whole.marginals(), 1e-10)
+    assert_close(cut.expected_transitions(), whole.expected_transitions(), 1e-10)
+
+
 def test_switches_are_found_and_the_whole_text_decides(spark, model):
     generator = random.Random(1)
     text = " ".join(prose(generator, *part) for part in [("bb", 3_000), ("aa", 40), ("cc", 6_960)])
