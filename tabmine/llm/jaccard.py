@@ -8,7 +8,8 @@
    Hamming distance, in tiles of bounded size, and the pairs that this cannot rule out are verified.
 
 No link between groups is lost, and pairs that are already in one group are never listed. Where the links themselves
-are wanted, step 4 compares all members of a bucket.
+are wanted, step 4 compares all members of a bucket. Every join on a set, a bucket or a pivot is salted or broadcast,
+since one group of copies may hold a large share of the corpus.
 """
 
 import sys
@@ -26,7 +27,7 @@ from tabmine.llm.parity_sketches import SEGMENT, ShingleSets, SizeBands, compara
 from tabmine.llm.repeated_keys import ROUTED_SCHEMA, repeated_records, route, shard_count
 from tabmine.llm.tasks import derived_rows
 from tabmine.operators.components import connected_components
-from tabmine.operators.joins import lookup_join
+from tabmine.operators.joins import lookup_join, salted_join
 from tabmine.session import checkpointed, stored
 
 _TILE_ROWS = 1024
@@ -76,8 +77,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     and has no component. Other columns are left out. Shingles are compared by 64-bit hashes.
     """
     sizes, firsts, members, sets, bands = _buckets(docs, shingle_words, threshold)
-    named = checkpointed(firsts.join(_linked_groups(members, sets, bands), "node", "left"))
-    return sizes.join(named, "digest", "left").selectExpr(
+    named = firsts.join(_linked_groups(members, sets, bands), "node", "left")
+    return lookup_join(sizes, named, ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "IF(doc_id IS NOT NULL, coalesce(component, node, doc_id), NULL) AS component_id"
     )
 
@@ -143,17 +144,17 @@ def _bucket_members(segments: DataFrame) -> DataFrame:
     hopeful = checkpointed(segments.withColumn("held", F.count("*").over(sketch)).where("held >= needed").drop("held"))
     # Guests meet each other in their own band.
     is_useful = (F.count("*") > 1) & ~F.every("is_guest")
-    holders = checkpointed(hopeful.groupBy("key").agg(F.when(is_useful, F.count("*")).alias("holders")).dropna())
+    holders = hopeful.groupBy("key").agg(F.when(is_useful, F.count("*")).alias("holders")).dropna()
     commonest_first = sketch.orderBy(F.desc("holders"), "key")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hopeful.join(holders, "key").withColumns(
+    ranked = lookup_join(hopeful, holders, ["key"]).withColumns(
         {"place": F.row_number().over(commonest_first), "typicality": F.sum("holders").over(whole)}
     )
     rarest = checkpointed(ranked.where("place >= needed").drop("holders", "place"))
     most_typical = F.min_by("doc_id", F.struct(-F.col("typicality"), "doc_id"))
     pivots = rarest.groupBy("key").agg(F.when(is_useful, most_typical).alias("pivot"), *_membership()).dropna()
     kept = pivots.groupBy("pivot", "one_half", "other_half").agg(F.min("key").alias("key"))
-    members = rarest.join(checkpointed(kept.select("key", "pivot")), "key").where("doc_id != pivot")
+    members = lookup_join(rarest, kept.select("key", "pivot"), ["key"]).where("doc_id != pivot")
     return checkpointed(members.select("key", "doc_id", "needed", "pivot"))
 
 
@@ -200,8 +201,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 def _similarities(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(a, b, similarity)`` for the pairs that reach the threshold, which is tested in whole numbers."""
     shared, union = threshold.as_integer_ratio()
-    both = pairs.distinct().join(sets.selectExpr("doc_id AS a", "shingles AS one"), "a")
-    both = both.join(sets.selectExpr("doc_id AS b", "shingles AS other"), "b")
+    pairs = checkpointed(pairs.distinct())
+    both = salted_join(pairs, sets.selectExpr("doc_id AS a", "shingles AS one"), ["a"])
+    both = salted_join(both, sets.selectExpr("doc_id AS b", "shingles AS other"), ["b"], row_keys=pairs)
     common, summed = "size(array_intersect(one, other))", "(size(one) + size(other))"
     linked = both.where(f"{shared + union}L * {common} >= {shared}L * {summed}")
     return linked.selectExpr("a", "b", f"{common} / ({summed} - {common}) AS similarity")
@@ -220,7 +222,7 @@ def _tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(size) / {side}) AS answering_shards"),
     )
     copies = (
-        grouped.join(checkpointed(layouts.where("asking_shards > 0")), "key")
+        lookup_join(grouped, layouts.where("asking_shards > 0"), ["key"])
         .selectExpr("*", "explode(IF(component = largest, array(FALSE), array(FALSE, TRUE))) AS asks")
         .selectExpr(
             "*",
