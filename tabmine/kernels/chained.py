@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabmine.kernels.arrow import matrix
+from tabmine.kernels.boosting import boosted_predictions
 
 _BUCKETS = 512
 _BUCKETED_DEVIATIONS = 6
@@ -37,7 +38,9 @@ class LevelStep(NamedTuple):
 class Shard:
     """Weighted rows that donate to each other. A column's spare value fills in if none of them has the column."""
 
-    def __init__(self, block: pa.Table, origin: np.ndarray, spares: Sequence[float], levels: int, donors: int):
+    def __init__(
+        self, block: pa.Table, origin: np.ndarray, spares: Sequence[float], levels: int, donors: int, trees: int = 0
+    ):
         self._values = np.hstack([matrix(block["current"]), matrix(block["predictors"])])
         self._missing = np.isnan(matrix(block["given"]))
         self._seeds, self._levels, self._weights = (block[name].to_numpy() for name in ("seed", "level", "weight"))
@@ -45,6 +48,7 @@ class Shard:
         self._spares = spares
         self._level_count = levels
         self._donors = donors
+        self._trees = trees
         self.current = self._values[:, : len(origin)]
 
     def sums(self, target: int) -> np.ndarray:
@@ -62,6 +66,11 @@ class Shard:
                 self._values[:, target] = self._spares[target]
                 continue
             predictions = (self._values * slopes).sum(axis=1) + intercepts[self._levels]
+            if self._trees:
+                features = np.column_stack([np.delete(self._values, target, axis=1), predictions])
+                errors = self._values[:, target] - predictions
+                errors -= errors[~gaps].mean()
+                predictions += boosted_predictions(features, errors, self._weights * ~gaps, self._trees)
             pool = np.stack([predictions[~gaps], self._values[~gaps, target]])
             pool = pool[:, np.argsort(pool[0], kind="stable")]
             chance = _uniform(self._seeds[gaps], number)

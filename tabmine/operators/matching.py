@@ -35,6 +35,7 @@ def fill_by_matching(
     level: str = "0",
     sweeps: int = 10,
     donors: int = 5,
+    trees: int = 0,
     seed: int = 42,
     shard_cells: int = 2**22,
 ) -> DataFrame:
@@ -49,6 +50,8 @@ def fill_by_matching(
         level: SQL that numbers a category from 0. Each level gets an intercept, which unlike flags stays cheap with
             thousands of levels.
         donors: a gap takes the value of a random one of so many rows that are closest in prediction.
+        trees: so many boosted trees, fitted in each shard on all its observed rows, correct every regression. They
+            learn interactions and curves, at several times the cost.
         shard_cells: about how many values one task holds.
     """
     if sweeps < 1:
@@ -68,7 +71,7 @@ def fill_by_matching(
     count = math.ceil(rows * (len(observed) + len(predictors)) / shard_cells)
     merged = inputs.groupBy(inputs.columns).agg(F.count("*").alias("weight"))
     shards = merged.repartitionById(count, F.expr(f"INT(pmod(seed, {count}))")).sortWithinPartitions("seed", "given")
-    completed = _chain(checkpointed(shards), count, len(observed), targets, sweeps, donors)
+    completed = _chain(checkpointed(shards), count, len(observed), targets, sweeps, donors, trees)
 
     fills = completed.selectExpr("seed AS _seed", "given AS _given", "current AS _filled")
     has_gap = F.exists("_given", F.isnull)
@@ -78,7 +81,9 @@ def fill_by_matching(
     return with_expressions(whole, values).drop(*fills.columns)
 
 
-def _chain(shards: DataFrame, count: int, width: int, targets: list[int], sweeps: int, donors: int) -> DataFrame:
+def _chain(
+    shards: DataFrame, count: int, width: int, targets: list[int], sweeps: int, donors: int, trees: int
+) -> DataFrame:
     """The shards with their ``current`` values after all sweeps, which start from the columns' means."""
     cells = [f"given[{position}]" for position in range(width)]
     means, spares, levels = shards.selectExpr(
@@ -88,7 +93,7 @@ def _chain(shards: DataFrame, count: int, width: int, targets: list[int], sweeps
     ).first()
     started = sql.array(f"coalesce({cell}, {sql.number(mean)})" for cell, mean in zip(cells, means))
     shards = with_expressions(shards, {"current": started})
-    load = partial(Shard, origin=np.array(means), spares=spares, levels=levels, donors=donors)
+    load = partial(Shard, origin=np.array(means), spares=spares, levels=levels, donors=donors, trees=trees)
     turns = list(enumerate(targets * sweeps))
     if count == 1:
         return _chain_alone(shards, load, turns)

@@ -40,6 +40,7 @@ def clean_table(
     quartiles: str = "interpolated",
     smooth: Sequence[str] = (),
     sweeps: int = 10,
+    trees: int = 0,
     max_levels: int = MAX_LEVELS,
     key: str | None = None,
     ignore: Sequence[str] = (),
@@ -50,7 +51,8 @@ def clean_table(
     Gaps are filled by chained imputation from all other columns, so relations between columns survive. The
     key and the ``ignore`` columns pass through untouched. Writes ``cleaned`` as CSV, with one 0/1 column per
     category level. The returned table keeps the categories instead, and names each row's ``hot_columns`` and
-    ``filled_columns``. More than ``max_levels`` category levels in all are an error.
+    ``filled_columns``. More than ``max_levels`` category levels in all are an error. With ``trees``, such as 30,
+    each regression of the imputation is corrected by so many boosted trees, which learn interactions.
     """
     run = Run(spark, "clean-table", output)
     raw = read_table(spark, source, schema)
@@ -64,13 +66,15 @@ def clean_table(
 
     numbers = numeric_columns(table, exclude=[key, *ignore])
     encoder = OneHotEncoder(text_columns(table, exclude=[key, *ignore]), max_levels).fit(table)
-    filled = checkpointed(_filled(fences.transform(table), numbers, encoder, key, sweeps))
+    filled = checkpointed(_filled(fences.transform(table), numbers, encoder, key, sweeps, trees))
     cleaned = MinMaxScaler(numbers).fit(filled).transform(filled)
     run.write_csv("cleaned", encoder.transform(select_columns(cleaned, *raw.columns)))
     return run.finish(cleaned)
 
 
-def _filled(df: DataFrame, numbers: Sequence[str], encoder: OneHotModel, key: str, sweeps: int) -> DataFrame:
+def _filled(
+    df: DataFrame, numbers: Sequence[str], encoder: OneHotModel, key: str, sweeps: int, trees: int
+) -> DataFrame:
     """Fill the numbers from each other and from the categories, and name the row's hot and filled columns."""
     widest = max(encoder.levels, key=lambda name: len(encoder.levels[name]), default=None)
     level = "0" if widest is None else encoder.level_number(widest)
@@ -78,7 +82,7 @@ def _filled(df: DataFrame, numbers: Sequence[str], encoder: OneHotModel, key: st
     flags = [flag for _, flag in narrower.flags()]
     gaps = sql.names_where({name: f"{sql.finite(name)} IS NULL" for name in numbers})
     marked = with_expressions(df, {"hot_columns": encoder.hot_columns(), FILLED_COLUMNS: gaps})
-    filled = fill_by_matching(marked, numbers, key, predictors=flags, level=level, sweeps=sweeps)
+    filled = fill_by_matching(marked, numbers, key, predictors=flags, level=level, sweeps=sweeps, trees=trees)
     # A column without any value is still a gap.
     return with_expressions(filled, {FILLED_COLUMNS: f"array_except({FILLED_COLUMNS}, {gaps})"})
 

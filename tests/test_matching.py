@@ -39,6 +39,26 @@ def test_fills_depend_on_neither_partitions_nor_the_way_sums_are_gathered(spark,
     assert (alone == completed(table.repartition(3), features, sweeps=2)).all()
 
 
+@pytest.mark.parametrize("shard_cells", [2**22, 10_000], ids=["one shard", "two shards"])
+def test_trees_learn_an_interaction_that_regressions_miss(spark, shard_cells):
+    factors = np.random.default_rng(2).uniform(-1, 1, (6_000, 2))
+    products, gaps = factors.prod(axis=1), np.arange(6_000) % 5 == 0
+    table, features = point_table(spark, np.column_stack([factors, np.where(gaps, np.nan, products)]))
+
+    def agreement(trees):
+        fills = completed(table, features, sweeps=1, trees=trees, shard_cells=shard_cells)[gaps, 2]
+        assert np.isin(fills, products[~gaps]).all()
+        return np.corrcoef(fills, products[gaps])[0, 1]
+
+    assert agreement(trees=0) < 0.8 and agreement(trees=30) > 0.97
+
+
+def test_cleaning_with_trees_copes_with_a_lone_column(spark):
+    table = spark_table(spark, id=np.arange(4), grams=[2.0, np.nan, 5.0, None])
+    cleaned = frame(clean_table(spark, table, outlier_column="grams", key="id", trees=3).table, "id")
+    assert cleaned.grams.notna().all() and list(cleaned.filled_columns.map(len)) == [0, 1, 0, 1]
+
+
 def test_copies_blank_columns_and_shards_without_a_donor(spark):
     ids = [*range(20), 3, 3]
     table = spark_table(spark, id=ids, rare=[7.0, *[np.inf] * 21], blank=[np.nan] * 22, whole=ids)
