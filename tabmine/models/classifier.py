@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.limits import CLASSES
 from tabmine.models.base import Fitted, Learner
 from tabmine.operators.columns import complete_rows, with_expressions
 from tabmine.operators.statistics import distinct_labels
 from tabmine.session import concurrently
 
-MAX_CLASSES = 1_000
-
 
 def class_number(label: str, classes: Sequence) -> str:
     """SQL for the zero-based position of a row's label among ``classes``; null for any other label."""
@@ -67,7 +66,7 @@ class Classifier(Learner):
 
     def classes(self, df: DataFrame) -> list:
         """The sorted labels that occur."""
-        return self.known_classes(distinct_labels(df, self.label, MAX_CLASSES))
+        return self.known_classes(distinct_labels(df, self.label, CLASSES))
 
     def known_classes(self, labels: Iterable) -> list:
         """The sorted distinct labels; having none is an error."""

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.limits import RULE_ITEMS
 from tabmine.operators.itemsets import frequent_itemsets
 from tabmine.operators.joins import lookup_join
 from tabmine.operators.quantiles import exact
 from tabmine.session import checkpointed
 
-MAX_RULE_ITEMS = 24
-
 
 class Thresholds(NamedTuple):
     """A rule must reach the support and the confidence, and exceed the lift."""
@@ -70,8 +69,9 @@ def candidate_rules(itemsets: DataFrame) -> DataFrame:
 
     Either side may hold several items, which the rules of MLlib's own model cannot.
     """
-    too_long = f"raise_error('An itemset has over {MAX_RULE_ITEMS} items; raise the minimum support.')"
-    last_split = f"IF(size(itemset) > {MAX_RULE_ITEMS}, {too_long}, shiftleft(1, size(itemset)) - 2)"
+    most = RULE_ITEMS.of(itemsets)
+    too_long = sql.literal(RULE_ITEMS.advice(f"An itemset has over {most} items") + ", or raise the minimum support.")
+    last_split = f"IF(size(itemset) > {most}, raise_error({too_long}), shiftleft(1L, size(itemset)) - 2)"
     splits = itemsets.where("size(itemset) > 1").selectExpr("*", f"explode(sequence(1, {last_split})) AS split")
     rules = splits.selectExpr(
         "filter(itemset, (item, place) -> getbit(split, place) = 1) AS antecedents",

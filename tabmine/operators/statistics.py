@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmine.functions import sql
+from tabmine.limits import LEVELS, Limit
 from tabmine.operators.columns import union_runs
 from tabmine.operators.moments import moments
 from tabmine.operators.summaries import collect_table, local_table
 
-MAX_LEVELS = 10_000
+MAX_LEVELS = LEVELS.default
 
 
 class Summary(NamedTuple):
@@ -86,10 +87,10 @@ def text_cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     return df.selectExpr(*kept, f"posexplode({levels}) AS (position, level)").where("level IS NOT NULL")
 
 
-def distinct_labels(df: DataFrame, label: str, limit: int = MAX_LEVELS) -> list:
+def distinct_labels(df: DataFrame, label: str, limit: Limit = LEVELS) -> list:
     """The sorted non-null values of a class or cluster column. Fails beyond ``limit`` of them."""
     labels = df.select(sql.column(label).alias("label")).dropna().distinct()
-    return sorted(collect_table(labels, limit, f"values of {label}")["label"].to_pylist())
+    return sorted(collect_table(labels, limit.of(df), limit.advice(f"values of {label}"))["label"].to_pylist())
 
 
 def class_shares(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
