@@ -8,8 +8,8 @@
    Hamming distance, in tiles of bounded size, and the pairs that this cannot rule out are verified.
 
 No link between groups is lost, and pairs that are already in one group are never listed. Where the links themselves
-are wanted, step 4 compares all members of a bucket. Every join on a set, a bucket or a pivot is salted or broadcast,
-since one group of copies may hold a large share of the corpus.
+are wanted, step 4 compares all members of a bucket. The joins on equal sets, buckets and pivots are salted, since one
+group of copies may hold a large share of the corpus.
 """
 
 import sys
@@ -77,8 +77,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     and has no component. Other columns are left out. Shingles are compared by 64-bit hashes.
     """
     sizes, firsts, members, sets, bands = _buckets(docs, shingle_words, threshold)
-    named = firsts.join(_linked_groups(members, sets, bands), "node", "left")
-    return lookup_join(sizes, named, ["digest"], "left").selectExpr(
+    named = checkpointed(firsts.join(_linked_groups(members, sets, bands), "node", "left"))
+    return salted_join(sizes, named, ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "IF(doc_id IS NOT NULL, coalesce(component, node, doc_id), NULL) AS component_id"
     )
 
@@ -147,14 +147,14 @@ def _bucket_members(segments: DataFrame) -> DataFrame:
     holders = hopeful.groupBy("key").agg(F.when(is_useful, F.count("*")).alias("holders")).dropna()
     commonest_first = sketch.orderBy(F.desc("holders"), "key")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = lookup_join(hopeful, holders, ["key"]).withColumns(
+    ranked = salted_join(hopeful, checkpointed(holders), ["key"]).withColumns(
         {"place": F.row_number().over(commonest_first), "typicality": F.sum("holders").over(whole)}
     )
     rarest = checkpointed(ranked.where("place >= needed").drop("holders", "place"))
     most_typical = F.min_by("doc_id", F.struct(-F.col("typicality"), "doc_id"))
     pivots = rarest.groupBy("key").agg(F.when(is_useful, most_typical).alias("pivot"), *_membership()).dropna()
     kept = pivots.groupBy("pivot", "one_half", "other_half").agg(F.min("key").alias("key"))
-    members = lookup_join(rarest, kept.select("key", "pivot"), ["key"]).where("doc_id != pivot")
+    members = salted_join(rarest, checkpointed(kept.select("key", "pivot")), ["key"]).where("doc_id != pivot")
     return checkpointed(members.select("key", "doc_id", "needed", "pivot"))
 
 
@@ -222,7 +222,7 @@ def _tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(size) / {side}) AS answering_shards"),
     )
     copies = (
-        lookup_join(grouped, layouts.where("asking_shards > 0"), ["key"])
+        salted_join(grouped, checkpointed(layouts.where("asking_shards > 0")), ["key"])
         .selectExpr("*", "explode(IF(component = largest, array(FALSE), array(FALSE, TRUE))) AS asks")
         .selectExpr(
             "*",
