@@ -102,24 +102,40 @@ def broadcast_rows(df: DataFrame, dimensions: int) -> int:
 
 
 def approx_peers(
-    df: DataFrame, features: Sequence[str], proxies: Sequence[str], k: int, key: str, shortlist: int
+    df: DataFrame, features: Sequence[str], proxies: Sequence[str], k: int, key: str, shortlist: int, slack: float = 0.0
 ) -> DataFrame:
-    """The key and ``neighbors`` of each complete row that has peers: nearly the ``k`` nearest other rows.
+    """The key and ``neighbors`` of each complete row that has peers: its ``k`` nearest others, within a ``slack``.
 
-    The ``shortlist`` nearest rows by the ``proxies``, such as the leading principal components, are ranked by their
-    true distance. A search prunes far better in fewer dimensions, and as it is exact there, the answer does not depend
-    on the table's partitioning or on the way it is joined.
+    At every rank the distance is at most ``1 + slack`` times the true one, whatever the table's size. The answer does
+    not depend on the table's partitioning or on the way it is joined.
+
+    A search prunes far better in fewer dimensions, so the ``shortlist`` nearest rows by the ``proxies`` are ranked by
+    their true distance first. Proxies must never lengthen a distance, as holds for principal components. No row off
+    the shortlist can then be closer than its last entry is by the proxies. Where that does not prove the bound, the
+    row is searched again, exactly and by all features.
     """
+    if slack < 0:
+        raise ValueError(f"The slack cannot be negative, as {slack} is.")
+    shortlist = max(shortlist, k)
     rows = complete_rows(df, features).selectExpr(
         f"{sql.quoted(key)} AS _own_id", f"{sql.point(features)} AS _own", *map(sql.quoted, proxies)
     )
-    listed = knn_join(rows, rows, proxies, max(shortlist, k), key="_own_id", apart="_own_id")
-    pairs = listed.selectExpr("_own_id", "_own", "explode(neighbors.id) AS id")
+    listed = knn_join(rows, rows, proxies, shortlist, key="_own_id", apart="_own_id")
+    # A shortlist that is not full holds all other rows.
+    reach = f"coalesce(get(neighbors.distance, {shortlist - 1}), DOUBLE('inf')) AS reach"
+    pairs = listed.selectExpr("_own_id", "_own", reach, "explode(neighbors.id) AS id")
     squares = " + ".join(f"pow(_own[{axis}] - other[{axis}], 2)" for axis in range(len(features)))
     neighbor = F.expr(f"struct(bround(sqrt({squares}), {DISTANCE_DECIMALS}) AS distance, id)")
     measured = lookup_join(pairs, rows.selectExpr("BIGINT(_own_id) AS id", "_own AS other"), ["id"])
-    nearest = F.slice(F.sort_array(F.collect_list(neighbor)), 1, k)
-    return measured.groupBy("_own_id").agg(nearest).toDF(key, "neighbors")
+    nearest = F.slice(F.sort_array(F.collect_list(neighbor)), 1, k).alias("neighbors")
+    ranked = checkpointed(measured.groupBy("_own_id", "_own", "reach").agg(nearest))
+
+    is_proven = F.array_max("neighbors.distance") <= (1 + slack) * F.col("reach")
+    axes = {f"_axis{axis}": F.col("_own")[axis] for axis in range(len(features))}
+    doubtful, everyone = (side.withColumns(axes).select("_own_id", *axes) for side in (ranked.where(~is_proven), rows))
+    searched = knn_join(doubtful, everyone, list(axes), k, key="_own_id", apart="_own_id")
+    exact = searched.selectExpr("_own_id", "transform(neighbors, peer -> struct(peer.distance, peer.id))")
+    return ranked.where(is_proven).select("_own_id", "neighbors").union(exact).toDF(key, "neighbors")
 
 
 def radius_join(df: DataFrame, features: Sequence[str], radius: float, key: str) -> DataFrame:

@@ -32,7 +32,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine close peers of every district, found by skipping regions that could hardly offer closer ones."""
+    """The nine closest peers of every district: from a shortlist, or an exact search where that may miss one."""
     districts = z_scored(load(spark, data_dir, "districts"), INDICATORS, "district_id")
     components = PrincipalComponents(INDICATORS, 9)
     projected = components.fit(districts).transform(districts)

@@ -41,6 +41,17 @@ def test_approximate_peers_do_not_depend_on_the_path_or_the_partitioning(spark,
     assert broadcast.sort_by("id").to_pylist() == by_cells.sort_by("id").to_pylist()
 
 
+@pytest.mark.parametrize("settings", [{}, {"slack": 0.5}], ids=["no slack", "some slack"])
+def test_peers_keep_their_bound_where_the_proxies_crowd_the_shortlist(spark, settings):
+    points = np.random.default_rng(6).normal(size=(600, 4))
+    table, features = point_table(spark, points)
+    found = frame(approx_peers(table, features, features[:2], 3, "id", shortlist=8, **settings), "id")
+    gaps = np.array([[peer["distance"] for peer in peers] for peers in found.neighbors])
+    _, true_gaps = brute_force.nearest(points, points, 3, np.eye(len(points), dtype=bool))
+    assert (gaps >= true_gaps - 1e-8).all()
+    assert (gaps <= (1 + settings.get("slack", 0)) * true_gaps + 1e-8).all()
+
+
 def test_queries_far_from_all_training_rows_still_get_neighbors(spark, points, at_scale):
     queries, features = point_table(spark, points[:600] + 50)
     train, _ = point_table(spark, points)
