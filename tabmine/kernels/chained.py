@@ -1,6 +1,6 @@
 """The arithmetic of chained imputation on one block of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from tabmine.kernels.boosting import boosted_predictions
 
 _BUCKETS = 512
 _BUCKETED_DEVIATIONS = 6
+_ENTRY_COLUMNS = ["part", "prediction", "id", "ties", "chance"]
 
 
 class Step(NamedTuple):
@@ -36,16 +37,14 @@ class LevelStep(NamedTuple):
 
 
 class Shard:
-    """Weighted rows that donate to each other. A column's spare value fills in if none of them has the column."""
+    """Weighted rows with the current values of their gaps."""
 
-    def __init__(
-        self, block: pa.Table, origin: np.ndarray, spares: Sequence[float], levels: int, donors: int, trees: int = 0
-    ):
+    def __init__(self, block: pa.Table, origin: np.ndarray, levels: int, donors: int, trees: int = 0):
         self._values = np.hstack([matrix(block["current"]), matrix(block["predictors"])])
         self._missing = np.isnan(matrix(block["given"]))
         self._seeds, self._levels, self._weights = (block[name].to_numpy() for name in ("seed", "level", "weight"))
         self._origin = np.pad(origin, (0, self._values.shape[1] - len(origin)))
-        self._spares = spares
+        self._rows = block["row"].to_numpy()
         self._level_count = levels
         self._donors = donors
         self._trees = trees
@@ -58,24 +57,69 @@ class Shard:
         by_level = np.column_stack([np.bincount(self._levels, amount, self._level_count) for amount in weighted])
         return np.vstack([weighted[:-1] @ design, by_level])
 
-    def after(self, steps: Sequence[LevelStep]) -> "Shard":
-        """Fill each step's column anew, in place."""
-        for number, target, slopes, intercepts in steps:
-            gaps = self._missing[:, target]
-            if gaps.all():
-                self._values[:, target] = self._spares[target]
-                continue
-            predictions = (self._values * slopes).sum(axis=1) + intercepts[self._levels]
-            if self._trees:
-                features = np.column_stack([np.delete(self._values, target, axis=1), predictions])
-                errors = self._values[:, target] - predictions
-                errors -= errors[~gaps].mean()
-                predictions += boosted_predictions(features, errors, self._weights * ~gaps, self._trees)
-            pool = np.stack([predictions[~gaps], self._values[~gaps, target]])
-            pool = pool[:, np.argsort(pool[0], kind="stable")]
-            chance = _uniform(self._seeds[gaps], number)
-            self._values[gaps, target] = _match(predictions[gaps], pool, chance, self._donors)
-        return self
+    def fill(self, step: LevelStep) -> None:
+        """Fill the step's column anew, in place, for a shard that is the whole table."""
+        predictions, gaps, donors = self._predict(step)
+        pool = np.stack([predictions[donors], self._values[donors, step.target]])
+        chance = _uniform(self._seeds[gaps], step.number)
+        self._values[gaps, step.target] = _match(predictions[gaps], pool, chance, self._donors)
+
+    def cuts(self, step: LevelStep, ranges: int) -> np.ndarray:
+        """The predictions that cut these rows into ranges of equal size."""
+        return np.quantile(self._predict(step)[0], np.arange(1, ranges) / ranges, method="lower")
+
+    def donations(self, step: LevelStep) -> pa.RecordBatch:
+        """``(donor, value)``. Donors are numbered by ascending prediction, from the shard's first row number."""
+        _, _, donors = self._predict(step)
+        return pa.record_batch({"donor": self._rows[: len(donors)], "value": self._values[donors, step.target]})
+
+    def entries(self, step: LevelStep, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """What ``choose_donors`` needs from this shard in each ``part``, a range of predictions between two cuts.
+
+        A gap has its row number as ``id`` and no ``ties``. Donors with one prediction are a single entry with the
+        first one's number. A range also gets the nearest donors beyond either end, so that no cut hides any.
+        """
+        predictions, gaps, donors = self._predict(step)
+        wanted, chance = predictions[gaps], _uniform(self._seeds[gaps], step.number)
+        # A prediction that is common enough to be several cuts has its gaps spread over their ranges.
+        low, high = (np.searchsorted(cuts, wanted, side) for side in ("left", "right"))
+        homes = low + (chance * (high - low + 1)).astype(np.int64)
+        yield pa.record_batch([homes, wanted, self._rows[gaps], np.zeros_like(homes), chance], _ENTRY_COLUMNS)
+
+        offered, firsts, ties = np.unique(predictions[donors], return_index=True, return_counts=True)
+        starts = np.maximum(np.searchsorted(offered, [-np.inf, *cuts]) - self._donors, 0)
+        ends = np.minimum(np.searchsorted(offered, [*cuts, np.inf], "right") + self._donors, len(offered))
+        sent = np.concatenate(list(map(np.arange, starts, ends)))
+        parts = np.repeat(np.arange(len(starts)), ends - starts)
+        columns = [parts, offered[sent], self._rows[firsts[sent]], ties[sent], np.zeros(len(sent))]
+        yield pa.record_batch(columns, _ENTRY_COLUMNS)
+
+    def _predict(self, step: LevelStep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every row's prediction, which rows have a gap, and the places of the others by ascending prediction."""
+        _, target, slopes, intercepts = step
+        gaps = self._missing[:, target]
+        donors = np.flatnonzero(~gaps)
+        predictions = (self._values * slopes).sum(axis=1) + intercepts[self._levels]
+        if self._trees and len(donors):
+            features = np.column_stack([np.delete(self._values, target, axis=1), predictions])
+            errors = self._values[:, target] - predictions
+            errors -= errors[donors].mean()
+            predictions += boosted_predictions(features, errors, self._weights * ~gaps, self._trees)
+        return predictions, gaps, donors[np.argsort(predictions[donors], kind="stable")]
+
+
+def choose_donors(entries: pa.Table, count: int) -> pa.Table:
+    """``(row, donor)`` for the gaps in one range of ``Shard.entries``, as ``_match`` would choose among all rows."""
+    predictions, ids, ties, chance = (entries[name].to_numpy() for name in _ENTRY_COLUMNS[1:])
+    gaps, runs = ties == 0, np.flatnonzero(ties)
+    runs = runs[np.lexsort((ids[runs], predictions[runs]))]
+    offered, before = predictions[runs], np.append(0, ties[runs].cumsum())
+    closest = np.repeat(offered, np.minimum(ties[runs], count))
+    chosen, remaining_chance = _close_prediction(predictions[gaps], closest, chance[gaps], count)
+    low, high = (before[np.searchsorted(offered, chosen, side)] for side in ("left", "right"))
+    ranks = low + (remaining_chance * (high - low)).astype(int)
+    places = np.searchsorted(before, ranks, "right") - 1
+    return pa.table({"row": ids[gaps], "donor": ids[runs[places]] + ranks - before[places]})
 
 
 def level_regression(sums: np.ndarray, target: int, number: int) -> LevelStep:
@@ -161,14 +205,21 @@ def _slopes(covariance: np.ndarray, squares: np.ndarray, target: int) -> np.ndar
 def _match(predictions: np.ndarray, donors: np.ndarray, chance: np.ndarray, count: int) -> np.ndarray:
     """The value of a random one of the ``count`` donors closest in prediction, or of any that tie with it."""
     predicted, values = donors
+    chosen, remaining_chance = _close_prediction(predictions, predicted, chance, count)
+    low = np.searchsorted(predicted, chosen, "left")
+    high = np.searchsorted(predicted, chosen, "right")
+    return values[low + (remaining_chance * (high - low)).astype(int)]
+
+
+def _close_prediction(
+    predictions: np.ndarray, predicted: np.ndarray, chance: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A random one of the ``count`` closest among the ascending ``predicted``, and the chance that is left over."""
     count = min(count, len(predicted))
     # The closest donors are consecutive; their run moves up once a prediction passes these midpoints.
     firsts = np.searchsorted((predicted[:-count] + predicted[count:]) / 2, predictions)
     offsets, remaining_chance = np.divmod(chance * count, 1)
-    chosen = predicted[firsts + offsets.astype(int)]
-    low = np.searchsorted(predicted, chosen, "left")
-    high = np.searchsorted(predicted, chosen, "right")
-    return values[low + (remaining_chance * (high - low)).astype(int)]
+    return predicted[firsts + offsets.astype(int)], remaining_chance
 
 
 def _uniform(seeds: np.ndarray, stream: int) -> np.ndarray:

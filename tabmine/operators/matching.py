@@ -1,29 +1,32 @@
 """Completing a table by chained equations with predictive mean matching, in which any observed row can donate.
 
 The rows are dealt by a hash into shards of bounded size, so each shard is a random sample of the table. Every step
-fits its regression on the current values of all shards, and each gap then takes the value of a row of its own shard
-with a similar prediction. The shards follow from the data alone, and so do the fills.
+fits its regression on the current values of all shards. Gaps and observed rows then meet in ranges of the prediction,
+so that each gap draws from its closest donors in the whole table. A table of one shard takes the same steps in a single
+task. Without trees, the number of shards affects nothing but the rounding of the regressions' sums.
 """
 
 import math
 import sys
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabmine.functions import sql
 from tabmine.kernels.arrow import blocks, lists
-from tabmine.kernels.chained import Shard, level_regression
+from tabmine.kernels.chained import LevelStep, Shard, choose_donors, level_regression
 from tabmine.operators.columns import with_expressions
-from tabmine.operators.joins import lookup_join
+from tabmine.operators.joins import lookup_join, salted_join
 from tabmine.operators.summaries import fold_blocks
-from tabmine.session import checkpointed
+from tabmine.session import cached, checkpointed, stored
 
 _WHOLE_PARTITION = sys.maxsize
+_ENTRIES = "part long, prediction double, id long, ties long, chance double"
 
 
 def fill_by_matching(
@@ -70,8 +73,11 @@ def fill_by_matching(
     inputs = named.selectExpr("_seed AS seed", "_given AS given", f"{others} AS predictors", f"INT({level}) AS level")
     count = math.ceil(rows * (len(observed) + len(predictors)) / shard_cells)
     merged = inputs.groupBy(inputs.columns).agg(F.count("*").alias("weight"))
-    shards = merged.repartitionById(count, F.expr(f"INT(pmod(seed, {count}))")).sortWithinPartitions("seed", "given")
-    completed = _chain(checkpointed(shards), count, len(observed), targets, sweeps, donors, trees)
+    # Shards are ranges of the seed, so that tied donors stand in one order however many shards there are.
+    dealt = merged.withColumn("shard", F.expr(f"INT(shiftright((shiftright(seed, 32) + {2**31}L) * {count}, 32))"))
+    shards = dealt.repartitionById(count, "shard").sortWithinPartitions("seed", "given")
+    numbered = checkpointed(shards.withColumn("row", F.monotonically_increasing_id()))
+    completed = _chain(numbered, count, len(observed), targets, sweeps, donors, trees)
 
     fills = completed.selectExpr("seed AS _seed", "given AS _given", "current AS _filled")
     has_gap = F.exists("_given", F.isnull)
@@ -86,46 +92,63 @@ def _chain(
 ) -> DataFrame:
     """The shards with their ``current`` values after all sweeps, which start from the columns' means."""
     cells = [f"given[{position}]" for position in range(width)]
-    means, spares, levels = shards.selectExpr(
-        sql.array(f"avg({cell})" for cell in cells),
-        sql.array(f"min_by({cell}, seed) FILTER (WHERE {cell} IS NOT NULL)" for cell in cells),
-        "max(level) + 1",
-    ).first()
+    means, levels = shards.selectExpr(sql.array(f"avg({cell})" for cell in cells), "max(level) + 1").first()
     started = sql.array(f"coalesce({cell}, {sql.number(mean)})" for cell, mean in zip(cells, means))
     shards = with_expressions(shards, {"current": started})
-    load = partial(Shard, origin=np.array(means), spares=spares, levels=levels, donors=donors, trees=trees)
+    load = partial(Shard, origin=np.array(means), levels=levels, donors=donors, trees=trees)
     turns = list(enumerate(targets * sweeps))
-    if count == 1:
-        return _chain_alone(shards, load, turns)
-    for sweep in batched(turns, len(targets)):
-        shards = _sweep_together(shards, load, sweep)
-    return shards
+    return (_chain_alone if count == 1 else _sweep_together)(shards, load, turns)
 
 
-def _sweep_together(shards: DataFrame, load: Callable[..., Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:
-    """One scan per step gathers the sums of all shards; the fills are stored only at the end of the sweep."""
-    steps = []
+def _sweep_together(shards: DataFrame, load: partial[Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each step gathers the sums of all shards, matches across them, and stores just the fills of its column."""
+    count = shards.rdd.getNumPartitions()
+    fills = {}
+    latest = shards
     for number, target in turns:
-        sums = fold_blocks(shards, lambda block: load(block).after(steps).sums(target), np.add, _WHOLE_PARTITION)
-        steps.append(level_regression(sums, target, number))
-    return checkpointed(_refilled(shards, lambda block: load(block).after(steps)))
+        with cached(latest) as rows:
+            sums = fold_blocks(rows, lambda block: load(block).sums(target), np.add, _WHOLE_PARTITION)
+            fills[target] = _matched(rows, count, load, level_regression(sums, target, number))
+        latest = _with_fills(shards, fills).repartitionById(count, "shard").sortWithinPartitions("row")
+    return latest
 
 
-def _chain_alone(shards: DataFrame, load: Callable[..., Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:
-    """The same steps for a single shard, which has all the sums itself."""
+def _matched(shards: DataFrame, count: int, load: partial[Shard], step: LevelStep) -> DataFrame:
+    """``(row, value)`` for every gap of the step's column. The cuts affect the balance of tasks, never the choice."""
+    cuts = fold_blocks(shards, lambda block: load(block).cuts(step, count), np.maximum, _WHOLE_PARTITION)
+    entries = _per_shard(shards, lambda block: load(block).entries(step, cuts), _ENTRIES)
+    donations = _per_shard(shards, lambda block: [load(block).donations(step)], "donor long, value double")
+    ranges = entries.withColumn("part", F.col("part").cast("int")).repartitionById(count, "part").groupBy("part")
+    closest = load.keywords["donors"]
+    with cached(ranges.applyInArrow(lambda part: choose_donors(part, closest), "row long, donor long")) as chosen:
+        return stored(salted_join(chosen, donations.hint("merge"), ["donor"]).select("row", "value"))
 
-    def chain(block) -> Shard:
+
+def _with_fills(shards: DataFrame, fills: dict[int, DataFrame]) -> DataFrame:
+    """Put the fills of each column into ``current``."""
+    cells = reduce(DataFrame.union, (found.withColumn("target", F.lit(target)) for target, found in fills.items()))
+    by_row = cells.groupBy("row").agg(F.expr("map_from_entries(collect_list(struct(target, value))) AS fills"))
+    current = F.expr("transform(current, (start, place) -> coalesce(try_element_at(fills, place), start))")
+    return shards.join(by_row.hint("merge"), "row", "left").withColumn("current", current).drop("fills")
+
+
+def _chain_alone(shards: DataFrame, load: partial[Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:
+    """The same steps for a single shard, which has all the sums and all the donors itself."""
+
+    def chain(block: pa.Table) -> list[pa.RecordBatch]:
         shard = load(block)
         for number, target in turns:
-            shard.after([level_regression(shard.sums(target), target, number)])
-        return shard
+            shard.fill(level_regression(shard.sums(target), target, number))
+        return block.set_column(block.column_names.index("current"), "current", lists(shard.current)).to_batches()
 
-    return _refilled(shards, chain)
+    return _per_shard(shards, chain, shards.schema.toNullable())
 
 
-def _refilled(shards: DataFrame, refill: Callable[..., Shard]) -> DataFrame:
-    def refill_partition(batches):
+def _per_shard(
+    shards: DataFrame, compute: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    def compute_partition(batches):
         for block in blocks(batches, _WHOLE_PARTITION):
-            yield from block.drop_columns("current").append_column("current", lists(refill(block).current)).to_batches()
+            yield from compute(block)
 
-    return shards.mapInArrow(refill_partition, shards.schema.toNullable())
+    return shards.mapInArrow(compute_partition, schema)

@@ -39,6 +39,22 @@ def test_fills_depend_on_neither_partitions_nor_the_way_sums_are_gathered(spark,
     assert (alone == completed(table.repartition(3), features, sweeps=2)).all()
 
 
+def test_a_sparse_column_finds_its_closest_donors_in_other_shards(spark):
+    sizes = np.random.default_rng(3).uniform(0, 100, 400)
+    seen = np.arange(400) < 15
+    table, features = point_table(spark, np.column_stack([sizes, np.where(seen, 2 * sizes, np.nan)]))
+    filled = completed(table, features, sweeps=1, donors=1, shard_cells=70)
+    assert (filled[:, 1] == 2 * sizes[np.abs(sizes[:, None] - sizes[seen]).argmin(axis=1)]).all()
+
+
+@pytest.mark.parametrize("columns", [3, 1], ids=["related columns", "tied predictions"])
+def test_several_shards_give_the_fills_of_one(spark, columns):
+    truth, gaps = related_columns(500)
+    table, features = point_table(spark, np.where(gaps, np.nan, truth)[:, :columns])
+    alone = completed(table, features, sweeps=2)
+    assert (alone == completed(table, features, sweeps=2, shard_cells=125 * columns)).all()
+
+
 @pytest.mark.parametrize("shard_cells", [2**22, 10_000], ids=["one shard", "two shards"])
 def test_trees_learn_an_interaction_that_regressions_miss(spark, shard_cells):
     factors = np.random.default_rng(2).uniform(-1, 1, (6_000, 2))
