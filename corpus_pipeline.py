@@ -47,9 +47,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return each piece's checksum and its place in sequences of 2,048 tokens."""
+    """Tokenize the documents and return each piece's ids, their checksum and its place in sequences of 2,048 tokens."""
     pieces = token_pieces(docs, WORD_TOKENIZER, end_id=0)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

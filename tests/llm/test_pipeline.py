@@ -1,14 +1,17 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
+from tabmine.llm.packing import packed_sequences
 from tabmine.llm.text_measures import STOP_WORDS
 from tests.llm.support import (
     ODD_TEXTS,
     assert_gapless,
     by_id,
+    documents,
     library_ids,
     mutated,
     random_words,
@@ -71,6 +74,16 @@ def test_the_pipeline_packs_most_of_a_corpus(spark):
     assert_gapless(pieces, 2048)
 
 
+def test_the_packed_sequences_hold_every_token(spark):
+    texts = [" ".join(random_words(random.Random(count), count)) for count in (5, 300, 3_000)]
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, texts, [0, 1, 2]), "")
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packed_sequences(placed).collect()}
+    found = [[] for _ in texts]
+    for piece in placed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    assert found == [library_ids(text, 0) for text in texts]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     rows_table(spark, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
