@@ -17,8 +17,8 @@ from tabmine.llm.substrings import remove_repeats
 from tabmine.queries.tables import load
 from tabmine.session import scratch_folder
 
-# Shorter repeats are mostly common phrases and notices rather than copied text (Lee et al., 2022).
-MIN_REPEAT_WORDS = 50
+# The same window as in ``texts_without_repeats``, so that both cut the same passages.
+MIN_REPEAT_WORDS = 20
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

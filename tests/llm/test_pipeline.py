@@ -67,6 +67,15 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, pla
     assert_gapless(results[4], 2048)
 
 
+def test_repeated_passages_are_cut_from_twenty_words_on(spark):
+    words = [f"word{number}" for number in range(300)]
+    passages = [words, words[10:29], words[100:120], words[200:249]]
+    texts = [" ".join([f"start{number}", *passage, f"end{number}"]) for number, passage in enumerate(passages)]
+    cut = by_id(corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts, [0, 1, 2, 3]), ""))
+    expected = [*map(words_in, texts[:2]), ["start2", "end2"], ["start3", "end3"]]
+    assert [words_in(row["text"]) for row in cut] == expected
+
+
 def test_the_pipeline_packs_most_of_a_corpus(spark):
     pieces = by_id(corpus_pipeline.run(spark, str(tables("sf0.001"))))
     total = len(pd.read_parquet(tables("sf0.001") / "documents.parquet"))
