@@ -76,6 +76,22 @@ def likeness(one: Column, other: Column) -> Column:
     return bound(F.array(F.split(one, ":"), F.split(other, ":")), compare)
 
 
+def with_exact_likeness(pairs: DataFrame, one: str, other: str, output: str = "likeness") -> DataFrame:
+    """Add ``likeness`` without its rounding, for which the two texts are needed. A null text is empty."""
+
+    def compare(both: pa.Array, sizes: pa.Array) -> dict:
+        hashes = PrefixHashes(both)
+        firsts, ends = hashes.bounds[:-1], hashes.bounds[1:]
+        seconds = firsts + sizes.to_numpy()
+        shorter, longer = np.sort([seconds - firsts, ends - seconds], axis=0)
+        prefixes = hashes.common_extensions(firsts, seconds, shorter)
+        suffixes = hashes.common_extensions(seconds, ends, shorter - prefixes, backwards=True)
+        return {output: np.where(longer > 0, (prefixes + suffixes) / np.maximum(longer, 1), 1.0)}
+
+    inputs = _end_to_end(one, other)
+    return with_computed(pairs, compare, f"{sql.quoted(output)} double", *inputs, slice_bytes=_SLICE_BYTES)
+
+
 def with_common_extensions(pairs: DataFrame, one: str, other: str, starts: str) -> DataFrame:
     """Add ``extensions``: for how many code points two texts agree, from each pair of positions in ``starts``.
 
@@ -96,11 +112,16 @@ def with_common_extensions(pairs: DataFrame, one: str, other: str, starts: str)
         )
         return {"extensions": ragged(hashes.common_extensions(a, b, np.minimum(edges[1] - a, edges[2] - b)), counts)}
 
-    first, second = (F.make_valid_utf8(F.coalesce(sql.column(name), F.lit(""))) for name in (one, other))
-    inputs = [F.concat(first, second), F.length(first), sql.column(starts)]
+    inputs = [*_end_to_end(one, other), sql.column(starts)]
     return with_computed(pairs, extend, "extensions array<long>", *inputs, slice_bytes=_SLICE_BYTES)
 
 
+def _end_to_end(one: str, other: str) -> list[Column]:
+    """Two texts as one, and the position at which the second begins."""
+    first, second = (F.make_valid_utf8(F.coalesce(sql.column(name), F.lit(""))) for name in (one, other))
+    return [F.concat(first, second), F.length(first)]
+
+
 def _hex(hashes: np.ndarray, kind: str, counts: np.ndarray) -> pa.Array:
     digits = np.frombuffer(hashes.astype(kind).tobytes().hex().encode(), np.uint8)
     return packed(digits, bounds_of(counts) * 2 * np.dtype(kind).itemsize)

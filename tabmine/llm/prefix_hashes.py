@@ -32,12 +32,15 @@ class PrefixHashes:
         """Whether the spans of these sizes at two positions are equal."""
         return self.span_hashes(one, sizes) == self.span_hashes(other, sizes)
 
-    def common_extensions(self, one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """For how many code points, up to the limits, the texts agree from two positions on; by binary search."""
+    def common_extensions(
+        self, one: np.ndarray, other: np.ndarray, limits: np.ndarray, backwards: bool = False
+    ) -> np.ndarray:
+        """By binary search, how many code points agree after two positions, or else before them, up to the limits."""
         found = np.zeros(len(limits), np.int64)
         for power in reversed(range(int(limits.max(initial=0)).bit_length())):
             trial = np.minimum(found + (1 << power), limits)
-            found = np.where(self.spans_equal(one, other, trial), trial, found)
+            back = trial if backwards else 0
+            found = np.where(self.spans_equal(one - back, other - back, trial), trial, found)
         return found
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tabmine.llm.fingerprints import likeness, with_common_extensions, with_fingerprint
+from tabmine.llm.fingerprints import likeness, with_common_extensions, with_exact_likeness, with_fingerprint
 from tabmine.llm.prefix_hashes import PrefixHashes
 from tests.llm.support import (
     ODD_TEXTS,
@@ -56,6 +56,16 @@ def test_likeness_is_close_below_the_share_of_the_common_ends(spark):
         assert (found == 1) == (other == text)
 
 
+def test_exact_likeness_is_the_share_of_the_common_ends(spark):
+    long = THUE_MORSE[:5_000]
+    texts = [None, "", "aa", "aaa", "bañaña", "añaña", long, long[:1_234] + "?" + long[1_235:], long[777:]]
+    pairs = rows_table(spark, "a string, b string", *((a, b) for a in texts for b in texts))
+    for *pair, found in with_exact_likeness(pairs, "a", "b").collect():
+        a, b = sorted((text or "" for text in pair), key=len)
+        ends = len(commonprefix([a, b])) + len(commonprefix([a[::-1], b[::-1]]))
+        assert found == (min(ends, len(a)) / len(b) if b else 1)
+
+
 def test_extensions_end_with_either_text(spark):
     starts = [(1, 0), (3, 0), (0, 0), (5, 4), (6, 0), (-1, 0), (None, 0), (1, 99)]
     schema = "doc_id long, a string, b string, starts array<struct<i: int, j: int>>"
