@@ -1,13 +1,19 @@
 """Neighbour joins and the clusterings built on them, on the paths that large tables take."""
 
+from contextlib import suppress
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
+from tabmine.models import selection
+from tabmine.models.neighbors import NearestNeighbors
 from tabmine.operators.components import connected_components
 from tabmine.operators.joins import BROADCAST_BYTES_SETTING
 from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
 from tabmine.operators.neighbors import approx_peers, knn_join, radius_join
-from tabmine.session import session_settings
+from tabmine.session import session_settings, shared_folder
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, frame, point_table, spark_table
 
@@ -20,6 +26,20 @@ def points():
     return values
 
 
+def scratch_files(spark):
+    """The size of every file that holds intermediate results."""
+    sizes = {}
+    for folder, _, names in Path(urlparse(shared_folder(spark)).path).walk():
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[folder / name] = (folder / name).stat().st_size
+    return sizes
+
+
+def stored_since(spark, earlier):
+    return sum(size for path, size in scratch_files(spark).items() if path not in earlier)
+
+
 def test_cells_find_the_same_neighbors_as_brute_force(spark, points, at_scale):
     searches = np.where(np.arange(1_502) < 1_495, np.arange(1_502) % 2, 2)
     folds = np.arange(1_502) % 5
@@ -124,3 +144,27 @@ def test_the_hierarchy_of_a_grid_has_no_cycle_and_can_be_cut(spark):
         frame(cut_hierarchy(table, merges, "id", height=1), "id").cluster
     ) == [0] * 12 + [12] * 8 + [20] * 4 + [0]
     assert list(frame(cut_hierarchy(table, merges, "id", clusters=2), "id").cluster) == [0] * 20 + [20] * 4 + [0]
+
+
+def test_a_search_by_cells_stores_less_than_its_plain_answers(spark, at_scale):
+    points = np.random.default_rng(1).integers(0, 300, (60_000, 2))
+    table, features = point_table(spark, points)
+    earlier = scratch_files(spark)
+    found = knn_join(table, table, features, 9, key="id")
+    assert found.where("size(neighbors) = 9").count() == len(points)
+    assert stored_since(spark, earlier) < 9 * 24 * len(points)
+
+
+def test_selection_bounds_the_rows_of_a_fit_on_a_large_table(spark, at_scale, monkeypatch):
+    numbers = np.arange(60)
+    table, features = point_table(spark, np.tile(numbers, (3, 1)).T, label=numbers // 30, fold=numbers % 2)
+    sizes = []
+
+    def counting(classifiers, trials):
+        sizes.append(trials.train.count())
+        return [dict.fromkeys(trials.fits, (30, 30))]
+
+    monkeypatch.setattr(selection, "score_trials", counting)
+    monkeypatch.setattr(selection, "_MAX_FIT_ROWS", 150)
+    selection.select_backward(table, NearestNeighbors(features, "label", "id"), wanted=2)
+    assert sizes == [60, 120, 60]
