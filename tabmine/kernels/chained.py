@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tabmine.kernels.arrow import matrix
+from tabmine.kernels.arrow import lists, matrix
 from tabmine.kernels.boosting import boosted_predictions
 
 _BUCKETS = 512
@@ -37,18 +37,22 @@ class LevelStep(NamedTuple):
 
 
 class Shard:
-    """Weighted rows with the current values of their gaps."""
+    """Weighted, consecutively numbered rows with the current values of their gaps."""
 
     def __init__(self, block: pa.Table, origin: np.ndarray, levels: int, donors: int, trees: int = 0):
         self._values = np.hstack([matrix(block["current"]), matrix(block["predictors"])])
         self._missing = np.isnan(matrix(block["given"]))
         self._seeds, self._levels, self._weights = (block[name].to_numpy() for name in ("seed", "level", "weight"))
         self._origin = np.pad(origin, (0, self._values.shape[1] - len(origin)))
-        self._rows = block["row"].to_numpy()
+        self._first_row = block["row"][0].as_py()
         self._level_count = levels
         self._donors = donors
         self._trees = trees
-        self.current = self._values[:, : len(origin)]
+
+    @property
+    def current(self) -> np.ndarray:
+        """The columns that can have gaps, as they are filled now."""
+        return self._values[:, : self._missing.shape[1]]
 
     def sums(self, target: int) -> np.ndarray:
         """Over the rows where a column was observed: the sums of products, above the sums and count of each level."""
@@ -66,12 +70,21 @@ class Shard:
 
     def cuts(self, step: LevelStep, ranges: int) -> np.ndarray:
         """The predictions that cut these rows into ranges of equal size."""
-        return np.quantile(self._predict(step)[0], np.arange(1, ranges) / ranges, method="lower")
+        return np.quantile(self._predictions(step), np.arange(1, ranges) / ranges, method="lower")
 
-    def donations(self, step: LevelStep) -> pa.RecordBatch:
-        """``(donor, value)``. Donors are numbered by ascending prediction, from the shard's first row number."""
+    def donations(self, step: LevelStep, numbers: np.ndarray) -> np.ndarray:
+        """The values of some donors, which are numbered by ascending prediction from the shard's first row number."""
         _, _, donors = self._predict(step)
-        return pa.record_batch({"donor": self._rows[: len(donors)], "value": self._values[donors, step.target]})
+        return self._values[donors[numbers - self._first_row], step.target]
+
+    def put(self, target: int, rows: np.ndarray, fills: np.ndarray) -> None:
+        """Take over the fills that were chosen for rows of this shard."""
+        self._values[rows - self._first_row, target] = fills
+
+    def completed(self) -> pa.Table:
+        """``(row, current)`` for the rows with gaps."""
+        rows = np.flatnonzero(self._missing.any(axis=1))
+        return pa.table({"row": self._first_row + rows, "current": lists(self.current[rows])})
 
     def entries(self, step: LevelStep, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """What ``choose_donors`` needs from this shard in each ``part``, a range of predictions between two cuts.
@@ -84,18 +97,24 @@ class Shard:
         # A prediction that is common enough to be several cuts has its gaps spread over their ranges.
         low, high = (np.searchsorted(cuts, wanted, side) for side in ("left", "right"))
         homes = low + (chance * (high - low + 1)).astype(np.int64)
-        yield pa.record_batch([homes, wanted, self._rows[gaps], np.zeros_like(homes), chance], _ENTRY_COLUMNS)
+        rows = self._first_row + np.flatnonzero(gaps)
+        yield pa.record_batch([homes, wanted, rows, np.zeros_like(homes), chance], _ENTRY_COLUMNS)
 
         offered, firsts, ties = np.unique(predictions[donors], return_index=True, return_counts=True)
         starts = np.maximum(np.searchsorted(offered, [-np.inf, *cuts]) - self._donors, 0)
         ends = np.minimum(np.searchsorted(offered, [*cuts, np.inf], "right") + self._donors, len(offered))
         sent = np.concatenate(list(map(np.arange, starts, ends)))
         parts = np.repeat(np.arange(len(starts)), ends - starts)
-        columns = [parts, offered[sent], self._rows[firsts[sent]], ties[sent], np.zeros(len(sent))]
+        columns = [parts, offered[sent], self._first_row + firsts[sent], ties[sent], np.zeros(len(sent))]
         yield pa.record_batch(columns, _ENTRY_COLUMNS)
 
     def _predict(self, step: LevelStep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every row's prediction, which rows have a gap, and the places of the others by ascending prediction."""
+        predictions, gaps = self._predictions(step), self._missing[:, step.target]
+        donors = np.flatnonzero(~gaps)
+        return predictions, gaps, donors[np.argsort(predictions[donors], kind="stable")]
+
+    def _predictions(self, step: LevelStep) -> np.ndarray:
         _, target, slopes, intercepts = step
         gaps = self._missing[:, target]
         donors = np.flatnonzero(~gaps)
@@ -105,7 +124,7 @@ class Shard:
             errors = self._values[:, target] - predictions
             errors -= errors[donors].mean()
             predictions += boosted_predictions(features, errors, self._weights * ~gaps, self._trees)
-        return predictions, gaps, donors[np.argsort(predictions[donors], kind="stable")]
+        return predictions
 
 
 def choose_donors(entries: pa.Table, count: int) -> pa.Table:

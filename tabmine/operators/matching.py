@@ -4,29 +4,31 @@ The rows are dealt by a hash into shards of bounded size, so each shard is a ran
 fits its regression on the current values of all shards. Gaps and observed rows then meet in ranges of the prediction,
 so that each gap draws from its closest donors in the whole table. A table of one shard takes the same steps in a single
 task. Without trees, the number of shards affects nothing but the rounding of the regressions' sums.
+
+The shards stay where they are throughout. A step shuffles only arrays of predictions, choices and fills.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabmine.functions import sql
-from tabmine.kernels.arrow import blocks, lists
+from tabmine.kernels.arrow import blocks, groups, lists, packed, unpacked
 from tabmine.kernels.chained import LevelStep, Shard, choose_donors, level_regression
 from tabmine.operators.columns import with_expressions
-from tabmine.operators.joins import lookup_join, salted_join
-from tabmine.operators.summaries import fold_blocks
-from tabmine.session import cached, checkpointed, stored
+from tabmine.operators.joins import lookup_join
+from tabmine.session import checkpointed
 
 _WHOLE_PARTITION = sys.maxsize
-_ENTRIES = "part long, prediction double, id long, ties long, chance double"
+_DIRECT_MERGE_SHARDS = 256
 
 
 def fill_by_matching(
@@ -90,7 +92,7 @@ def fill_by_matching(
 def _chain(
     shards: DataFrame, count: int, width: int, targets: list[int], sweeps: int, donors: int, trees: int
 ) -> DataFrame:
-    """The shards with their ``current`` values after all sweeps, which start from the columns' means."""
+    """At least the rows with gaps, and their ``current`` values after all sweeps, which start from the columns' means."""
     cells = [f"given[{position}]" for position in range(width)]
     means, levels = shards.selectExpr(sql.array(f"avg({cell})" for cell in cells), "max(level) + 1").first()
     started = sql.array(f"coalesce({cell}, {sql.number(mean)})" for cell, mean in zip(cells, means))
@@ -101,35 +103,81 @@ def _chain(
 
 
 def _sweep_together(shards: DataFrame, load: partial[Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:
-    """Each step gathers the sums of all shards, matches across them, and stores just the fills of its column."""
-    count = shards.rdd.getNumPartitions()
+    """Each step gathers the sums of all shards, matches across them, and stores just the fills of its column.
+
+    Shards and fills are pair RDDs with one partitioner, so that they meet without a shuffle.
+    """
+    firsts = np.sort([first for _, first in shards.groupBy("shard").min("row").collect()])
+    count = len(firsts)
+
+    def open_shard(parcel: bytes) -> tuple[int, Shard]:
+        block = pa.Table.from_batches(unpacked([pa.scalar(parcel)]))
+        return int(np.searchsorted(firsts, block["row"][0].as_py())), load(block)
+
+    parcels = _per_shard(shards, lambda block: [pa.record_batch({"parcel": [packed(block)]})], "parcel binary")
+    loaded = parcels.rdd.map(lambda row: open_shard(row.parcel)).partitionBy(count)
+    latest = loaded.persist(StorageLevel.MEMORY_AND_DISK)
     fills = {}
-    latest = shards
-    for number, target in turns:
-        with cached(latest) as rows:
-            sums = fold_blocks(rows, lambda block: load(block).sums(target), np.add, _WHOLE_PARTITION)
-            fills[target] = _matched(rows, count, load, level_regression(sums, target, number))
-        latest = _with_fills(shards, fills).repartitionById(count, "shard").sortWithinPartitions("row")
-    return latest
-
-
-def _matched(shards: DataFrame, count: int, load: partial[Shard], step: LevelStep) -> DataFrame:
-    """``(row, value)`` for every gap of the step's column. The cuts affect the balance of tasks, never the choice."""
-    cuts = fold_blocks(shards, lambda block: load(block).cuts(step, count), np.maximum, _WHOLE_PARTITION)
-    entries = _per_shard(shards, lambda block: load(block).entries(step, cuts), _ENTRIES)
-    donations = _per_shard(shards, lambda block: [load(block).donations(step)], "donor long, value double")
-    ranges = entries.withColumn("part", F.col("part").cast("int")).repartitionById(count, "part").groupBy("part")
-    closest = load.keywords["donors"]
-    with cached(ranges.applyInArrow(lambda part: choose_donors(part, closest), "row long, donor long")) as chosen:
-        return stored(salted_join(chosen, donations.hint("merge"), ["donor"]).select("row", "value"))
-
-
-def _with_fills(shards: DataFrame, fills: dict[int, DataFrame]) -> DataFrame:
-    """Put the fills of each column into ``current``."""
-    cells = reduce(DataFrame.union, (found.withColumn("target", F.lit(target)) for target, found in fills.items()))
-    by_row = cells.groupBy("row").agg(F.expr("map_from_entries(collect_list(struct(target, value))) AS fills"))
-    current = F.expr("transform(current, (start, place) -> coalesce(try_element_at(fills, place), start))")
-    return shards.join(by_row.hint("merge"), "row", "left").withColumn("current", current).drop("fills")
+    try:
+        for number, target in turns:
+            sums = _merged(latest, partial(Shard.sums, target=target), np.add)
+            fills[target] = _matched(latest, firsts, level_regression(sums, target, number), load.keywords["donors"])
+            fills[target].checkpoint()
+            latest = loaded.context.union([loaded, *fills.values()])
+        results = _visit(latest, lambda shard, _: [(packed(shard.completed()),)]).toDF("parcel binary")
+        completed = results.mapInArrow(
+            lambda batches: unpacked(parcel for batch in batches for parcel in batch["parcel"]),
+            "row long, current array<double>",
+        )
+        return checkpointed(shards.where(F.exists("given", F.isnull)).drop("current").join(completed, "row"))
+    finally:
+        loaded.unpersist()
+
+
+def _matched(shards: RDD, firsts: np.ndarray, step: LevelStep, closest: int) -> RDD:
+    """By shard, ``(target, rows, fills)`` for one step. The cuts affect the balance of tasks, never the choice."""
+    count = len(firsts)
+    cuts = _merged(shards, lambda shard: shard.cuts(step, count), np.maximum)
+
+    def by_shard(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        return groups(np.searchsorted(firsts, rows, "right") - 1)
+
+    def offer(shard: Shard, _: list) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for entries in shard.entries(step, cuts):
+            yield from ((part, entries.take(places)) for part, places in groups(entries["part"].to_numpy()))
+
+    def choose(pairs: Iterable[tuple[int, pa.RecordBatch]]) -> Iterator[tuple[int, np.ndarray]]:
+        if entries := [batch for _, batch in pairs]:
+            chosen = choose_donors(pa.Table.from_batches(entries), closest)
+            wishes = np.stack([chosen["row"].to_numpy(), chosen["donor"].to_numpy()])
+            yield from ((home, wishes[:, places]) for home, places in by_shard(wishes[1]))
+
+    def donate(shard: Shard, wishes: list[np.ndarray]) -> Iterator[tuple[int, tuple]]:
+        if wishes:
+            rows, donors = np.concatenate(wishes, axis=1)
+            values = shard.donations(step, donors)
+            yield from ((home, (step.target, rows[places], values[places])) for home, places in by_shard(rows))
+
+    wishes = _visit(shards, offer).partitionBy(count).mapPartitions(choose).partitionBy(count)
+    return _visit(shards.context.union([shards, wishes]), donate).partitionBy(count)
+
+
+def _visit(shards: RDD, compute: Callable[[Shard, list], Iterable]) -> RDD:
+    """Apply a function to each partition's shard, with its fills put in, and to the arrays that were sent there."""
+
+    def visit(pairs):
+        if items := [item for _, item in pairs]:
+            [shard] = (item for item in items if not isinstance(item, tuple | np.ndarray))
+            for fills in (item for item in items if isinstance(item, tuple)):
+                shard.put(*fills)
+            yield from compute(shard, [item for item in items if isinstance(item, np.ndarray)])
+
+    return shards.mapPartitions(visit)
+
+
+def _merged(shards: RDD, summarize: Callable[[Shard], np.ndarray], merge: np.ufunc) -> np.ndarray:
+    summaries = _visit(shards, lambda shard, _: [summarize(shard)])
+    return summaries.reduce(merge) if shards.getNumPartitions() <= _DIRECT_MERGE_SHARDS else summaries.treeReduce(merge)
 
 
 def _chain_alone(shards: DataFrame, load: partial[Shard], turns: Sequence[tuple[int, int]]) -> DataFrame:

@@ -93,3 +93,19 @@ def test_cleaning_learns_from_a_category_with_thousands_of_levels(spark):
     cleaned = frame(clean_table(spark, table, outlier_column="grams", key="id").table, "id")
     assert_close(cleaned.grams, makers / 2_499, 0.002)
     assert list(cleaned.filled_columns.map(list)) == [["grams"]] * 2_500 + [[]] * 5_000
+
+
+def test_a_step_across_shards_takes_at_most_three_jobs(spark):
+    truth, gaps = related_columns(300)
+    table, features = point_table(spark, np.where(gaps & [True, False, False], np.nan, truth))
+    context = spark.sparkContext
+
+    def jobs(sweeps):
+        context.setLocalProperty("spark.jobGroup.id", f"{sweeps} sweeps")
+        try:
+            completed(table, features, sweeps=sweeps, shard_cells=300)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{sweeps} sweeps"))
+
+    assert 0 < jobs(3) - jobs(1) <= 2 * 3
