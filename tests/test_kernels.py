@@ -102,3 +102,18 @@ def test_the_network_gradient_matches_finite_differences():
     network.train_pass(state, 0, 4, inputs, targets, uses, np.array([0.3]), np.array([0.0]))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(weights.size)]
     assert_close(10 * state[1, 0], slopes, 1e-6)
+
+
+def test_near_leaves_shrink_the_radius_before_far_ones_are_compared(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(20_000, 6))
+    ids = np.arange(len(points))
+    index = PointIndex(points, ids, ids, leaf_rows=40)
+    score, compared = index._scores, []
+
+    def counting(queries, *others):
+        compared.append(len(queries))
+        return score(queries, *others)
+
+    monkeypatch.setattr(index, "_scores", counting)
+    index.nearest(points[:1_000], ids[:1_000], np.full(1_000, np.inf), 9)
+    assert sum(compared) < 53 * 1_000
