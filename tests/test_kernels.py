@@ -1,5 +1,6 @@
 """The in-task routines against brute force, on generated inputs that are full of ties."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -117,3 +118,22 @@ def test_near_leaves_shrink_the_radius_before_far_ones_are_compared(monkeypatch)
     monkeypatch.setattr(index, "_scores", counting)
     index.nearest(points[:1_000], ids[:1_000], np.full(1_000, np.inf), 9)
     assert sum(compared) < 53 * 1_000
+
+
+def searched_with_peak(points, k, metric):
+    """Every point's nearest others, and the most bytes that the search held."""
+    ids = np.arange(len(points))
+    index = PointIndex(points, ids, ids, metric)
+    tracemalloc.start()
+    try:
+        return index.nearest(points, ids, np.full(len(points), np.inf), k)[1], tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_max_norm_needs_little_memory_for_points_that_only_noise_separates():
+    random = np.random.default_rng(0)
+    points = random.integers(0, 12, (20_000, 2)) + random.normal(0, 1e-10, (20_000, 2))
+    rows, peak = searched_with_peak(points, 3, "chebyshev")
+    assert list(rows[:60]) == list(np.abs(points[:20, None] - points).max(axis=2).argsort(axis=1)[:, 1:4].ravel())
+    assert peak < 40e6
