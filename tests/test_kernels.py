@@ -137,3 +137,12 @@ def test_the_max_norm_needs_little_memory_for_points_that_only_noise_separates()
     rows, peak = searched_with_peak(points, 3, "chebyshev")
     assert list(rows[:60]) == list(np.abs(points[:20, None] - points).max(axis=2).argsort(axis=1)[:, 1:4].ravel())
     assert peak < 40e6
+
+
+def test_tight_clumps_on_one_axis_need_little_memory():
+    random = np.random.default_rng(0)
+    points = random.integers(0, 50, (10_000, 1)) + random.normal(0, 1e-5, (10_000, 1))
+    rows, peak = searched_with_peak(points, 9, "euclidean")
+    expected, _ = brute_force.nearest(points[:50], points, 9, np.eye(50, len(points), dtype=bool))
+    assert list(rows[:450]) == list(expected.ravel())
+    assert peak < 80e6
