@@ -4,6 +4,8 @@ import pytest
 from tabmine.operators import matching
 from tabmine.operators.matching import fill_by_matching
 from tabmine.plans.cleaning import clean_table
+from tabmine.session import shared_folder
+from tabmine.sources.folders import matching_paths
 from tests.support import assert_close, frame, point_table, spark_table
 
 
@@ -109,3 +111,14 @@ def test_a_step_across_shards_takes_at_most_three_jobs(spark):
         return len(context.statusTracker().getJobIdsForGroup(f"{sweeps} sweeps"))
 
     assert 0 < jobs(3) - jobs(1) <= 2 * 3
+
+
+def test_shards_with_a_category_give_the_fills_of_one_and_leave_no_table_behind(spark):
+    truth, gaps = related_columns(300)
+    makers = np.arange(300) % 7
+    table, features = point_table(spark, np.where(gaps, np.nan, truth + makers[:, None]), maker=makers)
+    tables = f"{shared_folder(spark)}/table-*"
+    earlier = matching_paths(spark, tables)
+    alone = completed(table, features, level="maker", sweeps=1)
+    assert (alone == completed(table, features, level="maker", sweeps=1, shard_cells=300)).all()
+    assert matching_paths(spark, tables) == earlier
