@@ -168,3 +168,13 @@ def test_selection_bounds_the_rows_of_a_fit_on_a_large_table(spark, at_scale, mo
     monkeypatch.setattr(selection, "_MAX_FIT_ROWS", 150)
     selection.select_backward(table, NearestNeighbors(features, "label", "id"), wanted=2)
     assert sizes == [60, 120, 60]
+
+
+def test_shortlists_never_leave_their_task(spark, at_scale):
+    points = np.random.default_rng(7).normal(size=(3_000, 3))
+    table, features = point_table(spark, points)
+    earlier = scratch_files(spark)
+    peers = approx_peers(table, features, features[:2], 3, "id", shortlist=150)
+    found = [[peer["id"] for peer in row] for row in frame(peers, "id").neighbors]
+    assert stored_since(spark, earlier) < 150 * 8 * len(points)
+    assert found == brute_force.nearest(points, points, 3, np.eye(len(points), dtype=bool))[0].tolist()
