@@ -178,3 +178,11 @@ def test_shortlists_never_leave_their_task(spark, at_scale):
     found = [[peer["id"] for peer in row] for row in frame(peers, "id").neighbors]
     assert stored_since(spark, earlier) < 150 * 8 * len(points)
     assert found == brute_force.nearest(points, points, 3, np.eye(len(points), dtype=bool))[0].tolist()
+
+
+def test_cells_answer_and_merge_their_queries_block_by_block(spark, points, at_scale, monkeypatch):
+    monkeypatch.setattr("tabmine.operators.neighbors._PAIRS_AT_ONCE", 200)
+    table, features = point_table(spark, points)
+    found = frame(knn_join(table, table, features, 9, key="id", apart="id"), "id")
+    expected, _ = brute_force.nearest(points, points, 9, np.eye(len(points), dtype=bool))
+    assert [[neighbor["id"] for neighbor in neighbors] for neighbors in found.neighbors] == expected.tolist()
