@@ -12,7 +12,7 @@ from tabmine.models.neighbors import NearestNeighbors
 from tabmine.operators.components import connected_components
 from tabmine.operators.joins import BROADCAST_BYTES_SETTING
 from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
-from tabmine.operators.neighbors import approx_peers, knn_join, radius_join
+from tabmine.operators.neighbors import _Search, approx_peers, knn_join, radius_join
 from tabmine.session import session_settings, shared_folder
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, frame, point_table, spark_table
@@ -186,3 +186,8 @@ def test_cells_answer_and_merge_their_queries_block_by_block(spark, points, at_s
     found = frame(knn_join(table, table, features, 9, key="id", apart="id"), "id")
     expected, _ = brute_force.nearest(points, points, 9, np.eye(len(points), dtype=bool))
     assert [[neighbor["id"] for neighbor in neighbors] for neighbors in found.neighbors] == expected.tolist()
+
+
+@pytest.mark.parametrize("k", [5, 7, 19, 1_000])
+def test_a_block_of_queries_holds_a_bounded_number_of_neighbors(k):
+    assert 0 < k * _Search(k).block_rows < 600_000
