@@ -191,3 +191,10 @@ def test_cells_answer_and_merge_their_queries_block_by_block(spark, points, at_s
 @pytest.mark.parametrize("k", [5, 7, 19, 1_000])
 def test_a_block_of_queries_holds_a_bounded_number_of_neighbors(k):
     assert 0 < k * _Search(k).block_rows < 600_000
+
+
+def test_a_search_for_closest_pairs_returns_few_others(spark):
+    points = np.random.default_rng(8).normal(size=(2_000, 2))
+    table, features = point_table(spark, points, side=np.arange(2_000) % 4)
+    found = knn_join(table, table, features, 1, key="id", apart="side", closest_only=True)
+    assert 4 <= found.where("size(neighbors) > 0").count() <= 4 * found.rdd.getNumPartitions()
