@@ -34,7 +34,9 @@ def single_linkage(df: DataFrame, features: Sequence[str], key: str, max_height:
         "0D AS height", "_point AS id_a", f"BIGINT({sql.quoted(key)}) AS id_b"
     )
     singletons = points.selectExpr("id", *axes, "id AS cluster")
-    _, links = _merge_until_apart(singletons, lambda current: _shortest_links(current, axes, max_height))
+    _, links = _merge_until_apart(
+        singletons, lambda current: _shortest_links(current, axes, max_height), keep_unlinked=False
+    )
     edges = reduce(DataFrame.union, (step.select(*copies.columns) for step in links), copies)
     return with_rank(edges, edges.columns).selectExpr("rank + 1 AS merge_no", *edges.columns)
 
@@ -100,13 +102,16 @@ def _distinct_points(df: DataFrame, features: Sequence[str], key: str) -> tuple[
 
 
 def _merge_until_apart(
-    points: DataFrame, find_links: Callable[[DataFrame], DataFrame]
+    points: DataFrame, find_links: Callable[[DataFrame], DataFrame], keep_unlinked: bool = True
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Merge the points' clusters along links ``(a, b)`` until there are none; also return each step's links."""
+    """Merge the points' clusters along links ``(a, b)`` until there are none; also return each step's links.
+
+    A cluster without a link will never get one, so where only the links matter, later steps can go without its points.
+    """
     steps = []
     while not (links := checkpointed(find_links(points).distinct())).isEmpty():
         steps.append(links)
-        points = _relabel(points, links)
+        points = _relabel(points, links, keep_unlinked)
     return points, steps
 
 
@@ -139,7 +144,8 @@ def _shortest_links(points: DataFrame, axes: Sequence[str], max_distance: float)
     return _links(points, axes, max_distance, closest_only=True).groupBy("cluster").agg(shortest).select("link.*")
 
 
-def _relabel(points: DataFrame, links: DataFrame) -> DataFrame:
+def _relabel(points: DataFrame, links: DataFrame, keep_unlinked: bool = True) -> DataFrame:
     """Give the clusters that ``links(a, b)`` connect the smallest of their names."""
-    merged = lookup_join(points, connected_components(links).toDF("cluster", "merged"), ["cluster"], "left")
+    names = connected_components(links).toDF("cluster", "merged")
+    merged = lookup_join(points, names, ["cluster"], "left" if keep_unlinked else "inner")
     return checkpointed(merged.withColumn("cluster", F.coalesce("merged", "cluster")).drop("merged"))

@@ -9,6 +9,7 @@ import pytest
 
 from tabmine.models import selection
 from tabmine.models.neighbors import NearestNeighbors
+from tabmine.operators import linkage
 from tabmine.operators.components import connected_components
 from tabmine.operators.joins import BROADCAST_BYTES_SETTING
 from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
@@ -198,3 +199,16 @@ def test_a_search_for_closest_pairs_returns_few_others(spark):
     table, features = point_table(spark, points, side=np.arange(2_000) % 4)
     found = knn_join(table, table, features, 1, key="id", apart="side", closest_only=True)
     assert 4 <= found.where("size(neighbors) > 0").count() <= 4 * found.rdd.getNumPartitions()
+
+
+def test_clusters_out_of_reach_are_not_searched_again(spark, monkeypatch):
+    table, features = point_table(spark, [[0], [0.1], [0.4], [0.5], [10], [20], [30]])
+    search, sizes = linkage._shortest_links, []
+
+    def counting(points, *others):
+        sizes.append(points.count())
+        return search(points, *others)
+
+    monkeypatch.setattr(linkage, "_shortest_links", counting)
+    assert_close(frame(single_linkage(table, features, "id", max_height=1), "merge_no").height, [0.1, 0.1, 0.3])
+    assert sizes == [7, 4, 4]
