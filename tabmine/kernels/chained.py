@@ -1,7 +1,8 @@
 """The arithmetic of chained imputation on one block of rows."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from copy import copy
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class Shard:
         self._missing = np.isnan(matrix(block["given"]))
         self._seeds, self._levels, self._weights = (block[name].to_numpy() for name in ("seed", "level", "weight"))
         self._origin = np.pad(origin, (0, self._values.shape[1] - len(origin)))
-        self._first_row = block["row"][0].as_py()
+        self.first_row = block["row"][0].as_py()
         self._level_count = levels
         self._donors = donors
         self._trees = trees
@@ -68,6 +69,13 @@ class Shard:
         chance = _uniform(self._seeds[gaps], step.number)
         self._values[gaps, step.target] = _match(predictions[gaps], pool, chance, self._donors)
 
+    def sample(self, rows: int) -> Self:
+        """The first rows as a shard of their own. They are a random sample, since rows stand in the order of a hash."""
+        sample = copy(self)
+        for name in ("_values", "_missing", "_seeds", "_levels", "_weights"):
+            setattr(sample, name, getattr(self, name)[:rows])
+        return sample
+
     def cuts(self, step: LevelStep, ranges: int) -> np.ndarray:
         """The predictions that cut these rows into ranges of equal size."""
         return np.quantile(self._predictions(step), np.arange(1, ranges) / ranges, method="lower")
@@ -75,16 +83,16 @@ class Shard:
     def donations(self, step: LevelStep, numbers: np.ndarray) -> np.ndarray:
         """The values of some donors, which are numbered by ascending prediction from the shard's first row number."""
         _, _, donors = self._predict(step)
-        return self._values[donors[numbers - self._first_row], step.target]
+        return self._values[donors[numbers - self.first_row], step.target]
 
     def put(self, target: int, rows: np.ndarray, fills: np.ndarray) -> None:
         """Take over the fills that were chosen for rows of this shard."""
-        self._values[rows - self._first_row, target] = fills
+        self._values[rows - self.first_row, target] = fills
 
     def completed(self) -> pa.Table:
         """``(row, current)`` for the rows with gaps."""
         rows = np.flatnonzero(self._missing.any(axis=1))
-        return pa.table({"row": self._first_row + rows, "current": lists(self.current[rows])})
+        return pa.table({"row": self.first_row + rows, "current": lists(self.current[rows])})
 
     def entries(self, step: LevelStep, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """What ``choose_donors`` needs from this shard in each ``part``, a range of predictions between two cuts.
@@ -92,27 +100,29 @@ class Shard:
         A gap has its row number as ``id`` and no ``ties``. Donors with one prediction are a single entry with the
         first one's number. A range also gets the nearest donors beyond either end, so that no cut hides any.
         """
-        predictions, gaps, donors = self._predict(step)
+        predictions, gaps = self._predictions(step), self._missing[:, step.target]
         wanted, chance = predictions[gaps], _uniform(self._seeds[gaps], step.number)
         # A prediction that is common enough to be several cuts has its gaps spread over their ranges.
         low, high = (np.searchsorted(cuts, wanted, side) for side in ("left", "right"))
         homes = low + (chance * (high - low + 1)).astype(np.int64)
-        rows = self._first_row + np.flatnonzero(gaps)
+        rows = self.first_row + np.flatnonzero(gaps)
         yield pa.record_batch([homes, wanted, rows, np.zeros_like(homes), chance], _ENTRY_COLUMNS)
 
-        offered, firsts, ties = np.unique(predictions[donors], return_index=True, return_counts=True)
+        ascending = np.sort(predictions[~gaps])
+        firsts = np.flatnonzero(np.r_[True, ascending[1:] != ascending[:-1]][: len(ascending)])
+        offered, ties = ascending[firsts], np.diff(firsts, append=len(ascending))
         starts = np.maximum(np.searchsorted(offered, [-np.inf, *cuts]) - self._donors, 0)
         ends = np.minimum(np.searchsorted(offered, [*cuts, np.inf], "right") + self._donors, len(offered))
         sent = np.concatenate(list(map(np.arange, starts, ends)))
         parts = np.repeat(np.arange(len(starts)), ends - starts)
-        columns = [parts, offered[sent], self._first_row + firsts[sent], ties[sent], np.zeros(len(sent))]
+        columns = [parts, offered[sent], self.first_row + firsts[sent], ties[sent], np.zeros(len(sent))]
         yield pa.record_batch(columns, _ENTRY_COLUMNS)
 
     def _predict(self, step: LevelStep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every row's prediction, which rows have a gap, and the places of the others by ascending prediction."""
         predictions, gaps = self._predictions(step), self._missing[:, step.target]
         donors = np.flatnonzero(~gaps)
-        return predictions, gaps, donors[np.argsort(predictions[donors], kind="stable")]
+        return predictions, gaps, donors[_ascending(predictions[donors], donors)]
 
     def _predictions(self, step: LevelStep) -> np.ndarray:
         _, target, slopes, intercepts = step
@@ -131,7 +141,7 @@ def choose_donors(entries: pa.Table, count: int) -> pa.Table:
     """``(row, donor)`` for the gaps in one range of ``Shard.entries``, as ``_match`` would choose among all rows."""
     predictions, ids, ties, chance = (entries[name].to_numpy() for name in _ENTRY_COLUMNS[1:])
     gaps, runs = ties == 0, np.flatnonzero(ties)
-    runs = runs[np.lexsort((ids[runs], predictions[runs]))]
+    runs = runs[_ascending(predictions[runs], ids[runs])]
     offered, before = predictions[runs], np.append(0, ties[runs].cumsum())
     closest = np.repeat(offered, np.minimum(ties[runs], count))
     chosen, remaining_chance = _close_prediction(predictions[gaps], closest, chance[gaps], count)
@@ -210,6 +220,18 @@ def merge_donors(draws: Sequence[np.ndarray], count: int) -> np.ndarray:
     return donors[:, order[np.arange(len(order)) - np.searchsorted(buckets, buckets) < count]]
 
 
+def _ascending(predictions: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order by prediction and then id. Only ties go through the sort on both, which is many times slower."""
+    order = np.argsort(predictions)
+    ordered = predictions[order]
+    repeats = np.flatnonzero(~(ordered[:-1] < ordered[1:]))
+    is_tied = np.zeros(len(order), bool)
+    is_tied[repeats] = is_tied[repeats + 1] = True
+    tied = order[is_tied]
+    order[is_tied] = tied[np.lexsort((ids[tied], predictions[tied]))]
+    return order
+
+
 def _slopes(covariance: np.ndarray, squares: np.ndarray, target: int) -> np.ndarray:
     """Slopes on the other columns; 0 for one whose variance is only the rounding noise of its ``squares``."""
     varying = np.diag(covariance) > 1e-12 * squares

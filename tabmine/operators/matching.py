@@ -29,6 +29,8 @@ from tabmine.session import checkpointed
 
 _WHOLE_PARTITION = sys.maxsize
 _DIRECT_MERGE_SHARDS = 256
+_MAX_SHARD_SPLIT = 4
+_SAMPLE_ROWS_PER_RANGE = 256
 
 
 def fill_by_matching(
@@ -57,7 +59,7 @@ def fill_by_matching(
         donors: a gap takes the value of a random one of so many rows that are closest in prediction.
         trees: so many boosted trees, fitted in each shard on all its observed rows, correct every regression. They
             learn interactions and curves, at several times the cost.
-        shard_cells: about how many values one task holds.
+        shard_cells: about how many values one task holds at most.
     """
     if sweeps < 1:
         raise ValueError("Matching needs at least one sweep.")
@@ -74,6 +76,10 @@ def fill_by_matching(
     named = with_expressions(df, {"_given": given, "_seed": hashed})
     inputs = named.selectExpr("_seed AS seed", "_given AS given", f"{others} AS predictors", f"INT({level}) AS level")
     count = math.ceil(rows * (len(observed) + len(predictors)) / shard_cells)
+    if count > 1 and not trees:
+        # Every step waits for its last task, so the shards should fill whole waves of cores.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        count = min(math.ceil(count / cores) * cores, _MAX_SHARD_SPLIT * count)
     merged = inputs.groupBy(inputs.columns).agg(F.count("*").alias("weight"))
     # Shards are ranges of the seed, so that tied donors stand in one order however many shards there are.
     dealt = merged.withColumn("shard", F.expr(f"INT(shiftright((shiftright(seed, 32) + {2**31}L) * {count}, 32))"))
@@ -120,8 +126,9 @@ def _sweep_together(shards: DataFrame, load: partial[Shard], turns: Sequence[tup
     fills = {}
     try:
         for number, target in turns:
-            sums = _merged(latest, partial(Shard.sums, target=target), np.add)
-            fills[target] = _matched(latest, firsts, level_regression(sums, target, number), load.keywords["donors"])
+            sums, sample = _sums_and_sample(latest, target, firsts)
+            step = level_regression(sums, target, number)
+            fills[target] = _matched(latest, firsts, step, sample.cuts(step, count), load.keywords["donors"])
             fills[target].checkpoint()
             latest = loaded.context.union([loaded, *fills.values()])
         results = _visit(latest, lambda shard, _: [(packed(shard.completed()),)]).toDF("parcel binary")
@@ -134,10 +141,9 @@ def _sweep_together(shards: DataFrame, load: partial[Shard], turns: Sequence[tup
         loaded.unpersist()
 
 
-def _matched(shards: RDD, firsts: np.ndarray, step: LevelStep, closest: int) -> RDD:
+def _matched(shards: RDD, firsts: np.ndarray, step: LevelStep, cuts: np.ndarray, closest: int) -> RDD:
     """By shard, ``(target, rows, fills)`` for one step. The cuts affect the balance of tasks, never the choice."""
     count = len(firsts)
-    cuts = _merged(shards, lambda shard: shard.cuts(step, count), np.maximum)
 
     def by_shard(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         return groups(np.searchsorted(firsts, rows, "right") - 1)
@@ -175,8 +181,17 @@ def _visit(shards: RDD, compute: Callable[[Shard, list], Iterable]) -> RDD:
     return shards.mapPartitions(visit)
 
 
-def _merged(shards: RDD, summarize: Callable[[Shard], np.ndarray], merge: np.ufunc) -> np.ndarray:
-    summaries = _visit(shards, lambda shard, _: [summarize(shard)])
+def _sums_and_sample(shards: RDD, target: int, firsts: np.ndarray) -> tuple[np.ndarray, Shard]:
+    """The sums of all shards for a column, and enough rows of the first shard to place the cuts between ranges."""
+
+    def summarize(shard: Shard, _: list) -> list[tuple]:
+        sample = shard.sample(_SAMPLE_ROWS_PER_RANGE * len(firsts)) if shard.first_row == firsts[0] else None
+        return [(shard.sums(target), sample)]
+
+    def merge(left: tuple, right: tuple) -> tuple:
+        return left[0] + right[0], left[1] or right[1]
+
+    summaries = _visit(shards, summarize)
     return summaries.reduce(merge) if shards.getNumPartitions() <= _DIRECT_MERGE_SHARDS else summaries.treeReduce(merge)
 
 

@@ -122,3 +122,18 @@ def test_shards_with_a_category_give_the_fills_of_one_and_leave_no_table_behind(
     alone = completed(table, features, level="maker", sweeps=1)
     assert (alone == completed(table, features, level="maker", sweeps=1, shard_cells=300)).all()
     assert matching_paths(spark, tables) == earlier
+
+
+def test_steps_across_shards_use_the_idle_cores_and_balanced_ranges(spark, monkeypatch):
+    truth, gaps = related_columns(2_000)
+    table, features = point_table(spark, np.where(gaps & [True, False, False], np.nan, truth))
+    match, ranges = matching._matched, []
+
+    def counting(shards, firsts, step, cuts, closest):
+        ranges.extend(np.bincount(np.searchsorted(cuts, truth @ step.slopes + step.intercepts[0])))
+        return match(shards, firsts, step, cuts, closest)
+
+    monkeypatch.setattr(matching, "_matched", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    assert (completed(table, features, sweeps=1) == completed(table, features, sweeps=1, shard_cells=3_000)).all()
+    assert len(ranges) == 6 and max(ranges) < 1.5 * len(truth) / 6
