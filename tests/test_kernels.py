@@ -146,3 +146,11 @@ def test_tight_clumps_on_one_axis_need_little_memory():
     expected, _ = brute_force.nearest(points[:50], points, 9, np.eye(50, len(points), dtype=bool))
     assert list(rows[:450]) == list(expected.ravel())
     assert peak < 80e6
+
+
+def test_many_queries_need_little_more_memory_than_their_answers():
+    points = np.random.default_rng(0).normal(size=(60_000, 3))
+    rows, peak = searched_with_peak(points, 9, "euclidean")
+    expected, _ = brute_force.nearest(points[:20], points, 9, np.eye(20, len(points), dtype=bool))
+    assert len(rows) == 9 * len(points) and list(rows[:180]) == list(expected.ravel())
+    assert peak < 55e6
