@@ -2,12 +2,14 @@
 
 import tracemalloc
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabmine.kernels import gini, network
+from tabmine.kernels.arrow import then_released
 from tabmine.kernels.spatial import PointIndex, needed_copies
 from tabmine.kernels.viterbi import best_paths
 from tests import brute_force
@@ -154,3 +156,16 @@ def test_many_queries_need_little_more_memory_than_their_answers():
     expected, _ = brute_force.nearest(points[:20], points, 9, np.eye(20, len(points), dtype=bool))
     assert len(rows) == 9 * len(points) and list(rows[:180]) == list(expected.ravel())
     assert peak < 55e6
+
+
+def resident_bytes():
+    return 1024 * int(Path("/proc/self/status").read_text().partition("RssAnon:")[2].split()[0])
+
+
+def test_a_finished_task_hands_back_the_memory_between_its_results():
+    def task():
+        arrays = [np.ones(10_000) for _ in range(1_500)]
+        yield arrays[::100] + arrays[-1:], resident_bytes()
+
+    [(results, peak)] = then_released(task())
+    assert len(results) == 16 and peak - resident_bytes() > 60e6
