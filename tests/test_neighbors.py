@@ -2,18 +2,22 @@
 
 from contextlib import suppress
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tabmine.kernels.arrow import lists, packed
+from tabmine.kernels.spatial import NO_TAG
 from tabmine.models import selection
 from tabmine.models.neighbors import NearestNeighbors
 from tabmine.operators import linkage
 from tabmine.operators.components import connected_components
 from tabmine.operators.joins import BROADCAST_BYTES_SETTING
 from tabmine.operators.linkage import cut_hierarchy, dbscan, single_linkage
-from tabmine.operators.neighbors import _Search, approx_peers, knn_join, radius_join
+from tabmine.operators.neighbors import _Search, _search_home, approx_peers, knn_join, radius_join
 from tabmine.session import session_settings, shared_folder
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, frame, point_table, spark_table
@@ -212,3 +216,23 @@ def test_clusters_out_of_reach_are_not_searched_again(spark, monkeypatch):
     monkeypatch.setattr(linkage, "_shortest_links", counting)
     assert_close(frame(single_linkage(table, features, "id", max_height=1), "merge_no").height, [0.1, 0.1, 0.3])
     assert sizes == [7, 4, 4]
+
+
+def home_task(queries, train, search, boxes):
+    """The messages of the task for cell 0, which holds all these points."""
+
+    def side(points, is_left):
+        ids = np.arange(len(points))
+        rows = {"id": ids, "tag": np.full(len(ids), NO_TAG), "value": ids, "point": lists(points), "carried": ids}
+        place = dict.fromkeys(["id", "tile", "space", "cell", "right_shard"], 0)
+        return place | {"right_shards": 1, "is_left": is_left, "parcel": packed(pa.table(rows))}
+
+    tile = [pa.RecordBatch.from_pylist([side(queries, True), side(train, False)])]
+    return _search_home(search, SimpleNamespace(value=boxes), SimpleNamespace(value={}), 1_000, tile)
+
+
+def test_a_task_keeps_no_second_copy_of_its_training_rows():
+    train = np.random.default_rng(9).normal(size=(20_000, 7))
+    task = home_task(train[:10], train, _Search(7), {})
+    earlier = pa.total_allocated_bytes()
+    assert max(pa.total_allocated_bytes() for _ in task) - earlier < train.nbytes / 10
