@@ -236,3 +236,11 @@ def test_a_task_keeps_no_second_copy_of_its_training_rows():
     task = home_task(train[:10], train, _Search(7), {})
     earlier = pa.total_allocated_bytes()
     assert max(pa.total_allocated_bytes() for _ in task) - earlier < train.nbytes / 10
+
+
+def test_a_task_sends_its_queries_on_parcel_by_parcel_however_many_cells_they_reach():
+    queries = np.random.default_rng(9).random((2_500, 2))
+    boxes = {0: (np.zeros((64, 2)), np.ones((64, 2)), np.full(64, NO_TAG))}
+    task = home_task(queries, queries[:5] + 9, _Search(1, max_distance=0.6), boxes)
+    sent = [sum(message.get("size", 0) for message in messages) for messages in task]
+    assert sum(sent) == 63 * len(queries) and max(sent) == 1_000
