@@ -1,5 +1,6 @@
 """Neighbour joins and the clusterings built on them, on the paths that large tables take."""
 
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
@@ -244,3 +245,18 @@ def test_a_task_sends_its_queries_on_parcel_by_parcel_however_many_cells_they_re
     task = home_task(queries, queries[:5] + 9, _Search(1, max_distance=0.6), boxes)
     sent = [sum(message.get("size", 0) for message in messages) for messages in task]
     assert sum(sent) == 63 * len(queries) and max(sent) == 1_000
+
+
+def peak_of(task):
+    tracemalloc.start()
+    try:
+        assert any([len(messages) for messages in task])
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_block_with_many_neighbors_needs_little_memory():
+    search = _Search(19)
+    points = np.random.default_rng(9).normal(size=(search.block_rows, 8))
+    assert peak_of(home_task(points, points, search, {})) < 80e6
